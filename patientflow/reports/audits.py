@@ -1,0 +1,131 @@
+"""Audits that explain why the reports' numbers differ from the source tables'."""
+
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from patientflow import rules
+from patientflow.functions.dates import month_of
+from patientflow.functions.numbers import null_to_zero
+from patientflow.operators.joins import flag_listed, lookup
+from patientflow.operators.rows import small_frame, stack
+from patientflow.patients.sponsorship import sponsored_appointments, with_category
+from patientflow.reports.visit_report import one_per_phone_and_day, reportable_visits
+from patientflow.sources import schemas
+from patientflow.sources.schemas import APPOINTMENTS, CSR_TERMS, FEEDBACK, PLANS, REGISTRATIONS, SESSIONS, Table
+from patientflow.sources.tables import Source, read_table, read_tables
+
+
+class Key(NamedTuple):
+    table: Table
+    column: str
+
+
+# For each key that the reports join on, the columns that point to it.
+LINKS = {
+    Key(REGISTRATIONS, "patient_id"): (
+        Key(PLANS, "patient_id"),
+        Key(APPOINTMENTS, "patient_id"),
+        Key(CSR_TERMS, "patientid"),
+        Key(schemas.PRESCRIPTIONS, "patient_id"),
+        Key(schemas.DIAGNOSES, "patient_id"),
+        Key(SESSIONS, "patient_id"),
+        Key(FEEDBACK, "patient_id"),
+    ),
+    Key(PLANS, "patient_rpp_id"): (Key(APPOINTMENTS, "patient_rpp_id"), Key(schemas.ASSIGNMENTS, "patient_rpp_id")),
+    Key(PLANS, "_id"): (Key(CSR_TERMS, "rppobjectid"),),
+    Key(APPOINTMENTS, "_id"): (Key(CSR_TERMS, "appointmentobjectid"),),
+}
+
+
+def visit_exclusion_funnel(spark: SparkSession, source: Source, *, today: date = rules.DEFAULT_TODAY) -> DataFrame:
+    """Count per hospital the appointments that the visit report keeps, and those that each of its rules removes.
+
+    The kept ones come from the report's own code, so the two cannot drift apart.
+    """
+    appointments, registrations, csr_terms = read_tables(spark, source, APPOINTMENTS, REGISTRATIONS, CSR_TERMS)
+    ruled_out = (
+        F.when(~rules.report_period(today).has_time("appointment_date").eqNullSafe(True), "out_of_period")
+        .when(~rules.is_booked(), "not_booked")
+        .when(~rules.has_visit_status(), "status")
+    )
+    screened = appointments.select(
+        F.col("_id").alias("appointment_id"), "patient_id", "hosp_name", ruled_out.alias("outcome")
+    )
+    contenders = reportable_visits(appointments, registrations, csr_terms, today).select(
+        "mobile_number", "opd_date", "appointment_date", "patient_id", "appointment_id"
+    )
+    patients = registrations.select("patient_id", "patient_name", "is_nvf_facility", F.lit(True).alias("registered"))
+
+    # Most appointments are ruled out by their own columns and stay out of the joins.
+    visits = screened.where(F.col("outcome").isNull())
+    visits = flag_listed(visits, sponsored_appointments(csr_terms), "appointment_id", "sponsored")
+    visits = flag_listed(visits, one_per_phone_and_day(contenders), "appointment_id", "reported")
+    visits = lookup(visits, patients, "patient_id").withColumn(
+        "outcome",
+        F.when(F.col("registered").isNull(), "unregistered")
+        .when(F.col("sponsored"), "csr_listed")
+        .when(~rules.is_outside_nvf(), "nvf")
+        .when(~rules.has_real_name(), "test_name")
+        .when(F.col("reported"), "reported")
+        .otherwise("same_phone_day"),
+    )
+    return (
+        stack([screened.where(F.col("outcome").isNotNull()), visits])
+        .groupBy("hosp_name", "outcome")
+        .agg(F.count("*").alias("appointments"), F.count_distinct("patient_id").alias("patients"))
+    )
+
+
+def report_fanout_audit(spark: SparkSession, source: Source, *, today: date = rules.DEFAULT_TODAY) -> DataFrame:
+    """Measure by month how far repeated rows and multiple CSR entries inflate the session and feedback reports."""
+    sessions, feedback, registrations, csr_terms = read_tables(
+        spark, source, SESSIONS, FEEDBACK, REGISTRATIONS, CSR_TERMS
+    )
+
+    def distinct_rows(report: str, rows: DataFrame, time: str) -> DataFrame:
+        counted = rows.where(rules.report_period(today).has_time(time)).groupBy(*rows.columns).count()
+        return counted.select(F.lit(report).alias("report"), month_of(time).alias("month"), "patient_id", "count")
+
+    rows = stack([distinct_rows("Session", sessions, "session_date"), distinct_rows("Feedback", feedback, "feedback_date")])
+    return (
+        with_category(rows, registrations, csr_terms)
+        .groupBy("report", "month", "category_type")
+        .agg(
+            F.sum("count").alias("source_rows"),
+            F.count("*").alias("distinct_rows"),
+            F.sum(F.col("count") * F.col("report_copies")).alias("report_rows"),
+        )
+        .withColumn("inflation", F.col("report_rows") / F.col("distinct_rows"))
+    )
+
+
+def source_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the null and dangling values on every link between tables that the reports rely on."""
+
+    def values(key: Key) -> DataFrame:
+        return read_table(spark, source, key.table).select(F.col(key.column).alias("value"))
+
+    def counted(key: Key) -> DataFrame:
+        named = {"table_name": F.lit(key.table.name), "column_name": F.lit(key.column)}
+        return values(key).groupBy("value").count().withColumns(named)
+
+    def checked(target: Key) -> DataFrame:
+        flagged = flag_listed(stack(map(counted, LINKS[target])), values(target), "value", "found")
+        is_null = F.col("value").isNull()
+        return flagged.withColumns({"is_null": is_null, "is_orphan": ~is_null & ~F.col("found")}).drop("value")
+
+    # Listing the links by themselves gives those of an empty table their row of zeros.
+    names = [(key.table.name, key.column) for keys in LINKS.values() for key in keys]
+    return (
+        stack([small_frame(spark, names, "table_name string, column_name string"), *map(checked, LINKS)])
+        .groupBy("table_name", "column_name")
+        .agg(
+            null_to_zero(F.sum("count")).alias("row_count"),
+            null_to_zero(F.sum(F.when(F.col("is_null"), F.col("count")))).alias("null_rows"),
+            null_to_zero(F.sum(F.when(F.col("is_orphan"), F.col("count")))).alias("orphan_rows"),
+            F.count_if("is_orphan").alias("orphan_keys"),
+        )
+    )

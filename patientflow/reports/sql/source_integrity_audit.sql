@@ -1,0 +1,24 @@
+WITH pointers (table_name, column_name, kind, value) AS (
+    SELECT 'patient_rpp_registration', 'patient_id', 'patient', patient_id::VARCHAR FROM patient_rpp_registration
+    UNION ALL SELECT 'patient_appointment', 'patient_id', 'patient', patient_id FROM patient_appointment
+    UNION ALL SELECT 'patient_csr_terms', 'patientid', 'patient', patientid FROM patient_csr_terms
+    UNION ALL SELECT 'patient_prescription', 'patient_id', 'patient', patient_id FROM patient_prescription
+    UNION ALL SELECT 'patient_provision_diagnosis_treatment', 'patient_id', 'patient', patient_id
+        FROM patient_provision_diagnosis_treatment
+    UNION ALL SELECT 'patient_session', 'patient_id', 'patient', patient_id FROM patient_session
+    UNION ALL SELECT 'patient_feedback', 'patient_id', 'patient', patient_id FROM patient_feedback
+    UNION ALL SELECT 'patient_appointment', 'patient_rpp_id', 'plan number', patient_rpp_id FROM patient_appointment
+    UNION ALL SELECT 'patient_rpp_assignment', 'patient_rpp_id', 'plan number', patient_rpp_id FROM patient_rpp_assignment
+    UNION ALL SELECT 'patient_csr_terms', 'rppobjectid', 'plan', rppobjectid FROM patient_csr_terms
+    UNION ALL SELECT 'patient_csr_terms', 'appointmentobjectid', 'appointment', appointmentobjectid FROM patient_csr_terms
+),
+targets (kind, value) AS (
+    SELECT 'patient', patient_id::VARCHAR FROM patient_registration
+    UNION SELECT 'plan number', patient_rpp_id FROM patient_rpp_registration
+    UNION SELECT 'plan', _id FROM patient_rpp_registration
+    UNION SELECT 'appointment', _id FROM patient_appointment
+)
+SELECT table_name, column_name, count(*) AS row_count, count(*) - count(p.value) AS null_rows,
+    count(p.value) FILTER (t.value IS NULL) AS orphan_rows, count(DISTINCT p.value) FILTER (t.value IS NULL) AS orphan_keys
+FROM pointers p LEFT JOIN targets t ON t.kind = p.kind AND t.value = p.value
+GROUP BY ALL
