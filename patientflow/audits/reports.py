@@ -1,43 +1,26 @@
 """Audits that explain why the reports' numbers differ from the source tables'."""
 
-from datetime import date
-from typing import NamedTuple
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow import rules
 from patientflow.functions.dates import month_of
-from patientflow.functions.numbers import null_to_zero
+from patientflow.operators.compare import changed_rows
 from patientflow.operators.joins import flag_listed, lookup
-from patientflow.operators.rows import small_frame, stack
+from patientflow.operators.rows import stack
+from patientflow.patients.care_team import ROLE, TEAM_COLUMNS, care_teams
 from patientflow.patients.sponsorship import sponsored_appointments, with_category
-from patientflow.reports.visit_report import one_per_phone_and_day, reportable_visits
-from patientflow.sources import schemas
-from patientflow.sources.schemas import APPOINTMENTS, CSR_TERMS, FEEDBACK, PLANS, REGISTRATIONS, SESSIONS, Table
-from patientflow.sources.tables import Source, read_table, read_tables
-
-
-class Key(NamedTuple):
-    table: Table
-    column: str
-
-
-# For each key that the reports join on, the columns that point to it.
-LINKS = {
-    Key(REGISTRATIONS, "patient_id"): (
-        Key(PLANS, "patient_id"),
-        Key(APPOINTMENTS, "patient_id"),
-        Key(CSR_TERMS, "patientid"),
-        Key(schemas.PRESCRIPTIONS, "patient_id"),
-        Key(schemas.DIAGNOSES, "patient_id"),
-        Key(SESSIONS, "patient_id"),
-        Key(FEEDBACK, "patient_id"),
-    ),
-    Key(PLANS, "patient_rpp_id"): (Key(APPOINTMENTS, "patient_rpp_id"), Key(schemas.ASSIGNMENTS, "patient_rpp_id")),
-    Key(PLANS, "_id"): (Key(CSR_TERMS, "rppobjectid"),),
-    Key(APPOINTMENTS, "_id"): (Key(CSR_TERMS, "appointmentobjectid"),),
-}
+from patientflow.reports.visit_report import (
+    VISIT_REPORT,
+    one_per_phone_and_day,
+    recent_visits,
+    reportable,
+    visit_report,
+)
+from patientflow.sources.schemas import APPOINTMENTS, ASSIGNMENTS, CSR_TERMS, FEEDBACK, PLANS, REGISTRATIONS, SESSIONS
+from patientflow.sources.tables import Source, read_tables
 
 
 def visit_exclusion_funnel(spark: SparkSession, source: Source, *, today: date = rules.DEFAULT_TODAY) -> DataFrame:
@@ -54,7 +37,7 @@ def visit_exclusion_funnel(spark: SparkSession, source: Source, *, today: date =
     screened = appointments.select(
         F.col("_id").alias("appointment_id"), "patient_id", "hosp_name", ruled_out.alias("outcome")
     )
-    contenders = reportable_visits(appointments, registrations, csr_terms, today).select(
+    contenders = reportable(recent_visits(appointments, today), registrations, csr_terms).select(
         "mobile_number", "opd_date", "appointment_date", "patient_id", "appointment_id"
     )
     patients = registrations.select("patient_id", "patient_name", "is_nvf_facility", F.lit(True).alias("registered"))
@@ -89,9 +72,9 @@ def report_fanout_audit(spark: SparkSession, source: Source, *, today: date = ru
         counted = rows.where(rules.report_period(today).has_time(time)).groupBy(*rows.columns).count()
         return counted.select(F.lit(report).alias("report"), month_of(time).alias("month"), "patient_id", "count")
 
-    rows = stack([distinct_rows("Session", sessions, "session_date"), distinct_rows("Feedback", feedback, "feedback_date")])
+    reports = [distinct_rows("Session", sessions, "session_date"), distinct_rows("Feedback", feedback, "feedback_date")]
     return (
-        with_category(rows, registrations, csr_terms)
+        with_category(stack(reports), registrations, csr_terms)
         .groupBy("report", "month", "category_type")
         .agg(
             F.sum("count").alias("source_rows"),
@@ -102,30 +85,43 @@ def report_fanout_audit(spark: SparkSession, source: Source, *, today: date = ru
     )
 
 
-def source_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the null and dangling values on every link between tables that the reports rely on."""
+def visit_report_restatement(
+    spark: SparkSession, source: Source, *, today: date = rules.DEFAULT_TODAY, published_on: date | None = None
+) -> DataFrame:
+    """Show what appointments entered since have changed in the visit report of last month's end, or ``published_on``.
 
-    def values(key: Key) -> DataFrame:
-        return read_table(spark, source, key.table).select(F.col(key.column).alias("value"))
+    A late visit can add a row, displace a relative's, or turn a patient's later visit from new to old.
+    """
+    published_on = published_on or today.replace(day=1) - timedelta(days=1)
+    registrations, appointments, csr_terms, prescriptions = read_tables(spark, source, *VISIT_REPORT.tables)
+
+    def as_known_on(day: date) -> DataFrame:
+        entered = appointments.where(rules.is_entered_by(day))
+        return visit_report(registrations, entered, csr_terms, prescriptions, published_on)
+
+    return changed_rows(as_known_on(published_on), as_known_on(today), ["patient_id", "opd_date"]).select(
+        "patient_id",
+        "opd_date",
+        "change",
+        F.col("old.opd_status").alias("old_status"),
+        F.col("new.opd_status").alias("new_status"),
+        F.concat_ws(",", "differing").alias("changed_columns"),
+    )
 
-    def counted(key: Key) -> DataFrame:
-        named = {"table_name": F.lit(key.table.name), "column_name": F.lit(key.column)}
-        return values(key).groupBy("value").count().withColumns(named)
 
-    def checked(target: Key) -> DataFrame:
-        flagged = flag_listed(stack(map(counted, LINKS[target])), values(target), "value", "found")
-        is_null = F.col("value").isNull()
-        return flagged.withColumns({"is_null": is_null, "is_orphan": ~is_null & ~F.col("found")}).drop("value")
+def care_team_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """List the patients and roles for which the plan report names someone else than the patient's own plans do.
 
-    # Listing the links by themselves gives those of an empty table their row of zeros.
-    names = [(key.table.name, key.column) for keys in LINKS.values() for key in keys]
+    The report finds a care team through the plan numbers that appointments quote. So it misses a plan
+    without appointments, and follows a mistyped number to another patient's team.
+    """
+    assignments, appointments, plans = read_tables(spark, source, ASSIGNMENTS, APPOINTMENTS, PLANS)
+    roles = (
+        F.struct(F.lit(role).alias(ROLE), F.col("old")[name].alias("shown_name"), F.col("new")[name].alias("plan_name"))
+        for role, name in TEAM_COLUMNS.items()
+    )
     return (
-        stack([small_frame(spark, names, "table_name string, column_name string"), *map(checked, LINKS)])
-        .groupBy("table_name", "column_name")
-        .agg(
-            null_to_zero(F.sum("count")).alias("row_count"),
-            null_to_zero(F.sum(F.when(F.col("is_null"), F.col("count")))).alias("null_rows"),
-            null_to_zero(F.sum(F.when(F.col("is_orphan"), F.col("count")))).alias("orphan_rows"),
-            F.count_if("is_orphan").alias("orphan_keys"),
-        )
+        changed_rows(care_teams(assignments, appointments), care_teams(assignments, plans), ["patient_id"])
+        .select("patient_id", F.inline(F.array(*roles)))
+        .where(~F.col("shown_name").eqNullSafe(F.col("plan_name")))
     )

@@ -1,5 +1,6 @@
 WITH taken AS (
-    SELECT 'Session' AS report, session_date::DATE AS day, patient_id, to_json(s)::VARCHAR AS content FROM patient_session s
+    SELECT 'Session' AS report, session_date::DATE AS day, patient_id, to_json(s)::VARCHAR AS content
+    FROM patient_session s
     UNION ALL SELECT 'Feedback', feedback_date::DATE, patient_id, to_json(f)::VARCHAR FROM patient_feedback f
 ),
 counts AS (

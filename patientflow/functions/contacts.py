@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from patientflow.functions.text import blank_to_null
 
 PHONE_DIGITS = 10
+# Ten digits that are not all the same.
+REAL_NUMBER = r"^(?!(.)\1{9}).{10}"
 PLACEHOLDER_DOMAIN = ".invalid"
 
 
 def phone_key(phone: Column) -> Column:
     """The last ten digits. Null if there are fewer, or if they are a placeholder of ten equal digits."""
     digits = F.right(F.regexp_replace(phone, "[^0-9]+", ""), F.lit(PHONE_DIGITS))
-    placeholder = F.repeat(F.left(digits, F.lit(1)), PHONE_DIGITS)
-    return F.when((F.length(digits) == PHONE_DIGITS) & (digits != placeholder), digits)
+    return F.regexp_substr(digits, F.lit(REAL_NUMBER))
 
 
 def email_key(email: Column) -> Column:

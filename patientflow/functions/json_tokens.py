@@ -1,7 +1,7 @@
-"""Strict reading of loosely typed JSON with Spark's own parser.
+"""JSON values as text that still tells their type.
 
 ``from_json`` can hand any value over as text, but then ``"12"`` and ``12`` look alike. The variant type
-keeps types, but forgets the order of keys and refuses a repeated key. Both accept rubbish after a document.
+keeps types, but forgets the order of keys and refuses a repeated key.
 
 So one regular expression first puts a mark at the start of every string, keys included. A value read from
 the marked text is a *token*: its first character tells its JSON type, and ``token_text`` takes the marks
@@ -12,49 +12,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
+from patientflow.functions.json_documents import STRICT, array_under, text_record
 
 MARK = "s"
 # The rest of a string after its opening quote. It never backtracks, even on a cut-off document.
 STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-
-
-def array_in_document(document: Column, key: str) -> Column:
-    """Read the array under a top-level key, as a struct of ``is_object`` and ``items``.
-
-    ``is_object`` tells whether the whole text is one valid JSON object. ``items`` holds the array's
-    tokens; it is null if the text is no such object or the key doesn't hold an array.
-    """
-    marked = F.regexp_replace(document, f'"{STRING_REST}', f'"{MARK}$1')
-    # Marked text cannot spell the key "end", so meeting it in second place proves that one value came before.
-    framed = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":true}]}'))
 
-    def parse(*fields: str) -> Column:
-        value = ", ".join(["end: boolean", *fields])
-        return F.from_json(framed, f"struct<values: array<struct<{value}>>, broken: string>", STRICT)
 
-    def is_sound(parsed: Column) -> Column:
-        first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
-        return parsed["broken"].isNull() & first.isNotNull() & second["end"].isNotNull()
-
-    def describe(parsed: Column) -> Column:
-        # A key of another type also counts as broken, so such texts get a second look without the key.
-        is_object = F.when(is_sound(parsed), True).otherwise(F.exists(F.array(parse()), is_sound))
-        items = F.when(is_sound(parsed), F.get(parsed["values"], 0)[MARK + key])
-        return F.struct(is_object.alias("is_object"), items.alias("items"))
-
-    # Passing the parsed value through a lambda keeps Spark from parsing again for each use of it.
-    return F.transform(F.array(parse(f"`{MARK}{key}`: array<string>")), describe)[0]
+def tokens_under(document: Column, key: str) -> Column:
+    """The tokens of the array under a top-level key. Null unless the text is one JSON object with such an array."""
+    return array_under(F.regexp_replace(document, f'"{STRING_REST}', f'"{MARK}$1'), MARK + key, "string")
 
 
 def token_fields(token: Column, keys: Sequence[str]) -> Column:
     """A struct with the object's token for each key. Keys are case-sensitive; the last of a repeat counts."""
-
-    def schema(prefix: str) -> StructType:
-        return StructType([StructField(prefix + key, StringType()) for key in keys])
-
-    return F.from_json(F.when(is_object(token), token), schema(MARK), STRICT).cast(schema(""))
+    marked_keys = [MARK + key for key in keys]
+    return F.from_json(F.when(is_object(token), token), text_record(marked_keys), STRICT).cast(text_record(keys))
 
 
 def token_keys(token: Column) -> Column:

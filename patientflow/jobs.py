@@ -1,5 +1,14 @@
 """Every job by its name. A job takes a session, a source and keyword options, and returns a DataFrame."""
 
+from patientflow.audits.entry_times import daily_entry_volume, late_entry_profile
+from patientflow.audits.links import source_integrity_audit
+from patientflow.audits.reports import (
+    care_team_mismatches,
+    report_fanout_audit,
+    visit_exclusion_funnel,
+    visit_report_restatement,
+)
+from patientflow.audits.values import number_conversion_audit, plan_record_faults
 from patientflow.leads.crawl import crm_live_fetch, lead_crawl_gaps
 from patientflow.leads.discovery import lead_counts_by_stage, lead_key_discovery, lead_key_profile
 from patientflow.leads.ingest import lead_response_ingest
@@ -29,7 +38,6 @@ from patientflow.plans.coverage import (
     monthly_earned_revenue,
     plan_cohort_retention,
     plan_coverage_spells,
-    plan_session_usage,
 )
 from patientflow.plans.lifecycle import (
     monthly_plan_movement,
@@ -45,8 +53,9 @@ from patientflow.plans.renewals import (
 )
 from patientflow.plans.state_history import patient_state_backfill
 from patientflow.plans.status_table import plan_status_incremental_merge
+from patientflow.plans.usage import plan_session_usage, uncovered_sessions
+from patientflow.plans.value import lead_source_lifetime_value
 from patientflow.reports.activity_reports import feedback_report_sync, session_report_sync
-from patientflow.reports.audits import report_fanout_audit, source_integrity_audit, visit_exclusion_funnel
 from patientflow.reports.plan_report import plan_report_sync, plan_sheet_cells
 from patientflow.reports.refresh import report_refresh_run
 from patientflow.reports.visit_report import visit_report_sync
@@ -78,6 +87,12 @@ JOBS = {
         source_integrity_audit,
         visit_exclusion_funnel,
         report_fanout_audit,
+        visit_report_restatement,
+        care_team_mismatches,
+        number_conversion_audit,
+        plan_record_faults,
+        late_entry_profile,
+        daily_entry_volume,
         lead_sheet_index,
         lead_key_discovery,
         lead_sheet_upsert,
@@ -110,6 +125,8 @@ JOBS = {
         daily_plan_census,
         plan_coverage_spells,
         plan_session_usage,
+        uncovered_sessions,
+        lead_source_lifetime_value,
         monthly_earned_revenue,
         marketer_leaderboard,
         renewal_survival_curve,

@@ -9,49 +9,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.numbers import null_to_zero
-from patientflow.leads.responses import each_stage, has_known_stage, read_responses, with_entries
+from patientflow.leads.responses import has_known_stage, read_responses, with_leads
 from patientflow.operators.joins import drop_listed, keep_listed, lookup
 from patientflow.operators.rows import small_frame, stack
 from patientflow.rules import DEFAULT_TODAY
-from patientflow.sinks.tables import StoredTable
-from patientflow.sources.crm import CRAWL, PAGE, Crm, RecordedCrm
+from patientflow.sinks.folder import Folder
+from patientflow.sources.crm import CRAWL, PAGE, STAGES, Crm, RecordedCrm
 from patientflow.sources.schemas import LEAD_RESPONSES
-from patientflow.sources.tables import Source, read_table
-from patientflow.workspace import materialize, target_folder
+from patientflow.sources.tables import Source, TableFolder, read_table
+from patientflow.workspace import materialize, materialize_with, target_folder
 
-# For every eight pages that a stage has had, one more is asked for at once. A long stage thus needs few
-# waves, and at most an eighth of its requests fall beyond its end.
-PAGES_PER_READ_AHEAD = 8
+# For every two pages that a stage has had, one more is asked for at once. A long stage thus needs few
+# waves, and at most a third of its requests fall beyond its end.
+PAGES_PER_READ_AHEAD = 2
 LONGEST_READ_AHEAD = 10_000
 
 
-def page_states(responses: DataFrame, crawls: DataFrame) -> DataFrame:
+def request_log(responses: DataFrame) -> DataFrame:
+    """The responses without their bodies. ``lead_entries`` is the length of a good page, and null for others."""
+    return with_leads(responses).withColumn("lead_entries", F.array_size("leads")).drop("body", "leads", "fault")
+
+
+def page_states(log: DataFrame, crawls: DataFrame) -> DataFrame:
     """One row per page that was asked for or is wanted: a stage's first, or the one after a good, full page.
 
-    A response yields its own page and the page that it calls for in the same pass, so bodies are parsed once.
+    A request yields its own page and the page that it calls for in the same pass, so bodies are parsed once.
     """
     offset = F.col("page_offset").cast("bigint")
     mentions = F.array_compact(F.array(offset, F.when(_is_full(), offset + F.col("page_limit"))))
-    is_response = F.col("mention") == 0
-    mentioned = with_entries(responses).select(
-        "crawl_id",
-        "stage_id",
-        "request_id",
-        "http_status",
-        F.array_size("entries").alias("lead_entries"),
-        F.posexplode(mentions).alias("mention", "page_offset"),
-    )
-    first_pages = crawls.select(
-        "crawl_id", each_stage().alias("stage_id"), F.lit(0).alias("page_offset"), F.lit(1).alias("mention")
-    )
+    mentioned = log.select(*log.drop("page_offset").columns, F.posexplode(mentions).alias("mention", "page_offset"))
+    first_pages = crawls.select("crawl_id", F.explode(F.lit(list(STAGES))).alias("stage_id"))
+    is_request = F.col("mention").eqNullSafe(0)
     return (
-        stack([mentioned, first_pages])
+        stack([mentioned, first_pages.withColumn("page_offset", F.lit(0))])
         .groupBy(*PAGE)
         .agg(
-            F.count_if(is_response).alias("attempts"),
-            F.max_by("http_status", F.when(is_response, F.col("request_id"))).alias("last_status"),
-            F.max(F.when(is_response, F.col("lead_entries"))).alias("lead_entries"),
-            F.bool_or(~is_response).alias("is_wanted"),
+            F.count_if(is_request).alias("attempts"),
+            F.max_by("http_status", F.when(is_request, F.col("request_id"))).alias("last_status"),
+            F.max(F.when(is_request, F.col("lead_entries"))).alias("lead_entries"),
+            F.bool_or(~is_request).alias("is_wanted"),
         )
         .withColumn("is_good", F.col("lead_entries").isNotNull())
         .withColumn("is_gap", F.col("is_wanted") & ~F.col("is_good"))
@@ -61,7 +57,7 @@ def page_states(responses: DataFrame, crawls: DataFrame) -> DataFrame:
 def lead_crawl_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """List the pages that each crawl still lacks, with the attempts made so far, so that it can resume."""
     crawls = read_table(spark, source, LEAD_RESPONSES).select("crawl_id").distinct()
-    pages = page_states(read_responses(spark, source).where(has_known_stage()), crawls)
+    pages = page_states(request_log(read_responses(spark, source).where(has_known_stage())), crawls)
     return pages.where("is_gap").select(*PAGE, "attempts", "last_status")
 
 
@@ -76,54 +72,67 @@ def crm_live_fetch(
     """Page through all 24 stages of the CRM, land every response, and tell how far each stage got.
 
     Pages are fetched in waves, and each wave is landed before the next. A run starts from the gaps in what
-    has landed, so it resumes after a stop or a failure without asking for a good page again.
+    has landed, so it resumes after a stop or a failure without asking for a good page again. The target
+    then serves as the source of the other lead jobs.
 
     Give a ``CrmService`` as ``crm`` to ask the real service. Without one, the source's responses are replayed.
     """
     crm = crm or RecordedCrm(read_table(spark, source, LEAD_RESPONSES))
-    landed = StoredTable(spark, f"{target_folder(spark, target)}/{LEAD_RESPONSES.name}")
-    if not landed.exists():
-        landed.append(small_frame(spark, [], LEAD_RESPONSES.schema))
     crawls = materialize(crm.crawls(spark, today))
-
-    def progress() -> DataFrame:
-        return page_states(keep_listed(landed.read(), crawls, "crawl_id"), crawls)
-
-    pages = materialize(progress())
+    landing = Landing(spark, target_folder(spark, target))
+    logs = [materialize(request_log(keep_listed(landing.responses(), crawls, "crawl_id")))]
+    pages = materialize(page_states(logs[0], crawls))
     settled = pages.where("is_good").select(*PAGE)
-    wave = materialize(lookup(pages.where("is_gap").select(*PAGE), crawls, "crawl_id"))
-    while not wave.isEmpty():
+    wanted = lookup(pages.where("is_gap").select(*PAGE), crawls, "crawl_id")
+    while True:
+        wave, (size,) = materialize_with(wanted, F.count("*"))
+        if size == 0:
+            return _progress(page_states(stack(logs), crawls))
+        logs.append(materialize(request_log(landing.add(crm.fetch(wave)))))
         settled = settled.unionByName(wave.select(*PAGE))
-        wave = materialize(_following_pages(_land(crm.fetch(wave), landed), settled))
-    return (
-        progress()
-        .groupBy("crawl_id", "stage_id")
-        .agg(
-            F.sum("attempts").alias("requests"),
-            F.count_if("is_good").alias("good_pages"),
-            null_to_zero(F.sum("lead_entries")).alias("lead_entries"),
-            F.bool_and(~F.col("is_gap")).alias("complete"),
-        )
-    )
+        wanted = _following_pages(logs[-1], settled)
+
+
+class Landing:
+    """The table of responses in a folder. Each response stands by itself, so a plain append is safe."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._path = TableFolder(folder).location(LEAD_RESPONSES)
+        (self._last_id,) = self.responses().agg(null_to_zero(F.max("request_id"))).first()
 
-def _land(answers: DataFrame, landed: StoredTable) -> DataFrame:
-    """Store the answers under rising request ids, and return them as stored so that nothing is fetched twice."""
-    (last_id,) = landed.read().agg(null_to_zero(F.max("request_id"))).first()
-    numbered = answers.withColumn("request_id", F.monotonically_increasing_id() + last_id + 1)
-    landed.append(LEAD_RESPONSES.conform(numbered))
-    return landed.read().where(F.col("request_id") > last_id)
+    def responses(self) -> DataFrame:
+        if not Folder(self._spark, self._path).exists():
+            return small_frame(self._spark, [], LEAD_RESPONSES.schema)
+        return self._spark.read.schema(LEAD_RESPONSES.schema).parquet(self._path)
 
+    def add(self, answers: DataFrame) -> DataFrame:
+        """Store the answers under rising request ids. Using the returned copy doesn't fetch them again."""
+        numbered = answers.withColumn("request_id", F.monotonically_increasing_id() + self._last_id + 1)
+        last_id = F.coalesce(F.max("request_id"), F.lit(self._last_id))
+        responses, (self._last_id,) = materialize_with(LEAD_RESPONSES.conform(numbered), last_id)
+        responses.write.mode("append").parquet(self._path)
+        return responses
 
-def _following_pages(answers: DataFrame, settled: DataFrame) -> DataFrame:
-    """The pages after the full ones among ``answers``, except those that are good or were asked for in this run."""
+
+def _following_pages(log: DataFrame, settled: DataFrame) -> DataFrame:
+    """The pages after the full ones in ``log``, except those that are good or were asked for in this run."""
     offset, limit = F.col("page_offset").cast("bigint"), F.col("page_limit")
-    full = with_entries(answers).where(_is_full() & (limit > 0))
-    next_pages = drop_listed(full.select(*CRAWL.names, "stage_id", (offset + limit).alias("page_offset")), settled, PAGE)
+    called_for = log.where(_is_full() & (limit > 0)).withColumn("page_offset", offset + limit)
+    next_pages = drop_listed(called_for.select(*CRAWL.names, "stage_id", "page_offset"), settled, PAGE)
     ahead = F.least(F.floor(F.abs(offset) / limit / PAGES_PER_READ_AHEAD), F.lit(LONGEST_READ_AHEAD))
     wanted = next_pages.withColumn("page_offset", F.explode(F.sequence(offset, offset + ahead * limit, limit)))
     return drop_listed(wanted, settled, PAGE).distinct()
 
 
+def _progress(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("crawl_id", "stage_id").agg(
+        F.sum("attempts").alias("requests"),
+        F.count_if("is_good").alias("good_pages"),
+        null_to_zero(F.sum("lead_entries")).alias("lead_entries"),
+        F.bool_and(~F.col("is_gap")).alias("complete"),
+    )
+
+
 def _is_full() -> Column:
-    return F.array_size("entries") >= F.col("page_limit")
+    return F.col("lead_entries") >= F.col("page_limit")

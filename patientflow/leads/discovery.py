@@ -1,42 +1,47 @@
 """What the CRM really sends: which stages answer, and which fields its leads have."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.json_tokens import is_object, token_keys, token_members, token_type
 from patientflow.leads.responses import (
     each_entry,
+    entry_tokens,
     has_known_stage,
     read_responses,
     succeeded,
-    with_entries,
-    with_lead_fields,
+    usable_id,
+    with_leads,
 )
 from patientflow.operators.joins import side_by_side
-from patientflow.operators.rows import small_frame
+from patientflow.operators.rows import small_frame, with_costly_column
 from patientflow.sources.crm import STAGES
-from patientflow.sources.tables import Source
+from patientflow.sources.schemas import LEAD_RESPONSES
+from patientflow.sources.tables import Source, read_table
 from patientflow.workspace import materialize
 
+PROBE_ORDER = ("stage_id", "request_id")
+# A body that holds a lead has, somewhere, an array that starts with an object.
+ARRAY_OF_OBJECTS = r"\[\s*\{"
+FIRST_PROBES = 64
+
 
 class NoLeadsError(LookupError):
     """No stage of the CRM holds a lead."""
 
 
 def lead_key_discovery(spark: SparkSession, source: Source) -> DataFrame:
-    """List the field names of the first lead in the first stage that has one, in their written order."""
-    first_pages = read_responses(spark, source).where(succeeded() & has_known_stage() & (F.col("page_offset") == 0))
-    found = materialize(
-        with_entries(first_pages)
-        .select("stage_id", "request_id", F.get("entries", 0).alias("lead"))
-        .where(is_object(F.col("lead")))
-        .orderBy("stage_id", "request_id")
-        .limit(1)
-    )
-    if found.isEmpty():
+    """List the field names of the first lead in the first stage that has one, in their written order.
+
+    Only the first few promising responses are parsed, and all others only if none of those holds a lead.
+    """
+    is_first_page = succeeded() & has_known_stage() & (F.col("page_offset") == 0)
+    promising = read_table(spark, source, LEAD_RESPONSES).where(is_first_page & F.col("body").rlike(ARRAY_OF_OBJECTS))
+    lead = _first_lead(promising.orderBy(*PROBE_ORDER).limit(FIRST_PROBES)) or _first_lead(promising)
+    if lead is None:
         raise NoLeadsError("No stage holds a lead. Check the dates that the crawl asked for.")
-    keys = found.select("*", F.posexplode(token_keys(F.col("lead"))).alias("key_no", "lead_key"))
-    return keys.select("stage_id", "request_id", "lead_key", (F.col("key_no") + 1).alias("key_position"))
+    keys = [(lead.stage_id, lead.request_id, key, position) for position, key in enumerate(lead.lead_keys, 1)]
+    return small_frame(spark, keys, "stage_id int, request_id bigint, lead_key string, key_position int")
 
 
 def lead_key_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,13 +49,13 @@ def lead_key_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     A field that appears late, changes type or is spelt in two ways shows up here before it breaks a load.
     """
-    entries = each_entry(with_entries(read_responses(spark, source).where(succeeded())))
-    members = entries.where(is_object(F.col("entry"))).select(
-        "fetched_at", F.posexplode_outer(token_members(F.col("entry"))).alias("member_no", "member")
-    )
     # Every object has exactly one row that is its first, even an empty one, so the same pass counts them.
     profile = materialize(
-        members.groupBy(F.col("member.key").alias("lead_key"), token_type(F.col("member.token")).alias("json_type")).agg(
+        each_entry(read_responses(spark, source))
+        .where(is_object(F.col("entry")))
+        .select("fetched_at", F.posexplode_outer(token_members(F.col("entry"))).alias("member_no", "member"))
+        .groupBy(F.col("member.key").alias("lead_key"), token_type(F.col("member.token")).alias("json_type"))
+        .agg(
             F.count("*").alias("objects"),
             F.count_if(F.coalesce("member_no", F.lit(0)) == 0).alias("first_rows"),
             F.min("fetched_at").alias("first_fetched_at"),
@@ -70,19 +75,29 @@ def lead_key_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def lead_counts_by_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the failed, unreadable, empty and useful answers of each of the 24 stages, and the leads in them."""
-    responses = with_entries(read_responses(spark, source).where(has_known_stage()))
-    no_entries = F.col("entry_no").isNull()
+    index, is_unreadable = F.col("index"), F.col("fault").eqNullSafe("unreadable_body")
     counts = (
-        with_lead_fields(each_entry(responses, keep_empty=True))
+        with_leads(read_responses(spark, source).where(has_known_stage()))
+        .select("stage_id", "http_status", "fault", F.posexplode_outer("leads").alias("index", "lead"))
         .groupBy("stage_id")
         .agg(
-            F.count_if(no_entries | (F.col("entry_no") == 1)).alias("responses"),
+            F.count_if(index.isNull() | (index == 0)).alias("responses"),
             F.count_if(~succeeded()).alias("failed"),
-            F.count_if(succeeded() & ~F.col("readable")).alias("unreadable"),
-            F.count_if(F.col("entry_no") == 1).alias("with_leads"),
-            F.count_if(F.col("readable") & no_entries).alias("without_leads"),
-            F.count("entry_no").alias("lead_entries"),
-            F.count_distinct("lead_id").alias("distinct_leads"),
+            F.count_if(is_unreadable).alias("unreadable"),
+            F.count_if(index == 0).alias("with_leads"),
+            F.count_if(succeeded() & ~is_unreadable & index.isNull()).alias("without_leads"),
+            F.count(index).alias("lead_entries"),
+            F.count_distinct(usable_id(F.col("lead"))).alias("distinct_leads"),
         )
     )
     return side_by_side(small_frame(spark, zip(STAGES), "stage_id int"), counts, on="stage_id").fillna(0)
+
+
+def _first_lead(responses: DataFrame) -> Row | None:
+    return (
+        with_costly_column(responses, "lead", F.get(entry_tokens(), 0))
+        .where(is_object(F.col("lead")))
+        .orderBy(*PROBE_ORDER)
+        .select(*PROBE_ORDER, token_keys(F.col("lead")).alias("lead_keys"))
+        .first()
+    )

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.dates import parse_time
 from patientflow.functions.json_tokens import is_object, token_text
-from patientflow.leads.responses import each_entry, read_responses, succeeded, with_entries, with_lead_fields
-from patientflow.operators.joins import drop_listed
+from patientflow.leads.responses import PLACE, each_entry, read_responses, sightings_in, usable_id, with_leads
+from patientflow.operators.joins import drop_listed, known
 from patientflow.sinks.tables import StoredTable
-from patientflow.sources.schemas import LEAD_DETAILS, LEAD_HEADER, LEAD_RESPONSES, LEAD_TIMES
+from patientflow.sources.schemas import LEAD_DETAILS, LEAD_RESPONSES, LEAD_TIMES
 from patientflow.sources.tables import Source, require_columns
 from patientflow.workspace import materialize, run_together, target_folder
 
-PLACE = ("request_id", "entry_no", "stage_id", "fetched_at")
-
 
 def lead_response_ingest(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Add the sightings in new responses to the lead table, and return that table.
@@ -27,27 +25,26 @@ def lead_response_ingest(spark: SparkSession, source: Source, *, target: str | N
     responses = read_responses(spark, source)
     if done.exists():
         responses = drop_listed(responses, done.read(), "request_id")
-    is_useless = F.col("entries").isNull()
-    parsed = materialize(with_entries(responses).withColumn("body", F.when(is_useless, F.col("body"))))
-
-    entries, has_id = with_lead_fields(each_entry(parsed), *LEAD_DETAILS), F.col("lead_id").isNotNull()
-    response_fault = (
-        F.when(F.col("http_status").isNull(), "no_answer")
-        .when(~succeeded(), "http_error")
-        .when(~F.col("readable"), "unreadable_body")
-        .otherwise("no_lead_array")
-    )
-    entry_fault = F.when(is_object(F.col("entry")), "no_lead_id").otherwise("not_an_object")
+    # Only a response with something to set aside needs its body any longer.
+    is_clean = F.forall("leads", lambda lead: usable_id(lead).isNotNull()).eqNullSafe(True)
+    parsed = materialize(with_leads(responses, *LEAD_DETAILS).withColumn("body", F.when(~is_clean, F.col("body"))))
     outputs = {
-        "leads": entries.where(has_id)
-        .select(*PLACE, *LEAD_HEADER)
-        .withColumns({name: parse_time(F.col(name)) for name in LEAD_TIMES}),
-        "rejected_entries": entries.where(~has_id).select(
-            *PLACE, token_text(F.col("entry")).alias("entry"), entry_fault.alias("reason")
-        ),
-        "rejected_responses": parsed.where(is_useless).select(*responses.columns, response_fault.alias("reason")),
+        "leads": _typed_leads(parsed),
+        "rejected_entries": _rejected_entries(parsed),
+        "rejected_responses": known(parsed, "fault").drop("leads").withColumnRenamed("fault", "reason"),
     }
     tables = {name: StoredTable(spark, f"{folder}/{name}") for name in outputs}
     run_together(spark, lambda name: tables[name].append_new(outputs[name], "request_id"), list(outputs))
     done.append(parsed.select("request_id"))
     return tables["leads"].read()
+
+
+def _typed_leads(parsed: DataFrame) -> DataFrame:
+    return sightings_in(parsed, *LEAD_DETAILS).withColumns({name: parse_time(F.col(name)) for name in LEAD_TIMES})
+
+
+def _rejected_entries(parsed: DataFrame) -> DataFrame:
+    entry, lead = F.col("entry"), F.element_at("leads", F.col("entry_no"))
+    reason = F.when(is_object(entry), "no_lead_id").otherwise("not_an_object")
+    rejected = each_entry(known(parsed, "leads", "body")).where(usable_id(lead).isNull())
+    return rejected.select(*PLACE, token_text(entry).alias("entry"), reason.alias("reason"))

@@ -29,7 +29,9 @@ def lead_patient_match(spark: SparkSession, source: Source) -> DataFrame:
     sheet, registrations = read_tables(spark, source, LEAD_SHEET, REGISTRATIONS)
     leads = leads_with_phone_key(sheet, "lead_name").withColumn("name", name_key(F.col("lead_name")))
     patients = patients_with_phone_key(registrations).withColumn("name", name_key(F.col("patient_name")))
-    by_phone = patients.groupBy("phone_key").agg(F.count("*").alias("candidates"), F.min("patient_id").alias("earliest"))
+    by_phone = patients.groupBy("phone_key").agg(
+        F.count("*").alias("candidates"), F.min("patient_id").alias("earliest")
+    )
     by_name = patients.groupBy("phone_key", "name").agg(F.min("patient_id").alias("namesake"))
     match_type = (
         F.when(F.col("namesake").isNotNull(), "phone_and_name")
@@ -47,7 +49,9 @@ def lead_patient_match(spark: SparkSession, source: Source) -> DataFrame:
 
 def lead_source_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Count per lead source the leads whose phone belongs to a patient who registered, visited and bought a plan."""
-    sheet, registrations, appointments, plans = read_tables(spark, source, LEAD_SHEET, REGISTRATIONS, APPOINTMENTS, PLANS)
+    sheet, registrations, appointments, plans = read_tables(
+        spark, source, LEAD_SHEET, REGISTRATIONS, APPOINTMENTS, PLANS
+    )
 
     def patients_in(rows: DataFrame, flag: str) -> DataFrame:
         return rows.select("patient_id").distinct().withColumn(flag, F.lit(True))
@@ -61,9 +65,10 @@ def lead_source_funnel(spark: SparkSession, source: Source) -> DataFrame:
     phones = patients.groupBy("phone_key").agg(
         F.lit(True).alias("registered"), F.bool_or("visited").alias("visited"), F.bool_or("enrolled").alias("enrolled")
     )
+    steps = [F.count_if(step).alias(step) for step in ("registered", "visited", "enrolled")]
     return (
         lookup(leads_with_phone_key(sheet, "lead_source"), phones, "phone_key")
         .groupBy(null_to_blank(F.col("lead_source")).alias("lead_source"))
-        .agg(F.count("*").alias("leads"), *(F.count_if(step).alias(step) for step in ("registered", "visited", "enrolled")))
+        .agg(F.count("*").alias("leads"), *steps)
         .withColumn("enrolment_rate", F.col("enrolled") / F.col("leads"))
     )

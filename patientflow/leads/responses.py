@@ -1,9 +1,12 @@
 """Reading the CRM's responses. A *sighting* is one lead object, with an id, in one successful response."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientflow.functions.json_tokens import array_in_document, is_integer, is_string, token_fields, token_text
+from patientflow.functions.json_documents import array_under, is_json_object, text_record
+from patientflow.functions.json_tokens import is_integer, is_string, token_fields, token_text, tokens_under
 from patientflow.functions.text import blank_to_null, strip_white_space
 from patientflow.operators.dedup import last_per_key
 from patientflow.operators.rows import use_all_cores, with_costly_column
@@ -12,6 +15,10 @@ from patientflow.sources.schemas import LEAD_RESPONSES
 from patientflow.sources.tables import Source, read_table
 
 SIGHTING_ORDER = ("fetched_at", "request_id", "entry_no")
+# Where and when an entry of a response was seen.
+PLACE = ("request_id", "entry_no", "stage_id", "fetched_at")
+# How a JSON value that is neither a string nor an integer begins once it is read as text.
+OTHER_THAN_AN_ID = r'^(true|false|[\[{"]|-?[0-9]+[.])'
 
 
 def read_responses(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,45 +33,72 @@ def has_known_stage() -> Column:
     return F.col("stage_id").between(STAGES[0], STAGES[-1])
 
 
-def each_stage() -> Column:
-    return F.explode(F.sequence(F.lit(STAGES[0]), F.lit(STAGES[-1])))
+def entry_tokens() -> Column:
+    """The entries of a successful response's array of leads as JSON tokens, or null if it has none."""
+    return tokens_under(_successful_body(), LEADS_KEY)
+
+
+def each_entry(responses: DataFrame) -> DataFrame:
+    """One row per ``entry`` token, whatever it holds, with its ``PLACE``."""
+    entries = responses.where(succeeded()).select("*", F.posexplode(entry_tokens()).alias("index", "entry"))
+    return entries.withColumn("entry_no", F.col("index") + 1).drop("index", "body")
 
 
-def with_entries(responses: DataFrame) -> DataFrame:
-    """Add ``readable``, true for a successful response with a valid JSON object, and its ``entries``.
+def with_leads(responses: DataFrame, *fields: str) -> DataFrame:
+    """Add ``leads``, an array with the id and the given fields of each entry as text, or else the ``fault``.
 
-    The entries are JSON tokens. They are null unless the response is readable and has an array of leads.
+    Nearly every body is an array of objects with ordinary ids, which one pass of the parser reads. Any other
+    is read again by way of tokens, which costs three times as much but tells ``"1.5"`` from ``1.5``.
     """
-    parsed = array_in_document(F.when(succeeded(), F.col("body")), LEADS_KEY)
+    names, plain = ["lead_id", *fields], F.col("leads")
+    is_ordinary = ~F.exists(plain, lambda lead: lead["lead_id"].rlike(OTHER_THAN_AN_ID).eqNullSafe(True))
+    fault = (
+        F.when(F.col("http_status").isNull(), "no_answer")
+        .when(~succeeded(), "http_error")
+        .when(is_json_object(F.col("body")), "no_lead_array")
+        .otherwise("unreadable_body")
+    )
     return (
-        with_costly_column(responses, "_parsed", parsed)
-        .withColumns({"readable": F.col("_parsed.is_object"), "entries": F.col("_parsed.items")})
-        .drop("_parsed")
+        with_costly_column(responses, "leads", array_under(_successful_body(), LEADS_KEY, text_record(names)))
+        .transform(with_costly_column, "leads", F.when(is_ordinary, plain).otherwise(_leads_from_tokens(fields)))
+        .withColumn("fault", F.when(F.col("leads").isNull(), fault))
     )
 
 
-def each_entry(parsed: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """One row per ``entry``, with its ``entry_no`` from 1. ``keep_empty`` gives other responses a row of nulls."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = parsed.select("*", explode("entries").alias("entry_no", "entry")).drop("body", "entries")
-    return exploded.withColumn("entry_no", F.col("entry_no") + 1)
+def usable_id(lead: Column) -> Column:
+    """The trimmed id of an item of ``leads``; null unless it is a non-blank string or an integer."""
+    return blank_to_null(strip_white_space(lead["lead_id"]))
 
 
-def with_lead_fields(entries: DataFrame, *fields: str) -> DataFrame:
-    """Add each entry's trimmed ``lead_id``, null unless it has a usable one, and the given fields as text."""
-    tokens = with_costly_column(entries, "_lead", token_fields(F.col("entry"), ["lead_id", *fields]))
-    raw_id = F.col("_lead.lead_id")
-    lead_id = F.when(is_string(raw_id), blank_to_null(strip_white_space(token_text(raw_id)))).when(is_integer(raw_id), raw_id)
-    texts = {name: token_text(F.col("_lead")[name]) for name in fields}
-    return tokens.withColumns({"lead_id": lead_id, **texts}).drop("_lead")
+def sightings_in(parsed: DataFrame, *fields: str) -> DataFrame:
+    """One row per sighting in responses that have their ``leads``: its ``PLACE``, id and the given fields."""
+    lead = F.col("lead")
+    return (
+        parsed.select("*", F.posexplode("leads").alias("index", "lead"))
+        .withColumn("entry_no", F.col("index") + 1)
+        .select(*PLACE, usable_id(lead).alias("lead_id"), *(lead[name].alias(name) for name in fields))
+        .where(F.col("lead_id").isNotNull())
+    )
 
 
 def sightings(responses: DataFrame, *fields: str) -> DataFrame:
-    """One row per sighting, with where and when it was made and the given fields of the lead."""
-    leads = with_lead_fields(each_entry(with_entries(responses.where(succeeded()))), *fields)
-    return leads.where(F.col("lead_id").isNotNull()).select("lead_id", "stage_id", *SIGHTING_ORDER, *fields)
+    """One row per sighting in raw responses."""
+    return sightings_in(with_leads(responses.where(succeeded()), *fields), *fields)
 
 
 def last_sightings(seen: DataFrame, **totals: Column) -> DataFrame:
     """The CRM's latest word on each lead."""
     return last_per_key(seen, ["lead_id"], SIGHTING_ORDER, **totals)
+
+
+def _successful_body() -> Column:
+    return F.when(succeeded(), F.col("body"))
+
+
+def _leads_from_tokens(fields: Sequence[str]) -> Column:
+    def as_text(tokens: Column) -> Column:
+        raw_id = tokens["lead_id"]
+        lead_id = F.when(is_string(raw_id) | is_integer(raw_id), token_text(raw_id))
+        return F.struct(lead_id.alias("lead_id"), *(token_text(tokens[name]).alias(name) for name in fields))
+
+    return F.transform(F.transform(entry_tokens(), lambda entry: token_fields(entry, ["lead_id", *fields])), as_text)

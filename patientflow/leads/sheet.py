@@ -14,10 +14,9 @@ from patientflow.operators.dedup import last_per_key
 from patientflow.operators.joins import known
 from patientflow.operators.ordered import number_rows
 from patientflow.rules import DEFAULT_TODAY
-from patientflow.sinks.tabs import Tab
 from patientflow.sources.csv_files import read_csv_by_header, write_csv
 from patientflow.sources.schemas import LEAD_SHEET, LEAD_TIMES
-from patientflow.sources.tables import Source, read_table, require_columns
+from patientflow.sources.tables import Source, TableFolder, read_table, require_columns
 from patientflow.workspace import target_folder
 
 log = logging.getLogger(__name__)
@@ -34,17 +33,17 @@ class LeadsTab:
     def __init__(self, spark: SparkSession, source: Source, target: str | None):
         self._spark = spark
         self._source = source
-        self._copy = Tab(spark, target_folder(spark, target), "Leads", exact=True)
+        self._copy = TableFolder(target_folder(spark, target)).stored_copy(spark, LEAD_SHEET)
 
     def read(self) -> DataFrame:
         """The tab's rows. Where there is no tab at all, one is created with the header alone."""
         if not self._copy.exists() and self._source_has_sheet():
             return read_table(self._spark, self._source, LEAD_SHEET)
-        self._copy.ensure_header(LEAD_SHEET.schema)
+        self._copy.create_if_absent(LEAD_SHEET.schema)
         return self._copy.read()
 
     def write(self, rows: DataFrame) -> None:
-        self._copy.publish(rows.select(*LEAD_SHEET.schema.names))
+        self._copy.replace(rows.select(*LEAD_SHEET.schema.names))
 
     def _source_has_sheet(self) -> bool:
         try:

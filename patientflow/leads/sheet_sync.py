@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from patientflow.functions.dates import start_of
 from patientflow.leads.responses import last_sightings, read_responses, sightings
 from patientflow.leads.sheet import HEADER_ROW, LeadsTab, current_leads, row_index, trimmed_id
+from patientflow.operators.compare import compare_rows
 from patientflow.operators.joins import drop_listed, flag_listed, known, side_by_side
 from patientflow.operators.ordered import number_rows
 from patientflow.operators.rows import stack
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sources.schemas import LEAD_DETAILS, LEAD_HEADER, LEAD_RESPONSES, LEAD_SHEET
 from patientflow.sources.tables import Source, read_table, require_columns
-from patientflow.workspace import materialize
+from patientflow.workspace import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -63,30 +64,27 @@ def removed_leads_delete(
     require_columns(spark, source, LEAD_RESPONSES)
     tab = LeadsTab(spark, source, target)
     recent = read_responses(spark, source).where(F.col("fetched_at") >= start_of(since or today.replace(day=1)))
-    current = materialize(sightings(recent).select(F.col("lead_id").alias("id")).distinct())
+    current, (leads,) = materialize_with(sightings(recent).select(F.col("lead_id").alias("id")), F.count("*"))
     removed = F.col("id").isNotNull() & ~F.col("is_current")
-    if current.isEmpty():
+    if leads == 0:
         log.warning("The CRM has shown no lead lately; no row is deleted.")
         removed = F.lit(False)
-    rows = flag_listed(tab.read().withColumn("id", trimmed_id()), current, "id", "is_current").withColumn("removed", removed)
-    remaining = number_rows(rows.where(~F.col("removed")), "place", ["row_no"])
-    remaining = remaining.withColumn("new_row_no", F.col("place") + HEADER_ROW)
-    tab.write(remaining.withColumn("row_no", F.col("new_row_no")))
-    return stack([remaining, rows.where("removed")]).select("row_no", F.col("id").alias("lead_id"), "removed", "new_row_no")
+    rows = flag_listed(tab.read().withColumn("id", trimmed_id()), current, "id", "is_current")
+    rows = number_rows(rows.withColumn("removed", removed), "place", ["row_no"], within=["removed"])
+    rows = rows.withColumn("new_row_no", F.when(~F.col("removed"), F.col("place") + HEADER_ROW))
+    tab.write(rows.where(~F.col("removed")).withColumn("row_no", F.col("new_row_no")))
+    return rows.select("row_no", F.col("id").alias("lead_id"), "removed", "new_row_no")
 
 
 def lead_sheet_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the Leads tab with the CRM, changing nothing: which leads are missing, unknown or out of date."""
     sheet = current_leads(read_table(spark, source, LEAD_SHEET), *LEAD_DETAILS).fillna("", list(LEAD_DETAILS))
-    in_sheet = sheet.select("lead_id", "row_no", F.struct(*LEAD_DETAILS).alias("sheet"))
-    in_crm = crm_rows(read_responses(spark, source)).select("lead_id", F.struct(*LEAD_DETAILS).alias("crm"))
-    changed = F.concat_ws(",", *(F.when(F.col("sheet")[name] != F.col("crm")[name], name) for name in LEAD_DETAILS))
     state = (
-        F.when(F.col("crm").isNull(), "sheet_only")
-        .when(F.col("sheet").isNull(), "crm_only")
-        .when(F.col("sheet") == F.col("crm"), "same")
+        F.when(F.col("new").isNull(), "sheet_only")
+        .when(F.col("old").isNull(), "crm_only")
+        .when(F.size("differing") == 0, "same")
         .otherwise("different")
     )
-    return in_sheet.join(in_crm, "lead_id", "full").select(
-        "lead_id", "row_no", state.alias("state"), changed.alias("changed_fields")
+    return compare_rows(sheet, crm_rows(read_responses(spark, source)), ["lead_id"], LEAD_DETAILS).select(
+        "lead_id", "old.row_no", state.alias("state"), F.concat_ws(",", "differing").alias("changed_fields")
     )

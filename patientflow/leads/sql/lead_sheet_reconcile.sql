@@ -8,7 +8,10 @@ compared AS (
 )
 SELECT lead_id, row_no,
     CASE
-        WHEN NOT in_crm THEN 'sheet_only' WHEN row_no IS NULL THEN 'crm_only' WHEN changed = [] THEN 'same' ELSE 'different'
+        WHEN NOT in_crm THEN 'sheet_only'
+        WHEN row_no IS NULL THEN 'crm_only'
+        WHEN changed = [] THEN 'same'
+        ELSE 'different'
     END AS state,
     if(state = 'different', array_to_string(changed, ','), '') AS changed_fields
 FROM compared

@@ -5,4 +5,5 @@ WITH leads AS (
 SELECT * EXCLUDE (updated), (DATE '2025-06-15' - nextcallback_at::DATE)::INT AS days_overdue,
     row_number() OVER (PARTITION BY lead_stage ORDER BY nextcallback_at, row_no) AS queue_no
 FROM leads
-WHERE nextcallback_at < '2025-06-15' AND (updated IS NULL OR updated < nextcallback_at) AND lead_stage NOT IN ('Won', 'Lost')
+WHERE nextcallback_at < '2025-06-15' AND (updated IS NULL OR updated < nextcallback_at)
+    AND lead_stage NOT IN ('Won', 'Lost')

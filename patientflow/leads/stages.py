@@ -42,7 +42,8 @@ def lead_stage_win_chance(spark: SparkSession, source: Source) -> DataFrame:
     """
     stays = stage_stays(read_responses(spark, source).where(has_known_stage()))
     moves = np.zeros((STAGES.stop, STAGES.stop), dtype=np.int64)
-    for stage, next_stage, count in known(stays, "next_stage_id").groupBy("stage_id", "next_stage_id").count().collect():
+    counted = known(stays, "next_stage_id").groupBy("stage_id", "next_stage_id").count()
+    for stage, next_stage, count in counted.collect():
         moves[stage, next_stage] = count
     chances = _win_chances(moves)
     rows = [(stage, int(moves[stage].sum()), float(chances[stage])) for stage in STAGES]

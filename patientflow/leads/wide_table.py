@@ -1,7 +1,7 @@
 """Every field that the CRM sends, flattened into a table that follows the CRM's changes."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.dates import month_of, whole_month
 from patientflow.functions.json_tokens import is_integer, is_object, token_members, token_text, token_type
-from patientflow.leads.responses import each_entry, read_responses, succeeded, with_entries
+from patientflow.leads.responses import PLACE, each_entry, read_responses, succeeded
 from patientflow.operators.joins import drop_listed
 from patientflow.operators.rows import with_costly_column
 from patientflow.sinks.tables import StoredTable
@@ -17,7 +17,6 @@ from patientflow.sources.schemas import LEAD_RESPONSES
 from patientflow.sources.tables import Source, require_columns
 from patientflow.workspace import materialize, target_folder
 
-PLACE = ("request_id", "entry_no", "stage_id", "fetched_at")
 OTHER_FIELDS = "other_fields"
 # Objects nested deeper than this are kept whole, as JSON text.
 DEEPEST_LEVEL = 4
@@ -32,12 +31,16 @@ class FieldColumn(NamedTuple):
     type: str
 
 
+# The column of each field, by the field's JSON pointer.
+Layout = Mapping[str, FieldColumn]
+
+
 def lead_schema_evolution(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Load every lead object, a month of responses at a time, into a table with a column for each field.
 
     A nested field gets a name such as ``campaign_code``, and an array stays JSON text. A new field adds
     a column. A field that changes type widens its column from bigint to double, or else to string.
-    Files already written are not touched, and responses that the table has are skipped.
+    Neither needs old files to be rewritten. Responses that the table has are skipped.
     """
     require_columns(spark, source, LEAD_RESPONSES)
     table = StoredTable(spark, f"{target_folder(spark, target)}/lead_fields")
@@ -54,58 +57,66 @@ def lead_schema_evolution(spark: SparkSession, source: Source, *, target: str |
 def append_flattened(table: StoredTable, responses: DataFrame, most_columns: int = MOST_COLUMNS) -> int:
     """Append the lead objects in ``responses``. Which field has which column is committed with the rows."""
     leads = materialize(_flattened(responses))
-    columns = {path: FieldColumn(*column) for path, column in table.version().notes.get("columns", {}).items()}
-    for path, types in _field_types(leads, columns, most_columns).collect():
-        if path in columns:
-            columns[path] = FieldColumn(columns[path].name, _widest({columns[path].type, *types}))
-        elif len(columns) < most_columns:
-            columns[path] = FieldColumn(_free_name(path, {column.name for column in columns.values()}), _widest(set(types)))
-
-    texts = leads.withColumn("fields", F.transform_values("fields", lambda _, token: token_text(token)))
-    rows = texts.select(
+    stored = {path: FieldColumn(*column) for path, column in table.version().notes.get("layout", {}).items()}
+    layout = _extended(stored, leads, most_columns)
+    fields = F.col("fields")
+    unplaced = F.map_filter(fields, lambda path, _: ~path.isin(list(layout)))
+    rows = leads.withColumn("fields", F.transform_values(fields, lambda _, token: token_text(token))).select(
         *PLACE,
-        *(F.col("fields")[path].cast(column.type).alias(column.name) for path, column in columns.items()),
-        F.nullif(F.to_json(F.map_filter("fields", lambda path, _: ~path.isin(list(columns)))), F.lit("{}")).alias(OTHER_FIELDS),
+        *(fields[path].cast(column.type).alias(column.name) for path, column in layout.items()),
+        F.nullif(F.to_json(unplaced), F.lit("{}")).alias(OTHER_FIELDS),
     )
-    return table.append(rows, columns=columns)
+    return table.append(rows, layout=layout)
 
 
 def _flattened(responses: DataFrame) -> DataFrame:
     """Each lead object with ``fields``, a map from the JSON pointer of each value that is not null to its token."""
+    entry = F.col("entry")
+    leads = each_entry(responses).where(is_object(entry)).select(*PLACE, _members(F.lit(""), entry).alias("fields"))
 
-    def children(parent: Column) -> Column:
-        def child(member: Column) -> Column:
-            step = F.regexp_replace(F.regexp_replace(member.key, "~", "~0"), "/", "~1")
-            return F.struct(F.concat_ws("/", parent.path, step).alias("path"), member.token.alias("token"))
-
-        return F.when(is_object(parent.token), F.transform(token_members(parent.token), child)).otherwise(F.array(parent))
+    def opened(field: Column) -> Column:
+        return F.when(is_object(field.token), _members(field.path, field.token)).otherwise(F.array(field))
 
-    leads = each_entry(with_entries(responses)).where(is_object(F.col("entry")))
-    leads = leads.select(*PLACE, F.array(F.struct(F.lit("").alias("path"), F.col("entry").alias("token"))).alias("fields"))
-    has_objects = F.exists("fields", lambda value: is_object(value.token))
-    one_level_down = F.when(has_objects, F.flatten(F.transform("fields", children))).otherwise(F.col("fields"))
-    for _ in range(DEEPEST_LEVEL):
+    has_objects = F.exists("fields", lambda field: is_object(field.token))
+    one_level_down = F.when(has_objects, F.flatten(F.transform("fields", opened))).otherwise(F.col("fields"))
+    for _ in range(1, DEEPEST_LEVEL):
         leads = with_costly_column(leads, "fields", one_level_down)
-    return leads.withColumn("fields", F.map_from_entries(F.filter("fields", lambda value: value.token.isNotNull())))
+    return leads.withColumn("fields", F.map_from_entries(F.filter("fields", lambda field: field.token.isNotNull())))
+
+
+def _members(path: Column, token: Column) -> Column:
+    """The ``path`` and ``token`` of each member of the object at ``path``."""
 
+    def member_field(member: Column) -> Column:
+        step = F.replace(F.replace(member.key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        return F.struct(F.concat(path, F.lit("/"), step).alias("path"), member.token.alias("token"))
 
-def _field_types(leads: DataFrame, known_paths: Collection[str], most_columns: int) -> DataFrame:
+    return F.transform(token_members(token), member_field)
+
+
+def _extended(stored: Layout, leads: DataFrame, most_columns: int) -> Layout:
+    """The stored layout with the columns added and widened that ``leads`` need."""
+    layout = dict(stored)
+    for path, types in _field_types(leads, stored).take(most_columns):
+        if path in layout:
+            layout[path] = FieldColumn(layout[path].name, _widest({layout[path].type, *types}))
+        elif len(layout) < most_columns:
+            layout[path] = FieldColumn(_free_name(path, layout), _widest(set(types)))
+    return layout
+
+
+def _field_types(leads: DataFrame, known_paths: Collection[str]) -> DataFrame:
     """The column types that each field's values need: known fields first, then the commonest new ones."""
     token = F.col("token")
-    needed = (
-        F.when(is_integer(token), F.when(F.length(token) <= EXACT_DIGITS, "bigint").otherwise("string"))
-        .when(token_type(token) == "number", "double")
-        .when(token_type(token) == "boolean", "boolean")
-        .otherwise("string")
-    )
+    number_type = F.when(~is_integer(token), "double").when(F.length(token) <= EXACT_DIGITS, "bigint")
+    needed = F.when(token_type(token) == "number", number_type).when(token_type(token) == "boolean", "boolean")
     return (
         leads.select(F.explode("fields").alias("path", "token"))
-        .groupBy("path", needed.alias("type"))
+        .groupBy("path", F.coalesce(needed, F.lit("string")).alias("type"))
         .count()
         .groupBy("path")
         .agg(F.collect_set("type").alias("types"), F.sum("count").alias("uses"))
         .orderBy(~F.col("path").isin(list(known_paths)), F.desc("uses"), "path")
-        .limit(most_columns)
         .drop("uses")
     )
 
@@ -116,11 +127,12 @@ def _widest(types: set[str]) -> str:
     return "double" if types == {"bigint", "double"} else "string"
 
 
-def _free_name(path: str, taken: set[str]) -> str:
+def _free_name(path: str, layout: Layout) -> str:
     """A plain column name. Fields that differ only in case or punctuation get a number each."""
-    stem = re.sub(r"\W+", "_", path.lower()).strip("_") or "field"
+    taken = {*PLACE, OTHER_FIELDS, *(column.name for column in layout.values())}
+    stem = re.sub(r"(~[01]|\W)+", "_", path.lower()).strip("_") or "field"
     name, number = stem, 1
-    while name in taken or name in (*PLACE, OTHER_FIELDS):
+    while name in taken:
         number += 1
         name = f"{stem}_{number}"
     return name

@@ -8,30 +8,13 @@ from pyspark.sql import functions as F
 from patientflow.operators.rows import small_frame
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sinks.run_log import RunLog
-from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import CLINIC_TABLES, Table
-from patientflow.sources.tables import Source, read_table, require_columns
+from patientflow.sources.tables import Source, TableFolder, read_table, require_columns
 from patientflow.workspace import run_together, target_folder
 
 ALL_ROWS = "all rows"
 
 
-class Extract:
-    """The latest copies in the target of ``source_tables_extract``, as a source for other jobs."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def columns(self, spark: SparkSession, table: Table) -> list[str]:
-        return self.read(spark, table).columns
-
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        return self.copy_of(spark, table).read()
-
-    def copy_of(self, spark: SparkSession, table: Table) -> StoredTable:
-        return StoredTable(spark, f"{self.folder}/{table.name}")
-
-
 def source_tables_extract(
     spark: SparkSession,
     source: Source,
@@ -44,15 +27,16 @@ def source_tables_extract(
 
     Nothing is written unless all tables have their columns. Starting again with the same ``run_id``, by
     default the date, copies only unfinished tables. The counts are taken while the rows are written.
+    The target then serves as the source of other jobs.
     """
     require_columns(spark, source, *CLINIC_TABLES)
-    extract = Extract(target_folder(spark, target))
-    run = RunLog(spark, extract.folder, run_id or today.isoformat())
+    extract = TableFolder(target_folder(spark, target))
+    run = RunLog(spark, extract.path, run_id or today.isoformat())
 
     def copy(table: Table) -> dict[str, int]:
         written = Observation()
         counts = [F.count("*").alias(ALL_ROWS), *(F.count(name).alias(name) for name in table.schema.names)]
-        extract.copy_of(spark, table).replace(read_table(spark, source, table).observe(written, *counts))
+        extract.stored_copy(spark, table).replace(read_table(spark, source, table).observe(written, *counts))
         return written.get
 
     def manifest(table: Table) -> list[tuple]:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import end_of, month_of, shift_months
+from patientflow.functions.dates import month_of, shift_months
 from patientflow.operators.rows import small_frame
-from patientflow.rules import DEFAULT_TODAY, report_period
+from patientflow.rules import DEFAULT_TODAY, is_entered_by, report_period
 from patientflow.sinks.tables import SlicedTable
 from patientflow.sources.schemas import SESSIONS
 from patientflow.sources.tables import Source, read_table, require_columns
@@ -22,8 +22,7 @@ def refresh_months(table: SlicedTable, sessions: DataFrame, today: date) -> Data
     Each month's row count and checksum are committed with its files. Comparing them with the source's finds
     late, edited and deleted rows without reading the table; only months that differ are written.
     """
-    entered = F.col("date_created").isNull() | (F.col("date_created") < end_of(today))
-    wanted = sessions.where(entered & report_period(today).has_time("session_date"))
+    wanted = sessions.where(is_entered_by(today) & report_period(today).has_time("session_date"))
     wanted = wanted.withColumn("month", month_of("session_date"))
     checksum = F.sum(F.xxhash64(*sessions.columns).cast("decimal(38, 0)")).cast("string")
     summaries = wanted.groupBy("month").agg(F.count("*"), checksum).collect()

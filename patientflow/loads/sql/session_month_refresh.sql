@@ -1,4 +1,6 @@
-WITH sessions AS (SELECT session_date::DATE AS day, coalesce(date_created::DATE, '-infinity') AS entered FROM patient_session),
+WITH sessions AS (
+    SELECT session_date::DATE AS day, coalesce(date_created::DATE, '-infinity') AS entered FROM patient_session
+),
 months AS (
     SELECT date_trunc('month', day)::DATE AS month,
         count(*) FILTER (entered <= '2025-05-15' AND day BETWEEN '2024-05-01' AND '2025-05-15') AS rows_before,

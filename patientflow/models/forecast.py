@@ -58,8 +58,9 @@ def _weekday_forecasts(past: DataFrame) -> DataFrame:
     )
     pooled = sums.groupBy("weekday").agg(F.sum("own").alias("pooled"))
     weekdays = past.select("hosp_name").distinct().withColumn("weekday", F.explode(F.lit(list(range(WEEK)))))
+    weekdays = side_by_side(weekdays, sums, on=["hosp_name", "weekday"])
     # The pooled pattern has seven rows, whatever the size of the table.
-    weekdays = lookup(side_by_side(weekdays, sums, on=["hosp_name", "weekday"]), F.broadcast(pooled), "weekday").fillna(0)
+    weekdays = lookup(weekdays, F.broadcast(pooled), "weekday").fillna(0)
 
     week = Window.partitionBy("hosp_name")
     level = F.sum("weighted").over(week) / sum(range(LEVEL_WEEKS + 1))

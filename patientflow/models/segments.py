@@ -9,7 +9,7 @@ from patientflow.operators.joins import side_by_side
 from patientflow.rules import is_attended, is_missed, is_visit
 from patientflow.sources.schemas import APPOINTMENTS, PLANS, REGISTRATIONS, SESSIONS
 from patientflow.sources.tables import Source, read_tables
-from patientflow.workspace import materialize, run_together
+from patientflow.workspace import materialize, materialize_with, run_together
 
 COUNTS = ("visits", "plans", "attended", "missed")
 # K-means can settle in a poor optimum, so it is started several times and the tightest result is kept.
@@ -25,7 +25,9 @@ def patient_segments(spark: SparkSession, source: Source, *, segments: int = 5)
     Segment 0 uses least care. The model learns from the distinct combinations of counts, weighted by their
     patients, which are few however many patients there are.
     """
-    registrations, appointments, plans, sessions = read_tables(spark, source, REGISTRATIONS, APPOINTMENTS, PLANS, SESSIONS)
+    registrations, appointments, plans, sessions = read_tables(
+        spark, source, REGISTRATIONS, APPOINTMENTS, PLANS, SESSIONS
+    )
     patients = materialize(
         side_by_side(
             registrations.select("patient_id"),
@@ -38,8 +40,10 @@ def patient_segments(spark: SparkSession, source: Source, *, segments: int = 5)
         ).fillna(0)
     )
     point = _standard_point(patients)
-    points = materialize(patients.groupBy(*COUNTS).count().orderBy(*COUNTS).withColumn("features", point))
-    if points.count() < 2:
+    points = patients.groupBy(*COUNTS).count().orderBy(*COUNTS).withColumn("features", point)
+    points, (distinct_points,) = materialize_with(points, F.count("*"))
+    segments = min(segments, distinct_points)
+    if segments < 2:
         return patients.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
@@ -49,12 +53,15 @@ def patient_segments(spark: SparkSession, source: Source, *, segments: int = 5)
     care_use = [float(centre.sum()) for centre in model.clusterCenters()]
     least_first = sorted(range(len(care_use)), key=care_use.__getitem__)
     segment = (F.array_position(F.lit(least_first), F.col("prediction")) - 1).cast("int")
-    return model.transform(patients.withColumn("features", point)).select("patient_id", *COUNTS, segment.alias("segment"))
+    placed = model.transform(patients.withColumn("features", point))
+    return placed.select("patient_id", *COUNTS, segment.alias("segment"))
 
 
 def _standard_point(patients: DataFrame) -> Column:
     """The vector of ln(1 + count), each scaled to mean 0 and variance 1. A constant count gives 0."""
-    logs = [F.log1p(name) for name in COUNTS]
-    moments = patients.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments, strict=True)]
+    moments = patients.agg(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in COUNTS)).first()
+    scaled = [
+        (F.log1p(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(COUNTS, moments, strict=True)
+    ]
     return array_to_vector(F.array(*scaled))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import month_of, months_apart
+from patientflow.functions.dates import Period, month_of, months_apart
 from patientflow.operators.joins import lookup
 
 
@@ -42,20 +42,28 @@ def each_month(start: Column, end: Column) -> Column:
     return F.transform(offsets, lambda offset: F.add_months(F.trunc(start, "month"), offset))
 
 
-def fill_levels(changes: DataFrame, keys: Sequence[str], step: str, levels: Sequence[str], last: Column) -> DataFrame:
+def each_day(period: Period) -> Column:
+    """An array of the period's days."""
+    offsets = F.sequence(F.lit(0), F.lit((period.last - period.first).days))
+    return F.transform(offsets, lambda offset: F.date_add(F.lit(period.first), offset))
+
+
+def fill_levels(
+    changes: DataFrame, keys: Sequence[str], step: str, last: Column, levels: Sequence[str], flows: Sequence[str] = ()
+) -> DataFrame:
     """Turn changes into levels, with a row for every integer ``step`` from a key's first through ``last``.
 
-    ``changes`` has one row per key and step. The ``levels`` columns are summed up to each step. Other
-    columns are repeated from the latest change, whose step is in ``changed_at``.
+    ``changes`` has one row per key and step. The ``levels`` columns are summed up to each step, and the
+    ``flows`` columns are 0 at steps without a change.
     """
     by_step = Window.partitionBy(*keys).orderBy(step)
     return (
         changes.where(F.col(step) <= last)
         .withColumns({level: F.sum(level).over(by_step) for level in levels})
-        .withColumn("_until", F.coalesce(F.lead(step).over(by_step) - 1, last))
-        .withColumnRenamed(step, "changed_at")
-        .withColumn(step, F.explode(F.sequence("changed_at", "_until")))
-        .drop("_until")
+        .withColumns({"_from": F.col(step), "_to": F.coalesce(F.lead(step).over(by_step) - 1, last)})
+        .withColumn(step, F.explode(F.sequence("_from", "_to")))
+        .withColumns({flow: F.when(F.col(step) == F.col("_from"), F.col(flow)).otherwise(0) for flow in flows})
+        .drop("_from", "_to")
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+MOST_BROADCAST_ROWS = 200_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, match_nulls: bool = False) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``.
@@ -51,6 +53,11 @@ def side_by_side(first: DataFrame, *others: DataFrame, on: Keys) -> DataFrame:
     return first
 
 
+def broadcast_if_few(keys: DataFrame, counted_rows: int) -> DataFrame:
+    """Send a frame of short keys to every executor if it was counted and found small; else it is shuffled."""
+    return F.broadcast(keys) if counted_rows <= MOST_BROADCAST_ROWS else keys
+
+
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with no null in these columns. Unlike ``dropna``, this filter is pushed into the scan."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

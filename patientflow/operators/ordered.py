@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from patientflow.operators.joins import lookup
-from patientflow.workspace import materialize
+from patientflow.operators.joins import broadcast_if_few, lookup
+from patientflow.operators.rows import small_frame
+from patientflow.workspace import materialize, materialize_with
 
 HOT_KEY_SETTING = "spark.patientflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -119,8 +120,18 @@ def in_order(
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], *, within: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from 1, over the whole table or ``within`` a few large groups, by slicing all of them."""
-    return _in_slices(rows, within, order, [{name: position()}])
+    """Number the rows from 1, over the whole table or ``within`` groups of any size, with one shuffle.
+
+    Each slice of a distributed sort numbers its own rows, and is then shifted by the rows before it.
+    """
+    in_slices = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    rows = materialize(in_slices.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    sliced_keys = [*within, SLICE]
+    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*within).orderBy(SLICE))
+    shifts = rows.groupBy(*sliced_keys).agg((rows_so_far - F.max(name)).alias("_shift"))
+    shifts, (slices,) = materialize_with(shifts, F.count("*"))
+    shifted = lookup(rows, broadcast_if_few(shifts, slices), sliced_keys, match_nulls=True)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -128,8 +139,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot = sizes.where(F.col("_size") > threshold * fraction).orderBy(F.desc("_size")).limit(MOST_HOT_KEYS)
-    return materialize(hot).drop("_size") if hot.collect() else None
+    hot = sizes.where(F.col("_size") > threshold * fraction).orderBy(F.desc("_size")).drop("_size")
+    found = hot.take(MOST_HOT_KEYS)
+    return small_frame(rows.sparkSession, found, hot.schema) if found else None
 
 
 def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
@@ -155,8 +167,9 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps
             ).alias("_carried"),
         )
         rows = rows.withColumns({name: measure.within_slice(one_slice, order) for name, measure in step.items()})
+        # There are no more summaries than hot keys and shuffle partitions together.
         rows = (
-            lookup(rows, carried, sliced_keys, match_nulls=True)
+            lookup(rows, F.broadcast(carried), sliced_keys, match_nulls=True)
             .withColumns({name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in step.items()})
             .drop("_carried")
         )

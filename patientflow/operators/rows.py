@@ -39,6 +39,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread_out(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Spread rows that are about to multiply. AQE sees only their present size, and would pack them together."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unique_column)
+
+
 def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     """Spread a scan of very few files before heavy work per row. Larger inputs are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,18 +1,24 @@
 """An exact self-join on edit distance that doesn't compare every text with every other."""
 
-from itertools import combinations, product
+from collections.abc import Sequence
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patientflow.operators.joins import lookup
-from patientflow.workspace import materialize
+from patientflow.operators.joins import broadcast_if_few, drop_listed, keep_listed, lookup
+from patientflow.operators.rows import spread_out
+from patientflow.workspace import materialize_with
 
 MOST_EDITS = 2
 # More pieces make a signature more selective, and need more signatures for each text.
 PIECES = 6
-# Up to this size, comparing a group's texts directly is cheaper than making their signatures.
-SMALL_GROUP = 32
+# Up to this many, comparing texts directly is cheaper than telling them apart any further.
+FEW_TEXTS = 32
+
+# By how much two pieces may have grown on the way from a text to one that is at least as long.
+GROWTHS = ((0, 0), (0, 1), (1, 0), (0, 2), (1, 1), (2, 0), (1, -1), (-1, 1))
+BUCKET = ("signature", "group")
 
 
 def similar_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
@@ -20,25 +26,47 @@ def similar_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFram
 
     ``texts`` has each text once per group, with a unique ``key``; each pair comes once, by its keys.
 
-    The shorter text is cut into six pieces. Two edits touch at most two of them, so the longer text has
-    the other four, at most two places away. Only texts that agree in such a signature are compared.
-    No pair is missed, and a text has the same number of signatures whatever its length.
+    Texts are compared directly only where they are few. Large groups are divided in two steps, neither of
+    which can separate a similar pair.
     """
     sizes = texts.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    texts = materialize(
-        lookup(texts, sizes, group, "inner").select(
-            F.col(group).alias("group"),
-            F.col(text).alias("text"),
-            F.col(key).alias("key"),
-            F.length(text).alias("length"),
-            (F.col("size") > SMALL_GROUP).alias("crowded"),
-        )
+    is_large = F.col("size") > FEW_TEXTS
+    items = lookup(texts, sizes, group, "inner").select(
+        F.col(group).alias("group"),
+        "size",
+        F.struct(F.length(text).alias("length"), F.col(key).alias("key"), F.col(text).alias("text")).alias("item"),
     )
-    changes = range(-MOST_EDITS, MOST_EDITS + 1)
-    growths = [(a, b) for a, b in product(changes, changes) if abs(a) + abs(b) <= MOST_EDITS and a + b >= 0]
-    shorter, longer = _signed(texts, [(0, 0)], "one"), _signed(texts, growths, "other")
+    items, (in_large_groups,) = materialize_with(items, F.count_if(is_large))
+    few = items.where(~is_large).withColumn("signature", F.lit(0))
+    pairs = _compare(few, few)
+    if in_large_groups:
+        pairs = pairs.unionByName(_pairs_by_pieces(spread_out(items.where(is_large), "item")).distinct())
+    return pairs
+
+
+def _pairs_by_pieces(items: DataFrame) -> DataFrame:
+    """Cut the shorter text into six pieces. Two edits leave four of them whole, at most two places away.
+
+    A text has the same number of such signatures whatever its length. Texts that differ only in a short
+    stretch, such as a word and a counter, still crowd one bucket and are divided again by that stretch.
+    """
+    shorter, longer = _without_two_pieces(items, [(0, 0)]), _without_two_pieces(items, GROWTHS)
+    variants = F.pow(F.max(F.length("left_out")), 2) / 2
+    buckets = shorter.groupBy(*BUCKET).agg((F.count("*") > F.greatest(variants, F.lit(FEW_TEXTS))).alias("crowded"))
+    crowded, (crowded_buckets,) = materialize_with(buckets.where("crowded"), F.count("*"))
+    if not crowded_buckets:
+        return _compare(shorter, longer)
+    crowded = broadcast_if_few(crowded, crowded_buckets)
+    divided = (_without_two_letters(keep_listed(side, crowded, BUCKET)) for side in (shorter, longer))
+    return _compare(drop_listed(shorter, crowded, BUCKET), longer).unionByName(_compare(*divided))
+
+
+def _compare(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    ones = shorter.select(*BUCKET, F.col("item").alias("one"))
+    others = longer.select(*BUCKET, F.col("item").alias("other"))
+    # Spark's size estimate doesn't see that signatures multiply rows, so it must not choose a broadcast from it.
     return (
-        shorter.join(longer, ["group", "signature"])
+        ones.join(others.hint("merge"), list(BUCKET))
         .where(F.col("one") < F.col("other"))
         .select(
             F.col("one.key").alias("one"),
@@ -46,43 +74,49 @@ def similar_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFram
             F.levenshtein("one.text", "other.text", MOST_EDITS).alias("edits"),
         )
         .where(F.col("edits") >= 0)
-        .distinct()
     )
 
 
-def _signed(texts: DataFrame, growths: list[tuple[int, int]], side: str) -> DataFrame:
-    """One row per text and signature, for every two pieces that may have grown by one of ``growths``."""
+def _without_two_pieces(items: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """For every two pieces and growths: a ``signature`` of the other four pieces, and the text ``left_out``."""
     guesses = ", ".join(
-        f"named_struct('first', {first}, 'second', {second}, 'first_grew', {a}, 'second_grew', {b})"
+        f"named_struct('first', {first}, 'second', {second}, 'first_grew', {a}, 'both_grew', {a + b})"
         for (first, second), (a, b) in product(combinations(range(PIECES), 2), growths)
+        # Of two adjacent pieces it doesn't matter which one grew.
+        if second > first + 1 or a == 0
     )
-    # Spark's size estimate doesn't see that the rows multiply, so it must not choose a broadcast from it.
-    return (
-        texts.select("*", F.inline_outer(F.when(F.col("crowded"), F.expr(f"array({guesses})"))))
-        .select(
-            "group",
-            F.when(F.col("crowded"), _signature()).otherwise(0).alias("signature"),
-            F.struct("length", "key", "text").alias(side),
-        )
-        .hint("merge")
+    first, second, first_grew, both_grew = map(F.col, ("first", "second", "first_grew", "both_grew"))
+    length_before = F.col("item.length") - both_grew
+
+    def start_of(piece: Column) -> Column:
+        return F.floor(length_before * piece / PIECES).cast("int")
+
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + first_grew,
+        start_of(second) + first_grew,
+        start_of(second + 1) + both_grew,
+        F.col("item.length"),
+    ]
+    parts = [F.substring("item.text", start + 1, end - start) for start, end in pairwise(cuts)]
+    return items.select("*", F.inline(F.expr(f"array({guesses})"))).select(
+        "group",
+        F.xxhash64(length_before, first, second, *parts[::2]).alias("signature"),
+        F.concat(*parts[1::2]).alias("left_out"),
+        "item",
     )
 
 
-def _signature() -> Column:
-    """A hash of the text without its pieces ``first`` and ``second``, cut where they were before they grew."""
-    first, second = F.col("first"), F.col("second")
-    first_grew, both_grew = F.col("first_grew"), F.col("first_grew") + F.col("second_grew")
-    length_before = F.col("length") - both_grew
+def _without_two_letters(items: DataFrame) -> DataFrame:
+    """Extend the signature by ``left_out`` less any two letters or fewer. Similar texts agree in one such variant."""
 
-    def pieces(start: Column, stop: Column, shift: Column) -> Column:
-        begin, end = (F.floor(length_before * piece / PIECES).cast("int") for piece in (start, stop))
-        return F.substring("text", begin + shift + 1, end - begin)
+    def less_one_letter(rows: DataFrame, place: str, first_place: Column) -> DataFrame:
+        text, at = F.col("left_out"), F.col(place)
+        # The place after the last letter stands for deleting nothing.
+        rows = rows.withColumn(place, F.explode(F.sequence(first_place, F.length(text) + 1)))
+        return rows.withColumn("left_out", F.overlay(text, F.lit(""), at, F.lit(1)))
 
-    return F.xxhash64(
-        length_before,
-        first,
-        second,
-        pieces(F.lit(0), first, F.lit(0)),
-        pieces(first + 1, second, first_grew),
-        pieces(second + 1, F.lit(PIECES), both_grew),
-    )
+    distinct = items.select(*BUCKET, "left_out", "item").distinct()
+    variants = less_one_letter(less_one_letter(distinct, "first", F.lit(1)), "second", F.col("first"))
+    return variants.select("group", F.xxhash64("signature", "left_out").alias("signature"), "item").distinct()

@@ -14,15 +14,19 @@ from patientflow.sources.tables import Source, read_table, read_tables
 from patientflow.workspace import materialize
 
 ROLE, NAME = "assigned_to_role_name", "assigned_to_name"
+TEAM_COLUMNS = {role: f"{role.lower()}_name" for role in CARE_ROLES}
 
 
-def care_teams(assignments: DataFrame, appointments: DataFrame) -> DataFrame:
-    """One row per patient with the latest holder of each role on any plan that their appointments quote."""
-    quoted = known(appointments, "patient_id", "patient_rpp_id").select("patient_id", "patient_rpp_id").distinct()
+def care_teams(assignments: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One row per patient with the latest holder of each role on any plan that ``quotes`` links them to.
+
+    The plan report takes the appointments as ``quotes``.
+    """
+    quoted = known(quotes, "patient_id", "patient_rpp_id").select("patient_id", "patient_rpp_id").distinct()
     return (
         lookup(quoted, _holders_by_plan(assignments), "patient_rpp_id", "inner")
         .groupBy("patient_id")
-        .agg(*(F.min(role)[NAME].alias(f"{role.lower()}_name") for role in CARE_ROLES))
+        .agg(*(F.min(role)[NAME].alias(column) for role, column in TEAM_COLUMNS.items()))
     )
 
 

@@ -30,14 +30,16 @@ def contact_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     email_phones = known(leads, "email", "phone").groupBy("email").agg(F.min("phone").alias("email_phone"))
     leads = materialize(lookup(leads, email_phones, "email"))
     patients = registrations.select(
-        F.concat(F.lit(PATIENT_PREFIX), "patient_id").alias("record_id"), phone_key(F.col("mobile_number")).alias("phone")
+        F.concat(F.lit(PATIENT_PREFIX), "patient_id").alias("record_id"),
+        phone_key(F.col("mobile_number")).alias("phone"),
     )
     # The three kinds of node cannot collide: digits, lower-case text with '@', and names with a capital.
     records = stack([leads, patients]).select(
         "record_id", F.coalesce("phone", "email_phone", "email", "record_id").alias("node")
     )
     roots = component_roots(known(leads, "phone", "email_phone"), "phone", "email_phone")
-    members = materialize(lookup(records, roots, "node").select("record_id", F.coalesce("root", "node").alias("cluster")))
+    cluster = F.coalesce("root", "node").alias("cluster")
+    members = materialize(lookup(records, roots, "node").select("record_id", cluster))
     clusters = members.groupBy("cluster").agg(
         F.min("record_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

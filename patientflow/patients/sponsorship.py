@@ -1,6 +1,6 @@
 """Who and what is sponsored, and which reports may therefore show a patient."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow import rules
@@ -34,15 +34,16 @@ def with_category(rows: DataFrame, registrations: DataFrame, csr_terms: DataFram
     )
 
 
-def paying_patients(plans: DataFrame) -> DataFrame:
-    """The patients who ever had a plan that is not marked NVF, with ``has_paid_plan`` true."""
-    return plans.where(~rules.is_nvf_plan()).select("patient_id").distinct().withColumn("has_paid_plan", F.lit(True))
+def has_paid_plan() -> Column:
+    """Aggregate over a patient's plans: whether any of them is not marked NVF."""
+    return F.bool_or(~rules.is_nvf_plan()).alias("has_paid_plan")
 
 
 def patient_report_eligibility(spark: SparkSession, source: Source) -> DataFrame:
     """Show which reports may include each patient, since they test names and sponsorship differently."""
     registrations, plans, csr_terms = read_tables(spark, source, REGISTRATIONS, PLANS, CSR_TERMS)
-    patients = side_by_side(registrations, paying_patients(plans), _csr_entries(csr_terms), on="patient_id")
+    payers = plans.groupBy("patient_id").agg(has_paid_plan())
+    patients = side_by_side(registrations, payers, _csr_entries(csr_terms), on="patient_id")
     return _with_category_type(patients).select(
         "patient_id",
         rules.has_real_name().alias("name_ok"),

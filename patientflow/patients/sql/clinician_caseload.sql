@@ -4,7 +4,8 @@ WITH holders AS (
     WHERE patient_id IS NOT NULL AND DATE '2025-06-15' BETWEEN enrollment_date AND due_date
     GROUP BY ALL
 )
-SELECT role AS assigned_to_role_name, name AS assigned_to_name, count(*) AS plans, count(DISTINCT patient_id) AS patients,
+SELECT role AS assigned_to_role_name, name AS assigned_to_name, count(*) AS plans,
+    count(DISTINCT patient_id) AS patients,
     count(*) / sum(count(*)) OVER (PARTITION BY role) AS role_share
 FROM holders
 GROUP BY role, name

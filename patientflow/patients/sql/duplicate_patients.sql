@@ -1,10 +1,12 @@
 WITH named AS (
-    SELECT patient_id, phone_key, string_split(regexp_replace(trim(lower(patient_name), ' '), ' +', ' ', 'g'), '') AS name
+    SELECT patient_id, phone_key,
+        string_split(regexp_replace(trim(lower(patient_name), ' '), ' +', ' ', 'g'), '') AS name
     FROM ({{patient_phones}})
     WHERE trim(patient_name, ' ') <> ''
 ),
 pairs AS (
-    SELECT a.patient_id, b.patient_id AS earlier, a.name AS one, b.name AS other, list_distinct(a.name || b.name) AS letters
+    SELECT a.patient_id, b.patient_id AS earlier, a.name AS one, b.name AS other,
+        list_distinct(a.name || b.name) AS letters
     FROM named a JOIN named b ON a.phone_key = b.phone_key AND b.patient_id < a.patient_id
 ),
 -- DuckDB counts edits of bytes, so each of a pair's letters is first replaced by a one-byte character.

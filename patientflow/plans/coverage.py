@@ -1,19 +1,18 @@
-"""The days that plans cover: who is under care, for how long, and what is earned and used meanwhile."""
+"""The days that plans cover: who is under care, for how long, and what is earned meanwhile."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import Period, day_of, month_of, months_apart, whole_month
-from patientflow.functions.numbers import finite, null_to_zero
-from patientflow.operators.intervals import best_covering, disjoint_pieces, each_month, fill_levels, number_spells
-from patientflow.operators.joins import known, side_by_side
+from patientflow.functions.dates import Period, month_of, months_apart, whole_month
+from patientflow.functions.numbers import finite
+from patientflow.operators.intervals import disjoint_pieces, each_month, fill_levels, number_spells
 from patientflow.operators.rows import stack
 from patientflow.plans.lifecycle import dated_plans
-from patientflow.rules import DEFAULT_TODAY, GRACE_DAYS, is_attended, is_missed, report_period
-from patientflow.sources.schemas import PLANS, SESSIONS
-from patientflow.sources.tables import Source, read_table, read_tables
+from patientflow.rules import DEFAULT_TODAY, GRACE_DAYS, report_period
+from patientflow.sources.schemas import PLANS
+from patientflow.sources.tables import Source, read_table
 
 
 def plan_intervals(plans: DataFrame, *columns: str) -> DataFrame:
@@ -70,15 +69,10 @@ def daily_plan_census(spark: SparkSession, source: Source, *, today: date = DEFA
         .groupBy("hosp_id", "day_no")
         .agg(*(F.sum(name).alias(name) for name in ("plans", "patients", "starts", "ends")))
     )
-    days = fill_levels(changes, ["hosp_id"], "day_no", ["plans", "patients"], F.lit((period.last - period.first).days))
-    on_that_day = F.col("changed_at") == F.col("day_no")
-    return days.where(F.col("plans") > 0).select(
-        F.date_add(F.lit(period.first), F.col("day_no")).alias("census_date"),
-        "hosp_id",
-        "plans",
-        "patients",
-        *(F.when(on_that_day, F.col(name)).otherwise(0).alias(name) for name in ("starts", "ends")),
-    )
+    last_day_no = F.lit((period.last - period.first).days)
+    days = fill_levels(changes, ["hosp_id"], "day_no", last_day_no, ["plans", "patients"], ["starts", "ends"])
+    census_date = F.date_add(F.lit(period.first), F.col("day_no")).alias("census_date")
+    return days.where(F.col("plans") > 0).select(census_date, "hosp_id", "plans", "patients", "starts", "ends")
 
 
 def plan_cohort_retention(spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -103,7 +97,7 @@ def plan_cohort_retention(spark: SparkSession, source: Source, *, today: date =
     last_offset = months_apart(cohort, F.lit(this_month.first))
     size = F.first("retained").over(Window.partitionBy(cohort).orderBy("month_offset"))
     return (
-        fill_levels(changes, ["cohort_month"], "month_offset", ["retained"], last_offset)
+        fill_levels(changes, ["cohort_month"], "month_offset", last_offset, levels=["retained"])
         .select(cohort, "month_offset", size.alias("cohort_size"), "retained")
         .withColumn("retention", F.col("retained") / F.col("cohort_size"))
     )
@@ -128,30 +122,5 @@ def monthly_earned_revenue(spark: SparkSession, source: Source, *, today: date =
     )
 
 
-def plan_session_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Charge each session to the plan in force on its day, the newest if several are, and total them by plan."""
-    plans, sessions = read_tables(spark, source, PLANS, SESSIONS)
-    intervals = plan_intervals(plans)
-    counts = {"sessions": F.count("*"), "attended": F.count_if(is_attended()), "absent": F.count_if(is_missed())}
-    days = (
-        known(sessions, "patient_id", "session_date")
-        .groupBy("patient_id", day_of("session_date").alias("day"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    attended_day = F.when(F.col("attended") > 0, F.col("day"))
-    usage = (
-        best_covering(days, intervals, "patient_id", "day", ["start", "plan_id"])
-        .groupBy("plan_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.min(attended_day).alias("first_attended"),
-            F.max(attended_day).alias("last_attended"),
-        )
-    )
-    return side_by_side(intervals, usage, on="plan_id").select(
-        "plan_id", "patient_id", *(null_to_zero(name).alias(name) for name in counts), "first_attended", "last_attended"
-    )
-
-
 def _overlaps(period: Period) -> Column:
     return (F.col("start") <= period.last) & (F.col("end") >= period.first)

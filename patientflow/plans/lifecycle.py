@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.dates import month_of, shift_months
 from patientflow.functions.numbers import sum_finite
+from patientflow.operators.compare import changed_rows
 from patientflow.operators.joins import known
 from patientflow.operators.ordered import in_order, next_row, position, previous_row, upcoming_min
 from patientflow.operators.rows import stack
@@ -59,7 +60,8 @@ def with_lifecycle(plans: DataFrame, of_next: Sequence[str] = ()) -> DataFrame:
         },
         {"months_with_us": upcoming_min(F.when(last_of_day, F.col("plan_no")))},
     )
-    status = F.when(F.col("previous").isNull(), NEW_PLAN).otherwise(renewal_status(enrolled, F.col("previous.due_date")))
+    previous = F.col("previous")
+    status = F.when(previous.isNull(), NEW_PLAN).otherwise(renewal_status(enrolled, previous["due_date"]))
     return ordered.withColumn("plan_status", status).drop("plan_no")
 
 
@@ -86,24 +88,17 @@ def plan_snapshot_changes(
     """
     plans = read_table(spark, source, PLANS)
 
-    def snapshot(day: date, side: str) -> DataFrame:
-        return with_lifecycle(recent_plans(plans, day)).select(
-            "plan_id",
-            "patient_id",
-            F.col("plan_status").alias(f"{side}_status"),
-            F.col("months_with_us").alias(f"{side}_months"),
-        )
+    def snapshot(day: date) -> DataFrame:
+        return with_lifecycle(recent_plans(plans, day)).select("plan_id", "patient_id", "plan_status", "months_with_us")
 
-    change = (
-        F.when(F.col("old_status").isNull(), "added")
-        .when(F.col("new_status").isNull(), "removed")
-        .when((F.col("old_status") != F.col("new_status")) | (F.col("old_months") != F.col("new_months")), "changed")
-    )
-    return (
-        snapshot(since or shift_months(today, -1), "old")
-        .join(snapshot(today, "new"), ["plan_id", "patient_id"], "full")
-        .select("plan_id", "patient_id", change.alias("change"), "old_status", "new_status", "old_months", "new_months")
-        .where(F.col("change").isNotNull())
+    return changed_rows(snapshot(since or shift_months(today, -1)), snapshot(today), ["plan_id", "patient_id"]).select(
+        "plan_id",
+        "patient_id",
+        "change",
+        F.col("old.plan_status").alias("old_status"),
+        F.col("new.plan_status").alias("new_status"),
+        F.col("old.months_with_us").alias("old_months"),
+        F.col("new.months_with_us").alias("new_months"),
     )
 
 

@@ -10,8 +10,15 @@ from patientflow.operators.dedup import last_per_key
 from patientflow.operators.joins import drop_listed, side_by_side
 from patientflow.operators.ordered import number_rows
 from patientflow.patients.sponsorship import sponsored_plans
-from patientflow.plans.lifecycle import PLAN_ORDER, dated_plans, recent_plans, with_lifecycle
-from patientflow.rules import DEFAULT_TODAY, GRACE_DAYS, is_attended, plans_are_reported, report_period
+from patientflow.plans.lifecycle import PLAN_ORDER, dated_plans, with_lifecycle
+from patientflow.rules import (
+    DEFAULT_TODAY,
+    GRACE_DAYS,
+    is_attended,
+    plan_history_period,
+    plans_are_reported,
+    report_period,
+)
 from patientflow.sources.schemas import CSR_TERMS, PLANS, REGISTRATIONS, SESSIONS
 from patientflow.sources.tables import Source, read_table, read_tables
 
@@ -20,13 +27,11 @@ QUANTILE_ACCURACY = 10_000
 GAP_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def last_enrolments(plans: DataFrame) -> DataFrame:
-    """Each patient's ``last_enrolment`` over all plans, future ones included."""
-    return dated_plans(plans).groupBy("patient_id").agg(F.max("enrollment_date").alias("last_enrolment"))
-
-
 def has_lapsed(today: date) -> Column:
-    """The plan ran out within the report period, before today, and ``last_enrolment`` didn't come after that."""
+    """The plan ran out within the report period, before today, and the patient has not enrolled since.
+
+    It needs ``last_enrolment``, the patient's latest enrolment date over all plans, future ones included.
+    """
     ran_out = Period(report_period(today).first, today - timedelta(days=1))
     return ran_out.has_day("due_date") & (F.col("last_enrolment") <= F.col("due_date"))
 
@@ -34,9 +39,14 @@ def has_lapsed(today: date) -> Column:
 def lapsed_plans(spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """List the patients whose latest plan ran out in the past year with none after it, for win-back calls."""
     plans, registrations, csr_terms = read_tables(spark, source, PLANS, REGISTRATIONS, CSR_TERMS)
-    latest = last_per_key(recent_plans(plans, today, "package_name"), ["patient_id"], PLAN_ORDER)
-    lapsed = latest.join(last_enrolments(plans), "patient_id").where(has_lapsed(today))
-    return _callable(lapsed, registrations, csr_terms).select(
+    is_recent = plan_history_period(today).has_day("enrollment_date")
+    latest = last_per_key(
+        dated_plans(plans, "package_name"),
+        ["patient_id"],
+        [is_recent, *PLAN_ORDER],
+        last_enrolment=F.max("enrollment_date"),
+    )
+    return _callable(latest.where(is_recent & has_lapsed(today)), registrations, csr_terms).select(
         "patient_id",
         "plan_id",
         "mobile_number",

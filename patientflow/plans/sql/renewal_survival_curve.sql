@@ -11,4 +11,5 @@ steps AS (
         count(*) AS renewed
     FROM studied s WHERE is_renewed GROUP BY package_name, wait
 )
-SELECT *, product(1 - renewed / at_risk) OVER (PARTITION BY package_name ORDER BY wait_days) AS unrenewed_share FROM steps
+SELECT *, product(1 - renewed / at_risk) OVER (PARTITION BY package_name ORDER BY wait_days) AS unrenewed_share
+FROM steps

@@ -1,15 +1,15 @@
 """A stored table of every plan's status, kept right as plans are entered late or corrected."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import rolling_months, start_of
+from patientflow.functions.dates import rolling_months
 from patientflow.operators.joins import drop_listed, keep_listed, side_by_side
 from patientflow.operators.rows import stack
 from patientflow.plans.lifecycle import dated_plans, with_lifecycle
-from patientflow.rules import DEFAULT_TODAY
+from patientflow.rules import DEFAULT_TODAY, is_entered_by
 from patientflow.sinks.tables import KeyedTable
 from patientflow.sources.schemas import PLANS
 from patientflow.sources.tables import Source, read_table, require_columns
@@ -35,7 +35,7 @@ def merge_plans(table: KeyedTable, batch: DataFrame) -> int:
     touched = stack([batch, keep_listed(stored, batch, "plan_id")]).select("patient_id")
     affected = materialize(keep_listed(stored, touched, "patient_id"))
     merged = drop_listed(affected.select(*PLAN_COLUMNS), batch, "plan_id").unionByName(batch)
-    return table.upsert(plan_statuses(merged).subtract(affected))
+    return table.append(plan_statuses(merged).subtract(affected))
 
 
 def plan_status_incremental_merge(
@@ -48,12 +48,12 @@ def plan_status_incremental_merge(
     """
     require_columns(spark, source, PLANS)
     plans = read_table(spark, source, PLANS)
-    entered, batch_start = F.col("date_created"), start_of(rolling_months(today, BATCH_MONTHS).first)
+    is_older = is_entered_by(rolling_months(today, BATCH_MONTHS).first - timedelta(days=1))
     table = KeyedTable(spark, f"{target_folder(spark, target)}/plan_status", ["plan_id"])
     if not table.exists():
-        table.replace(plan_statuses(dated_plans(plans.where(entered.isNull() | (entered < batch_start)))))
+        table.replace(plan_statuses(dated_plans(plans.where(is_older))))
     before = table.read().select("plan_id", F.struct(*STATUS_COLUMNS).alias("before"))
-    merge_plans(table, dated_plans(plans.where(entered >= batch_start)))
+    merge_plans(table, dated_plans(plans.where(~is_older)))
     action = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") != F.struct(*STATUS_COLUMNS), "updated")

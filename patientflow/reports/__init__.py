@@ -1 +1 @@
-"""The four published reports, the run that refreshes them, and audits that explain their numbers."""
+"""The four published reports, and the run that refreshes them."""

@@ -11,10 +11,10 @@ from patientflow.operators.dedup import first_per_key
 from patientflow.operators.joins import drop_listed, lookup, side_by_side
 from patientflow.patients.care_team import care_teams
 from patientflow.patients.diagnoses import shown_diagnoses
-from patientflow.patients.sponsorship import paying_patients, sponsored_plans
+from patientflow.patients.sponsorship import has_paid_plan, sponsored_plans
 from patientflow.plans.acquisition import acquisition_path
 from patientflow.plans.lifecycle import INACTIVE, NEW_PLAN, recent_plans, with_lifecycle
-from patientflow.plans.renewals import has_lapsed, last_enrolments
+from patientflow.plans.renewals import has_lapsed
 from patientflow.reports.publishing import Report
 from patientflow.rules import DEFAULT_TODAY, enrolments_are_reported, plans_are_reported
 from patientflow.sources.schemas import APPOINTMENTS, ASSIGNMENTS, CSR_TERMS, DIAGNOSES, PLANS, REGISTRATIONS
@@ -75,8 +75,7 @@ def plan_report(
         care_teams(assignments, appointments),
         shown_diagnoses(diagnoses),
         first_bookings(appointments),
-        paying_patients(plans),
-        last_enrolments(plans),
+        plans.groupBy("patient_id").agg(has_paid_plan(), F.max("enrollment_date").alias("last_enrolment")),
         on="patient_id",
     )
     history = with_lifecycle(recent_plans(plans, today, *PLAN_DETAILS))

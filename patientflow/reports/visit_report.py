@@ -19,9 +19,12 @@ from patientflow.sources.tables import Source
 from patientflow.visits.history import dated_visits, first_bookings, is_repeat_visit, visit_status
 
 
-def reportable_visits(appointments: DataFrame, patients: DataFrame, csr_terms: DataFrame, today: date) -> DataFrame:
-    """The period's unsponsored visits of real patients, with the columns of ``patients``, a row per registration."""
-    visits = dated_visits(appointments).where(report_period(today).has_time("appointment_date"))
+def recent_visits(appointments: DataFrame, today: date) -> DataFrame:
+    return dated_visits(appointments).where(report_period(today).has_time("appointment_date"))
+
+
+def reportable(visits: DataFrame, patients: DataFrame, csr_terms: DataFrame) -> DataFrame:
+    """The unsponsored visits of real patients, with the columns of ``patients``, a row per registration."""
     unsponsored = drop_listed(visits, sponsored_appointments(csr_terms), "appointment_id")
     return lookup(unsponsored, patients.where(visits_are_reported()).drop("date_created"), "patient_id", "inner")
 
@@ -58,7 +61,7 @@ def visit_report(
         yes_or_no(F.col("suggest_rpp")).alias("is_suggest_rpp"),
     ]
     tie_breaks = ["appointment_date", "appointment_id"]
-    visits = reportable_visits(appointments, patients, csr_terms, today).select(*shown, *tie_breaks)
+    visits = reportable(recent_visits(appointments, today), patients, csr_terms).select(*shown, *tie_breaks)
     return one_per_phone_and_day(visits).select(*visits.columns).drop(*tie_breaks)
 
 

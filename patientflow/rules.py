@@ -1,7 +1,7 @@
 """Business rules that several jobs share, as conditions on the columns of the source tables.
 
 RPP is a paid care plan and OPD an outpatient visit. CSR and NVF are two kinds of sponsored care.
-No condition here is ever null: a missing value fails it.
+No condition here is ever null: unless it says otherwise, a missing value fails it.
 """
 
 from datetime import date
@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import Period, rolling_months
+from patientflow.functions.dates import Period, end_of, rolling_months
 from patientflow.functions.text import is_filled, starts_or_ends_with
 
 # Library calls never read the clock, so they can be repeated. The command line passes the real date.
@@ -36,6 +36,11 @@ def plan_history_period(today: date) -> Period:
     return rolling_months(today, PLAN_HISTORY_MONTHS)
 
 
+def is_entered_by(day: date) -> Column:
+    """The row was in the database at the end of the day. One without an entry time is taken to be old."""
+    return F.col("date_created").isNull() | (F.col("date_created") < end_of(day))
+
+
 def is_booked() -> Column:
     """The appointment has a time slot."""
     return is_filled(F.col("appointment_time_slot"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.dates import Period, day_of
 from patientflow.functions.numbers import null_to_zero
+from patientflow.operators.intervals import each_day
 from patientflow.operators.joins import known, lookup
 from patientflow.operators.ordered import in_order, running_max
 from patientflow.operators.rows import stack
@@ -27,13 +28,8 @@ def hospital_feedback_trend(spark: SparkSession, source: Source, *, today: date
         .groupBy("hosp_name", day_of("feedback_date").alias("feedback_day"))
         .agg(F.count("*").alias("calls"), F.count("is_absent").alias("marked"), F.count_if(is_missed()).alias("absent"))
     )
-    calendar = (
-        daily.where(shown.has_day("feedback_day"))
-        .select("hosp_name")
-        .distinct()
-        .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit((needed.last - needed.first).days))))
-        .select("hosp_name", F.date_sub(F.lit(today), F.col("days_ago")).alias("feedback_day"))
-    )
+    hospitals = daily.where(shown.has_day("feedback_day")).select("hosp_name").distinct()
+    calendar = hospitals.withColumn("feedback_day", F.explode(each_day(needed)))
     weeks = Window.partitionBy("hosp_name").orderBy("feedback_day").rowsBetween(1 - TREND_DAYS, Window.currentRow)
     return (
         lookup(calendar, daily, ["hosp_name", "feedback_day"], match_nulls=True)

@@ -15,9 +15,12 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def names(self) -> list[str]:
         """The names of the folder's entries in ascending order; none if the folder doesn't exist."""
-        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        entries = self._files.listStatus(self._root) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def has_record(self, name: str) -> bool:

@@ -21,7 +21,9 @@ from patientflow.operators.joins import drop_listed
 from patientflow.operators.rows import small_frame, stack
 from patientflow.sinks.folder import Folder
 
-LARGEST_CHANGED_SHARE = 0.25
+MOST_LAYERS = 16
+# A layer is rewritten only once all newer ones together have this share of its rows, so large ones rarely are.
+RIVAL_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,15 @@ class Version:
 
 
 class StoredTable:
-    """A Parquet table that can be replaced or appended to."""
+    """A Parquet table that can be replaced or appended to.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each file's rows are ordered by ``sorted_by``, so that a filter on the first of those columns skips most data.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sorted_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self._sorted_by = list(sorted_by)
         self._versions = Folder(spark, f"{path}/versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -61,6 +67,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self._versions.has_record(_record_name(1))
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Create the table with these columns and no rows, unless it exists."""
+        if not self.exists():
+            self.replace(small_frame(self.spark, [], schema))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given or the latest version. Later writes don't affect the returned frame."""
         found = self.version(version)
@@ -82,9 +93,9 @@ class StoredTable:
         Their schema becomes the table's: older rows are cast to it on reading, with null in new columns.
         """
         current = self.version()
-        layer = self._write_layer(rows)
-        self._commit(current, [*current.layers, layer] if layer.rows else current.layers, layer.schema, notes)
-        return layer.rows
+        layers, added = self._compacted(current), self._write_layer(rows)
+        self._commit(current, [*layers, added] if added.rows else layers, added.schema, notes)
+        return added.rows
 
     def append_new(self, rows: DataFrame, key: str) -> int:
         """Add the rows whose key the table doesn't have yet, so that doing it twice adds nothing."""
@@ -110,6 +121,16 @@ class StoredTable:
             limit *= 2
         return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1
 
+    def _compacted(self, current: Version) -> Sequence[Layer]:
+        """The version's layers, with the newest merged into one if too many have piled up."""
+        sizes = [layer.rows for layer in current.layers]
+        if len(sizes) < MOST_LAYERS:
+            return current.layers
+        rivalled = (n for n, size in enumerate(sizes[:-1]) if sum(sizes[n + 1 :]) >= size * RIVAL_SHARE)
+        first = next(rivalled, len(sizes) - 2)
+        merged = self._combine(current.layers[first:], StructType.fromJson(current.schema))
+        return [*current.layers[:first], self._write_layer(merged.hint("rebalance"))]
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
@@ -118,6 +139,8 @@ class StoredTable:
 
     def _write_layer(self, rows: DataFrame) -> Layer:
         folder, written = uuid.uuid4().hex, Observation()
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*self._sorted_by)
         self._write_files(rows.observe(written, F.count("*").alias("rows")), self._location(folder))
         return Layer(folder, rows.schema.toNullable().jsonValue(), written.get["rows"])
 
@@ -138,30 +161,12 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table in which newly written rows take the place of all older rows with the same key.
 
-    An upsert writes only its own rows; readers let the newest layer win. Once ``most_layers`` have piled up
-    they are merged. Files are sorted by key, so a filter on the first key column skips most data.
+    ``append`` is thus an upsert. It writes only its own rows, and readers let the newest layer win.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], most_layers: int = 16):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path, sorted_by=keys)
         self.keys = list(keys)
-        self.most_layers = most_layers
-
-    def upsert(self, rows: DataFrame, **notes: Any) -> int:
-        if len(self.version().layers) >= self.most_layers:
-            self._merge_layers()
-        return self.append(rows, **notes)
-
-    def _merge_layers(self) -> None:
-        """Merge the changes with each other, and with the oldest layer only once they rival it in size."""
-        current = self.version()
-        base, *changes = current.layers
-        kept = [base] if sum(layer.rows for layer in changes) < base.rows * LARGEST_CHANGED_SHARE else []
-        merged = self._write_layer(self._combine(current.layers[len(kept) :], StructType.fromJson(current.schema)))
-        self._commit(current, [*kept, merged], current.schema, {})
-
-    def _write_layer(self, rows: DataFrame) -> Layer:
-        return super()._write_layer(rows.sortWithinPartitions(*self.keys))
 
     def _combine(self, layers: Sequence[Layer], schema: StructType) -> DataFrame:
         read_layers = super()._combine

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patientflow.operators.rows import small_frame
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.csv_files import read_csv, write_csv
 
@@ -36,11 +35,6 @@ class Tab(StoredTable):
             log.info("Published %d rows to %s", layer.rows, self.path)
         return layer.rows
 
-    def ensure_header(self, header: StructType) -> None:
-        """Create the tab with a header and no rows, unless it exists."""
-        if not self.exists():
-            self.replace(small_frame(self.spark, [], header))
-
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         write_csv(rows, folder, quote_empty_text=self.exact)
 

@@ -54,7 +54,8 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType) ->
         names = next(csv.reader([line]))
         if wrong := [name for name in schema.names if names.count(name) != 1]:
             raise HeaderError(f"The header of {files[0]} must have each of these names exactly once: {wrong}")
-        fields = [schema[name] if name in schema.names else StructField(f"_{n}", StringType()) for n, name in enumerate(names)]
+        wanted = {field.name: field for field in schema}
+        fields = [wanted.get(name, StructField(f"_{n}", StringType())) for n, name in enumerate(names)]
         literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
         line_end = "\r\n" if line.endswith("\r") else "\n"
         return read_csv(spark, literal_paths, StructType(fields), line_end).select(*schema.names)

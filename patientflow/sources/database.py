@@ -56,7 +56,7 @@ def range_predicates(column: str, low: object, high: object, parts: int) -> list
     if not isinstance(low, int | datetime):
         return None
     bounds = sorted({low + (high - low) * part // parts for part in range(1, parts)} - {low})
-    cuts = [f"TIMESTAMP '{bound}'" if isinstance(bound, datetime) else str(bound) for bound in bounds]
+    cuts = [f"'{bound}'" if isinstance(bound, datetime) else str(bound) for bound in bounds]
     if not cuts:
         return None
     inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]

@@ -123,7 +123,8 @@ CLINIC_TABLES = (
     FEEDBACK,
 )
 
-# The header of the Leads tab, from left to right. The CRM's lead objects use the same names as keys.
+# The Leads tab and its header, from left to right. The CRM's lead objects use the same names as keys.
+LEADS_TAB = "Leads"
 LEAD_HEADER = (
     "lead_id",
     "lead_name",

@@ -1,4 +1,4 @@
-"""Reading the source tables. Every job takes a ``source``: a folder, a JDBC URL or a ``TableSource``."""
+"""Reading the source tables. A ``source`` is a folder, a JDBC URL, ``catalog:<namespace>`` or a ``TableSource``."""
 
 from dataclasses import dataclass
 from os import PathLike, fspath
@@ -6,10 +6,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patientflow.sinks.tables import StoredTable
+from patientflow.sinks.tabs import Tab
 from patientflow.sources.database import Database
-from patientflow.sources.schemas import Table
+from patientflow.sources.schemas import LEAD_SHEET, LEADS_TAB, Table
 from patientflow.workspace import run_together
 
+JDBC_PREFIX, CATALOG_PREFIX = "jdbc:", "catalog:"
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that a job needs."""
@@ -24,19 +28,34 @@ class TableSource(Protocol):
 
 
 @dataclass(frozen=True)
-class ParquetFolder:
-    """A folder with a Parquet file or directory ``<table>.parquet`` for each table."""
+class TableFolder:
+    """A folder with a Parquet file or directory ``<table>.parquet`` for each table.
+
+    If a job has stored a copy of a table there, an extract or the edited Leads tab, that is read instead.
+    """
 
     path: str
     files_per_batch: int = 1_000
 
+    def location(self, table: Table) -> str:
+        return f"{self.path}/{table.name}.parquet"
+
+    def stored_copy(self, spark: SparkSession, table: Table) -> StoredTable:
+        if table == LEAD_SHEET:
+            return Tab(spark, self.path, LEADS_TAB, exact=True)
+        return StoredTable(spark, f"{self.path}/{table.name}")
+
     def columns(self, spark: SparkSession, table: Table) -> list[str]:
-        return spark.read.parquet(f"{self.path}/{table.name}.parquet").columns
+        copy = self.stored_copy(spark, table)
+        return (copy.read() if copy.exists() else spark.read.parquet(self.location(table))).columns
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        return spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet")
+        copy = self.stored_copy(spark, table)
+        return copy.read() if copy.exists() else spark.read.schema(table.schema).parquet(self.location(table))
 
     def read_stream(self, spark: SparkSession, table: Table) -> DataFrame:
+        if self.stored_copy(spark, table).exists():
+            raise TypeError(f"{self.path} holds a copy of {table.name}, which is replaced whole and is no stream.")
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
         # A stream refuses the path of a single file, but accepts a pattern that matches only that file.
         return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
@@ -68,7 +87,11 @@ def open_source(source: Source) -> TableSource:
     if not isinstance(source, str | PathLike):
         return source
     location = fspath(source)
-    return Database(location) if location.startswith("jdbc:") else ParquetFolder(location.rstrip("/"))
+    if location.startswith(JDBC_PREFIX):
+        return Database(location)
+    if location.startswith(CATALOG_PREFIX):
+        return Catalog(location.removeprefix(CATALOG_PREFIX))
+    return TableFolder(location.rstrip("/"))
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -80,9 +103,11 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
 
 
 def read_stream(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """The table as a stream. It is checked first, since a stream over a wrong path would just stay silent."""
     opened = open_source(source)
     if not hasattr(opened, "read_stream"):
         raise TypeError(f"A {type(opened).__name__} cannot be read as a stream; use a folder or a catalog.")
+    require_columns(spark, opened, table)
     return opened.read_stream(spark, table)
 
 

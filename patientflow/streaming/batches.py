@@ -1,12 +1,12 @@
 """Exactly-once delivery of a stream's batches into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patientflow.operators.rows import small_frame
-from patientflow.sinks.tables import KeyedTable, StoredTable
+from patientflow.sinks.tables import StoredTable
 from patientflow.workspace import materialize
 
 BEFORE_FIRST_BATCH = -1
@@ -21,12 +21,11 @@ def follow(
     every: str | None = None,
     output_mode: str = "append",
 ) -> DataFrame:
-    """Write ``changes(batch)`` to ``table`` for each batch, and return the table's rows when the stream ends.
+    """Append ``changes(batch)`` to ``table`` for each batch, and return the table's rows when the stream ends.
 
     If there is a ``history``, the batch is appended to it first, for ``changes`` to read. Each table commits
     the batch's id together with its rows, so the batch that Spark repeats after a stop is not applied twice.
     """
-    write = table.upsert if isinstance(table, KeyedTable) else table.append
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # This reads the batch's files only once, and lets a stateful stream save its state even on a repeat.
@@ -34,7 +33,7 @@ def follow(
         if history is not None and _lacks(history, batch_id):
             history.append(batch, batch_id=batch_id)
         if _lacks(table, batch_id):
-            write(changes(batch), batch_id=batch_id)
+            table.append(changes(batch), batch_id=batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -48,10 +47,16 @@ def follow(
     return table.read()
 
 
-def on_days_of(rows: DataFrame, day: str) -> Column:
-    """A filter for the days that occur in ``rows``. The calendar bounds the list, and a scan can skip files by it."""
-    days = ", ".join(f"DATE '{found}'" for (found,) in rows.select(F.col(day).cast("string")).distinct().collect())
-    return F.expr(f"{day} IN ({days})") if days else F.lit(False)
+def days_in(rows: DataFrame, day: str) -> set[int]:
+    """The days that occur in ``rows``, counted from 1970. The calendar bounds their number."""
+    return {number for (number,) in rows.select(F.unix_date(day)).distinct().collect()}
+
+
+def is_near(day: str, days: Collection[int], *, before: int = 0, after: int = 0) -> Column:
+    """A filter for the ``days`` and those around them. Being a list of constants, it lets a scan skip data."""
+    wanted = sorted({number + shift for number in days for shift in range(-before, after + 1)})
+    listed = ", ".join(f"date_from_unix_date({number})" for number in wanted)
+    return F.expr(f"{day} IN ({listed})") if wanted else F.lit(False)
 
 
 def _lacks(table: StoredTable, batch_id: int) -> bool:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import day_of
+from patientflow.functions.dates import day_of, start_of
 from patientflow.operators.intervals import number_spells
 from patientflow.operators.joins import keep_listed, known, lookup
 from patientflow.operators.ordered import in_order, upcoming_min
@@ -13,12 +13,12 @@ from patientflow.patients.sponsorship import with_category
 from patientflow.rules import DEFAULT_TODAY, is_attended, is_missed, report_period
 from patientflow.sinks.tables import KeyedTable, StoredTable
 from patientflow.sources.schemas import CSR_TERMS, FEEDBACK, REGISTRATIONS, SESSIONS
-from patientflow.sources.tables import Source, read_stream, read_tables
-from patientflow.streaming.batches import follow, on_days_of
+from patientflow.sources.tables import Source, read_stream, read_tables, require_columns
+from patientflow.streaming.batches import days_in, follow, is_near
 from patientflow.workspace import materialize, target_folder
 
 LATE_ENTRY = timedelta(hours=24)
-FOLLOW_UP_DAYS = 3
+FOLLOW_UP_TIME = timedelta(days=3)
 QUIET_DAYS = 45
 
 
@@ -30,19 +30,24 @@ def stream_session_report(
     today: date = DEFAULT_TODAY,
     every: str | None = None,
 ) -> DataFrame:
-    """Append the report period's sessions as they arrive, with lead source and category, and each only once."""
-    table = StoredTable(spark, f"{target_folder(spark, target)}/live_sessions")
+    """Append the report period's sessions as they arrive, with lead source and category, and each only once.
+
+    A session dated after today is stored too, since it won't arrive again. It is shown once its day has come.
+    """
+    require_columns(spark, source, REGISTRATIONS, CSR_TERMS)
+    table = StoredTable(spark, f"{target_folder(spark, target)}/live_sessions", sorted_by=["day"])
+    period = report_period(today)
 
     def new_sessions(batch: DataFrame) -> DataFrame:
         rows = batch.distinct()
         if table.exists():
-            stored = table.read().where(on_days_of(batch, "day")).select(*batch.columns)
-            rows = lookup(rows, stored, batch.columns, "left_anti", match_nulls=True)
-        rows = with_category(rows, *read_tables(spark, source, REGISTRATIONS, CSR_TERMS))
-        return rows.drop("report_copies").sortWithinPartitions("day")
+            seen = table.read().where(is_near("day", days_in(batch, "day"))).select(*batch.columns)
+            rows = lookup(rows, seen, batch.columns, "left_anti", match_nulls=True)
+        return with_category(rows, *read_tables(spark, source, REGISTRATIONS, CSR_TERMS)).drop("report_copies")
 
-    sessions = read_stream(spark, source, SESSIONS).where(report_period(today).has_time("session_date"))
-    return follow(sessions.withColumn("day", day_of("session_date")), table, new_sessions, every=every).drop("day")
+    sessions = read_stream(spark, source, SESSIONS).where(F.col("session_date") >= start_of(period.first))
+    stored = follow(sessions.withColumn("day", day_of("session_date")), table, new_sessions, every=every)
+    return stored.where(period.has_day("day")).drop("day")
 
 
 def stream_daily_attendance(
@@ -75,7 +80,7 @@ def stream_session_feedback(
     """
     folder = target_folder(spark, target)
     table = KeyedTable(spark, f"{folder}/session_follow_ups", ["session_date", "patient_id"])
-    history = StoredTable(spark, f"{folder}/sessions_and_calls")
+    history = StoredTable(spark, f"{folder}/sessions_and_calls", sorted_by=["day"])
 
     def events(rows: DataFrame, time: str, is_call: bool) -> DataFrame:
         return known(rows, "patient_id", time).select(
@@ -83,12 +88,16 @@ def stream_session_feedback(
         )
 
     def changed_sessions(batch: DataFrame) -> DataFrame:
-        shifts = F.explode(F.sequence(F.lit(-FOLLOW_UP_DAYS), F.lit(FOLLOW_UP_DAYS)))
-        shifted = batch.withColumn("shift", shifts).withColumn("day", F.date_add("day", F.col("shift")))
-        # The days after an event are needed only for their calls.
-        days = shifted.groupBy("patient_id", "day").agg((F.min("shift") <= 0).alias("is_affected"))
-        nearby = lookup(history.read().where(on_days_of(shifted, "day")), days, ["patient_id", "day"], "inner")
-        return follow_ups(nearby.where("is_call OR is_affected"))
+        days, at, limit = days_in(batch, "day"), F.col("at"), F.lit(FOLLOW_UP_TIME)
+        spans = batch.groupBy("patient_id").agg((F.min(at) - limit).alias("since"), F.max(at).alias("until"))
+        # What came after the batch's events is needed only for its calls.
+        is_affected = is_near("day", days, before=FOLLOW_UP_TIME.days) & (at <= F.col("until"))
+        nearby = history.read().where(is_near("day", days, before=FOLLOW_UP_TIME.days, after=FOLLOW_UP_TIME.days))
+        return follow_ups(
+            lookup(nearby, spans, "patient_id", "inner")
+            .where(at.between(F.col("since"), F.col("until") + limit))
+            .where(F.col("is_call") | is_affected)
+        )
 
     sessions = events(read_stream(spark, source, SESSIONS).where(is_attended()), "session_date", is_call=False)
     calls = events(read_stream(spark, source, FEEDBACK), "feedback_date", is_call=True)
@@ -101,7 +110,7 @@ def follow_ups(events: DataFrame) -> DataFrame:
         F.bool_or("is_call").alias("has_call"), F.bool_or(~F.col("is_call")).alias("has_session")
     )
     next_call = upcoming_min(F.when(F.col("has_call"), F.col("at")))
-    in_time = F.col("next_call") <= F.col("at") + F.lit(timedelta(days=FOLLOW_UP_DAYS))
+    in_time = F.col("next_call") <= F.col("at") + F.lit(FOLLOW_UP_TIME)
     return (
         in_order(materialize(moments), ["patient_id"], ["at"], {"next_call": next_call})
         .where("has_session")

@@ -5,16 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patientflow.functions.dates import start_of
 from patientflow.operators.joins import keep_listed
-from patientflow.reports.visit_report import one_per_phone_and_day, reportable_visits
-from patientflow.rules import DEFAULT_TODAY
+from patientflow.reports.visit_report import one_per_phone_and_day, reportable
+from patientflow.rules import DEFAULT_TODAY, report_period
 from patientflow.sinks.tables import KeyedTable
 from patientflow.sources.schemas import APPOINTMENTS, CSR_TERMS, REGISTRATIONS
-from patientflow.sources.tables import Source, read_stream, read_tables
-from patientflow.streaming.batches import follow, on_days_of
+from patientflow.sources.tables import Source, read_stream, read_tables, require_columns
+from patientflow.streaming.batches import days_in, follow, is_near
+from patientflow.visits.history import dated_visits
 from patientflow.workspace import materialize, target_folder
 
-DECIDING_COLUMNS = ("_id", "patient_id", "appointment_date", "appointment_time_slot", "appointment_status")
+VISIT_COLUMNS = ("opd_date", "appointment_id", "patient_id", "appointment_date")
 
 
 def stream_visit_dedup(
@@ -28,17 +30,21 @@ def stream_visit_dedup(
     """Keep the day's latest visit for each phone, and the number that competed, as appointments arrive.
 
     The stored winner stands for all earlier appointments: it competes with the new ones and brings its count.
+    A visit booked for after today is stored too, since it won't arrive again. It is shown once its day has come.
     """
+    require_columns(spark, source, REGISTRATIONS, CSR_TERMS)
     table = KeyedTable(spark, f"{target_folder(spark, target)}/live_visits", ["opd_date", "mobile_number"])
+    period = report_period(today)
 
     def new_winners(batch: DataFrame) -> DataFrame:
-        visits = reportable_visits(batch, *read_tables(spark, source, REGISTRATIONS, CSR_TERMS), today).select(
-            "mobile_number", "opd_date", "appointment_id", "patient_id", "appointment_date", F.lit(1).alias("appointments")
-        )
+        contenders = reportable(batch, *read_tables(spark, source, REGISTRATIONS, CSR_TERMS))
+        contenders = contenders.select("mobile_number", *VISIT_COLUMNS, F.lit(1).alias("appointments"))
         if table.exists():
-            visits = materialize(visits)
-            stored = table.read().where(on_days_of(visits, "opd_date"))
-            visits = visits.unionByName(keep_listed(stored, visits, table.keys, match_nulls=True))
-        return one_per_phone_and_day(visits, appointments=F.sum("appointments"))
-
-    return follow(read_stream(spark, source, APPOINTMENTS).select(*DECIDING_COLUMNS), table, new_winners, every=every)
+            contenders = materialize(contenders)
+            winners = table.read().where(is_near("opd_date", days_in(contenders, "opd_date")))
+            contenders = contenders.unionByName(keep_listed(winners, contenders, table.keys, match_nulls=True))
+        return one_per_phone_and_day(contenders, appointments=F.sum("appointments"))
+
+    appointments = read_stream(spark, source, APPOINTMENTS).where(F.col("appointment_date") >= start_of(period.first))
+    stored = follow(dated_visits(appointments).select(*VISIT_COLUMNS), table, new_winners, every=every)
+    return stored.where(period.has_day("opd_date"))

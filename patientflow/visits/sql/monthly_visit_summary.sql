@@ -7,4 +7,5 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT m.*, if(m.month = '2024-06-01', NULL, m.visits - coalesce(p.visits, 0)) AS visits_change
-FROM months m LEFT JOIN months p ON p.hosp_name IS NOT DISTINCT FROM m.hosp_name AND p.month = m.month - INTERVAL 1 MONTH
+FROM months m LEFT JOIN months p ON p.hosp_name IS NOT DISTINCT FROM m.hosp_name
+    AND p.month = m.month - INTERVAL 1 MONTH

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, tuple]:
+    """Materialize ``rows``, and take aggregates over all of them on the way."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(total.alias(f"total_{n}") for n, total in enumerate(totals))))
+    return stored, tuple(seen.get.values())
+
+
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -1,0 +1,5 @@
+"""All names, phones, addresses, tokens and damaged documents in these tests are made up for them."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

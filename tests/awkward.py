@@ -14,8 +14,8 @@ from tests.support import Rows
 
 NO_BREAK_SPACE = chr(0xA0)
 EDGE_DAYS = [
-    date.fromisoformat(day)
-    for day in "2023-05-01 2023-06-01 2024-05-01 2024-06-01 2024-11-17 2025-03-01 2025-05-01 2025-05-15 2025-06-15".split()
+    *(date(2023, 5, 1), date(2023, 6, 1), date(2024, 5, 1), date(2024, 6, 1), date(2024, 11, 17)),
+    *(date(2025, 3, 1), date(2025, 5, 1), date(2025, 5, 15), date(2025, 6, 1), date(2025, 6, 15)),
 ]
 EDGE_GAPS = [0, 0, 0, 1, -1, 3, 4, 27, 28, 45, 46, -45, -46]
 PATIENTS = [1] * 25 + list(range(1, 44)) + [None] * 3
@@ -34,6 +34,7 @@ TIME_CELLS = [
     *("30-02-2025", "2025-02-30 10:00:00", "2025-6-1 10:00:00", "2025-06-01", " 14-06-2025", "soon", "", None),
 ]
 COMMENTS = ['said "no", twice', "one\r\ntwo\nthree", "back\\slash\\", " padded ", "=1+1", "☎ 🙂", "#", "", None]
+ODD_FIELDS = [{}, {}, {"lead_phone": 5550000002}, {"treatment": {"z": ["s", None], "a": 0.5}}]
 BROKEN_BODIES = ["", "<html></html>", "{}", "[]", "null", '{"lead_data":null}', '{"lead_data":{"lead_id":1}}', None]
 
 
@@ -91,7 +92,7 @@ def awkward_tables(seed: int) -> dict[Table, Rows]:
         leads = rows(random.choice([0, 1, 2, 2, 3]), lead_id=[*lead_ids, *range(20, 70), 1.5, True], **lead_cells)
         for lead in leads:
             lead.update(random.choice([{}, {"Lead_Source": "x"}, {"budget": 1}, {"budget": "1"}, {"a/b": {"c": [1]}}]))
-            lead.update(random.choice([{}, {}, {"lead_phone": 5550000002}, {"treatment": {"z": ["s", None], "a": 0.5}}]))
+            lead.update(random.choice(ODD_FIELDS))
             lead.pop(random.choice([*lead, *[None] * 20]), None)
         entries = leads[: random.randint(0, 3)] + random.choice([[], [], [None], [7], ['{"lead_id":"8"}']])
         random.shuffle(entries)
@@ -123,6 +124,7 @@ def awkward_tables(seed: int) -> dict[Table, Rows]:
             hosp_name=HOSPITALS,
             assigned_to=STAFF,
             assigned_to_role_name=ROLES,
+            date_created=times(),
         ),
         schemas.ASSIGNMENTS: rows(
             150,
@@ -156,6 +158,7 @@ def awkward_tables(seed: int) -> dict[Table, Rows]:
             feedback_date=times(),
             is_absent=FLAGS,
             updated_by_user_id=STAFF,
+            date_created=times(),
         ),
         schemas.LEAD_SHEET: rows(80, {"row_no": range(2, 99)}, lead_id=[*lead_ids, *map(str, range(40))], **lead_cells),
         schemas.LEAD_RESPONSES: rows(

@@ -1,25 +1,33 @@
 """Writing small source tables, and comparing results with plain SQL."""
 
+import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from patientflow import plain_sql
+from patientflow.operators.ordered import HOT_KEY_SETTING
+from patientflow.operators.rows import small_frame
 from patientflow.sinks.folder import Folder
 from patientflow.sources.schemas import ALL_TABLES, DATE, TIME, Table
 
 Rows = Sequence[Mapping[str, object]]
 FROM_TEXT = {DATE: date.fromisoformat, TIME: datetime.fromisoformat}
+# Makes small tables take the paths of large ones: every join is shuffled, and a key with five rows is hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 4}
 
 
 def add_rows(folder: Path, table: Table, rows: Rows) -> None:
@@ -66,7 +74,19 @@ def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> None:
     assert result.columns == columns
     assert len(found) == len(expected)
     for row, wanted in zip(found, in_order(expected), strict=True):
-        assert row == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
+        if row != wanted:
+            assert row == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
+
+
+def computed(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string") -> list:
+    """What a column function makes of each value."""
+    numbered = small_frame(spark, enumerate(values), f"place int, value {kind}").repartition(1)
+    return [result for _, result in sorted(numbered.select("place", function(F.col("value"))).collect())]
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
 @contextmanager
@@ -94,13 +114,34 @@ class Stop(Exception):
     """Stands for a job that is killed."""
 
 
-def stop_before_commit(monkeypatch: pytest.MonkeyPatch, table: str, *, after: int = 0) -> None:
-    """Let the named table commit ``after`` more times, then fail with its files written but not yet visible."""
+@contextmanager
+def stopped_at(table: str, *, after: int = 0) -> Iterator[None]:
+    """Let the named table commit ``after`` times, then stop the job with its files written but not yet visible."""
     add_record, commits = Folder.add_record, count()
 
     def add_or_stop(folder: Folder, name: str, record: dict) -> None:
         if folder.path.endswith(f"/{table}/versions") and next(commits) >= after:
-            raise Stop(table)
+            raise Stop(f"Stopped at {table}")
         add_record(folder, name, record)
 
-    monkeypatch.setattr(Folder, "add_record", add_or_stop)
+    # A stream wraps the error in one of its own.
+    with patch.object(Folder, "add_record", add_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match=f"Stopped at {table}"):
+            yield
+
+
+def response(request_id: int, body: object, **columns: object) -> dict[str, object]:
+    """A landed response to a request for a first page. A list stands for a body with these leads."""
+    return {
+        "request_id": request_id,
+        "crawl_id": 1,
+        "fetched_at": "2025-06-14",
+        "stage_id": 3,
+        "from_date": "2021-01-01",
+        "to_date": "2025-06-14",
+        "page_limit": 2,
+        "page_offset": 0,
+        "http_status": 200,
+        "body": json.dumps({"lead_data": body}) if isinstance(body, list) else body,
+        **columns,
+    }
