@@ -61,14 +61,10 @@ from patientflow.reports.refresh import report_refresh_run
 from patientflow.reports.visit_report import visit_report_sync
 from patientflow.sessions.attendance import absence_streaks, staff_session_attendance
 from patientflow.sessions.feedback import feedback_last_session, hospital_feedback_trend
+from patientflow.streaming.follow_ups import stream_session_feedback
 from patientflow.streaming.leads import stream_lead_upsert
 from patientflow.streaming.plans import stream_plan_status
-from patientflow.streaming.sessions import (
-    stream_care_episodes,
-    stream_daily_attendance,
-    stream_session_feedback,
-    stream_session_report,
-)
+from patientflow.streaming.sessions import stream_care_episodes, stream_daily_attendance, stream_session_report
 from patientflow.streaming.visits import stream_visit_dedup
 from patientflow.visits.conversion import visit_to_plan_conversion
 from patientflow.visits.history import monthly_visit_summary, visit_new_or_old

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-COPIES_PER_CHUNK = 65_536
+COPIES_PER_STEP = 256
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,11 +24,21 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row ``times`` (at least 1) times, in chunks so that no row builds a huge array."""
-    chunks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-COPIES_PER_CHUNK))))
-    copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(COPIES_PER_CHUNK)).cast("int"))
-    return chunks.withColumn("_copy", F.explode(copies)).drop("_left", "_copy")
+def repeat_rows(rows: DataFrame, times: Column, most_times: int) -> DataFrame:
+    """Repeat each row ``times`` times, which lies between 1 and ``most_times``.
+
+    A task makes only so many copies of a row. Beyond that, each copy stands for a share of the remaining
+    ones and is first sent to another task.
+    """
+    shares = [1]
+    while shares[-1] * COPIES_PER_STEP < most_times:
+        shares.append(shares[-1] * COPIES_PER_STEP)
+    rows = rows.withColumn("_copies", times)
+    for share in reversed(shares):
+        rows = rows.withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), F.lit(-share))))
+        if share > 1:
+            rows = spread_out(rows.withColumn("_copies", F.least("_copies", F.lit(share))))
+    return rows.drop("_copies")
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -39,9 +49,9 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread_out(rows: DataFrame, unique_column: str) -> DataFrame:
+def spread_out(rows: DataFrame) -> DataFrame:
     """Spread rows that are about to multiply. AQE sees only their present size, and would pack them together."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unique_column)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:

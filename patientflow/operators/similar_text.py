@@ -40,7 +40,7 @@ def similar_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFram
     few = items.where(~is_large).withColumn("signature", F.lit(0))
     pairs = _compare(few, few)
     if in_large_groups:
-        pairs = pairs.unionByName(_pairs_by_pieces(spread_out(items.where(is_large), "item")).distinct())
+        pairs = pairs.unionByName(_pairs_by_pieces(spread_out(items.where(is_large))).distinct())
     return pairs
 
 

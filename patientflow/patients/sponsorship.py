@@ -34,6 +34,11 @@ def with_category(rows: DataFrame, registrations: DataFrame, csr_terms: DataFram
     )
 
 
+def most_report_copies(csr_terms: DataFrame) -> int:
+    most = _csr_entries(csr_terms).orderBy(F.desc("csr_entries")).first()
+    return most.csr_entries if most else 1
+
+
 def has_paid_plan() -> Column:
     """Aggregate over a patient's plans: whether any of them is not marked NVF."""
     return F.bool_or(~rules.is_nvf_plan()).alias("has_paid_plan")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.cells import typed_cells
 from patientflow.operators.rows import repeat_rows
-from patientflow.patients.sponsorship import with_category
+from patientflow.patients.sponsorship import most_report_copies, with_category
 from patientflow.reports.publishing import Report
 from patientflow.rules import DEFAULT_TODAY, report_period
 from patientflow.sources.schemas import CSR_TERMS, FEEDBACK, REGISTRATIONS, SESSIONS
@@ -47,7 +47,7 @@ def feedback_report(
 
 def _categorized(rows: DataFrame, registrations: DataFrame, csr_terms: DataFrame, once_each: bool) -> DataFrame:
     rows = with_category(rows, registrations, csr_terms)
-    return rows if once_each else repeat_rows(rows, F.col("report_copies"))
+    return rows if once_each else repeat_rows(rows, F.col("report_copies"), most_report_copies(csr_terms))
 
 
 SESSION_REPORT = Report(

@@ -186,7 +186,8 @@ class SlicedTable(StoredTable):
         super().__init__(spark, path)
         self.sliced_by = sliced_by
 
-    def slices(self) -> set[date]:
+    def slices(self) -> set[str]:
+        """The slices by their dates as ISO text."""
         return {_slice_of(layer) for layer in self.version().layers}
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
@@ -195,14 +196,14 @@ class SlicedTable(StoredTable):
     def append(self, rows: DataFrame, **notes: Any) -> int:
         return self.replace_slices(rows, (), **notes)
 
-    def replace_slices(self, rows: DataFrame, outdated: Collection[date], **notes: Any) -> int:
+    def replace_slices(self, rows: DataFrame, outdated: Collection[date | str], **notes: Any) -> int:
         """In one step, take the ``outdated`` slices out of the table and put ``rows`` in."""
         current = self.version()
         # Rebalancing gives a small slice one file and spreads a large one over many tasks.
         written = self._write_layer(rows.hint("rebalance", self.sliced_by))
         names = Folder(self.spark, self._location(written.folder)).names()
         added = [Layer(f"{written.folder}/{name}", written.schema) for name in names if "=" in name]
-        kept = [layer for layer in current.layers if _slice_of(layer) not in outdated]
+        kept = [layer for layer in current.layers if _slice_of(layer) not in set(map(str, outdated))]
         self._commit(current, sorted(kept + added, key=_slice_of), written.schema, notes)
         return written.rows
 
@@ -229,8 +230,8 @@ def _record_name(number: int) -> str:
     return f"{number:012}"
 
 
-def _slice_of(layer: Layer) -> date:
-    return date.fromisoformat(layer.folder.rpartition("=")[2])
+def _slice_of(layer: Layer) -> str:
+    return layer.folder.rpartition("=")[2]
 
 
 def _widened(rows: DataFrame, schema: StructType) -> DataFrame:

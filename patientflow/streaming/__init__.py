@@ -1,7 +1,9 @@
 """Tables that follow their sources as rows arrive, by Structured Streaming.
 
-Rows are entered up to years late and none may be dropped, so there is no watermark. What a job must remember
-lies in its stored tables rather than in executor memory, and a batch writes only the rows that it changes.
+Rows are entered up to years late and none may be dropped, so there is no watermark. A result that is a plain
+aggregate lives in Spark's state store. Jobs that need joins or a patient's ordered history work batch by batch
+against their stored tables instead, because only there can Spark split a hot key. Either way a batch writes
+only the rows that it changes.
 
 A job takes what has arrived, stops, and returns its table; run it again with the same ``target`` to carry on.
 With ``every``, such as '5 minutes', it keeps running instead.

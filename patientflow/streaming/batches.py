@@ -1,41 +1,58 @@
 """Exactly-once delivery of a stream's batches into stored tables."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from patientflow.operators.joins import keep_listed
 from patientflow.operators.rows import small_frame
+from patientflow.operators.skipping import may_be_among
 from patientflow.sinks.tables import StoredTable
-from patientflow.workspace import materialize
 
-BEFORE_FIRST_BATCH = -1
+FIRST_BATCH = 0
+
+
+def of_same_patients(history: DataFrame, batch: DataFrame) -> DataFrame:
+    return keep_listed(history.where(may_be_among(batch, "patient_id")), batch, "patient_id")
+
+
+@dataclass(frozen=True)
+class History:
+    """A table of all rows that have arrived. ``related`` picks from them those that a batch bears on."""
+
+    table: StoredTable
+    related: Callable[[DataFrame, DataFrame], DataFrame] = of_same_patients
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch, and return it together with the related earlier rows."""
+        if _lacks(self.table, batch_id):
+            self.table.append(batch, batch_id=batch_id)
+        return self.related(self.table.read(), batch) if batch_id > FIRST_BATCH else self.table.read()
 
 
 def follow(
     stream: DataFrame,
     table: StoredTable,
-    changes: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     *,
-    history: StoredTable | None = None,
+    history: History | None = None,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> DataFrame:
-    """Append ``changes(batch)`` to ``table`` for each batch, and return the table's rows when the stream ends.
+    """Append the ``changes`` of each batch to ``table``, and return the table's rows when the stream ends.
 
-    If there is a ``history``, the batch is appended to it first, for ``changes`` to read. Each table commits
+    A batch holds the new rows of a plain stream, or the updated groups of an aggregated one. Each table commits
     the batch's id together with its rows, so the batch that Spark repeats after a stop is not applied twice.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # This reads the batch's files only once, and lets a stateful stream save its state even on a repeat.
-        batch = materialize(batch)
-        if history is not None and _lacks(history, batch_id):
-            history.append(batch, batch_id=batch_id)
         if _lacks(table, batch_id):
-            table.append(changes(batch), batch_id=batch_id)
+            table.append(changes(history.add(batch, batch_id) if history else batch), batch_id=batch_id)
+        else:
+            # An aggregate saves its state only while its batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
 
-    writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(apply).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{table.path}/checkpoint").start()
     try:
@@ -43,22 +60,10 @@ def follow(
     finally:
         query.stop()
     if not table.exists():
-        apply(small_frame(table.spark, [], stream.schema), BEFORE_FIRST_BATCH)
+        apply(small_frame(table.spark, [], stream.schema), FIRST_BATCH - 1)
     return table.read()
 
 
-def days_in(rows: DataFrame, day: str) -> set[int]:
-    """The days that occur in ``rows``, counted from 1970. The calendar bounds their number."""
-    return {number for (number,) in rows.select(F.unix_date(day)).distinct().collect()}
-
-
-def is_near(day: str, days: Collection[int], *, before: int = 0, after: int = 0) -> Column:
-    """A filter for the ``days`` and those around them. Being a list of constants, it lets a scan skip data."""
-    wanted = sorted({number + shift for number in days for shift in range(-before, after + 1)})
-    listed = ", ".join(f"date_from_unix_date({number})" for number in wanted)
-    return F.expr(f"{day} IN ({listed})") if wanted else F.lit(False)
-
-
 def _lacks(table: StoredTable, batch_id: int) -> bool:
     applied = table.version().notes.get("batch_id")
     return applied is None or applied < batch_id

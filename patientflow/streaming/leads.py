@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.leads.responses import last_sightings, sightings
-from patientflow.operators.joins import keep_listed
 from patientflow.sinks.tables import KeyedTable
 from patientflow.sources.schemas import LEAD_RESPONSES
 from patientflow.sources.tables import Source, read_stream
@@ -19,17 +18,10 @@ def stream_lead_upsert(
 ) -> DataFrame:
     """Keep each lead's last sighting, and how long and how often it was seen, as CRM responses land.
 
-    The stored sighting competes with the new ones by fetch time, so a late response never overwrites a newer one.
+    Sightings compete by fetch time, not by arrival, so a late response never overwrites a newer one.
     """
-    table = KeyedTable(spark, f"{target_folder(spark, target)}/live_leads", ["lead_id"])
-
-    def changed_leads(batch: DataFrame) -> DataFrame:
-        seen = batch.withColumns({"first_seen": F.col("fetched_at"), "sightings": F.lit(1)})
-        if table.exists():
-            seen = seen.unionByName(keep_listed(table.read(), batch, "lead_id"))
-        return last_sightings(seen, first_seen=F.min("first_seen"), sightings=F.sum("sightings"))
-
-    leads = follow(sightings(read_stream(spark, source, LEAD_RESPONSES), *FIELDS), table, changed_leads, every=every)
-    return leads.select(
+    seen = sightings(read_stream(spark, source, LEAD_RESPONSES), *FIELDS)
+    leads = last_sightings(seen, first_seen=F.min("fetched_at"), sightings=F.count("*")).select(
         "lead_id", "stage_id", "request_id", *FIELDS, "first_seen", F.col("fetched_at").alias("last_seen"), "sightings"
     )
+    return follow(leads, KeyedTable(spark, f"{target_folder(spark, target)}/live_leads", ["lead_id"]), every=every)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.operators.dedup import last_per_key
-from patientflow.operators.joins import keep_listed
 from patientflow.plans.lifecycle import PLAN_ORDER, REVIVAL, dated_plans, with_lifecycle
 from patientflow.sinks.tables import KeyedTable, StoredTable
 from patientflow.sources.schemas import PLANS
 from patientflow.sources.tables import Source, read_stream
-from patientflow.streaming.batches import follow
-from patientflow.workspace import materialize, target_folder
+from patientflow.streaming.batches import History, follow
+from patientflow.workspace import target_folder
 
 
 def stream_plan_status(
@@ -22,16 +21,15 @@ def stream_plan_status(
     """
     folder = target_folder(spark, target)
     table = KeyedTable(spark, f"{folder}/current_plans", ["patient_id"])
-    history = StoredTable(spark, f"{folder}/arrived_plans")
+    history = History(StoredTable(spark, f"{folder}/arrived_plans", sorted_by=["patient_id"]))
+    return follow(dated_plans(read_stream(spark, source, PLANS)), table, current_plans, history=history, every=every)
 
-    def changed_patients(batch: DataFrame) -> DataFrame:
-        plans = materialize(keep_listed(history.read(), batch, "patient_id"))
-        return last_per_key(
-            with_lifecycle(plans).select(*plans.columns, "plan_status"),
-            ["patient_id"],
-            PLAN_ORDER,
-            plans=F.count("*"),
-            revivals=F.count_if(F.col("plan_status") == REVIVAL),
-        )
 
-    return follow(dated_plans(read_stream(spark, source, PLANS)), table, changed_patients, history=history, every=every)
+def current_plans(plans: DataFrame) -> DataFrame:
+    return last_per_key(
+        with_lifecycle(plans).select(*plans.columns, "plan_status"),
+        ["patient_id"],
+        PLAN_ORDER,
+        plans=F.count("*"),
+        revivals=F.count_if(F.col("plan_status") == REVIVAL),
+    )

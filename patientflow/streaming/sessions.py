@@ -1,4 +1,4 @@
-"""Live tables over therapy sessions and feedback calls."""
+"""Live tables over therapy sessions."""
 
 from datetime import date, timedelta
 
@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.dates import day_of, start_of
 from patientflow.operators.intervals import number_spells
-from patientflow.operators.joins import keep_listed, known, lookup
-from patientflow.operators.ordered import in_order, upcoming_min
+from patientflow.operators.joins import known, lookup
+from patientflow.operators.skipping import days_in, is_near
 from patientflow.patients.sponsorship import with_category
 from patientflow.rules import DEFAULT_TODAY, is_attended, is_missed, report_period
 from patientflow.sinks.tables import KeyedTable, StoredTable
-from patientflow.sources.schemas import CSR_TERMS, FEEDBACK, REGISTRATIONS, SESSIONS
+from patientflow.sources.schemas import CSR_TERMS, REGISTRATIONS, SESSIONS
 from patientflow.sources.tables import Source, read_stream, read_tables, require_columns
-from patientflow.streaming.batches import days_in, follow, is_near
-from patientflow.workspace import materialize, target_folder
+from patientflow.streaming.batches import History, follow
+from patientflow.workspace import target_folder
 
 LATE_ENTRY = timedelta(hours=24)
-FOLLOW_UP_TIME = timedelta(days=3)
 QUIET_DAYS = 45
 
 
@@ -35,28 +34,29 @@ def stream_session_report(
     A session dated after today is stored too, since it won't arrive again. It is shown once its day has come.
     """
     require_columns(spark, source, REGISTRATIONS, CSR_TERMS)
-    table = StoredTable(spark, f"{target_folder(spark, target)}/live_sessions", sorted_by=["day"])
+    table = StoredTable(spark, f"{target_folder(spark, target)}/live_sessions", sorted_by=["entered"])
     period = report_period(today)
 
     def new_sessions(batch: DataFrame) -> DataFrame:
         rows = batch.distinct()
         if table.exists():
-            seen = table.read().where(is_near("day", days_in(batch, "day"))).select(*batch.columns)
+            # A repeat has its original's day of entry, and a batch seldom spans more than a day or two of those.
+            seen = table.read().where(is_near("entered", days_in(batch, "entered"))).select(*batch.columns)
             rows = lookup(rows, seen, batch.columns, "left_anti", match_nulls=True)
         return with_category(rows, *read_tables(spark, source, REGISTRATIONS, CSR_TERMS)).drop("report_copies")
 
-    sessions = read_stream(spark, source, SESSIONS).where(F.col("session_date") >= start_of(period.first))
-    stored = follow(sessions.withColumn("day", day_of("session_date")), table, new_sessions, every=every)
-    return stored.where(period.has_day("day")).drop("day")
+    sessions = (
+        read_stream(spark, source, SESSIONS)
+        .where(F.col("session_date") >= start_of(period.first))
+        .withColumn("entered", F.coalesce(day_of("date_created"), day_of("session_date")))
+    )
+    return follow(sessions, table, new_sessions, every=every).where(period.has_time("session_date")).drop("entered")
 
 
 def stream_daily_attendance(
     spark: SparkSession, source: Source, *, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep daily counts of sessions and absences per staff member, correcting past days when rows come late.
-
-    The state is four counters per day and staff member, small enough to leave to Spark's state store.
-    """
+    """Keep daily counts of sessions and absences per staff member, correcting past days when rows come late."""
     table = KeyedTable(spark, f"{target_folder(spark, target)}/daily_attendance", ["session_day", "created_by_user_id"])
     counts = (
         known(read_stream(spark, source, SESSIONS), "session_date")
@@ -68,59 +68,7 @@ def stream_daily_attendance(
             F.count_if(F.col("date_created") > F.col("session_date") + F.lit(LATE_ENTRY)).alias("late_rows"),
         )
     )
-    return follow(counts, table, lambda changed: changed, every=every, output_mode="update")
-
-
-def stream_session_feedback(
-    spark: SparkSession, source: Source, *, target: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Watch sessions and feedback together, and show which attended sessions got a call within 72 hours.
-
-    Whichever of the two arrives first, the patient's sessions of the three days up to it are worked out again.
-    """
-    folder = target_folder(spark, target)
-    table = KeyedTable(spark, f"{folder}/session_follow_ups", ["session_date", "patient_id"])
-    history = StoredTable(spark, f"{folder}/sessions_and_calls", sorted_by=["day"])
-
-    def events(rows: DataFrame, time: str, is_call: bool) -> DataFrame:
-        return known(rows, "patient_id", time).select(
-            "patient_id", F.col(time).alias("at"), day_of(time).alias("day"), F.lit(is_call).alias("is_call")
-        )
-
-    def changed_sessions(batch: DataFrame) -> DataFrame:
-        days, at, limit = days_in(batch, "day"), F.col("at"), F.lit(FOLLOW_UP_TIME)
-        spans = batch.groupBy("patient_id").agg((F.min(at) - limit).alias("since"), F.max(at).alias("until"))
-        # What came after the batch's events is needed only for its calls.
-        is_affected = is_near("day", days, before=FOLLOW_UP_TIME.days) & (at <= F.col("until"))
-        nearby = history.read().where(is_near("day", days, before=FOLLOW_UP_TIME.days, after=FOLLOW_UP_TIME.days))
-        return follow_ups(
-            lookup(nearby, spans, "patient_id", "inner")
-            .where(at.between(F.col("since"), F.col("until") + limit))
-            .where(F.col("is_call") | is_affected)
-        )
-
-    sessions = events(read_stream(spark, source, SESSIONS).where(is_attended()), "session_date", is_call=False)
-    calls = events(read_stream(spark, source, FEEDBACK), "feedback_date", is_call=True)
-    return follow(sessions.unionByName(calls), table, changed_sessions, history=history, every=every)
-
-
-def follow_ups(events: DataFrame) -> DataFrame:
-    """Give each distinct session among a timeline of sessions and calls the first call that came in time."""
-    moments = events.groupBy("patient_id", "at").agg(
-        F.bool_or("is_call").alias("has_call"), F.bool_or(~F.col("is_call")).alias("has_session")
-    )
-    next_call = upcoming_min(F.when(F.col("has_call"), F.col("at")))
-    in_time = F.col("next_call") <= F.col("at") + F.lit(FOLLOW_UP_TIME)
-    return (
-        in_order(materialize(moments), ["patient_id"], ["at"], {"next_call": next_call})
-        .where("has_session")
-        .select(
-            "patient_id",
-            F.col("at").alias("session_date"),
-            F.when(in_time, F.col("next_call")).alias("first_feedback"),
-            in_time.eqNullSafe(True).alias("followed_up"),
-        )
-    )
+    return follow(counts, table, every=every)
 
 
 def stream_care_episodes(
@@ -132,14 +80,10 @@ def stream_care_episodes(
     """
     folder = target_folder(spark, target)
     table = KeyedTable(spark, f"{folder}/care_episodes", ["patient_id"])
-    history = StoredTable(spark, f"{folder}/attended_days")
-
-    def changed_episodes(batch: DataFrame) -> DataFrame:
-        return care_episodes(keep_listed(history.read(), batch, "patient_id"))
-
+    history = History(StoredTable(spark, f"{folder}/attended_days", sorted_by=["patient_id"]))
     sessions = known(read_stream(spark, source, SESSIONS), "patient_id", "session_date").where(is_attended())
     days = sessions.select("patient_id", day_of("session_date").alias("day"))
-    return follow(days, table, changed_episodes, history=history, every=every)
+    return follow(days, table, care_episodes, history=history, every=every)
 
 
 def care_episodes(attended: DataFrame) -> DataFrame:

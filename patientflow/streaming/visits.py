@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.dates import start_of
 from patientflow.operators.joins import keep_listed
+from patientflow.operators.skipping import days_in, is_near
 from patientflow.reports.visit_report import one_per_phone_and_day, reportable
 from patientflow.rules import DEFAULT_TODAY, report_period
 from patientflow.sinks.tables import KeyedTable
 from patientflow.sources.schemas import APPOINTMENTS, CSR_TERMS, REGISTRATIONS
 from patientflow.sources.tables import Source, read_stream, read_tables, require_columns
-from patientflow.streaming.batches import days_in, follow, is_near
+from patientflow.streaming.batches import follow
 from patientflow.visits.history import dated_visits
 from patientflow.workspace import materialize, target_folder
 

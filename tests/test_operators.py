@@ -13,9 +13,10 @@ from patientflow.operators.components import component_roots
 from patientflow.operators.dedup import first_per_key, last_per_key
 from patientflow.operators.intervals import best_covering, disjoint_pieces, fill_levels
 from patientflow.operators.joins import drop_listed, flag_listed, keep_listed, lookup
-from patientflow.operators.rows import COPIES_PER_CHUNK, repeat_rows, small_frame
+from patientflow.operators.rows import COPIES_PER_STEP, repeat_rows, small_frame
 from patientflow.operators.runs import collapse_runs
 from patientflow.operators.similar_text import similar_pairs
+from patientflow.operators.skipping import MOST_LISTED_IDS, days_in, is_near, may_be_among
 from tests.support import in_order, rows_of, settings
 
 
@@ -93,10 +94,19 @@ def test_runs_of_equal_values(spark, events):
     assert found == expected
 
 
-def test_rows_are_repeated_beyond_a_chunk(spark):
-    times = [(1,), (3,), (COPIES_PER_CHUNK,), (2 * COPIES_PER_CHUNK + 1,)]
-    repeated = repeat_rows(small_frame(spark, times, "times bigint"), F.col("times"))
-    assert rows_of(repeated.groupBy("times").count()) == [(number, number) for (number,) in times]
+def test_rows_are_repeated_in_any_number_of_steps(spark):
+    times = [1, 3, COPIES_PER_STEP, COPIES_PER_STEP + 1, COPIES_PER_STEP**2, 2 * COPIES_PER_STEP**2 + 1]
+    repeated = repeat_rows(small_frame(spark, zip(times), "times bigint"), F.col("times"), max(times))
+    assert rows_of(repeated.groupBy("times").count()) == [(number, number) for number in times]
+
+
+def test_skipping_filters_pass_at_least_what_the_batch_has(spark):
+    rows = spark.range(2 * MOST_LISTED_IDS).withColumn("day", F.date_from_unix_date(F.col("id").cast("int")))
+    for size in (0, 3, MOST_LISTED_IDS):
+        assert rows.where(may_be_among(spark.range(size), "id")).count() == size
+    assert rows.where(may_be_among(spark.range(MOST_LISTED_IDS + 1), "id")).count() == rows.count()
+    near = is_near("day", days_in(rows.where("id IN (10, 20)"), "day"), before=1, after=2)
+    assert rows_of(rows.where(near), "id") == list(zip([9, 10, 11, 12, 19, 20, 21, 22]))
 
 
 def test_changed_rows(spark):

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from patientflow.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, lookup
 from patientflow.operators.ordered import HOT_KEY_SETTING, in_order, number_rows, position
+from patientflow.operators.rows import repeat_rows
+from patientflow.operators.skipping import MOST_LISTED_IDS
 from patientflow.reports.refresh import REPORTS
 from patientflow.reports.visit_report import VISIT_REPORT
 from patientflow.rules import DEFAULT_TODAY
+from patientflow.sinks.tables import StoredTable
+from patientflow.streaming.batches import of_same_patients
 from patientflow.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.support import AS_IF_LARGE, final_plan, settings
 
@@ -52,6 +56,18 @@ def test_numbering_rows_is_spread_evenly(skewed, within):
     assert largest_share(number_rows(skewed, "place", ["at"], within=within)) < 0.1
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(skewed):
+    assert largest_share(repeat_rows(skewed.limit(1), F.lit(ROWS), ROWS)) < 0.1
+
+
+def test_a_small_batch_narrows_the_scan_of_its_history(spark, target):
+    history = StoredTable(spark, target, sorted_by=["patient_id"])
+    history.append(spark.range(ROWS).toDF("patient_id"))
+    related = of_same_patients(history.read(), spark.range(0, 2 * MOST_LISTED_IDS, 2).toDF("patient_id"))
+    assert re.search(r"PushedFilters: \[.*In\(patient_id", final_plan(related))
+    assert related.count() == MOST_LISTED_IDS
+
+
 def test_only_a_frame_counted_as_small_is_broadcast(spark, skewed):
     keys = spark.range(3).toDF("key")
     few, many = broadcast_if_few(keys, 3), broadcast_if_few(keys, MOST_BROADCAST_ROWS + 1)

@@ -96,7 +96,7 @@ def test_replacing_slices_leaves_the_others_in_place(spark, target):
 
 @pytest.mark.parametrize("exact", [True, False])
 def test_a_tab_gives_back_any_text(spark, target, exact):
-    texts = [*COMMENTS, '"', '""', "\r", "\n", ",", "\\", '\\"', "null", "\t", "\ufeffmark", "x" * 100_000]
+    texts = [*COMMENTS, '"', '""', "\r", "\n", ",", "\\", '\\"', "null", "\t", "\ufeffmark", "a\0b", "\0", "x" * 99_999]
     tab = Tab(spark, target, "Notes", exact=exact)
     tab.publish(small_frame(spark, [(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string"))
     cells = texts if exact else [text or "" for text in texts]

@@ -45,7 +45,7 @@ def test_appointments_are_stored_by_month_or_quarantined_raw(spark, source, targ
     for _ in range(2):
         appointment_typed_load(spark, folder, target=target)
     accepted = SlicedTable(spark, f"{target}/appointments", "opd_month")
-    assert accepted.slices() == {date(1970, 1, 1), date(2050, 3, 1)}
+    assert accepted.slices() == {"1970-01-01", "2050-03-01"}
     assert rows_of(accepted.read(), "appointment_id", "assigned_to") == [("a", 7), ("b", None)]
     rejected = StoredTable(spark, f"{target}/rejected_appointments").read()
     assert rows_of(rejected, "assigned_to", "reject_reason") == [("", "no_patient"), ("7a", "bad_assigned_to")]

@@ -5,7 +5,8 @@ import pytest
 from patientflow.jobs import JOBS
 from patientflow.sources.schemas import APPOINTMENTS, FEEDBACK, LEAD_RESPONSES, PLANS, REGISTRATIONS, SESSIONS
 from patientflow.sources.tables import TableFolder
-from patientflow.streaming.sessions import stream_care_episodes, stream_session_feedback, stream_session_report
+from patientflow.streaming.follow_ups import stream_session_feedback
+from patientflow.streaming.sessions import stream_care_episodes, stream_session_report
 from patientflow.streaming.visits import stream_visit_dedup
 from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_matches_sql, rows_of, stopped_at
