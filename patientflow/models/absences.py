@@ -1,6 +1,6 @@
 """Which sessions patients will miss."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,18 +17,21 @@ SCORED_MONTHS = 3
 
 
 def session_absence_prediction(
-    spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY, since: date | None = None
+    spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY, since: date | None = None, days_ahead: int = 0
 ) -> DataFrame:
     """Score the chance of absence for the sessions of the last three months, or ``since`` a day, to aim reminders.
 
     The model learns from the sessions before those. It sees a session's time and the patient's earlier days.
+    Sessions booked for up to ``days_ahead`` days after today are scored too; their ``absent`` is null.
     """
     since = since or rolling_months(today, SCORED_MONTHS).first
+    is_upcoming = F.col("session_date") >= end_of(today)
     cases = (
-        known(read_table(spark, source, SESSIONS), "patient_id", "is_absent")
-        .where(F.col("session_date") < end_of(today))
+        known(read_table(spark, source, SESSIONS), "patient_id")
+        .where(F.col("session_date") < end_of(today + timedelta(days=days_ahead)))
+        .where(F.col("is_absent").isNotNull() | is_upcoming)
         .groupBy("patient_id", "session_date")
-        .agg(F.bool_or("is_absent").alias("absent"))
+        .agg(F.bool_or(F.when(~is_upcoming, F.col("is_absent"))).alias("absent"))
         .withColumn("day", day_of("session_date"))
     )
     features = {
@@ -51,7 +54,9 @@ def session_absence_prediction(
 def _earlier_days(cases: DataFrame) -> DataFrame:
     """What was known of a patient on the morning of each of their session days."""
     days = cases.groupBy("patient_id", "day").agg(
-        F.count_if("absent").alias("missed"), F.count_if(~F.col("absent")).alias("attended")
+        F.count_if("absent").alias("missed"),
+        F.count_if(~F.col("absent")).alias("attended"),
+        F.bool_or("absent").alias("missed_any"),
     )
     in_time = Window.partitionBy("patient_id").orderBy("day")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
@@ -60,6 +65,6 @@ def _earlier_days(cases: DataFrame) -> DataFrame:
         "day",
         null_to_zero(F.sum("missed").over(earlier)).alias("missed_before"),
         null_to_zero(F.sum("attended").over(earlier)).alias("attended_before"),
-        (F.lag("missed").over(in_time) > 0).alias("missed_last_time"),
+        F.last("missed_any", ignorenulls=True).over(earlier).alias("missed_last_time"),
         F.datediff("day", F.lag("day").over(in_time)).alias("days_since_last"),
     )

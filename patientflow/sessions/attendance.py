@@ -16,16 +16,21 @@ from patientflow.sources.tables import Source, read_table, read_tables
 def staff_session_attendance(spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Show each staff member's monthly sessions and absence rate, for Regular and CSR patients."""
     sessions, registrations, csr_terms = read_tables(spark, source, SESSIONS, REGISTRATIONS, CSR_TERMS)
+    counts = {
+        "sessions": F.count("*"),
+        "attended": F.count_if(is_attended()),
+        "absent": F.count_if(is_missed()),
+        "unmarked": F.count_if(F.col("is_absent").isNull()),
+    }
+    by_patient = (
+        sessions.where(report_period(today).has_time("session_date"))
+        .groupBy("created_by_user_id", month_of("session_date").alias("month"), "patient_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
     return (
-        with_category(sessions.where(report_period(today).has_time("session_date")), registrations, csr_terms)
-        .groupBy("created_by_user_id", month_of("session_date").alias("month"), "category_type")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count_if(is_attended()).alias("attended"),
-            F.count_if(is_missed()).alias("absent"),
-            F.count_if(F.col("is_absent").isNull()).alias("unmarked"),
-            F.count_distinct("patient_id").alias("patients"),
-        )
+        with_category(by_patient, registrations, csr_terms)
+        .groupBy("created_by_user_id", "month", "category_type")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.count("patient_id").alias("patients"))
         .withColumn("absence_rate", F.try_divide("absent", F.col("attended") + F.col("absent")))
     )
 

@@ -20,8 +20,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
-# A file with line breaks inside cells is read by one task, so files are kept small.
-ROWS_PER_FILE = 500_000
+# A file with line breaks inside cells is read by one task, and a spreadsheet cannot open a large one either.
+ROWS_PER_FILE = 400_000
 
 
 class HeaderError(ValueError):

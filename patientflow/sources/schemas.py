@@ -156,4 +156,3 @@ LEAD_RESPONSES = _table(
     http_status=INT,
     body=TEXT,
 )
-ALL_TABLES = (*CLINIC_TABLES, LEAD_SHEET, LEAD_RESPONSES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from patientflow.operators.joins import keep_listed
 from patientflow.operators.rows import small_frame
 from patientflow.operators.skipping import may_be_among
+from patientflow.sinks.folder import Folder
 from patientflow.sinks.tables import StoredTable
 
 FIRST_BATCH = 0
@@ -52,9 +53,12 @@ def follow(
             # An aggregate saves its state only while its batch is computed.
             batch.write.format("noop").mode("overwrite").save()
 
+    checkpoint = Folder(table.spark, f"{table.path}/checkpoint")
+    if table.exists() and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint.path} is gone, so it is unknown what the table holds. Use a new target.")
     writer = stream.writeStream.foreachBatch(apply).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{table.path}/checkpoint").start()
+    query = writer.option("checkpointLocation", checkpoint.path).start()
     try:
         query.awaitTermination()
     finally:

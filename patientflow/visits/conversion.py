@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.dates import end_of
 from patientflow.functions.text import yes_or_no
-from patientflow.operators.joins import lookup, side_by_side
+from patientflow.operators.joins import side_by_side
 from patientflow.plans.lifecycle import dated_plans
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sources.schemas import APPOINTMENTS, PLANS, PRESCRIPTIONS, REGISTRATIONS
@@ -32,17 +32,14 @@ def visit_to_plan_conversion(
         .groupBy("patient_id")
         .agg(F.min("opd_date").alias("first_visit"))
     )
-    wait = F.datediff("enrollment_date", "first_visit")
-    waits = (
-        lookup(dated_plans(plans), first_visits, "patient_id", "inner")
-        .where(wait.between(0, within_days))
-        .groupBy("patient_id")
-        .agg(F.min(wait).alias("wait"))
-    )
+    # The calendar bounds a patient's distinct days, however many plans they have.
+    enrolments = dated_plans(plans).groupBy("patient_id").agg(F.collect_set("enrollment_date").alias("enrolled_on"))
+    waits = F.transform("enrolled_on", lambda day: F.datediff(day, "first_visit"))
     advice = prescriptions.groupBy("patient_id").agg(yes_or_no(F.bool_or("suggest_rpp")).alias("advice"))
     patients = registrations.select("patient_id", "lead_source").join(first_visits, "patient_id")
     return (
-        side_by_side(patients, waits, advice, on="patient_id")
+        side_by_side(patients, enrolments, advice, on="patient_id")
+        .withColumn("wait", F.array_min(F.filter(waits, lambda wait: wait.between(0, within_days))))
         .groupBy("lead_source", F.coalesce("advice", F.lit("Unknown")).alias("advice"))
         .agg(
             F.count("*").alias("patients"),

@@ -33,17 +33,26 @@ def target_folder(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else f"{shared_folder(spark)}/patientflow-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they survive the loss of any executor."""
-    shared_folder(rows.sparkSession)
+def materialize(rows: DataFrame, *, as_table: bool = False) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where they survive the loss of any executor.
+
+    A checkpoint is quickest, but keeps Spark's estimate of the rows' size. A loop of self-joins squares that
+    estimate until the arithmetic alone stalls the planner, so it needs ``as_table``, whose size is measured.
+    """
+    spark = rows.sparkSession
+    if as_table:
+        folder = target_folder(spark, None)
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+    shared_folder(spark)
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, tuple]:
+def materialize_with(rows: DataFrame, *totals: Column, as_table: bool = False) -> tuple[DataFrame, tuple]:
     """Materialize ``rows``, and take aggregates over all of them on the way."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, *(total.alias(f"total_{n}") for n, total in enumerate(totals))))
-    return stored, tuple(seen.get.values())
+    observed = rows.observe(seen, *(total.alias(f"total_{n}") for n, total in enumerate(totals)))
+    return materialize(observed, as_table=as_table), tuple(seen.get.values())
 
 
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -22,9 +22,10 @@ from patientflow import plain_sql
 from patientflow.operators.ordered import HOT_KEY_SETTING
 from patientflow.operators.rows import small_frame
 from patientflow.sinks.folder import Folder
-from patientflow.sources.schemas import ALL_TABLES, DATE, TIME, Table
+from patientflow.sources.schemas import CLINIC_TABLES, DATE, LEAD_RESPONSES, LEAD_SHEET, TIME, Table
 
 Rows = Sequence[Mapping[str, object]]
+ALL_TABLES = (*CLINIC_TABLES, LEAD_SHEET, LEAD_RESPONSES)
 FROM_TEXT = {DATE: date.fromisoformat, TIME: datetime.fromisoformat}
 # Makes small tables take the paths of large ones: every join is shuffled, and a key with five rows is hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 4}

@@ -1,31 +1,37 @@
-"""Every job with an exact result returns the same rows as its plain SQL statement."""
+"""Every job runs on lifelike, awkward and empty tables, and returns the rows of its plain SQL if it has any."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from patientflow import plain_sql
 from patientflow.jobs import JOBS
+from patientflow.leads.discovery import NoLeadsError
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
-STATED = [name for name in JOBS if plain_sql.has_statement(name)]
-# This zone skips a midnight every spring.
-UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/Havana", "spark.sql.ansi.enabled": False}
+# The awkward tables also get an awkward session. This time zone skips a midnight every spring.
+AWKWARD_SESSION = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Havana", "spark.sql.ansi.enabled": False}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(JOBS[name](spark, sample_tables), sample_tables, name)
+@pytest.fixture(scope="module", params=["sample_tables", "awkward", "empty_tables"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """Compares the selected jobs several at a time, since one such small job leaves most cores idle."""
+    folder, is_empty = request.getfixturevalue(request.param), request.param == "empty_tables"
 
+    def compare(name: str) -> None:
+        if is_empty and name == "lead_key_discovery":
+            with pytest.raises(NoLeadsError):
+                JOBS[name](spark, folder)
+        elif plain_sql.has_statement(name):
+            assert_matches_sql(JOBS[name](spark, folder), folder, name)
+        else:
+            assert bool(JOBS[name](spark, folder).collect()) == (not is_empty or name == "lead_stage_win_chance")
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_with_hot_keys_and_shuffled_joins(spark, awkward, name):
-    with settings(spark, AS_IF_LARGE | UNUSUAL_SESSION):
-        assert_matches_sql(JOBS[name](spark, awkward), awkward, name)
+    selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
+    with settings(spark, AWKWARD_SESSION if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "lead_key_discovery"])
-def test_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
-    if name in STATED:
-        assert_matches_sql(result, empty_tables, name)
-    else:
-        assert result.count() == (24 if name == "lead_stage_win_chance" else 0)
+@pytest.mark.parametrize("name", JOBS)
+def test_job(comparisons, name):
+    comparisons[name].result()

@@ -1,6 +1,6 @@
 """Models score the right rows, do well on rows that they didn't learn from, and cannot see the future."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -58,6 +58,14 @@ def test_an_absence_score_ignores_outcomes_of_its_own_day_and_later(spark, sourc
     assert scores(flipped=True) == pytest.approx(scores(flipped=False), abs=1e-6)
 
 
+def test_sessions_and_plans_that_are_still_open_can_be_scored(spark, sample_tables):
+    upcoming = session_absence_prediction(spark, sample_tables, days_ahead=7).where("session_date >= '2025-06-16'")
+    sessions = upcoming.toPandas()
+    assert len(sessions) > 0 and sessions.absent.isna().all() and sessions.score.between(0, 1).all()
+    plans = renewal_prediction(spark, sample_tables, since=date(2025, 6, 15), until=date(2025, 7, 15)).toPandas()
+    assert len(plans) > 0 and plans.score.between(0, 1).all()
+
+
 def test_a_renewal_score_ignores_later_plans_and_sessions(spark, source):
     tables = awkward_tables(seed=1)
     own = {"_id": 900, "patient_id": 900, "enrollment_date": "2025-01-01", "due_date": "2025-03-01"}

@@ -139,7 +139,7 @@ def test_intervals_against_their_days(spark):
     assert rows_of(best) == [(*place, max(ranks)) for place, ranks in covering.items() if ranks]
 
 
-def test_components_follow_chains_of_any_length(spark):
+def test_components_of_chains_stars_and_random_edges(spark):
     random = Random(7)
     chain = random.sample(range(150), 150)
     star = [(299, leaf) for leaf in range(200, 260)]
@@ -152,6 +152,11 @@ def test_components_follow_chains_of_any_length(spark):
     assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
+def test_a_very_long_chain_does_not_stall_the_planner(spark):
+    chain = spark.range(30_000).select(F.xxhash64("id").alias("one"), F.xxhash64(F.col("id") + 1).alias("other"))
+    assert rows_of(component_roots(chain, "one", "other").groupBy("root").count(), "count") == [(30_000,)]
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for letter in one:

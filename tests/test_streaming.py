@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from patientflow.jobs import JOBS
+from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import APPOINTMENTS, FEEDBACK, LEAD_RESPONSES, PLANS, REGISTRATIONS, SESSIONS
 from patientflow.sources.tables import TableFolder
 from patientflow.streaming.follow_ups import stream_session_feedback
@@ -42,6 +43,12 @@ def test_rows_in_any_order_with_stops_give_the_batch_result(spark, source, tmp_p
     assert_matches_sql(JOBS[name](spark, file_by_file, target=target), folder, name)
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward, target):
+    StoredTable(spark, f"{target}/care_episodes").append(spark.range(1), batch_id=5)
+    with pytest.raises(FileNotFoundError, match="Use a new target"):
+        stream_care_episodes(spark, awkward, target=target)
+
+
 def attended(*times: str) -> list[dict]:
     return [{"patient_id": 1, "session_date": time, "is_absent": False} for time in times]
 
