@@ -97,4 +97,4 @@ def _deliver(result: DataFrame, chosen: Namespace) -> None:
     elif chosen.output:
         result.write.parquet(chosen.output)
     elif "target" not in chosen:
-        result.show()
+        result.show(truncate=40)

@@ -9,6 +9,7 @@ from patientflow.audits.reports import (
     visit_report_restatement,
 )
 from patientflow.audits.values import number_conversion_audit, plan_record_faults
+from patientflow.leads.changes import lead_field_changes
 from patientflow.leads.crawl import crm_live_fetch, lead_crawl_gaps
 from patientflow.leads.discovery import lead_counts_by_stage, lead_key_discovery, lead_key_profile
 from patientflow.leads.ingest import lead_response_ingest
@@ -103,6 +104,7 @@ JOBS = {
         lead_patient_match,
         lead_source_funnel,
         lead_stage_history,
+        lead_field_changes,
         overdue_callbacks,
         lead_sheet_reconcile,
         lead_stage_win_chance,

@@ -3,6 +3,7 @@
 A page is *good* if its response has an array of leads, and *full* if that array reaches the page limit.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from patientflow.sources.schemas import LEAD_RESPONSES
 from patientflow.sources.tables import Source, TableFolder, read_table
 from patientflow.workspace import materialize, materialize_with, target_folder
 
+log = logging.getLogger(__name__)
+
 # For every two pages that a stage has had, one more is asked for at once. A long stage thus needs few
 # waves, and at most a third of its requests fall beyond its end.
 PAGES_PER_READ_AHEAD = 2
@@ -30,14 +33,15 @@ def request_log(responses: DataFrame) -> DataFrame:
     return with_leads(responses).withColumn("lead_entries", F.array_size("leads")).drop("body", "leads", "fault")
 
 
-def page_states(log: DataFrame, crawls: DataFrame) -> DataFrame:
+def page_states(requests: DataFrame, crawls: DataFrame) -> DataFrame:
     """One row per page that was asked for or is wanted: a stage's first, or the one after a good, full page.
 
     A request yields its own page and the page that it calls for in the same pass, so bodies are parsed once.
     """
     offset = F.col("page_offset").cast("bigint")
     mentions = F.array_compact(F.array(offset, F.when(_is_full(), offset + F.col("page_limit"))))
-    mentioned = log.select(*log.drop("page_offset").columns, F.posexplode(mentions).alias("mention", "page_offset"))
+    other_columns = requests.drop("page_offset").columns
+    mentioned = requests.select(*other_columns, F.posexplode(mentions).alias("mention", "page_offset"))
     first_pages = crawls.select("crawl_id", F.explode(F.lit(list(STAGES))).alias("stage_id"))
     is_request = F.col("mention").eqNullSafe(0)
     return (
@@ -80,17 +84,16 @@ def crm_live_fetch(
     crm = crm or RecordedCrm(read_table(spark, source, LEAD_RESPONSES))
     crawls = materialize(crm.crawls(spark, today))
     landing = Landing(spark, target_folder(spark, target))
-    logs = [materialize(request_log(keep_listed(landing.responses(), crawls, "crawl_id")))]
-    pages = materialize(page_states(logs[0], crawls))
+    requests = [materialize(request_log(keep_listed(landing.responses(), crawls, "crawl_id")))]
+    pages = materialize(page_states(requests[0], crawls))
     settled = pages.where("is_good").select(*PAGE)
-    wanted = lookup(pages.where("is_gap").select(*PAGE), crawls, "crawl_id")
-    while True:
-        wave, (size,) = materialize_with(wanted, F.count("*"))
-        if size == 0:
-            return _progress(page_states(stack(logs), crawls))
-        logs.append(materialize(request_log(landing.add(crm.fetch(wave)))))
+    wave, (size,) = materialize_with(lookup(pages.where("is_gap").select(*PAGE), crawls, "crawl_id"), F.count("*"))
+    while size:
+        log.info("Asking for %d pages", size)
+        requests.append(materialize(request_log(landing.add(crm.fetch(wave)))))
         settled = settled.unionByName(wave.select(*PAGE))
-        wanted = _following_pages(logs[-1], settled)
+        wave, (size,) = materialize_with(_following_pages(requests[-1], settled), F.count("*"))
+    return _progress(page_states(stack(requests), crawls))
 
 
 class Landing:
@@ -115,10 +118,10 @@ class Landing:
         return responses
 
 
-def _following_pages(log: DataFrame, settled: DataFrame) -> DataFrame:
-    """The pages after the full ones in ``log``, except those that are good or were asked for in this run."""
+def _following_pages(requests: DataFrame, settled: DataFrame) -> DataFrame:
+    """The pages after the full ones in ``requests``, except those that are good or were asked for in this run."""
     offset, limit = F.col("page_offset").cast("bigint"), F.col("page_limit")
-    called_for = log.where(_is_full() & (limit > 0)).withColumn("page_offset", offset + limit)
+    called_for = requests.where(_is_full() & (limit > 0)).withColumn("page_offset", offset + limit)
     next_pages = drop_listed(called_for.select(*CRAWL.names, "stage_id", "page_offset"), settled, PAGE)
     ahead = F.least(F.floor(F.abs(offset) / limit / PAGES_PER_READ_AHEAD), F.lit(LONGEST_READ_AHEAD))
     wanted = next_pages.withColumn("page_offset", F.explode(F.sequence(offset, offset + ahead * limit, limit)))
@@ -126,12 +129,16 @@ def _following_pages(log: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def _progress(pages: DataFrame) -> DataFrame:
-    return pages.groupBy("crawl_id", "stage_id").agg(
+    stages = pages.groupBy("crawl_id", "stage_id").agg(
         F.sum("attempts").alias("requests"),
         F.count_if("is_good").alias("good_pages"),
         null_to_zero(F.sum("lead_entries")).alias("lead_entries"),
         F.bool_and(~F.col("is_gap")).alias("complete"),
     )
+    stages, (incomplete,) = materialize_with(stages, F.count_if(~F.col("complete")))
+    if incomplete:
+        log.warning("%d stages still lack a page; another run will ask for those again.", incomplete)
+    return stages
 
 
 def _is_full() -> Column:

@@ -1,11 +1,11 @@
 """Landed CRM responses, loaded into a typed table of sightings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import parse_time
 from patientflow.functions.json_tokens import is_object, token_text
-from patientflow.leads.responses import PLACE, each_entry, read_responses, sightings_in, usable_id, with_leads
+from patientflow.leads.responses import PLACE, entry_tokens, read_responses, sightings_in, usable_id, with_leads
 from patientflow.operators.joins import drop_listed, known
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import LEAD_DETAILS, LEAD_RESPONSES, LEAD_TIMES
@@ -44,7 +44,11 @@ def _typed_leads(parsed: DataFrame) -> DataFrame:
 
 
 def _rejected_entries(parsed: DataFrame) -> DataFrame:
-    entry, lead = F.col("entry"), F.element_at("leads", F.col("entry_no"))
-    reason = F.when(is_object(entry), "no_lead_id").otherwise("not_an_object")
-    rejected = each_entry(known(parsed, "leads", "body")).where(usable_id(lead).isNull())
-    return rejected.select(*PLACE, token_text(entry).alias("entry"), reason.alias("reason"))
+    def if_unusable(entry: Column, index: Column) -> Column:
+        placed = F.struct((index + 1).alias("entry_no"), entry.alias("entry"))
+        return F.when(usable_id(F.get("leads", index)).isNull(), placed)
+
+    unusable = F.array_compact(F.transform(entry_tokens(), if_unusable))
+    reason = F.when(is_object(F.col("entry")), "no_lead_id").otherwise("not_an_object")
+    rejected = known(parsed, "leads", "body").select("*", F.inline(unusable))
+    return rejected.select(*PLACE, token_text(F.col("entry")).alias("entry"), reason.alias("reason"))

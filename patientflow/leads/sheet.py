@@ -4,7 +4,6 @@ import logging
 import uuid
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,44 +15,34 @@ from patientflow.operators.ordered import number_rows
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sources.csv_files import read_csv_by_header, write_csv
 from patientflow.sources.schemas import LEAD_SHEET, LEAD_TIMES
-from patientflow.sources.tables import Source, TableFolder, read_table, require_columns
+from patientflow.sources.tables import Source, TableFolder, open_source, read_table, require_columns
 from patientflow.workspace import target_folder
 
 log = logging.getLogger(__name__)
 
 HEADER_ROW = 1
 FINAL_STAGES = ("Won", "Lost")
-# How Spark says that a table doesn't exist or has no files.
-NO_SUCH_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
 
 class LeadsTab:
     """The Leads tab: the source's sheet until a job has written a copy to the target, and that copy afterwards."""
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None):
-        self._spark = spark
-        self._source = source
+        self._source = open_source(source)
         self._copy = TableFolder(target_folder(spark, target)).stored_copy(spark, LEAD_SHEET)
 
     def read(self) -> DataFrame:
         """The tab's rows. Where there is no tab at all, one is created with the header alone."""
-        if not self._copy.exists() and self._source_has_sheet():
-            return read_table(self._spark, self._source, LEAD_SHEET)
+        spark = self._copy.spark
+        if not self._copy.exists() and self._source.has(spark, LEAD_SHEET):
+            require_columns(spark, self._source, LEAD_SHEET)
+            return self._source.read(spark, LEAD_SHEET)
         self._copy.create_if_absent(LEAD_SHEET.schema)
         return self._copy.read()
 
     def write(self, rows: DataFrame) -> None:
         self._copy.replace(rows.select(*LEAD_SHEET.schema.names))
 
-    def _source_has_sheet(self) -> bool:
-        try:
-            require_columns(self._spark, self._source, LEAD_SHEET)
-        except AnalysisException as error:
-            if error.getCondition() in NO_SUCH_TABLE:
-                return False
-            raise
-        return True
-
 
 def trimmed_id() -> Column:
     """The row's lead id without outer white space, or null if it is blank."""

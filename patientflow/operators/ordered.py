@@ -17,8 +17,8 @@ from patientflow.workspace import materialize, materialize_with
 
 HOT_KEY_SETTING = "spark.patientflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-# A key that is not among the largest thousand holds under 0.1% of the rows, which a plain window can bear.
-MOST_HOT_KEYS = 1_000
+# A key that is not among the largest ten thousand holds under 0.01% of the rows, which a plain window can bear.
+MOST_HOT_KEYS = 10_000
 # Sizes are estimated from a sample in which a key at the threshold has about this many rows.
 SAMPLED_ROWS_PER_HOT_KEY = 500
 

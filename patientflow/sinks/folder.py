@@ -16,7 +16,11 @@ class Folder:
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._files.exists(self._root)
+        return self._files.isDirectory(self._root)
+
+    def has_content(self) -> bool:
+        """Whether there is anything in the folder, or a file in its place."""
+        return self._files.exists(self._root) and len(self._files.listStatus(self._root)) > 0
 
     def names(self) -> list[str]:
         """The names of the folder's entries in ascending order; none if the folder doesn't exist."""

@@ -5,6 +5,7 @@ Spark's own overwrite deletes first and writes afterwards. Here every write goes
 at a time. Superseded folders stay for readers that still use them; ``unused_folders`` lists them.
 """
 
+import logging
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
@@ -21,6 +22,8 @@ from patientflow.operators.joins import drop_listed
 from patientflow.operators.rows import small_frame, stack
 from patientflow.sinks.folder import Folder
 
+log = logging.getLogger(__name__)
+
 MOST_LAYERS = 16
 # A layer is rewritten only once all newer ones together have this share of its rows, so large ones rarely are.
 RIVAL_SHARE = 0.25
@@ -142,6 +145,7 @@ class StoredTable:
         if self._sorted_by:
             rows = rows.sortWithinPartitions(*self._sorted_by)
         self._write_files(rows.observe(written, F.count("*").alias("rows")), self._location(folder))
+        log.info("Wrote %d rows to %s", written.get["rows"], self._location(folder))
         return Layer(folder, rows.schema.toNullable().jsonValue(), written.get["rows"])
 
     def _combine(self, layers: Sequence[Layer], schema: StructType) -> DataFrame:

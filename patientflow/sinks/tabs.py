@@ -32,7 +32,7 @@ class Tab(StoredTable):
             log.warning("No rows for tab %s; the previous snapshot stays.", self.name)
         else:
             self._commit(current, [layer], layer.schema, {})
-            log.info("Published %d rows to %s", layer.rows, self._location(layer.folder))
+            log.info("Published %d rows as tab %s", layer.rows, self.name)
         return layer.rows
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:

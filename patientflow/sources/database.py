@@ -7,14 +7,14 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patientflow.sources.schemas import Table
+from patientflow.sources.schemas import CLINIC_TABLES, Table
 
 READ_PROPERTIES = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database that holds the source tables. Its JDBC jar must be on Spark's class path.
+    """A database that holds the clinic's tables. Its JDBC jar must be on Spark's class path.
 
     ``properties`` are JDBC options such as ``user`` and ``password``. ``connections`` limits the parallel
     reads of one table. ``renamed`` maps the database's column names to the declared ones where they differ.
@@ -28,6 +28,10 @@ class Database:
     connections: int = 16
     renamed: Mapping[str, str] = field(default_factory=dict)
 
+    def has(self, spark: SparkSession, table: Table) -> bool:
+        """The Leads tab and the CRM's responses live elsewhere."""
+        return table in CLINIC_TABLES
+
     def columns(self, spark: SparkSession, table: Table) -> list[str]:
         return self._scan(spark, self._qualified(table)).columns
 

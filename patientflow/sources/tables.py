@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patientflow.sinks.folder import Folder
 from patientflow.sinks.tables import StoredTable
 from patientflow.sinks.tabs import Tab
 from patientflow.sources.database import Database
@@ -20,6 +21,9 @@ class MissingColumnsError(ValueError):
 
 
 class TableSource(Protocol):
+    def has(self, spark: SparkSession, table: Table) -> bool:
+        """Whether the source has the table at all."""
+
     def columns(self, spark: SparkSession, table: Table) -> list[str]:
         """The columns that the table really has."""
 
@@ -45,6 +49,9 @@ class TableFolder:
             return Tab(spark, self.path, LEADS_TAB, exact=True)
         return StoredTable(spark, f"{self.path}/{table.name}")
 
+    def has(self, spark: SparkSession, table: Table) -> bool:
+        return self.stored_copy(spark, table).exists() or Folder(spark, self.location(table)).has_content()
+
     def columns(self, spark: SparkSession, table: Table) -> list[str]:
         copy = self.stored_copy(spark, table)
         return (copy.read() if copy.exists() else spark.read.parquet(self.location(table))).columns
@@ -57,6 +64,8 @@ class TableFolder:
         if self.stored_copy(spark, table).exists():
             raise TypeError(f"{self.path} holds a copy of {table.name}, which is replaced whole and is no stream.")
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        if Folder(spark, self.location(table)).exists():
+            return reader.parquet(self.location(table))
         # A stream refuses the path of a single file, but accepts a pattern that matches only that file.
         return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
 
@@ -67,6 +76,9 @@ class Catalog:
 
     namespace: str | None = None
 
+    def has(self, spark: SparkSession, table: Table) -> bool:
+        return spark.catalog.tableExists(self._name(table))
+
     def columns(self, spark: SparkSession, table: Table) -> list[str]:
         return spark.table(self._name(table)).columns
 

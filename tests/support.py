@@ -41,7 +41,9 @@ def add_rows(folder: Path, table: Table, rows: Rows) -> None:
     directory = folder / f"{table.name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     records = [{name: typed(name, value) for name, value in row.items()} for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), directory / f"{uuid.uuid4()}.parquet")
+    # A running stream must not meet half a file.
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), directory / ".draft")
+    (directory / ".draft").rename(directory / f"{uuid.uuid4()}.parquet")
 
 
 def write_source(folder: Path, rows_by_table: Mapping[Table, Rows]) -> Path:

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from patientflow.sources.csv_files import HeaderError, read_csv_by_header
 from patientflow.sources.database import Database
 from patientflow.sources.schemas import PRESCRIPTIONS, SESSIONS
-from patientflow.sources.tables import MissingColumnsError, read_stream, read_table, require_columns
-from tests.support import rows_of
+from patientflow.sources.tables import MissingColumnsError, open_source, read_stream, read_table, require_columns
+from patientflow.streaming.sessions import stream_daily_attendance
+from tests.support import assert_matches_sql, rows_of
 
 EXPORT = "id bigint, note string"
 
@@ -26,11 +27,18 @@ def test_a_stream_over_a_wrong_path_fails(spark, tmp_path):
         read_stream(spark, tmp_path, SESSIONS)
 
 
+def test_a_stream_keeps_the_columns_by_which_its_table_is_partitioned(spark, awkward, tmp_path):
+    read_table(spark, awkward, SESSIONS).write.partitionBy("is_absent").parquet(f"{tmp_path}/{SESSIONS.name}.parquet")
+    assert_matches_sql(stream_daily_attendance(spark, tmp_path), awkward, "stream_daily_attendance")
+
+
 def test_a_catalog_table_is_cast_to_its_declared_schema(spark, awkward):
     sessions = read_table(spark, awkward, SESSIONS)
     loose = sessions.withColumns({"patient_id": sessions.patient_id.cast("string"), "extra": sessions.is_absent})
     loose.createOrReplaceGlobalTempView(SESSIONS.name)
-    assert rows_of(read_table(spark, "catalog:global_temp", SESSIONS)) == rows_of(sessions)
+    catalog = open_source("catalog:global_temp")
+    assert rows_of(read_table(spark, catalog, SESSIONS)) == rows_of(sessions)
+    assert catalog.has(spark, SESSIONS) and not catalog.has(spark, PRESCRIPTIONS)
 
 
 @pytest.mark.parametrize("table", [PRESCRIPTIONS, SESSIONS], ids=["split by id", "split by time"])

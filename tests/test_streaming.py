@@ -1,4 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from time import sleep
 
 import pytest
 
@@ -53,6 +55,24 @@ def attended(*times: str) -> list[dict]:
     return [{"patient_id": 1, "session_date": time, "is_absent": False} for time in times]
 
 
+def test_a_running_stream_takes_up_new_rows(spark, source, target):
+    folder = source({SESSIONS: attended("2025-01-01")})
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_session_report, spark, folder, target=target, every="100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                add_rows(folder, SESSIONS, attended("2025-01-01", "2025-01-02"))
+                # The first wait may end with a look at the folder that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(job.result(), "session_date") == [(datetime(2025, 1, 1),), (datetime(2025, 1, 2),)]
+
+
 def test_a_late_session_joins_two_episodes(spark, source, target):
     folder = source({SESSIONS: attended("2025-01-01", "2025-04-01")})
     assert stream_care_episodes(spark, folder, target=target).count() == 2
