@@ -49,9 +49,9 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply. AQE sees only their present size, and would pack them together."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:

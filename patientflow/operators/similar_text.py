@@ -1,73 +1,49 @@
-"""An exact self-join on edit distance that doesn't compare every text with every other."""
+"""An exact self-join on edit distance that doesn't compare every text with every other.
 
-from collections.abc import Sequence
-from itertools import combinations, pairwise, product
+If two texts are at most two edits apart, one edit is where they first differ and the other where they last
+differ. Deleting at most those two letters from each thus leaves them equal. A text can first differ from another
+only at a *fork*: a place where texts with its beginning go on in different ways. The same holds read backwards.
+A text has few forks however long it is, so it has few such variants, and meets only texts that share one.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patientflow.operators.joins import broadcast_if_few, drop_listed, keep_listed, lookup
+from patientflow.operators.joins import lookup
 from patientflow.operators.rows import spread_out
 from patientflow.workspace import materialize_with
 
 MOST_EDITS = 2
-# More pieces make a signature more selective, and need more signatures for each text.
-PIECES = 6
-# Up to this many, comparing texts directly is cheaper than telling them apart any further.
+# Up to this many, comparing a group's texts directly is cheaper than making their variants.
 FEW_TEXTS = 32
-
-# By how much two pieces may have grown on the way from a text to one that is at least as long.
-GROWTHS = ((0, 0), (0, 1), (1, 0), (0, 2), (1, 1), (2, 0), (1, -1), (-1, 1))
-BUCKET = ("signature", "group")
+BUCKET = ("variant", "group")
 
 
 def similar_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
     """The pairs of texts in the same group that are at most two edits apart: ``one``, ``other`` and ``edits``.
 
-    ``texts`` has each text once per group, with a unique ``key``; each pair comes once, by its keys.
-
-    Texts are compared directly only where they are few. Large groups are divided in two steps, neither of
-    which can separate a similar pair.
+    ``texts`` has each text once per group, with a unique ``key``. Each pair comes once, the lower key first.
     """
     sizes = texts.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
     is_large = F.col("size") > FEW_TEXTS
-    items = lookup(texts, sizes, group, "inner").select(
-        F.col(group).alias("group"),
-        "size",
-        F.struct(F.length(text).alias("length"), F.col(key).alias("key"), F.col(text).alias("text")).alias("item"),
-    )
-    items, (in_large_groups,) = materialize_with(items, F.count_if(is_large))
-    few = items.where(~is_large).withColumn("signature", F.lit(0))
-    pairs = _compare(few, few)
+    texts = lookup(texts, sizes, group, "inner").select(group, text, key, "size").toDF("group", "text", "key", "size")
+    texts, (in_large_groups,) = materialize_with(texts, F.count_if(is_large))
+    pairs = _close_pairs(texts.where(~is_large).withColumn("variant", F.lit(0)))
     if in_large_groups:
-        pairs = pairs.unionByName(_pairs_by_pieces(spread_out(items.where(is_large))).distinct())
+        variants = spread_out(_variants(texts.where(is_large)), *BUCKET).distinct()
+        pairs = pairs.unionByName(_close_pairs(variants).distinct())
     return pairs
 
 
-def _pairs_by_pieces(items: DataFrame) -> DataFrame:
-    """Cut the shorter text into six pieces. Two edits leave four of them whole, at most two places away.
-
-    A text has the same number of such signatures whatever its length. Texts that differ only in a short
-    stretch, such as a word and a counter, still crowd one bucket and are divided again by that stretch.
-    """
-    shorter, longer = _without_two_pieces(items, [(0, 0)]), _without_two_pieces(items, GROWTHS)
-    variants = F.pow(F.max(F.length("left_out")), 2) / 2
-    buckets = shorter.groupBy(*BUCKET).agg((F.count("*") > F.greatest(variants, F.lit(FEW_TEXTS))).alias("crowded"))
-    crowded, (crowded_buckets,) = materialize_with(buckets.where("crowded"), F.count("*"))
-    if not crowded_buckets:
-        return _compare(shorter, longer)
-    crowded = broadcast_if_few(crowded, crowded_buckets)
-    divided = (_without_two_letters(keep_listed(side, crowded, BUCKET)) for side in (shorter, longer))
-    return _compare(drop_listed(shorter, crowded, BUCKET), longer).unionByName(_compare(*divided))
-
+def _close_pairs(texts: DataFrame) -> DataFrame:
+    def side(name: str) -> DataFrame:
+        return texts.select(*BUCKET, F.struct("key", "text").alias(name))
 
-def _compare(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    ones = shorter.select(*BUCKET, F.col("item").alias("one"))
-    others = longer.select(*BUCKET, F.col("item").alias("other"))
-    # Spark's size estimate doesn't see that signatures multiply rows, so it must not choose a broadcast from it.
+    # Spark's size estimate doesn't see that variants multiply rows, so it must not choose a broadcast from it.
     return (
-        ones.join(others.hint("merge"), list(BUCKET))
-        .where(F.col("one") < F.col("other"))
+        side("one")
+        .join(side("other").hint("merge"), list(BUCKET))
+        .where(F.col("one.key") < F.col("other.key"))
         .select(
             F.col("one.key").alias("one"),
             F.col("other.key").alias("other"),
@@ -77,46 +53,46 @@ def _compare(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     )
 
 
-def _without_two_pieces(items: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """For every two pieces and growths: a ``signature`` of the other four pieces, and the text ``left_out``."""
-    guesses = ", ".join(
-        f"named_struct('first', {first}, 'second', {second}, 'first_grew', {a}, 'both_grew', {a + b})"
-        for (first, second), (a, b) in product(combinations(range(PIECES), 2), growths)
-        # Of two adjacent pieces it doesn't matter which one grew.
-        if second > first + 1 or a == 0
+def _variants(texts: DataFrame) -> DataFrame:
+    """One row per text and ``variant``: a hash of the text without its letters at ``first`` and ``last``."""
+    text, first, last = F.col("text"), F.col("first"), F.col("last")
+    # The places before and after the text stand for deleting nothing. Two letters in a row are tried as well,
+    # because where a repeat such as 'anan' was lengthened, the last difference comes before the first.
+    firsts = F.array_append("forward_forks", F.lit(0))
+    lasts = F.array_union("backward_forks", F.array(F.length(text) + 1, first + 1))
+    rest = F.concat(F.left(text, first - 1), F.substr(text, first + 1, last - first - 1), F.substr(text, last + 1))
+    return (
+        spread_out(texts.join(_forks(texts), "key"))
+        .withColumn("first", F.explode(firsts))
+        .withColumn("last", F.explode(lasts))
+        .where(first < last)
+        .select("group", "key", text, F.xxhash64(rest).alias("variant"))
     )
-    first, second, first_grew, both_grew = map(F.col, ("first", "second", "first_grew", "both_grew"))
-    length_before = F.col("item.length") - both_grew
 
-    def start_of(piece: Column) -> Column:
-        return F.floor(length_before * piece / PIECES).cast("int")
 
-    cuts = [
-        F.lit(0),
-        start_of(first),
-        start_of(first + 1) + first_grew,
-        start_of(second) + first_grew,
-        start_of(second + 1) + both_grew,
-        F.col("item.length"),
-    ]
-    parts = [F.substring("item.text", start + 1, end - start) for start, end in pairwise(cuts)]
-    return items.select("*", F.inline(F.expr(f"array({guesses})"))).select(
-        "group",
-        F.xxhash64(length_before, first, second, *parts[::2]).alias("signature"),
-        F.concat(*parts[1::2]).alias("left_out"),
-        "item",
+def _forks(texts: DataFrame) -> DataFrame:
+    """For each ``key``, the places of its text's forks, counted from 1, when read forwards and backwards."""
+    text, is_backward, step = F.col("text"), F.col("is_backward"), F.col("step")
+    read = F.when(is_backward, F.right(text, step)).otherwise(F.left(text, step))
+    place = F.when(is_backward, F.length(text) - step).otherwise(step + 1)
+    steps = (
+        spread_out(texts)
+        .withColumn("is_backward", F.explode(F.lit([False, True])))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(
+            "key",
+            is_backward,
+            place.alias("place"),
+            F.xxhash64("group", is_backward, read).alias("stem"),
+            F.when(step < F.length(text), F.ascii(F.substr(text, place, F.lit(1)))).otherwise(-1).alias("letter"),
+        )
+    )
+    stems = steps.groupBy("stem").agg((F.min("letter") < F.max("letter")).alias("is_fork"))
+    return (
+        lookup(steps, stems.where("is_fork"), "stem", "left_semi")
+        .groupBy("key")
+        .agg(
+            F.collect_list(F.when(~is_backward, F.col("place"))).alias("forward_forks"),
+            F.collect_list(F.when(is_backward, F.col("place"))).alias("backward_forks"),
+        )
     )
-
-
-def _without_two_letters(items: DataFrame) -> DataFrame:
-    """Extend the signature by ``left_out`` less any two letters or fewer. Similar texts agree in one such variant."""
-
-    def less_one_letter(rows: DataFrame, place: str, first_place: Column) -> DataFrame:
-        text, at = F.col("left_out"), F.col(place)
-        # The place after the last letter stands for deleting nothing.
-        rows = rows.withColumn(place, F.explode(F.sequence(first_place, F.length(text) + 1)))
-        return rows.withColumn("left_out", F.overlay(text, F.lit(""), at, F.lit(1)))
-
-    distinct = items.select(*BUCKET, "left_out", "item").distinct()
-    variants = less_one_letter(less_one_letter(distinct, "first", F.lit(1)), "second", F.col("first"))
-    return variants.select("group", F.xxhash64("signature", "left_out").alias("signature"), "item").distinct()

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from patientflow.operators import ordered
+from patientflow.operators import ordered, similar_text
 from patientflow.operators.compare import changed_rows
 from patientflow.operators.components import component_roots
 from patientflow.operators.dedup import first_per_key, last_per_key
@@ -184,11 +184,27 @@ def misspellings(text: str, count: int, random: Random) -> set[str]:
         {"".join(letters) for length in range(1, 7) for letters in product("ab", repeat=length)},
         {f"patient no. {number}" for number in range(0, 1_300, 7)} | misspellings("patient no. 70", 60, Random(3)),
     ],
-    ids=["small group", "large group", "shorter than its pieces", "crowded signatures"],
+    ids=["small group", "large group", "all short texts", "word and counter"],
 )
 def test_no_similar_pair_is_missed_or_repeated(spark, texts):
-    texts = sorted(texts, key=lambda text: (len(text), text))
+    texts = sorted(texts)
     rows = [("shared", text, key) for key, text in enumerate(texts)] + [("alone", texts[0], -1)]
     found = similar_pairs(small_frame(spark, rows, "phone string, name string, key int"), "phone", "name", "key")
     pairs = ((a, b, edit_distance(one, other)) for (a, one), (b, other) in combinations(enumerate(texts), 2))
     assert rows_of(found) == in_order(pair for pair in pairs if pair[2] <= 2)
+
+
+def test_two_texts_are_matched_by_their_own_forks_alone(spark, monkeypatch):
+    monkeypatch.setattr(similar_text, "FEW_TEXTS", 1)
+    words = ["".join(letters) for length in range(8) for letters in product("\0🙂", repeat=length)]
+    groups = list(combinations(words, 2))
+    rows = [(n, text, 2 * n + side) for n, group in enumerate(groups) for side, text in enumerate(group)]
+    found = similar_pairs(small_frame(spark, rows, "phone int, name string, key int"), "phone", "name", "key")
+    pairs = ((2 * n, 2 * n + 1, edit_distance(*group)) for n, group in enumerate(groups))
+    assert rows_of(found) == [pair for pair in pairs if pair[2] <= 2]
+
+
+def test_long_texts_that_begin_alike_are_not_all_compared(spark):
+    names = spark.range(5_000).selectExpr("1 AS phone", "repeat('x', 300) || md5(string(id)) AS name", "id")
+    misspelt = names.where("id = 7").selectExpr("phone", "overlay(name PLACING 'y' FROM 150) || 'z' AS name", "-1")
+    assert rows_of(similar_pairs(names.union(misspelt), "phone", "name", "id")) == [(-1, 7, 2)]
