@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from patientflow.functions.numbers import null_to_zero
 from patientflow.leads.responses import has_known_stage, read_responses, with_leads
-from patientflow.operators.joins import drop_listed, keep_listed, lookup
+from patientflow.operators.joins import drop_listed, lookup
 from patientflow.operators.rows import small_frame, stack
+from patientflow.operators.skipping import with_ids_of
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sinks.folder import Folder
 from patientflow.sources.crm import CRAWL, PAGE, STAGES, Crm, RecordedCrm
@@ -84,7 +85,7 @@ def crm_live_fetch(
     crm = crm or RecordedCrm(read_table(spark, source, LEAD_RESPONSES))
     crawls = materialize(crm.crawls(spark, today))
     landing = Landing(spark, target_folder(spark, target))
-    requests = [materialize(request_log(keep_listed(landing.responses(), crawls, "crawl_id")))]
+    requests = [materialize(request_log(with_ids_of(landing.responses(), crawls, "crawl_id")))]
     pages = materialize(page_states(requests[0], crawls))
     settled = pages.where("is_good").select(*PAGE)
     wave, (size,) = materialize_with(lookup(pages.where("is_gap").select(*PAGE), crawls, "crawl_id"), F.count("*"))

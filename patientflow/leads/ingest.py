@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from patientflow.functions.dates import parse_time
 from patientflow.functions.json_tokens import is_object, token_text
 from patientflow.leads.responses import PLACE, entry_tokens, read_responses, sightings_in, usable_id, with_leads
-from patientflow.operators.joins import drop_listed, known
+from patientflow.operators.joins import known
+from patientflow.operators.skipping import not_yet_in
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import LEAD_DETAILS, LEAD_RESPONSES, LEAD_TIMES
 from patientflow.sources.tables import Source, require_columns
@@ -24,7 +25,7 @@ def lead_response_ingest(spark: SparkSession, source: Source, *, target: str | N
     done = StoredTable(spark, f"{folder}/ingested_responses")
     responses = read_responses(spark, source)
     if done.exists():
-        responses = drop_listed(responses, done.read(), "request_id")
+        responses = not_yet_in(responses, done.read(), "request_id")
     # Only a response with something to set aside needs its body any longer.
     is_clean = F.forall("leads", lambda lead: usable_id(lead).isNotNull()).eqNullSafe(True)
     parsed = materialize(with_leads(responses, *LEAD_DETAILS).withColumn("body", F.when(~is_clean, F.col("body"))))

@@ -1,10 +1,12 @@
 """Reading the CRM's responses. A *sighting* is one lead object, with an id, in one successful response."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patientflow.functions.dates import start_of
 from patientflow.functions.json_documents import array_under, is_json_object, text_record
 from patientflow.functions.json_tokens import is_integer, is_string, token_fields, token_text, tokens_under
 from patientflow.functions.text import blank_to_null, strip_white_space
@@ -21,8 +23,10 @@ PLACE = ("request_id", "entry_no", "stage_id", "fetched_at")
 OTHER_THAN_AN_ID = r'^(true|false|[\[{"]|-?[0-9]+[.])'
 
 
-def read_responses(spark: SparkSession, source: Source) -> DataFrame:
-    return use_all_cores(read_table(spark, source, LEAD_RESPONSES), "request_id")
+def read_responses(spark: SparkSession, source: Source, since: date | None = None) -> DataFrame:
+    """All responses, or those fetched ``since`` a day, ready to be parsed in parallel."""
+    responses = use_all_cores(read_table(spark, source, LEAD_RESPONSES), "request_id")
+    return responses.where(F.col("fetched_at") >= start_of(since)) if since else responses
 
 
 def succeeded() -> Column:

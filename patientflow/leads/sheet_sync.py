@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import start_of
 from patientflow.leads.responses import last_sightings, read_responses, sightings
 from patientflow.leads.sheet import HEADER_ROW, LeadsTab, current_leads, row_index, trimmed_id
 from patientflow.operators.compare import compare_rows
@@ -26,16 +25,19 @@ def crm_rows(responses: DataFrame) -> DataFrame:
     return last_sightings(sightings(responses, *LEAD_DETAILS)).select(*LEAD_HEADER).fillna("", list(LEAD_DETAILS))
 
 
-def lead_sheet_upsert(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def lead_sheet_upsert(
+    spark: SparkSession, source: Source, *, target: str | None = None, since: date | None = None
+) -> DataFrame:
     """Overwrite the valid row of each lead that the CRM knows, append new leads in id order, and return the tab.
 
-    All other rows stay exactly as they are. ``action`` tells what happened to each row.
+    All other rows stay exactly as they are. ``action`` tells what happened to each row. Give ``since`` to skip the
+    responses of earlier days, which a previous run has merged.
     """
     require_columns(spark, source, LEAD_RESPONSES)
     tab = LeadsTab(spark, source, target)
     sheet = tab.read()
     (last_row,) = sheet.agg(F.coalesce(F.max("row_no"), F.lit(HEADER_ROW))).first()
-    placed = materialize(side_by_side(crm_rows(read_responses(spark, source)), row_index(sheet), on="lead_id"))
+    placed = materialize(side_by_side(crm_rows(read_responses(spark, source, since)), row_index(sheet), on="lead_id"))
     updated = known(placed, "row_no")
     inserted = number_rows(placed.where(F.col("row_no").isNull()).drop("row_no"), "row_no", ["lead_id"])
     rows_by_action = {
@@ -63,7 +65,7 @@ def removed_leads_delete(
     """
     require_columns(spark, source, LEAD_RESPONSES)
     tab = LeadsTab(spark, source, target)
-    recent = read_responses(spark, source).where(F.col("fetched_at") >= start_of(since or today.replace(day=1)))
+    recent = read_responses(spark, source, since or today.replace(day=1))
     current, (leads,) = materialize_with(sightings(recent).select(F.col("lead_id").alias("id")), F.count("*"))
     removed = F.col("id").isNotNull() & ~F.col("is_current")
     if leads == 0:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from patientflow.functions.dates import month_of, whole_month
 from patientflow.functions.json_tokens import is_integer, is_object, token_members, token_text, token_type
 from patientflow.leads.responses import PLACE, each_entry, read_responses, succeeded
-from patientflow.operators.joins import drop_listed
 from patientflow.operators.rows import with_costly_column
+from patientflow.operators.skipping import not_yet_in
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import LEAD_RESPONSES
 from patientflow.sources.tables import Source, require_columns
@@ -46,7 +46,7 @@ def lead_schema_evolution(spark: SparkSession, source: Source, *, target: str |
     table = StoredTable(spark, f"{target_folder(spark, target)}/lead_fields")
     responses = read_responses(spark, source).where(succeeded())
     if table.exists():
-        responses = drop_listed(responses, table.read(), "request_id")
+        responses = not_yet_in(responses, table.read(), "request_id")
     for (month,) in sorted(responses.select(month_of("fetched_at")).distinct().collect()):
         append_flattened(table, responses.where(whole_month(month).has_time("fetched_at")))
     if not table.exists():

@@ -5,6 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patientflow.operators.joins import broadcast_if_few, drop_listed, keep_listed, lookup
+from patientflow.workspace import materialize_with
+
 MOST_LISTED_IDS = 5_000
 
 
@@ -17,6 +20,21 @@ def may_be_among(batch: DataFrame, id_column: str) -> Column:
     return F.lit(True) if len(ids) > MOST_LISTED_IDS else _is_one_of(id_column, [str(number) for (number,) in ids])
 
 
+def with_ids_of(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose integer id occurs in ``batch``."""
+    return keep_listed(rows.where(may_be_among(batch, id_column)), batch, id_column)
+
+
+def not_yet_in(rows: DataFrame, done: DataFrame, id_column: str) -> DataFrame:
+    """The wide ``rows`` whose unique id is not in ``done``.
+
+    The ids are compared by themselves first. Where they rise over time, the old rows are then not even read.
+    """
+    new_ids = drop_listed(rows.select(id_column), done, id_column)
+    new_ids, (count, lowest) = materialize_with(new_ids, F.count("*"), F.min(id_column))
+    return lookup(rows.where(F.col(id_column) >= lowest), broadcast_if_few(new_ids, count), id_column, "left_semi")
+
+
 def days_in(batch: DataFrame, day: str) -> set[int]:
     """The days, never null, that occur in ``batch``, counted from 1970. The calendar bounds their number."""
     return {number for (number,) in batch.select(F.unix_date(day)).distinct().collect()}

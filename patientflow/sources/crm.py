@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from patientflow.operators.dedup import first_per_key
 from patientflow.operators.joins import keep_listed
 from patientflow.operators.rows import small_frame
+from patientflow.operators.skipping import may_be_among
 from patientflow.sources.schemas import LEAD_RESPONSES
 
 # The CRM's protocol: its stages, its oldest leads, what a request names, and how an answer holds its leads.
@@ -118,7 +119,7 @@ class RecordedCrm:
         return first_per_key(due, ["crawl_id"], ["request_id"]).drop("request_id")
 
     def fetch(self, pages: DataFrame) -> DataFrame:
-        answers = keep_listed(self.responses, pages, PAGE)
+        answers = keep_listed(self.responses.where(may_be_among(pages, "page_offset")), pages, PAGE)
         return answers.orderBy("request_id").select(*ANSWER.names)
 
 

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from patientflow.operators.joins import keep_listed
 from patientflow.operators.rows import small_frame
-from patientflow.operators.skipping import may_be_among
+from patientflow.operators.skipping import with_ids_of
 from patientflow.sinks.folder import Folder
 from patientflow.sinks.tables import StoredTable
 
@@ -15,7 +14,7 @@ FIRST_BATCH = 0
 
 
 def of_same_patients(history: DataFrame, batch: DataFrame) -> DataFrame:
-    return keep_listed(history.where(may_be_among(batch, "patient_id")), batch, "patient_id")
+    return with_ids_of(history, batch, "patient_id")
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import date
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -32,6 +33,12 @@ def test_leads_are_appended_below_the_header_of_a_new_tab(spark, tmp_path, targe
     assert rows_of(merged, "row_no", "lead_id", "action") == [(2, "10", "inserted"), (3, "9", "inserted")]
 
 
+def test_an_upsert_can_skip_responses_of_earlier_days(spark, source):
+    responses = [response(1, [{"lead_id": "old"}], fetched_at="2025-06-13 23:59"), response(2, [{"lead_id": "new"}])]
+    merged = lead_sheet_upsert(spark, source({LEAD_RESPONSES: responses}), since=date(2025, 6, 14))
+    assert rows_of(merged, "lead_id") == [("new",)]
+
+
 def test_merging_again_or_stopping_changes_no_cell(spark, awkward, target):
     merged = rows_of(lead_sheet_upsert(spark, awkward, target=target).drop("action"))
     assert rows_of(read_table(spark, target, LEAD_SHEET)) == merged
@@ -108,6 +115,13 @@ def test_ingest_after_a_stop_adds_no_row_twice(spark, awkward, target):
         assert len(set(rejected)) == len(rejected) > 0
 
 
+def test_ingest_takes_a_late_response_with_a_lower_id(spark, source, target):
+    folder = source({LEAD_RESPONSES: [response(5, [{"lead_id": "first"}])]})
+    lead_response_ingest(spark, folder, target=target)
+    add_rows(folder, LEAD_RESPONSES, [response(3, [{"lead_id": "late"}]), response(6, [{"lead_id": "next"}])])
+    assert rows_of(lead_response_ingest(spark, folder, target=target), "request_id") == [(3,), (5,), (6,)]
+
+
 def test_the_wide_table_gains_and_widens_columns(spark, source, target):
     first = {"lead_id": 1, "budget": 5, "score": 1, "campaign": None}
     folder = source({LEAD_RESPONSES: [response(1, [first, None], fetched_at="2025-04-15")]})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patientflow.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, lookup
 from patientflow.operators.ordered import HOT_KEY_SETTING, in_order, number_rows, position
 from patientflow.operators.rows import repeat_rows
-from patientflow.operators.skipping import MOST_LISTED_IDS
+from patientflow.operators.skipping import MOST_LISTED_IDS, not_yet_in
 from patientflow.reports.refresh import REPORTS
 from patientflow.reports.visit_report import VISIT_REPORT
 from patientflow.rules import DEFAULT_TODAY
@@ -68,6 +68,12 @@ def test_a_small_batch_narrows_the_scan_of_its_history(spark, target):
     assert related.count() == MOST_LISTED_IDS
 
 
+def test_an_incremental_load_narrows_the_scan_to_new_ids(spark, target):
+    spark.range(ROWS).write.parquet(target)
+    new = not_yet_in(spark.read.parquet(target), spark.range(ROWS - 10), "id")
+    assert f"GreaterThanOrEqual(id,{ROWS - 10})" in final_plan(new)
+
+
 def test_only_a_frame_counted_as_small_is_broadcast(spark, skewed):
     keys = spark.range(3).toDF("key")
     few, many = broadcast_if_few(keys, 3), broadcast_if_few(keys, MOST_BROADCAST_ROWS + 1)
