@@ -9,11 +9,10 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
         self.path = path
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
-        self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return self._files.isDirectory(self._root)

@@ -1,6 +1,5 @@
 """Writing small source tables, and comparing results with plain SQL."""
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -131,20 +130,3 @@ def stopped_at(table: str, *, after: int = 0) -> Iterator[None]:
     with patch.object(Folder, "add_record", add_or_stop):
         with pytest.raises((Stop, StreamingQueryException), match=f"Stopped at {table}"):
             yield
-
-
-def response(request_id: int, body: object, **columns: object) -> dict[str, object]:
-    """A landed response to a request for a first page. A list stands for a body with these leads."""
-    return {
-        "request_id": request_id,
-        "crawl_id": 1,
-        "fetched_at": "2025-06-14",
-        "stage_id": 3,
-        "from_date": "2021-01-01",
-        "to_date": "2025-06-14",
-        "page_limit": 2,
-        "page_offset": 0,
-        "http_status": 200,
-        "body": json.dumps({"lead_data": body}) if isinstance(body, list) else body,
-        **columns,
-    }

@@ -16,7 +16,8 @@ from patientflow.leads.wide_table import append_flattened, lead_schema_evolution
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import LEAD_HEADER, LEAD_RESPONSES, LEAD_SHEET
 from patientflow.sources.tables import read_table
-from tests.support import add_rows, assert_matches_sql, files_under, response, rows_of, run_sql, stopped_at
+from tests.builders import response
+from tests.support import add_rows, assert_matches_sql, files_under, rows_of, run_sql, stopped_at
 
 
 def test_an_absent_tab_gets_its_header_once(spark, tmp_path, target):

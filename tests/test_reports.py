@@ -31,6 +31,7 @@ from patientflow.sources.schemas import (
     SESSIONS,
 )
 from patientflow.sources.tables import MissingColumnsError, read_tables
+from tests.builders import counsellor, patient, plan, visit
 from tests.support import rows_of, stopped_at
 
 SYNCS = {
@@ -41,20 +42,6 @@ SYNCS = {
 }
 
 
-def patient(patient_id: int, **columns: object) -> dict:
-    usual = {"patient_name": "Asha", "lead_source": "Website", "is_nvf_facility": False}
-    return {"patient_id": patient_id, "mobile_number": f"555000000{patient_id}", **usual, **columns}
-
-
-def visit(appointment_id: str, patient_id: int, time: str, **columns: object) -> dict:
-    usual = {"appointment_time_slot": "10:00-10:30", "appointment_status": 1}
-    return {"_id": appointment_id, "patient_id": patient_id, "appointment_date": time, **usual, **columns}
-
-
-def plan(plan_id: int, patient_id: int, start: str, end: str | None, **columns: object) -> dict:
-    return {"_id": plan_id, "patient_id": patient_id, "enrollment_date": start, "due_date": end, **columns}
-
-
 def tab_files(spark, workbook: str, name: str) -> list[Path]:
     (folder,) = Tab(spark, workbook, name).folders()
     return sorted(Path(folder).glob("*.csv"))
@@ -122,15 +109,11 @@ def test_who_has_lapsed(spark, source):
 
 
 def test_the_plan_tab_holds_formatted_cells(spark, source, target):
-    holders = [("Dated", "2025-01-01"), ("Undated", None)]
     tables = {
         REGISTRATIONS: [patient(1, gender_name="nan")],
         PLANS: [plan(1, 1, "2025-02-01", None, patient_ref_id=2**53 + 1, amount=3.5)],
         APPOINTMENTS: [visit("a", 1, "2025-03-01", patient_rpp_id=9)],
-        ASSIGNMENTS: [
-            {"patient_rpp_id": 9, "assigned_to_role_name": "Counsellor", "assigned_to_name": name, "date_created": time}
-            for name, time in holders
-        ],
+        ASSIGNMENTS: [counsellor(9, "Dated", "2025-01-01"), counsellor(9, "Undated", None)],
         DIAGNOSES: [{"patient_id": 1, "diagnosis_name": name} for name in ("Worry", "low mood")],
     }
     report = plan_report_sync(spark, source(tables), target=target)

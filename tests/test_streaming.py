@@ -12,6 +12,7 @@ from patientflow.streaming.follow_ups import stream_session_feedback
 from patientflow.streaming.sessions import stream_care_episodes, stream_session_report
 from patientflow.streaming.visits import stream_visit_dedup
 from tests.awkward import awkward_tables
+from tests.builders import attended, calls, patient, visit
 from tests.support import add_rows, assert_matches_sql, rows_of, stopped_at
 
 # Each job with the table that it keeps and the tables that it follows.
@@ -51,10 +52,6 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward, target)
         stream_care_episodes(spark, awkward, target=target)
 
 
-def attended(*times: str) -> list[dict]:
-    return [{"patient_id": 1, "session_date": time, "is_absent": False} for time in times]
-
-
 def test_a_running_stream_takes_up_new_rows(spark, source, target):
     folder = source({SESSIONS: attended("2025-01-01")})
     with ThreadPoolExecutor() as pool:
@@ -82,9 +79,6 @@ def test_a_late_session_joins_two_episodes(spark, source, target):
 
 
 def test_a_call_is_matched_whichever_stream_runs_ahead(spark, source, target):
-    def calls(*times: str) -> list[dict]:
-        return [{"patient_id": 1, "feedback_date": time} for time in times]
-
     folder = source({SESSIONS: attended("2025-01-01 10:00", "2025-02-01"), FEEDBACK: calls("2025-02-02", "2025-03-04")})
     stream_session_feedback(spark, folder, target=target)
     add_rows(folder, FEEDBACK, calls("2025-01-04 10:00"))
@@ -102,13 +96,7 @@ def test_a_call_is_matched_whichever_stream_runs_ahead(spark, source, target):
 )
 def test_a_row_that_arrived_early_is_shown_when_its_day_comes(spark, source, target, job, time):
     days = ("2024-06-10", "2025-07-01")
-    visit = {"patient_id": 1, "appointment_time_slot": "10:00-10:30", "appointment_status": 1}
-    folder = source(
-        {
-            SESSIONS: attended(*days),
-            APPOINTMENTS: [{"_id": day, "appointment_date": day, **visit} for day in days],
-            REGISTRATIONS: [{"patient_id": 1, "patient_name": "Asha", "is_nvf_facility": False}],
-        }
-    )
+    visits = [visit(day, 1, day) for day in days]
+    folder = source({SESSIONS: attended(*days), APPOINTMENTS: visits, REGISTRATIONS: [patient(1)]})
     assert rows_of(job(spark, folder, target=target), time) == [(datetime(2024, 6, 10),)]
     assert rows_of(job(spark, folder, target=target, today=date(2025, 7, 1)), time) == [(datetime(2025, 7, 1),)]
