@@ -5,18 +5,18 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patientflow.operators.joins import broadcast_if_few, drop_listed, keep_listed, lookup
+from patientflow.operators.joins import broadcast_if_few, drop_listed, keep_listed, known, lookup
 from patientflow.workspace import materialize_with
 
 MOST_LISTED_IDS = 5_000
 
 
 def may_be_among(batch: DataFrame, id_column: str) -> Column:
-    """A filter that passes at least the rows whose integer id, never null, occurs in ``batch``.
+    """A filter that passes at least the rows whose integer id occurs in ``batch``.
 
     If the batch has too many ids to list, all rows pass. So follow it with the join that is really meant.
     """
-    ids = batch.select(id_column).distinct().take(MOST_LISTED_IDS + 1)
+    ids = known(batch, id_column).select(id_column).distinct().take(MOST_LISTED_IDS + 1)
     return F.lit(True) if len(ids) > MOST_LISTED_IDS else _is_one_of(id_column, [str(number) for (number,) in ids])
 
 

@@ -1,4 +1,4 @@
-"""The clinic database, read over JDBC in parallel ranges."""
+"""The clinic database, read over several JDBC connections at once."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patientflow.sources.schemas import CLINIC_TABLES, Table
+from patientflow.sources.schemas import CLINIC_TABLES, TIME, Table
 
 READ_PROPERTIES = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -36,12 +36,19 @@ class Database:
         return self._scan(spark, self._qualified(table)).columns
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        return table.conform(self._scan(spark, self._qualified(table), self._parts(spark, table)))
+
+    def _parts(self, spark: SparkSession, table: Table) -> list[str]:
+        """One SQL condition for each connection. Every row meets exactly one, even if it is written meanwhile."""
         stored_names = {declared: stored for stored, declared in self.renamed.items()}
         column = _quoted(stored_names.get(table.split_by, table.split_by))
-        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._qualified(table)}) extremes"
-        low, high = self._scan(spark, extremes).first()
-        ranges = range_predicates(column, low, high, self.connections)
-        return table.conform(self._scan(spark, self._qualified(table), ranges))
+        if table.schema[table.split_by].dataType == TIME:
+            extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._qualified(table)}) extremes"
+            first, *others = _time_ranges(column, *self._scan(spark, extremes).first(), self.connections)
+        else:
+            # Ranges would not do for ids: one stray value far from the rest puts all others in the same range.
+            first, *others = (f"ABS(MOD({column}, {self.connections})) = {n}" for n in range(self.connections))
+        return [f"{first} OR {column} IS NULL", *others]
 
     def _scan(self, spark: SparkSession, relation: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {**READ_PROPERTIES, **self.properties}
@@ -52,19 +59,13 @@ class Database:
         return f"{_quoted(self.schema)}.{_quoted(table.name)}"
 
 
-def range_predicates(column: str, low: object, high: object, parts: int) -> list[str] | None:
-    """Up to ``parts`` SQL conditions of which every row meets exactly one, or None if there is nothing to split.
-
-    The outer ranges are open and the first takes the nulls, so rows written meanwhile are not missed.
-    """
-    if not isinstance(low, int | datetime):
-        return None
-    bounds = sorted({low + (high - low) * part // parts for part in range(1, parts)} - {low})
-    cuts = [f"'{bound}'" if isinstance(bound, datetime) else str(bound) for bound in bounds]
+def _time_ranges(column: str, low: datetime | None, high: datetime | None, parts: int) -> list[str]:
+    """Up to ``parts`` conditions for equally long stretches of time, of which the outer ones are open."""
+    cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)}) if low else []
     if not cuts:
-        return None
-    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+        return [f"{column} IS NOT NULL"]
+    inner = [f"{column} >= '{start}' AND {column} < '{end}'" for start, end in pairwise(cuts)]
+    return [f"{column} < '{cuts[0]}'", *inner, f"{column} >= '{cuts[-1]}'"]
 
 
 def _quoted(name: str) -> str:

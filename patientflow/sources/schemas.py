@@ -11,7 +11,7 @@ TEXT, FLAG, DATE, TIME = T.StringType(), T.BooleanType(), T.DateType(), T.Timest
 
 @dataclass(frozen=True)
 class Table:
-    """A source table. ``split_by`` is an evenly spread column by which a database read is divided."""
+    """A source table. ``split_by`` is the id or time by which a database read is divided."""
 
     name: str
     split_by: str

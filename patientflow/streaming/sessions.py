@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patientflow.functions.dates import day_of, start_of
 from patientflow.operators.intervals import number_spells
 from patientflow.operators.joins import known, lookup
-from patientflow.operators.skipping import days_in, is_near
+from patientflow.operators.skipping import days_in, is_near, may_be_among
 from patientflow.patients.sponsorship import with_category
 from patientflow.rules import DEFAULT_TODAY, is_attended, is_missed, report_period
 from patientflow.sinks.tables import KeyedTable, StoredTable
@@ -38,12 +38,14 @@ def stream_session_report(
     period = report_period(today)
 
     def new_sessions(batch: DataFrame) -> DataFrame:
+        registrations, csr_terms = read_tables(spark, source, REGISTRATIONS, CSR_TERMS)
         rows = batch.distinct()
         if table.exists():
+            registrations = registrations.where(may_be_among(batch, "patient_id"))
             # A repeat has its original's day of entry, and a batch seldom spans more than a day or two of those.
             seen = table.read().where(is_near("entered", days_in(batch, "entered"))).select(*batch.columns)
             rows = lookup(rows, seen, batch.columns, "left_anti", match_nulls=True)
-        return with_category(rows, *read_tables(spark, source, REGISTRATIONS, CSR_TERMS)).drop("report_copies")
+        return with_category(rows, registrations, csr_terms).drop("report_copies")
 
     sessions = (
         read_stream(spark, source, SESSIONS)

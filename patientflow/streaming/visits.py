@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import start_of
 from patientflow.operators.joins import keep_listed
-from patientflow.operators.skipping import days_in, is_near
+from patientflow.operators.skipping import days_in, is_near, may_be_among
 from patientflow.reports.visit_report import one_per_phone_and_day, reportable
 from patientflow.rules import DEFAULT_TODAY, report_period
 from patientflow.sinks.tables import KeyedTable
@@ -37,14 +37,19 @@ def stream_visit_dedup(
     table = KeyedTable(spark, f"{target_folder(spark, target)}/live_visits", ["opd_date", "mobile_number"])
     period = report_period(today)
 
+    def contenders(batch: DataFrame, of_patients: Column) -> DataFrame:
+        registrations, csr_terms = read_tables(spark, source, REGISTRATIONS, CSR_TERMS)
+        visits = reportable(batch, registrations.where(of_patients), csr_terms)
+        return visits.select("mobile_number", *VISIT_COLUMNS, F.lit(1).alias("appointments"))
+
     def new_winners(batch: DataFrame) -> DataFrame:
-        contenders = reportable(batch, *read_tables(spark, source, REGISTRATIONS, CSR_TERMS))
-        contenders = contenders.select("mobile_number", *VISIT_COLUMNS, F.lit(1).alias("appointments"))
         if table.exists():
-            contenders = materialize(contenders)
-            winners = table.read().where(is_near("opd_date", days_in(contenders, "opd_date")))
-            contenders = contenders.unionByName(keep_listed(winners, contenders, table.keys, match_nulls=True))
-        return one_per_phone_and_day(contenders, appointments=F.sum("appointments"))
+            visits = materialize(contenders(batch, may_be_among(batch, "patient_id")))
+            winners = table.read().where(is_near("opd_date", days_in(visits, "opd_date")))
+            visits = visits.unionByName(keep_listed(winners, visits, table.keys, match_nulls=True))
+        else:
+            visits = contenders(batch, F.lit(True))
+        return one_per_phone_and_day(visits, appointments=F.sum("appointments"))
 
     appointments = read_stream(spark, source, APPOINTMENTS).where(F.col("appointment_date") >= start_of(period.first))
     stored = follow(dated_visits(appointments).select(*VISIT_COLUMNS), table, new_winners, every=every)

@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether a job survives large, skewed tables and lost executors."""
 
 import re
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -97,11 +96,12 @@ def test_the_visit_report_filters_and_prunes_in_its_scans(spark, sample_tables):
     assert "date_created" not in read
 
 
-def test_materialized_rows_lie_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
-    before = set(shared.glob("*/rdd-*"))
-    rows = materialize(spark.range(5))
-    assert set(shared.glob("*/rdd-*")) - before
+@pytest.mark.parametrize("as_table", [False, True])
+def test_materialized_rows_lie_in_the_folder_that_the_session_names(spark, tmp_path, as_table):
+    with patch.object(spark.conf, "get", return_value=tmp_path.as_uri()) as setting:
+        rows = materialize(spark.range(5), as_table=as_table)
+    setting.assert_called_with(CHECKPOINT_SETTING, None)
+    assert list(tmp_path.rglob("part-*"))
     assert rows.count() == 5
 
 

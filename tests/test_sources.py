@@ -4,11 +4,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patientflow.sources.csv_files import HeaderError, read_csv_by_header
 from patientflow.sources.database import Database
-from patientflow.sources.schemas import PRESCRIPTIONS, SESSIONS
+from patientflow.sources.schemas import DIAGNOSES, PRESCRIPTIONS, SESSIONS, Table
 from patientflow.sources.tables import MissingColumnsError, open_source, read_stream, read_table, require_columns
 from patientflow.streaming.sessions import stream_daily_attendance
 from tests.support import assert_matches_sql, rows_of
@@ -41,13 +43,18 @@ def test_a_catalog_table_is_cast_to_its_declared_schema(spark, awkward):
     assert catalog.has(spark, SESSIONS) and not catalog.has(spark, PRESCRIPTIONS)
 
 
+def database_with(rows: DataFrame, table: Table) -> str:
+    """Spark's own jars include Derby, which here lives in the memory of this process and opens no port."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    rows.write.jdbc(url, f'"public"."{table.name}"')
+    return url
+
+
 @pytest.mark.parametrize("table", [PRESCRIPTIONS, SESSIONS], ids=["split by id", "split by time"])
-def test_a_database_is_read_whole_in_parallel_ranges(spark, awkward, table):
-    # Spark's own jars include Derby, which here lives in the memory of this process and opens no port.
-    url, renamed = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"entered": "date_created"}
+def test_a_database_is_read_whole_over_several_connections(spark, awkward, table):
     rows = read_table(spark, awkward, table)
-    rows.withColumnRenamed("date_created", "entered").write.jdbc(url, f'"public"."{table.name}"')
-    database = Database(url, connections=4, renamed=renamed)
+    url = database_with(rows.withColumnRenamed("date_created", "entered"), table)
+    database = Database(url, connections=4, renamed={"entered": "date_created"})
     require_columns(spark, database, table)
     found = read_table(spark, database, table)
     assert found.rdd.getNumPartitions() == 4
@@ -55,6 +62,18 @@ def test_a_database_is_read_whole_in_parallel_ranges(spark, awkward, table):
     assert rows_of(found) == rows_of(rows)
 
 
+def test_stray_ids_do_not_unbalance_the_connections(spark, source):
+    ids = [*range(160), -7, 10**15, None]
+    rows = read_table(spark, source({DIAGNOSES: [{"patient_id": number} for number in ids]}), DIAGNOSES)
+    sizes = read_table(spark, database_with(rows, DIAGNOSES), DIAGNOSES).groupBy(F.spark_partition_id()).count()
+    assert rows_of(sizes.agg(F.sum("count"), F.max("count"))) == [(len(ids), 12)]
+
+
+def test_a_table_without_any_entry_time_is_read_whole(spark, source):
+    rows = read_table(spark, source({SESSIONS: [{"patient_id": 1}]}), SESSIONS)
+    assert rows_of(read_table(spark, database_with(rows, SESSIONS), SESSIONS)) == rows_of(rows)
+
+
 def test_a_database_is_no_stream_and_hides_its_login(spark):
     database = Database("jdbc:none:made-up-secret", {"password": "made-up-secret"})
     assert "secret" not in repr(database)
