@@ -40,18 +40,19 @@ def visit_exclusion_funnel(spark: SparkSession, source: Source, *, today: date =
     contenders = reportable(recent_visits(appointments, today), registrations, csr_terms).select(
         "mobile_number", "opd_date", "appointment_date", "patient_id", "appointment_id"
     )
-    patients = registrations.select("patient_id", "patient_name", "is_nvf_facility", F.lit(True).alias("registered"))
+    patients = registrations.select(
+        "patient_id", rules.is_outside_nvf().alias("outside_nvf"), rules.has_real_name().alias("real_name")
+    )
 
     # Most appointments are ruled out by their own columns and stay out of the joins.
-    visits = screened.where(F.col("outcome").isNull())
+    visits = lookup(screened.where(F.col("outcome").isNull()), patients, "patient_id")
     visits = flag_listed(visits, sponsored_appointments(csr_terms), "appointment_id", "sponsored")
-    visits = flag_listed(visits, one_per_phone_and_day(contenders), "appointment_id", "reported")
-    visits = lookup(visits, patients, "patient_id").withColumn(
+    visits = flag_listed(visits, one_per_phone_and_day(contenders), "appointment_id", "reported").withColumn(
         "outcome",
-        F.when(F.col("registered").isNull(), "unregistered")
+        F.when(F.col("real_name").isNull(), "unregistered")
         .when(F.col("sponsored"), "csr_listed")
-        .when(~rules.is_outside_nvf(), "nvf")
-        .when(~rules.has_real_name(), "test_name")
+        .when(~F.col("outside_nvf"), "nvf")
+        .when(~F.col("real_name"), "test_name")
         .when(F.col("reported"), "reported")
         .otherwise("same_phone_day"),
     )

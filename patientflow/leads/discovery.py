@@ -23,7 +23,7 @@ from patientflow.workspace import materialize
 PROBE_ORDER = ("stage_id", "request_id")
 # A body that holds a lead has, somewhere, an array that starts with an object.
 ARRAY_OF_OBJECTS = r"\[\s*\{"
-FIRST_PROBES = 64
+FIRST_PROBES = 4
 
 
 class NoLeadsError(LookupError):

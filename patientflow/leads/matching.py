@@ -1,6 +1,6 @@
 """Which leads became patients. The two systems share no id, so they are linked by phone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.contacts import name_key, phone_key
@@ -65,10 +65,18 @@ def lead_source_funnel(spark: SparkSession, source: Source) -> DataFrame:
     phones = patients.groupBy("phone_key").agg(
         F.lit(True).alias("registered"), F.bool_or("visited").alias("visited"), F.bool_or("enrolled").alias("enrolled")
     )
-    steps = [F.count_if(step).alias(step) for step in ("registered", "visited", "enrolled")]
+    leads = (
+        leads_with_phone_key(sheet, "lead_source")
+        .groupBy("phone_key", null_to_blank(F.col("lead_source")).alias("lead_source"))
+        .count()
+    )
+
+    def reached(step: str) -> Column:
+        return F.sum(F.when(F.col(step), F.col("count")).otherwise(0)).alias(step)
+
     return (
-        lookup(leads_with_phone_key(sheet, "lead_source"), phones, "phone_key")
-        .groupBy(null_to_blank(F.col("lead_source")).alias("lead_source"))
-        .agg(F.count("*").alias("leads"), *steps)
+        lookup(leads, phones, "phone_key")
+        .groupBy("lead_source")
+        .agg(F.sum("count").alias("leads"), reached("registered"), reached("visited"), reached("enrolled"))
         .withColumn("enrolment_rate", F.col("enrolled") / F.col("leads"))
     )

@@ -11,17 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from patientflow.operators.hot_keys import hot_keys
 from patientflow.operators.joins import broadcast_if_few, lookup
-from patientflow.operators.rows import small_frame
 from patientflow.workspace import materialize, materialize_with
 
-HOT_KEY_SETTING = "spark.patientflow.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-# A key that is not among the largest ten thousand holds under 0.01% of the rows, which a plain window can bear.
-MOST_HOT_KEYS = 10_000
-# Sizes are estimated from a sample in which a key at the threshold has about this many rows.
-SAMPLED_ROWS_PER_HOT_KEY = 500
-
 SLICE = "_slice"
 
 
@@ -111,10 +104,9 @@ def in_order(
     Finding the hot keys runs one job straight away. If ``rows`` are costly to compute, give as
     ``sized_by`` a cheaper frame with the same keys, such as the input of an aggregate.
     """
-    hot = _hot_keys(rows if sized_by is None else sized_by, keys)
+    hot = hot_keys(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return _in_one_piece(rows, keys, order, steps)
-    hot = F.broadcast(hot)
     ordinary = _in_one_piece(lookup(rows, hot, keys, "left_anti", match_nulls=True), keys, order, steps)
     return ordinary.unionByName(_in_slices(lookup(rows, hot, keys, "left_semi", match_nulls=True), keys, order, steps))
 
@@ -134,16 +126,6 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], *, within: Seq
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """At most ``MOST_HOT_KEYS`` keys worth slicing. The choice affects only speed, never the result."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot = sizes.where(F.col("_size") > threshold * fraction).orderBy(F.desc("_size")).drop("_size")
-    found = hot.take(MOST_HOT_KEYS)
-    return small_frame(rows.sparkSession, found, hot.schema) if found else None
-
-
 def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
     group = Window.partitionBy(*keys)
     for step in steps:

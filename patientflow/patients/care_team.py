@@ -57,12 +57,13 @@ def clinician_caseload(spark: SparkSession, source: Source, *, today: date = DEF
     """Count the running plans and patients that each clinician holds, and their share of the role's load."""
     plans, assignments = read_tables(spark, source, PLANS, ASSIGNMENTS)
     running = known(plans, "patient_id").where((F.col("enrollment_date") <= today) & (F.col("due_date") >= today))
+    by_plan_number = running.groupBy("patient_id", "patient_rpp_id").count()
     caseloads = materialize(
-        lookup(running.select("patient_id", "patient_rpp_id"), _holders_by_plan(assignments), "patient_rpp_id", "inner")
-        .unpivot("patient_id", list(CARE_ROLES), ROLE, "holder")
+        lookup(by_plan_number, _holders_by_plan(assignments), "patient_rpp_id", "inner")
+        .unpivot(["patient_id", "count"], list(CARE_ROLES), ROLE, "holder")
         .where(F.col("holder").isNotNull())
         .groupBy(ROLE, F.col("holder")[NAME].alias(NAME))
-        .agg(F.count("*").alias("plans"), F.count_distinct("patient_id").alias("patients"))
+        .agg(F.sum("count").alias("plans"), F.count_distinct("patient_id").alias("patients"))
     )
     role_totals = caseloads.groupBy(ROLE).agg(F.sum("plans").alias("role_plans"))
     # There is one total for each of the three roles, whatever the size of the tables.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow import rules
+from patientflow.operators.hot_keys import salted_lookup
 from patientflow.operators.joins import known, lookup, side_by_side
 from patientflow.sources.schemas import CSR_TERMS, PLANS, REGISTRATIONS
 from patientflow.sources.tables import Source, read_tables
@@ -19,15 +20,19 @@ def sponsored_appointments(csr_terms: DataFrame) -> DataFrame:
     return csr_terms.select(F.col("appointmentobjectid").alias("appointment_id"))
 
 
-def with_category(rows: DataFrame, registrations: DataFrame, csr_terms: DataFrame) -> DataFrame:
+def with_category(
+    rows: DataFrame, registrations: DataFrame, csr_terms: DataFrame, *, may_repeat: bool = False
+) -> DataFrame:
     """Add the patient's ``lead_source``, ``category_type`` and ``report_copies``, without multiplying rows.
 
     Only a registered patient who is outside NVF and not on the CSR list is 'Regular'. ``report_copies`` is how
     often the session and feedback reports show a row: once for each CSR entry of its patient, and at least once.
+    Say ``may_repeat`` unless the rows are distinct.
     """
-    patients = registrations.join(_csr_entries(csr_terms), "patient_id", "full")
+    patients = registrations.select("patient_id", "lead_source", "is_nvf_facility")
+    join = salted_lookup if may_repeat else lookup
     return (
-        lookup(rows, patients.select("patient_id", "lead_source", "is_nvf_facility", "csr_entries"), "patient_id")
+        join(rows, patients.join(_csr_entries(csr_terms), "patient_id", "full"), "patient_id")
         .transform(_with_category_type)
         .withColumn("report_copies", F.coalesce("csr_entries", F.lit(1)))
         .drop("is_nvf_facility", "csr_entries")

@@ -46,7 +46,7 @@ def feedback_report(
 
 
 def _categorized(rows: DataFrame, registrations: DataFrame, csr_terms: DataFrame, once_each: bool) -> DataFrame:
-    rows = with_category(rows, registrations, csr_terms)
+    rows = with_category(rows, registrations, csr_terms, may_repeat=True)
     return rows if once_each else repeat_rows(rows, F.col("report_copies"), most_report_copies(csr_terms))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import day_of
-from patientflow.operators.joins import known, lookup
+from patientflow.operators.hot_keys import salted_lookup
+from patientflow.operators.joins import known
 from patientflow.operators.ordered import in_order, upcoming_min
 from patientflow.operators.skipping import days_in, is_near, may_be_among
 from patientflow.rules import is_attended
@@ -67,7 +68,7 @@ def _nearby_events(history: DataFrame, batch: DataFrame) -> DataFrame:
     is_affected = is_near("day", days, before=reach) & (at <= F.col("until"))
     nearby = history.where(is_near("day", days, before=reach, after=reach) & may_be_among(batch, "patient_id"))
     return (
-        lookup(nearby, spans, "patient_id", "inner")
+        salted_lookup(nearby, spans, "patient_id")
         .where(at.between(F.col("since"), F.col("until") + limit))
         .where(F.col("is_call") | is_affected)
     )

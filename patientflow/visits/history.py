@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import day_of, month_of
+from patientflow.operators.hot_keys import salted_lookup
 from patientflow.operators.joins import known, lookup
 from patientflow.rules import DEFAULT_TODAY, is_booked, is_visit, report_period
 from patientflow.sources.schemas import APPOINTMENTS
@@ -69,7 +70,7 @@ def monthly_visit_summary(spark: SparkSession, source: Source, *, today: date =
     follows_directly = F.lag("month").over(in_time) == F.add_months("month", -1)
     month_before = F.when(follows_directly, F.lag("visits").over(in_time)).otherwise(0)
     return (
-        lookup(visits, first_bookings(appointments), "patient_id")
+        salted_lookup(visits, first_bookings(appointments), "patient_id")
         .groupBy(month_of("opd_date").alias("month"), "hosp_name")
         .agg(
             F.count("*").alias("visits"),

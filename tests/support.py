@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from patientflow import plain_sql
-from patientflow.operators.ordered import HOT_KEY_SETTING
+from patientflow.operators.hot_keys import HOT_KEY_SETTING
 from patientflow.operators.rows import small_frame
 from patientflow.sinks.folder import Folder
 from patientflow.sources.schemas import CLINIC_TABLES, DATE, LEAD_RESPONSES, LEAD_SHEET, TIME, Table

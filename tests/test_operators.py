@@ -11,6 +11,7 @@ from patientflow.operators import ordered, similar_text
 from patientflow.operators.compare import changed_rows
 from patientflow.operators.components import component_roots
 from patientflow.operators.dedup import first_per_key, last_per_key
+from patientflow.operators.hot_keys import HOT_KEY_SETTING, salted_lookup
 from patientflow.operators.intervals import best_covering, disjoint_pieces, fill_levels
 from patientflow.operators.joins import drop_listed, flag_listed, keep_listed, lookup
 from patientflow.operators.rows import COPIES_PER_STEP, repeat_rows, small_frame
@@ -38,6 +39,13 @@ def test_null_keys_match_only_on_request(spark):
     assert rows_of(flag_listed(rows, repeated, "key", "listed")) == [(1, True), (1, True), (2, False), (None, False)]
 
 
+def test_salting_changes_no_row(spark, events):
+    rows = small_frame(spark, events, "key int, at int, value int").repartition(7)
+    table = small_frame(spark, [(1, "hot"), (2, "ordinary"), (None, "never matched")], "key int, name string")
+    with settings(spark, {HOT_KEY_SETTING: 30}):
+        assert rows_of(salted_lookup(rows, table, "key")) == rows_of(rows.join(table, "key", "left"))
+
+
 def test_one_row_per_key(spark, events):
     rows = small_frame(spark, events, "key int, at int, value int")
     groups = [[event for event in events if event[0] == key] for key in (1, 2, 3, None)]
@@ -58,7 +66,7 @@ def test_ordered_measures_do_not_depend_on_slicing(spark, events, hot_key_rows):
         "next": ordered.next_row("value"),
     }
     second_step = {"places": ordered.running_sum(F.col("place"))}
-    with settings(spark, {ordered.HOT_KEY_SETTING: hot_key_rows, "spark.sql.adaptive.enabled": False}):
+    with settings(spark, {HOT_KEY_SETTING: hot_key_rows, "spark.sql.adaptive.enabled": False}):
         rows = small_frame(spark, events, "key int, at int, value int")
         found = ordered.in_order(rows, ["key"], ["at"], first_step, second_step).collect()
     assert len(found) == len(events)
@@ -83,7 +91,7 @@ def test_rows_are_numbered_across_slices(spark, events, within):
 
 
 def test_runs_of_equal_values(spark, events):
-    with settings(spark, {ordered.HOT_KEY_SETTING: 30, "spark.sql.adaptive.enabled": False}):
+    with settings(spark, {HOT_KEY_SETTING: 30, "spark.sql.adaptive.enabled": False}):
         runs = collapse_runs(small_frame(spark, events, "key int, at int, value int"), ["key"], ["at"], "value")
         found = rows_of(runs, "key", "run_no", "value", "first_at", "last_at", "length", "next_at", "next_value")
     expected = []

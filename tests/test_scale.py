@@ -6,8 +6,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from patientflow.operators.hot_keys import HOT_KEY_SETTING, salted_lookup
 from patientflow.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, lookup
-from patientflow.operators.ordered import HOT_KEY_SETTING, in_order, number_rows, position
+from patientflow.operators.ordered import in_order, number_rows, position
 from patientflow.operators.rows import repeat_rows
 from patientflow.operators.skipping import MOST_LISTED_IDS, not_yet_in
 from patientflow.reports.refresh import REPORTS
@@ -46,6 +47,12 @@ def test_a_lookup_splits_a_hot_key_even_next_to_an_aggregate_on_that_key(skewed)
     assert largest_share(lookup(skewed, totals, "key")) < 0.1
 
 
+def test_salting_spreads_identical_rows_that_are_too_few_bytes_to_be_noticed(spark, skewed):
+    copies, table = skewed.withColumn("at", F.xxhash64("key")), spark.range(ROWS).selectExpr("id AS key", "-id AS fact")
+    assert largest_share(lookup(copies, table, "key")) > 1 / 3
+    assert largest_share(salted_lookup(copies, table, "key")) < 0.1
+
+
 def test_ordered_measures_split_a_hot_key(skewed):
     assert largest_share(in_order(skewed, ["key"], ["at"], {"place": position()})) < 0.1
 
