@@ -50,7 +50,7 @@ def start_of(day: date) -> Column:
 
 def end_of(day: date) -> Column:
     """The first instant after the day."""
-    return start_of(day + timedelta(days=1))
+    return start_of(day) + F.lit(timedelta(days=1))
 
 
 def day_of(time: str) -> Column:

@@ -77,6 +77,11 @@ def test_a_period_includes_all_of_its_first_and_last_day(spark):
     assert_gives(spark, lambda _: period.has_time("value"), inside | outside, "timestamp_ntz")
 
 
+def test_a_period_may_end_with_the_calendar(spark):
+    always = Period(date.min, date.max)
+    assert_gives(spark, lambda _: always.has_time("value"), {datetime.min: True, datetime.max: True}, "timestamp_ntz")
+
+
 @pytest.fixture
 def mixed_rows(spark):
     rows = [(date(2025, 6, 1), " 07 ", "+5550000001", True, 1.5, "inf"), (None, "x", "n/a", None, INFINITY, "None")]
