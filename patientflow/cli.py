@@ -21,8 +21,18 @@ from patientflow.spark_session import build_session
 DATABASE_LOGIN = {"user": "PATIENTFLOW_DB_USER", "password": "PATIENTFLOW_DB_PASSWORD"}
 CRM_TOKEN = "PATIENTFLOW_CRM_TOKEN"
 
+# Options that many jobs share. A job's description explains its own.
+OPTION_HELP = {
+    "target": "the folder that holds what the job stores",
+    "today": "the reporting day as YYYY-MM-DD; by default the real date",
+    "crm": f"the address of the service, whose token is in {CRM_TOKEN}",
+    "every": "keep running and look for new rows this often, such as '5 minutes'",
+    "run_id": "the run to start or resume; by default the reporting day",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     chosen = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patientflow").setLevel(logging.INFO)
@@ -61,20 +71,19 @@ def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _add_option(command: ArgumentParser, option: inspect.Parameter) -> None:
-    flag = "--" + option.name.replace("_", "-")
     kind = (*get_args(option.annotation), option.annotation)[0]
     if option.name == "target":
-        command.add_argument(flag, required=True, help="the folder that holds what the job stores")
+        parsing = {"required": True}
     elif option.name == "today":
-        command.add_argument(flag, type=date.fromisoformat, default=date.today(), help="by default the real date")
+        parsing = {"type": date.fromisoformat, "default": date.today()}
     elif option.name == "crm":
-        command.add_argument(flag, type=_crm_service, metavar="URL", help=f"the service; its token is in {CRM_TOKEN}")
+        parsing = {"type": _crm_service, "metavar": "URL"}
     elif kind is bool:
-        command.add_argument(flag, action="store_true")
+        parsing = {"action": "store_true"}
     else:
-        parse = date.fromisoformat if kind is date else kind
-        usual = None if option.default is None else f"by default {option.default}"
-        command.add_argument(flag, type=parse, default=option.default, help=usual)
+        parsing = {"type": date.fromisoformat if kind is date else kind, "default": option.default}
+    usual = f"by default {option.default}" if option.default else None
+    command.add_argument("--" + option.name.replace("_", "-"), help=OPTION_HELP.get(option.name, usual), **parsing)
 
 
 def _crm_service(url: str) -> CrmService:

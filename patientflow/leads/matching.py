@@ -14,6 +14,7 @@ from patientflow.sources.tables import Source, read_tables
 
 
 def leads_with_phone_key(sheet: DataFrame, *columns: str) -> DataFrame:
+    """Each lead's valid row, with the given cells and its ``phone_key``."""
     return with_costly_column(current_leads(sheet, "lead_phone", *columns), "phone_key", phone_key(F.col("lead_phone")))
 
 

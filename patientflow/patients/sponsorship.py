@@ -13,10 +13,12 @@ REGULAR, SPONSORED = "Regular", "CSR"
 
 
 def sponsored_plans(csr_terms: DataFrame) -> DataFrame:
+    """The ``plan_id`` of each CSR entry, with nulls and repeats."""
     return csr_terms.select(F.col("rppobjectid").alias("plan_id"))
 
 
 def sponsored_appointments(csr_terms: DataFrame) -> DataFrame:
+    """The ``appointment_id`` of each CSR entry, with nulls and repeats."""
     return csr_terms.select(F.col("appointmentobjectid").alias("appointment_id"))
 
 
@@ -40,6 +42,7 @@ def with_category(
 
 
 def most_report_copies(csr_terms: DataFrame) -> int:
+    """The greatest ``report_copies`` that any row can get."""
     most = _csr_entries(csr_terms).orderBy(F.desc("csr_entries")).first()
     return most.csr_entries if most else 1
 

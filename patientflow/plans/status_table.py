@@ -22,6 +22,7 @@ BATCH_MONTHS = 3
 
 
 def plan_statuses(plans: DataFrame) -> DataFrame:
+    """The status table's rows for dated plans, which must include all plans of their patients."""
     return with_lifecycle(plans).select(*PLAN_COLUMNS, *STATUS_COLUMNS)
 
 

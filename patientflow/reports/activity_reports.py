@@ -34,6 +34,7 @@ FEEDBACK_HEADER = (
 def session_report(
     sessions: DataFrame, registrations: DataFrame, csr_terms: DataFrame, today: date, *, once_each: bool = False
 ) -> DataFrame:
+    """The Session tab's rows with their natural types."""
     in_period = sessions.where(report_period(today).has_time("session_date"))
     return _categorized(in_period, registrations, csr_terms, once_each).select(*SESSION_HEADER)
 
@@ -41,6 +42,7 @@ def session_report(
 def feedback_report(
     feedback: DataFrame, registrations: DataFrame, csr_terms: DataFrame, today: date, *, once_each: bool = False
 ) -> DataFrame:
+    """The Feedback tab's rows with their natural types."""
     in_period = feedback.where(report_period(today).has_time("feedback_date"))
     return _categorized(in_period, registrations, csr_terms, once_each).select(*FEEDBACK_HEADER)
 

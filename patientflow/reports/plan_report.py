@@ -113,6 +113,7 @@ def _lines(plans: DataFrame, today: date) -> DataFrame:
 
 
 def plan_cells(rows: DataFrame) -> DataFrame:
+    """Format the rows for a spreadsheet by the RPP tab's rules, whichever of its columns they have."""
     return typed_cells(rows, dates=DATE_CELLS, numbers=NUMBER_CELLS, text_numbers=TEXT_NUMBER_CELLS)
 
 

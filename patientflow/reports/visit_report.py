@@ -20,6 +20,7 @@ from patientflow.visits.history import dated_visits, first_bookings, is_repeat_v
 
 
 def recent_visits(appointments: DataFrame, today: date) -> DataFrame:
+    """The visits of the report period."""
     return dated_visits(appointments).where(report_period(today).has_time("appointment_date"))
 
 

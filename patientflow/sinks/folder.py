@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder, which need not exist yet, reached through Hadoop with the session's settings."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path

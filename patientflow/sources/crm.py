@@ -46,6 +46,8 @@ Reply = tuple[int | None, str | None]
 
 
 class Crm(Protocol):
+    """What the crawler needs of a CRM."""
+
     def crawls(self, spark: SparkSession, today: date) -> DataFrame:
         """The crawls that are due by today, in the ``CRAWL`` schema."""
 

@@ -21,6 +21,8 @@ class MissingColumnsError(ValueError):
 
 
 class TableSource(Protocol):
+    """A place that holds source tables. One that can be followed also has ``read_stream``."""
+
     def has(self, spark: SparkSession, table: Table) -> bool:
         """Whether the source has the table at all."""
 

@@ -14,6 +14,7 @@ FIRST_BATCH = 0
 
 
 def of_same_patients(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """All rows of the patients who occur in the batch."""
     return with_ids_of(history, batch, "patient_id")
 
 

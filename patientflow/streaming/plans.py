@@ -26,6 +26,7 @@ def stream_plan_status(
 
 
 def current_plans(plans: DataFrame) -> DataFrame:
+    """Each patient's last plan with its status, and the numbers of their ``plans`` and ``revivals``."""
     return last_per_key(
         with_lifecycle(plans).select(*plans.columns, "plan_status"),
         ["patient_id"],

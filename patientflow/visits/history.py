@@ -37,6 +37,7 @@ def first_bookings(appointments: DataFrame) -> DataFrame:
 
 
 def is_repeat_visit() -> Column:
+    """Given the patient's ``first_bookings``: they had a booking on a day before this visit."""
     return F.col("first_booked_day") < F.col("opd_date")
 
 
