@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patientflow.operators.joins import lookup
-from patientflow.workspace import materialize_with
+from patientflow.workspace import ScratchTable
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -15,11 +15,11 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     on until nothing moves, however long the chains are.
     """
     links = edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root"))
-    links = links.where(F.col("node") != F.col("root")).distinct()
-    links, (unsettled,) = materialize_with(links, F.count("*"), as_table=True)
-    while unsettled:
-        links, (unsettled,) = materialize_with(_small_star(_large_star(links)), F.count_if("moved"), as_table=True)
-    return links.select("node", "root")
+    stored = ScratchTable(links.where(F.col("node") != F.col("root")).distinct(), F.count("*"))
+    while any(stored.totals):
+        superseded, stored = stored, ScratchTable(_small_star(_large_star(stored.rows)), F.count_if("moved"))
+        superseded.drop()
+    return stored.rows.select("node", "root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

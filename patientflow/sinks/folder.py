@@ -7,14 +7,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, opened with the session's settings, and the path in it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
     """A folder, which need not exist yet, reached through Hadoop with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._new_path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = hadoop_location(spark, path)
 
     def exists(self) -> bool:
         return self._files.isDirectory(self._root)

@@ -2,8 +2,9 @@
 
 import atexit
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from tempfile import TemporaryDirectory
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -11,7 +12,10 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from patientflow.sinks.folder import hadoop_location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -35,7 +39,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job writes: the given target, or a new folder in shared storage for a trial run."""
-    return target.rstrip("/") if target else f"{shared_folder(spark)}/patientflow-{uuid.uuid4().hex}"
+    return target.rstrip("/") if target else new_folder(shared_folder(spark), "patientflow")
+
+
+def new_folder(parent: str, label: str) -> str:
+    """A path in ``parent`` that nothing has used before."""
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+class ScratchTable:
+    """Rows written to a new folder in shared storage, with the aggregates ``totals`` taken on the way.
+
+    The shuffle files that led to the rows are freed at once. The folder goes with ``drop``, or when Spark ends.
+    """
+
+    def __init__(self, rows: DataFrame, *totals: Column):
+        spark = rows.sparkSession
+        folder = target_folder(spark, None)
+        observed, read_totals = _observed(rows, totals)
+        with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            observed.write.parquet(folder, mode="errorifexists", compression="zstd")
+        self._files, self._made = hadoop_location(spark, folder)
+        self._files.deleteOnExit(self._made)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+        self.totals = read_totals()
+
+    def drop(self) -> None:
+        """Remove the folder that this table made, once nothing will read ``rows`` again."""
+        self._files.cancelDeleteOnExit(self._made)
+        self._files.delete(self._made, True)
 
 
 def materialize(rows: DataFrame, *, as_table: bool = False) -> DataFrame:
@@ -43,21 +75,18 @@ def materialize(rows: DataFrame, *, as_table: bool = False) -> DataFrame:
 
     A checkpoint is quickest, but keeps Spark's estimate of the rows' size. A loop of self-joins squares that
     estimate until the arithmetic alone stalls the planner, so it needs ``as_table``, whose size is measured.
+    A table is also compressed, and can be read column by column.
     """
-    spark = rows.sparkSession
     if as_table:
-        folder = target_folder(spark, None)
-        rows.write.parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
-    shared_folder(spark)
+        return ScratchTable(rows).rows
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize_with(rows: DataFrame, *totals: Column, as_table: bool = False) -> tuple[DataFrame, tuple]:
     """Materialize ``rows``, and take aggregates over all of them on the way."""
-    seen = Observation()
-    observed = rows.observe(seen, *(total.alias(f"total_{n}") for n, total in enumerate(totals)))
-    return materialize(observed, as_table=as_table), tuple(seen.get.values())
+    observed, read_totals = _observed(rows, totals)
+    return materialize(observed, as_table=as_table), read_totals()
 
 
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
@@ -68,3 +97,26 @@ def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Seq
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _observed(rows: DataFrame, totals: Sequence[Column]) -> tuple[DataFrame, Callable[[], tuple]]:
+    """The same rows, and a function that gives their totals once they have been computed."""
+    if not totals:
+        return rows, tuple
+    seen = Observation()
+    observed = rows.observe(seen, *(total.alias(f"total_{n}") for n, total in enumerate(totals)))
+    return observed, lambda: tuple(seen.get.values())
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting for a while. Only the thread that changed it puts it back."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
