@@ -7,7 +7,10 @@ import numpy as np
 # A token's label depends on the tokens at these distances.
 CONTEXT = (-2, -1, 0, 1, 2, 3)
 EDGE = 0
+FORBIDDEN = -1e9
 STEPS, STEP_SIZE, MOMENTUM, PENALTY = 60, 0.3, 0.8, 0.02
+# In training each true label must win by this much, so that a long run of tokens cannot add up to a false span.
+MARGIN = 2.0
 
 
 @dataclass(frozen=True)
@@ -67,13 +70,16 @@ class ChainCrf:
         return labels
 
 
-def fit_crf(sequences: Sequences, labels: np.ndarray, feature_count: int, label_count: int) -> ChainCrf:
-    """Maximise the labels' conditional likelihood, less a penalty on squared weights, by RMSProp with momentum."""
-    model = ChainCrf(np.zeros((len(CONTEXT), feature_count, label_count)), np.zeros((label_count, label_count)))
+def fit_crf(sequences: Sequences, labels: np.ndarray, feature_count: int, allowed: np.ndarray) -> ChainCrf:
+    """Maximise the labels' conditional likelihood, less a penalty on squared weights, by RMSProp with momentum.
+
+    ``allowed`` tells for each label which ones may follow it.
+    """
+    model = ChainCrf(np.zeros((len(CONTEXT), feature_count, len(allowed))), np.where(allowed, 0.0, FORBIDDEN))
     parameters = (model.weights, model.transitions)
     speeds, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for _ in range(STEPS):
-        slopes = likelihood_slopes(model, sequences, labels)
+        slopes = likelihood_slopes(model, sequences, labels, MARGIN)
         for values, slope, speed, square in zip(parameters, slopes, speeds, squares, strict=True):
             slope -= PENALTY * values
             square *= MOMENTUM
@@ -81,14 +87,18 @@ def fit_crf(sequences: Sequences, labels: np.ndarray, feature_count: int, label_
             speed *= MOMENTUM
             speed += slope / np.sqrt(square + 1)
             values += STEP_SIZE * (1 - MOMENTUM) * speed
+        model.transitions[~allowed] = FORBIDDEN
     return ChainCrf(*(values.astype(np.float32) for values in parameters))
 
 
-def likelihood_slopes(model: ChainCrf, sequences: Sequences, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient for weights and transitions: observed counts less those expected by the forward-backward algorithm."""
-    emissions, steps, moves = model.emissions(sequences), sequences.steps(), np.exp(model.transitions)
-    fits = np.exp(emissions - emissions.max(axis=1, keepdims=True))
+def likelihood_slopes(
+    model: ChainCrf, sequences: Sequences, labels: np.ndarray, margin: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient for weights and transitions: observed counts less those that forward-backward expects."""
+    steps, moves = sequences.steps(), np.exp(model.transitions)
     observed = np.eye(len(moves))[labels]
+    emissions = model.emissions(sequences) - margin * observed
+    fits = np.exp(emissions - emissions.max(axis=1, keepdims=True))
     before, observed_before, ahead = np.zeros_like(fits), np.zeros_like(fits), fits.copy()
     before[:, 0] = observed_before[:, 0] = 1
     for tokens in steps[1:]:

@@ -42,6 +42,7 @@ class Tagger:
     kinds: tuple[str, ...]
     features: dict[bytes, int]
     crf: ChainCrf
+    longest_example: int
 
     def find(self, text: Column | str) -> Column:
         """The ``kind``, ``start`` and ``end``, in code points, of all personal data in the whole text.
@@ -60,13 +61,13 @@ class Tagger:
         shaped = shape_texts(texts, lambda feature: self.features.get(feature, UNKNOWN_FEATURE))
         labels = self.crf.decode(shaped.sequences)
         kinds = (labels + 1) // 2
-        opens = (labels % 2 == 1) | (kinds != np.roll(kinds, 1))
-        opens[np.cumsum(shaped.sequences.lengths) - shaped.sequences.lengths] = True
+        opens = (labels % 2 == 1) | (labels == OUTSIDE)
         spans = [[] for _ in texts]
         for first, last in zip(*(np.flatnonzero(ends & (kinds > 0)) for ends in (opens, np.roll(opens, -1))), strict=True):
             row = np.searchsorted(shaped.offsets, shaped.starts[first], side="right") - 1
             start, end = (position - int(shaped.offsets[row]) for position in shaped.without_marks(first, last))
-            if start < end:
+            # Far more words than any example has are a list of some unknown shape, not one item of data.
+            if start < end and last - first < 2 * self.longest_example:
                 spans[row].append((self.kinds[kinds[first] - 1], start, end))
         return spans
 
@@ -110,8 +111,9 @@ def train_tagger(examples: DataFrame, *, most_rows: int = 5_000, most_characters
     kinds = (*PATTERNS, *sorted({kind for marked in spans for kind, _, _ in marked} - set(PATTERNS)))
     features = defaultdict(count(UNKNOWN_FEATURE + 1).__next__)
     shaped = shape_texts([row.text for row in rows], features.__getitem__)
-    crf = fit_crf(shaped.sequences, _labels(shaped, spans, kinds), len(features) + 1, 2 * len(kinds) + 1)
-    return Tagger(kinds, dict(features), crf)
+    crf = fit_crf(shaped.sequences, _labels(shaped, spans, kinds), len(features) + 1, _allowed_moves(kinds))
+    longest = max((len(row.text[span.start : span.end].split()) for row in rows for span in row.spans or ()), default=0)
+    return Tagger(kinds, dict(features), crf, longest)
 
 
 def redact_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -138,6 +140,12 @@ def _is_valid(kind: str, match: str) -> bool:
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def _allowed_moves(kinds: tuple[str, ...]) -> np.ndarray:
+    """Only a span that has begun can go on."""
+    before, after = np.indices((2 * len(kinds) + 1,) * 2)
+    return (after == OUTSIDE) | (after % 2 == 1) | ((before + 1) // 2 == after // 2)
+
+
 def _labels(shaped: ShapedTexts, spans: list[list[Span]], kinds: tuple[str, ...]) -> np.ndarray:
     labels = np.full(len(shaped.words), OUTSIDE)
     for offset, marked in zip(shaped.offsets, spans, strict=False):

@@ -55,12 +55,22 @@ HARMLESS_FORMS = (
     *("name ~", "name. ^~", "dear ~", "dr ~", "dr. ^~ ~", "ms. ^~ ~", "## ms", "street", "road", "lane", "## ~ road"),
     *("phone ~", "tel ~", "call ~", "card ~", "token ~", "secret ~", "password ~", "passport ~", "token = ~()"),
 )
-HARMLESS_SHARE = 0.4
-FILLERS = ("~", "~", "~", "~", "~", "~~", "~~~", "^~", "^~~", "~,", "~.", "~~.", "^~.", "a", "of", "A")
-CHARACTERS = {"#": string.digits, "^": string.ascii_uppercase, "%": "0123456789abcdef", "*": string.ascii_letters + string.digits}
+# Ordinary words, and those of headings and clipped sentences, which most resemble names.
+WORDS = ("~", "~", "~", "~", "~", "~~", "~~~", "^~", "^~~", "~,", "~.", "~~.", "^~.", "a", "of", "A")
+CAPITALISED_WORDS = ("^~", "^~", "^~.", "^~.", "^~,", "^~~", "^~~.", "~.", "~", "It.", "Of", "A.")
+# Things that come in lists.
+LISTED_FORMS = ("~", "~~", "word", "phrase", "sentence", "~.~", "~.~.~", "~-~", "~_~", "~#", "^~", "~,", "#", "##", "#.#", "####,")
+# The shares of personal data, harmless forms, capitalised words and lists among the examples.
+FORM_SHARES = (0.47, 0.3, 0.15, 0.08)
+CHARACTERS = {
+    "#": string.digits,
+    "^": string.ascii_uppercase,
+    "%": "0123456789abcdef",
+    "*": string.ascii_letters + string.digits,
+}
 
 
-def starter_examples(spark: SparkSession, *, rows: int = 2_500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, *, rows: int = 3_000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and ``spans`` for ``train_tagger``, the same ones for the same seed."""
     chance = random.Random(seed)
     return small_frame(spark, (_example(chance) for _ in range(rows)), EXAMPLES)
@@ -72,14 +82,21 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
             return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9)))
         return chance.choice(CHARACTERS.get(symbol, symbol))
 
-    kind = chance.choice(list(FORMS))
-    form = chance.choice(HARMLESS_FORMS if chance.random() < HARMLESS_SHARE else FORMS[kind]) + chance.choice(("", "", ".", ","))
-    before, after = (chance.choices(FILLERS, k=chance.randint(0, 3)) for _ in range(2))
+    kind, length = chance.choice(list(FORMS)), chance.randint(2, 6)
+    forms = (
+        chance.choice(FORMS[kind]),
+        chance.choice(HARMLESS_FORMS),
+        " ".join(chance.choices(CAPITALISED_WORDS, k=length)),
+        " ".join([chance.choice(LISTED_FORMS)] * length**2),
+    )
+    form = chance.choices(forms, FORM_SHARES)[0] + chance.choice(("", "", ".", ","))
+    before, after = (chance.choices(WORDS, k=chance.randint(0, 3)) for _ in range(2))
     text = "".join(map(filled, " ".join([*before, form, *after])))
-    # Some texts shout, and some have junk after every word.
-    if chance.random() < 0.1:
+    # Some texts shout, some have junk after every word, and some do both.
+    noise = chance.random()
+    if noise < 0.2:
         text = text.upper()
-    if chance.random() < 0.1:
+    if 0.1 < noise < 0.3:
         text = re.sub(r"(?= |$)", lambda _: chance.choice("!?#$%&*") * chance.randint(1, 3), text)
     spans = [{"kind": kind, "start": text.index("{"), "end": text.index("}") - 1}] if "{" in text else []
     return text.replace("{", "").replace("}", ""), spans

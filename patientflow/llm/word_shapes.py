@@ -5,7 +5,7 @@ import string
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 
@@ -20,7 +20,12 @@ CUE_WORDS = (
     *("token", "secret", "password", "api_key", "apikey", "bearer"),
     *("commit", "sha1", "sha256", "md5", "version", "isbn", "order", "invoice"),
 )
-CUES = {f"{word}{ending}".encode(): f" {word} {ending}".encode() for word in CUE_WORDS for ending in ("", ".", ":", ",")}
+# Marks that may trail any word of a noisy text, and so say nothing about it.
+EMPHASIS_MARKS = b"!?#$%&*"
+CUES = {
+    f"{word}{ending}{chr(mark) * times}".encode(): f" {word} {ending}".encode()
+    for word, ending, mark, times in product(CUE_WORDS, ("", ".", ":", ","), EMPHASIS_MARKS, range(4))
+}
 # A character beyond ASCII counts as one small letter: its first byte becomes ``x`` and the others ``c``.
 BYTE_SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)),
@@ -79,5 +84,6 @@ def _features(shape: bytes) -> list[bytes]:
         alphabet = bytes(sorted(set(core)))
         size = bytes([sum(len(core) >= step for step in SIZE_STEPS)])
         opening = shape[:1] if shape[0] in OPENING_MARKS else b""
-        values = (outline[:8], with_digits, alphabet, size + alphabet, opening, opened[len(core) :][:1])
+        closing = opened[len(core) :][:1].translate(None, EMPHASIS_MARKS)
+        values = (outline[:8], with_digits, alphabet, size + alphabet, opening, closing)
     return [bytes([place]) + value[:LONGEST_FEATURE] for place, value in enumerate(values)]
