@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from patientflow.llm.chunks import chunk_function, map_chunks
 from patientflow.llm.text import LETTERS_AND_DIGITS, lower_words
-from patientflow.operators.joins import known, lookup
-from patientflow.workspace import ScratchTable
+from patientflow.operators.joins import known
+from patientflow.operators.skipping import MOST_BROADCAST_IDS
+from patientflow.workspace import ScratchTable, materialize_with
 
 TOXIC_FROM = 0.7
 SHORTEST_MATCH = 6
@@ -89,7 +90,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic. Other columns are ignored. Without labels every text scores one half.
     """
     labels = known(labels, "toxic").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    texts = lookup(docs.select("doc_id", "text"), labels, "doc_id", "inner").groupBy("text").agg(F.max("toxic"))
+    labels, (count,) = materialize_with(labels, F.count("*"), as_table=True)
+    labels = F.broadcast(labels) if count <= MOST_BROADCAST_IDS else labels
+    texts = docs.select("doc_id", "text").join(labels, "doc_id").groupBy("text").agg(F.max("toxic"))
     examples = ScratchTable(texts.withColumn("text", lower_words("text", LETTERS_AND_DIGITS)).toDF("words", "toxic"))
     model = _calibrate(_train_dictionaries(examples.rows), examples.rows)
     examples.drop()
