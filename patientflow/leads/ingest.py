@@ -11,7 +11,7 @@ from patientflow.operators.skipping import not_yet_in
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import LEAD_DETAILS, LEAD_RESPONSES, LEAD_TIMES
 from patientflow.sources.tables import Source, require_columns
-from patientflow.workspace import materialize, run_together, target_folder
+from patientflow.workspace import materialize_with, run_together, target_folder
 
 
 def lead_response_ingest(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -28,14 +28,18 @@ def lead_response_ingest(spark: SparkSession, source: Source, *, target: str | N
         responses = not_yet_in(responses, done.read(), "request_id")
     # Only a response with something to set aside needs its body any longer.
     is_clean = F.forall("leads", lambda lead: usable_id(lead).isNotNull()).eqNullSafe(True)
-    parsed = materialize(with_leads(responses, *LEAD_DETAILS).withColumn("body", F.when(~is_clean, F.col("body"))))
+    parsed = with_leads(responses, *LEAD_DETAILS).withColumn("body", F.when(~is_clean, F.col("body")))
+    parsed, id_range = materialize_with(parsed, F.min("request_id"), F.max("request_id"))
+    in_range = F.col("request_id").between(*id_range)
     outputs = {
         "leads": _typed_leads(parsed),
         "rejected_entries": _rejected_entries(parsed),
         "rejected_responses": known(parsed, "fault").drop("leads").withColumnRenamed("fault", "reason"),
     }
     tables = {name: StoredTable(spark, f"{folder}/{name}") for name in outputs}
-    run_together(spark, lambda name: tables[name].append_new(outputs[name], "request_id"), list(outputs))
+    run_together(
+        spark, lambda name: tables[name].append_new(outputs[name], "request_id", among=in_range), list(outputs)
+    )
     done.append(parsed.select("request_id"))
     return tables["leads"].read()
 

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,9 +100,12 @@ class StoredTable:
         self._commit(current, [*layers, added] if added.rows else layers, added.schema, notes)
         return added.rows
 
-    def append_new(self, rows: DataFrame, key: str) -> int:
-        """Add the rows whose key the table doesn't have yet, so that doing it twice adds nothing."""
-        return self.append(drop_listed(rows, self.read(), key) if self.exists() else rows)
+    def append_new(self, rows: DataFrame, key: str, *, among: Column | str = "true") -> int:
+        """Add the rows whose key the table doesn't have yet, so that doing it twice adds nothing.
+
+        ``among`` is a condition that all new keys meet, by which most of the table need not be read.
+        """
+        return self.append(drop_listed(rows, self.read().where(among), key) if self.exists() else rows)
 
     def folders(self) -> list[str]:
         """The folders that hold the latest version's files."""
@@ -166,11 +169,17 @@ class KeyedTable(StoredTable):
     """A table in which newly written rows take the place of all older rows with the same key.
 
     ``append`` is thus an upsert. It writes only its own rows, and readers let the newest layer win.
+    A row that meets ``deleted_if`` deletes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], *, deleted_if: Column | None = None):
         super().__init__(spark, path, sorted_by=keys)
         self.keys = list(keys)
+        self._deleted_if = deleted_if
+
+    def read(self, version: int | None = None) -> DataFrame:
+        rows = super().read(version)
+        return rows if self._deleted_if is None else rows.where(~self._deleted_if)
 
     def _combine(self, layers: Sequence[Layer], schema: StructType) -> DataFrame:
         read_layers = super()._combine

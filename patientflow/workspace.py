@@ -47,29 +47,34 @@ def new_folder(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-class ScratchTable:
-    """Rows written to a new folder in shared storage, with the aggregates ``totals`` taken on the way.
+class ScratchFolder:
+    """A new folder in shared storage, which goes with ``drop`` or else when Spark ends."""
 
-    The shuffle files that led to the rows are freed at once. The folder goes with ``drop``, or when Spark ends.
-    """
-
-    def __init__(self, rows: DataFrame, *totals: Column):
-        spark = rows.sparkSession
-        folder = target_folder(spark, None)
-        observed, read_totals = _observed(rows, totals)
-        with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-            observed.write.parquet(folder, mode="errorifexists", compression="zstd")
-        self._files, self._made = hadoop_location(spark, folder)
+    def __init__(self, spark: SparkSession):
+        self.path = target_folder(spark, None)
+        self._files, self._made = hadoop_location(spark, self.path)
+        self._files.mkdirs(self._made)
         self._files.deleteOnExit(self._made)
-        self.rows = spark.read.schema(rows.schema).parquet(folder)
-        self.totals = read_totals()
 
     def drop(self) -> None:
-        """Remove the folder that this table made, once nothing will read ``rows`` again."""
+        """Remove the folder that this object made, once nothing will read from it again."""
         self._files.cancelDeleteOnExit(self._made)
         self._files.delete(self._made, True)
 
 
+class ScratchTable(ScratchFolder):
+    """Rows written down, with the aggregates ``totals`` taken on the way. Their shuffle files are freed at once."""
+
+    def __init__(self, rows: DataFrame, *totals: Column):
+        spark = rows.sparkSession
+        super().__init__(spark)
+        observed, read_totals = _observed(rows, totals)
+        with _switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+            observed.write.parquet(f"{self.path}/rows", compression="zstd")
+        self.rows = spark.read.schema(rows.schema).parquet(f"{self.path}/rows")
+        self.totals = read_totals()
+
+
 def materialize(rows: DataFrame, *, as_table: bool = False) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they survive the loss of any executor.
 
@@ -109,14 +114,13 @@ def _observed(rows: DataFrame, totals: Sequence[Column]) -> tuple[DataFrame, Cal
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a setting for a while. Only the thread that changed it puts it back."""
-    before = spark.conf.get(name)
-    if before == value:
+def _switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Switch a setting on for a while. Only the thread that changed it puts it back."""
+    if spark.conf.get(name).lower() == "true":
         yield
         return
-    spark.conf.set(name, value)
+    spark.conf.set(name, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(name, "false")
