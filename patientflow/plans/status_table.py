@@ -2,23 +2,24 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import rolling_months
-from patientflow.operators.joins import drop_listed, keep_listed, side_by_side
+from patientflow.operators.compare import changed_rows
+from patientflow.operators.joins import drop_listed, keep_listed, known, side_by_side
 from patientflow.operators.rows import stack
 from patientflow.plans.lifecycle import dated_plans, with_lifecycle
 from patientflow.rules import DEFAULT_TODAY, is_entered_by
 from patientflow.sinks.tables import KeyedTable
 from patientflow.sources.schemas import PLANS
 from patientflow.sources.tables import Source, read_table, require_columns
-from patientflow.workspace import materialize, target_folder
+from patientflow.workspace import materialize, materialize_with, target_folder
 
 PLAN_COLUMNS = ("plan_id", "patient_id", "enrollment_date", "due_date")
 STATUS_COLUMNS = ("plan_status", "months_with_us")
-# Each merge takes the plans entered in this many whole months and the current one; seeing one twice is harmless.
-BATCH_MONTHS = 3
+# A new table starts as it would have stood this many whole months ago, so the first run shows what late entries do.
+FIRST_BUILD_MONTHS_AGO = 3
 
 
 def plan_statuses(plans: DataFrame) -> DataFrame:
@@ -30,31 +31,36 @@ def merge_plans(table: KeyedTable, batch: DataFrame) -> int:
     """Merge dated plans into the status table by plan id, and return the number of rows that changed.
 
     Only the batch's patients are worked out again, and only rows that differ are written.
+    A plan without a patient is withdrawn.
     """
     stored = table.read()
     # A corrected plan may have moved to another patient, which also affects the one who had it.
     touched = stack([batch, keep_listed(stored, batch, "plan_id")]).select("patient_id")
     affected = materialize(keep_listed(stored, touched, "patient_id"))
     merged = drop_listed(affected.select(*PLAN_COLUMNS), batch, "plan_id").unionByName(batch)
-    return table.append(plan_statuses(merged).subtract(affected))
+    changed = plan_statuses(known(merged, "patient_id")).subtract(affected)
+    return table.append(stack([changed, batch.where(_is_withdrawn())]))
 
 
 def plan_status_incremental_merge(
     spark: SparkSession, source: Source, *, target: str | None = None, today: date = DEFAULT_TODAY
 ) -> DataFrame:
-    """Merge recently entered plans into the status table, and show what that did to each plan.
+    """Merge new, edited and withdrawn plans into the status table, and show what that did to each plan.
 
-    A backdated plan changes the status and count of the plans after it. If there is no table yet, it is
-    first built from the plans entered before the batch.
+    The batch is whatever differs between the source and the table, however long ago the last run was. A backdated
+    plan changes the status and count of the plans after it.
     """
     require_columns(spark, source, PLANS)
     plans = read_table(spark, source, PLANS)
-    is_older = is_entered_by(rolling_months(today, BATCH_MONTHS).first - timedelta(days=1))
-    table = KeyedTable(spark, f"{target_folder(spark, target)}/plan_status", ["plan_id"])
+    is_older = is_entered_by(rolling_months(today, FIRST_BUILD_MONTHS_AGO).first - timedelta(days=1))
+    table = KeyedTable(spark, f"{target_folder(spark, target)}/plan_status", ["plan_id"], deleted_if=_is_withdrawn())
     if not table.exists():
         table.replace(plan_statuses(dated_plans(plans.where(is_older))))
     before = table.read().select("plan_id", F.struct(*STATUS_COLUMNS).alias("before"))
-    merge_plans(table, dated_plans(plans.where(~is_older)))
+    differences = changed_rows(table.read().select(*PLAN_COLUMNS), dated_plans(plans), ["plan_id"])
+    batch, (size,) = materialize_with(differences.select("plan_id", "new.*"), F.count("*"))
+    if size:
+        merge_plans(table, batch)
     action = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") != F.struct(*STATUS_COLUMNS), "updated")
@@ -68,3 +74,7 @@ def plan_status_incremental_merge(
         F.col("before.plan_status").alias("previous_status"),
         action.alias("action"),
     )
+
+
+def _is_withdrawn() -> Column:
+    return F.col("patient_id").isNull()

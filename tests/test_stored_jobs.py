@@ -12,8 +12,9 @@ from patientflow.operators.rows import small_frame
 from patientflow.plans.state_history import patient_state_backfill
 from patientflow.plans.status_table import merge_plans, plan_status_incremental_merge, plan_statuses
 from patientflow.sinks.tables import KeyedTable, SlicedTable, StoredTable
-from patientflow.sources.schemas import APPOINTMENTS, CLINIC_TABLES, SESSIONS
+from patientflow.sources.schemas import APPOINTMENTS, CLINIC_TABLES, PLANS, SESSIONS
 from patientflow.sources.tables import read_table
+from tests.builders import plan
 from tests.support import assert_matches_sql, files_under, rows_of, stopped_at
 
 
@@ -102,3 +103,24 @@ def test_a_plan_moved_to_another_patient_corrects_both(spark, target):
     table.replace(plan_statuses(plans((1, 1), (2, 1), (3, 2), (4, 3))))
     assert merge_plans(table, plans((1, 2))) == 3
     assert rows_of(table.read()) == rows_of(plan_statuses(plans((1, 2), (2, 1), (3, 2), (4, 3))))
+
+
+def test_a_merge_takes_whatever_the_table_lacks_however_long_the_pause(spark, source, target):
+    def merged(today: date, *plans: dict) -> list[tuple]:
+        result = plan_status_incremental_merge(spark, source({PLANS: plans}), target=target, today=today)
+        return rows_of(result, "plan_id", "plan_status", "months_with_us", "action")
+
+    first = plan(1, 1, "2025-01-01", "2025-06-20", date_created="2025-01-01")
+    assert merged(date(2025, 6, 15), first) == [(1, "NEW PLAN", 1, "unchanged")]
+    in_the_pause = plan(2, 1, "2025-06-20", "2025-10-01", date_created="2025-06-20")
+    never_dated = plan(3, 1, "2025-10-01", "2025-12-31")
+    assert merged(date(2025, 10, 15), first, in_the_pause, never_dated) == [
+        (1, "NEW PLAN", 1, "unchanged"),
+        (2, "RENEWAL", 2, "inserted"),
+        (3, "RENEWAL", 3, "inserted"),
+    ]
+    # Years later the first plan is lengthened and the second is deleted.
+    assert merged(date(2028, 1, 1), {**first, "due_date": "2025-09-01"}, never_dated) == [
+        (1, "NEW PLAN", 1, "unchanged"),
+        (3, "LATE RENEWAL", 2, "updated"),
+    ]
