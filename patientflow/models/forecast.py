@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import end_of
@@ -15,9 +15,8 @@ from patientflow.visits.history import dated_visits
 from patientflow.workspace import materialize
 
 WEEK = 7
-# A hospital's level is a mean of its last weeks with weights that fall in a straight line.
-LEVEL_WEEKS = 12
-PATTERN_WEEKS = 52
+# Every past week counts this much of the week after it. A hospital's level moves faster than its weekday pattern.
+LEVEL_DECAY, PATTERN_DECAY = 0.8, 0.98
 # A hospital's weekday pattern starts from that of all hospitals, which counts as this many visits of its own.
 PRIOR_VISITS = 200
 
@@ -49,21 +48,29 @@ def visit_volume_forecast(
 
 
 def _weekday_forecasts(past: DataFrame) -> DataFrame:
-    """Seven rows per hospital. All sums are of integers, so the result doesn't depend on the order of rows."""
+    """Seven rows per hospital. Its level is measured against the days since its first visit, however few they are."""
     weeks_ago, visits = F.ceil(-F.col("day_no") / WEEK), F.col("visits")
     sums = past.groupBy("hosp_name", F.pmod("day_no", F.lit(WEEK)).alias("weekday")).agg(
         F.sum(F.when(weeks_ago == 1, visits)).alias("baseline"),
-        F.sum(visits * F.greatest(LEVEL_WEEKS + 1 - weeks_ago, F.lit(0))).alias("weighted"),
-        F.sum(F.when(weeks_ago <= PATTERN_WEEKS, visits)).alias("own"),
+        _exact_sum(visits * LEVEL_DECAY ** (weeks_ago - 1)).alias("weighted"),
+        _exact_sum(visits * PATTERN_DECAY ** (weeks_ago - 1)).alias("own"),
     )
     pooled = sums.groupBy("weekday").agg(F.sum("own").alias("pooled"))
-    weekdays = past.select("hosp_name").distinct().withColumn("weekday", F.explode(F.lit(list(range(WEEK)))))
+    hospitals = past.groupBy("hosp_name").agg(F.min("day_no").alias("opened"))
+    weekdays = hospitals.withColumn("weekday", F.explode(F.lit(list(range(WEEK)))))
     weekdays = side_by_side(weekdays, sums, on=["hosp_name", "weekday"])
     # The pooled pattern has seven rows, whatever the size of the table.
     weekdays = lookup(weekdays, F.broadcast(pooled), "weekday").fillna(0)
 
     week = Window.partitionBy("hosp_name")
-    level = F.sum("weighted").over(week) / sum(range(LEVEL_WEEKS + 1))
-    pooled_share = (F.col("pooled") + 1) / (F.sum("pooled").over(week) + WEEK)
+    pooled_share = (F.col("pooled") + 1.0) / (F.sum("pooled").over(week) + WEEK)
     share = (F.col("own") + PRIOR_VISITS * pooled_share) / (F.sum("own").over(week) + PRIOR_VISITS)
-    return weekdays.select("hosp_name", "weekday", "baseline", (level * share).alias("forecast"))
+    weeks_open = F.floor((F.col("weekday") - F.col("opened")) / WEEK)
+    weight_while_open = F.col("share") * (1 - LEVEL_DECAY**weeks_open) / (1 - LEVEL_DECAY)
+    forecast = F.col("share") * F.sum("weighted").over(week) / _exact_sum(weight_while_open).over(week)
+    return weekdays.withColumn("share", share).select("hosp_name", "weekday", "baseline", forecast.alias("forecast"))
+
+
+def _exact_sum(value: Column) -> Column:
+    """A sum of decimals, which doesn't depend on the order of the rows."""
+    return F.sum(value.cast("decimal(28, 16)"))

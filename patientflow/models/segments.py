@@ -14,7 +14,7 @@ from patientflow.workspace import materialize, materialize_with, run_together
 COUNTS = ("visits", "plans", "attended", "missed")
 # K-means can settle in a poor optimum, so it is started several times and the tightest result is kept.
 SEEDS = range(4)
-MOST_ITERATIONS = 40
+MOST_ITERATIONS = 10_000
 TOLERANCE = 0.005
 
 
@@ -47,7 +47,10 @@ def patient_segments(spark: SparkSession, source: Source, *, segments: int = 5)
         return patients.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=MOST_ITERATIONS, tol=TOLERANCE).fit(points)
+        fitted = KMeans(k=segments, seed=seed, weightCol="count", maxIter=MOST_ITERATIONS, tol=TOLERANCE).fit(points)
+        if fitted.summary.numIter >= MOST_ITERATIONS:
+            raise RuntimeError(f"The segments were still moving after {MOST_ITERATIONS} iterations.")
+        return fitted
 
     model = min(run_together(spark, fit, SEEDS), key=lambda fitted: fitted.summary.trainingCost)
     care_use = [float(centre.sum()) for centre in model.clusterCenters()]

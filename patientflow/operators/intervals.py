@@ -49,13 +49,19 @@ def each_day(period: Period) -> Column:
 
 
 def fill_levels(
-    changes: DataFrame, keys: Sequence[str], step: str, last: Column, levels: Sequence[str], flows: Sequence[str] = ()
+    changes: DataFrame,
+    keys: Sequence[str],
+    step: str,
+    last: Column | None,
+    levels: Sequence[str],
+    flows: Sequence[str] = (),
 ) -> DataFrame:
     """Turn changes into levels, with a row for every integer ``step`` from a key's first through ``last``.
 
     ``changes`` has one row per key and step. The ``levels`` columns are summed up to each step, and the
-    ``flows`` columns are 0 at steps without a change.
+    ``flows`` columns are 0 at steps without a change. Without ``last``, a key's rows end with its last change.
     """
+    last = F.col(step) if last is None else last
     by_step = Window.partitionBy(*keys).orderBy(step)
     return (
         changes.where(F.col(step) <= last)

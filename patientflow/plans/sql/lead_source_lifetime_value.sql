@@ -1,7 +1,7 @@
 WITH plans AS (FROM ({{usable_plans}}) WHERE enrollment_date < '2025-06-01'),
 observed AS (
     SELECT patient_id, lead_source, min(enrollment_date) AS first_day,
-        unnest(range(least(date_diff('month', min(enrollment_date), DATE '2025-06-01'), 25)))::INT AS month_offset
+        unnest(range(date_diff('month', min(enrollment_date), DATE '2025-06-01')))::INT AS month_offset
     FROM plans JOIN ({{screened_patients}}) USING (patient_id)
     WHERE lapses_ok
     GROUP BY patient_id, lead_source

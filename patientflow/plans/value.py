@@ -9,18 +9,16 @@ from patientflow.functions.dates import month_of, months_apart
 from patientflow.functions.numbers import null_to_zero, sum_finite
 from patientflow.operators.intervals import fill_levels
 from patientflow.plans.lifecycle import dated_plans
-from patientflow.rules import DEFAULT_TODAY, PLAN_HISTORY_MONTHS, plans_are_reported
+from patientflow.rules import DEFAULT_TODAY, plans_are_reported
 from patientflow.sources.schemas import PLANS, REGISTRATIONS
 from patientflow.sources.tables import Source, read_tables
 
 
-def lead_source_lifetime_value(
-    spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY, months: int = PLAN_HISTORY_MONTHS
-) -> DataFrame:
+def lead_source_lifetime_value(spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """Estimate per lead source what a buyer has spent on plans by each month after their first purchase.
 
     Only whole months count. Each month's ``amount`` is shared among the ``patients`` who have been observed
-    that long, so recent buyers don't drag the later months down.
+    that long, so recent buyers don't drag the later months down. The curve runs as far as the earliest buyer has come.
     """
     plans, registrations = read_tables(spark, source, PLANS, REGISTRATIONS)
     this_month = today.replace(day=1)
@@ -46,7 +44,7 @@ def lead_source_lifetime_value(
     )
     so_far = Window.partitionBy("lead_source").orderBy("month_offset")
     return (
-        fill_levels(changes, ["lead_source"], "month_offset", F.lit(months), levels=["patients"], flows=["amount"])
+        fill_levels(changes, ["lead_source"], "month_offset", None, levels=["patients"], flows=["amount"])
         .where(F.col("patients") > 0)
         .select("lead_source", "month_offset", "patients", "amount")
         .withColumn("value_per_patient", F.sum(F.col("amount") / F.col("patients")).over(so_far))
