@@ -1,72 +1,140 @@
-"""An exact self-join on edit distance that doesn't compare every text with every other.
+"""Finding all texts within two edits of each other, without comparing or pairing all of them.
 
-If two texts are at most two edits apart, one edit is where they first differ and the other where they last
-differ. Deleting at most those two letters from each thus leaves them equal. A text can first differ from another
-only at a *fork*: a place where texts with its beginning go on in different ways. The same holds read backwards.
-A text has few forks however long it is, so it has few such variants, and meets only texts that share one.
+If two texts are at most two edits apart, one edit is where they first differ and the other where they last differ.
+So both fit a *pattern* with a gap at these two places, each for one letter or none; and all texts that fit a pattern
+are within two edits of each other. A text can first differ from another only at a *fork*: a place where texts with its
+beginning go on in different ways. The same holds read backwards. A text has few forks, and so few patterns.
+
+A pattern that many texts fit is a *crowd*, and a text's largest crowd is its *home*. Its neighbours there are given by
+that membership alone. Only those elsewhere are listed as pairs.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patientflow.operators.joins import lookup
 from patientflow.operators.rows import spread_out
-from patientflow.workspace import materialize_with
+from patientflow.workspace import materialize, materialize_with
 
 MOST_EDITS = 2
-# Up to this many, comparing a group's texts directly is cheaper than making their variants.
+# Up to this many texts are paired directly, in a group or in a pattern.
 FEW_TEXTS = 32
-BUCKET = ("variant", "group")
+TEXTS_PER_TILE = 256
 
 
-def similar_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
-    """The pairs of texts in the same group that are at most two edits apart: ``one``, ``other`` and ``edits``.
+@dataclass(frozen=True)
+class Neighbours:
+    """Each text's neighbours, each given once: the other members of its home, and those that it counts in ``pairs``.
 
-    ``texts`` has each text once per group, with a unique ``key``. Each pair comes once, the lower key first.
+    ``crowds`` has ``crowd``, ``key`` and ``is_home``. ``pairs`` has ``one``, ``other``, ``one_counts`` and
+    ``other_counts``. ``nearby`` has rows of ``key``, ``near`` and a bound on their ``edits``, among which are the
+    lowest key within one edit and the lowest within two.
     """
+
+    crowds: DataFrame
+    pairs: DataFrame
+    nearby: DataFrame
+
+
+def similar_texts(texts: DataFrame, group: str, text: str, key: str) -> Neighbours:
+    """The texts in the same group that are at most two edits apart. Each text of a group has one unique ``key``."""
     sizes = texts.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
     is_large = F.col("size") > FEW_TEXTS
     texts = lookup(texts, sizes, group, "inner").select(group, text, key, "size").toDF("group", "text", "key", "size")
     texts, (in_large_groups,) = materialize_with(texts, F.count_if(is_large))
-    pairs = _close_pairs(texts.where(~is_large).withColumn("variant", F.lit(0)))
-    if in_large_groups:
-        variants = spread_out(_variants(texts.where(is_large)), *BUCKET).distinct()
-        pairs = pairs.unionByName(_close_pairs(variants).distinct())
-    return pairs
-
+    close = _compared_directly(texts.where(~is_large))
+    pairs = close.drop("edits").withColumns({"one_counts": F.lit(True), "other_counts": F.lit(True)})
+    nearby = close.select("other", "one", "edits").toDF("key", "near", "edits")
+    if not in_large_groups:
+        return Neighbours(texts.limit(0).selectExpr("0L AS crowd", "key", "true AS is_home"), pairs, nearby)
+    members = materialize(_shared_patterns(texts.where(is_large)))
+    crowds = members.where(is_large).selectExpr("pattern AS crowd", "key", "pattern = home.pattern AS is_home")
+    lowest = members.select("key", "lowest", "edits")
+    return Neighbours(crowds, pairs.union(_pairs_away_from_home(members)), nearby.union(lowest))
 
-def _close_pairs(texts: DataFrame) -> DataFrame:
-    def side(name: str) -> DataFrame:
-        return texts.select(*BUCKET, F.struct("key", "text").alias(name))
 
-    # Spark's size estimate doesn't see that variants multiply rows, so it must not choose a broadcast from it.
+def _compared_directly(texts: DataFrame) -> DataFrame:
+    one, other = (texts.select("group", F.struct("key", "text").alias(side)) for side in ("one", "other"))
     return (
-        side("one")
-        .join(side("other").hint("merge"), list(BUCKET))
+        one.join(other, "group")
         .where(F.col("one.key") < F.col("other.key"))
-        .select(
-            F.col("one.key").alias("one"),
-            F.col("other.key").alias("other"),
-            F.levenshtein("one.text", "other.text", MOST_EDITS).alias("edits"),
-        )
+        .select("one.key", "other.key", F.levenshtein("one.text", "other.text", MOST_EDITS))
+        .toDF("one", "other", "edits")
         .where(F.col("edits") >= 0)
     )
 
 
-def _variants(texts: DataFrame) -> DataFrame:
-    """One row per text and ``variant``: a hash of the text without its letters at ``first`` and ``last``."""
-    text, first, last = F.col("text"), F.col("first"), F.col("last")
-    # The places before and after the text stand for deleting nothing. Two letters in a row are tried as well,
-    # because where a repeat such as 'anan' was lengthened, the last difference comes before the first.
-    firsts = F.array_append("forward_forks", F.lit(0))
-    lasts = F.array_union("backward_forks", F.array(F.length(text) + 1, first + 1))
-    rest = F.concat(F.left(text, first - 1), F.substr(text, first + 1, last - first - 1), F.substr(text, last + 1))
+def _shared_patterns(texts: DataFrame) -> DataFrame:
+    """Each text's shared patterns with their ``size`` and ``lowest`` key, and its own ``crowds`` and ``home``."""
+    members = materialize(_patterns(texts).distinct())
+    patterns = members.groupBy("pattern").agg(F.count("*").alias("size"), F.min("key").alias("lowest"))
+    crowd, of_text = F.when(F.col("size") > FEW_TEXTS, F.struct("size", "pattern")), Window.partitionBy("key")
+    return lookup(members, patterns.where(F.col("size") > 1).hint("merge"), "pattern", "inner").withColumns(
+        {"home": F.max(crowd).over(of_text), "crowds": F.collect_list(crowd["pattern"]).over(of_text)}
+    )
+
+
+def _pairs_away_from_home(members: DataFrame) -> DataFrame:
+    """The pairs in which a text is not in the other's home, found in tiles of bounded size.
+
+    Members with the same home need no pair. So in each pattern only *strangers*, who lack the largest home that
+    any member has, meet the others.
+    """
+    largest = members.groupBy("pattern").agg(F.max("home").alias("largest")).hint("merge")
+    is_stranger = F.coalesce(F.col("home") != F.col("largest"), F.lit(True))
+    members = lookup(members, largest, "pattern").withColumn("is_stranger", is_stranger)
+    mixed = members.where("is_stranger").groupBy("pattern").agg(F.count("*").alias("strangers"))
+    members = lookup(members, materialize(mixed).hint("merge"), "pattern", "inner")
+
+    def tiled(rows: DataFrame, side: str, own: str, across: str) -> DataFrame:
+        own_tiles, tiles_across = (F.ceil(F.col(count) / TEXTS_PER_TILE) for count in (own, across))
+        return rows.select(
+            "pattern",
+            F.pmod(F.xxhash64("key"), own_tiles).alias(f"tile_of_{own}"),
+            F.explode(F.sequence(F.lit(0), tiles_across - 1)).alias(f"tile_of_{across}"),
+            F.struct("key", F.col("home.pattern").alias("home"), "crowds", "is_stranger").alias(side),
+        )
+
+    def end(this: Column, that: Column) -> Column:
+        counts = ~F.array_contains(that["crowds"], this["home"]).eqNullSafe(True)
+        return F.struct(this["key"].alias("key"), counts.alias("counts"))
+
+    tile = ["pattern", "tile_of_strangers", "tile_of_size"]
+    strangers = spread_out(tiled(members.where("is_stranger"), "a", "strangers", "size"), *tile)
+    everyone = spread_out(tiled(members, "b", "size", "strangers"), *tile)
+    a, b = F.col("a"), F.col("b")
+    one, other = (choose(end(a, b), end(b, a)) for choose in (F.least, F.greatest))
+    # Spark's size estimate doesn't see that patterns multiply rows, so it must not choose a broadcast from it.
+    return (
+        strangers.join(everyone.hint("merge"), tile)
+        .where((a["key"] < b["key"]) | ~b["is_stranger"])
+        .where(end(a, b)["counts"] | end(b, a)["counts"])
+        .select(one["key"], other["key"], one["counts"], other["counts"])
+        .toDF("one", "other", "one_counts", "other_counts")
+        .distinct()
+    )
+
+
+def _patterns(texts: DataFrame) -> DataFrame:
+    """Rows of ``key``, a hash of a ``pattern``, and the most ``edits`` between the texts that fit it."""
+    text, head, tail, first_gap, last_gap = map(F.col, ("text", "head", "tail", "first_gap", "last_gap"))
+    # The gaps are also tried side by side, because where a repeat such as 'anan' was lengthened, the last
+    # difference comes before the first. With the last one empty, they stand for a single edit as well.
+    rest = F.length(text) - head - first_gap - last_gap
+    tails = F.array_append(F.transform("backward_forks", lambda place: F.length(text) - place), rest)
+    edits = F.when((tail == rest) & (last_gap == 0), F.lit([1, MOST_EDITS])).otherwise(F.lit([MOST_EDITS]))
+    parts = [F.left(text, head), F.substr(text, head + first_gap + 1, rest - tail), F.right(text, tail)]
     return (
-        spread_out(texts.join(_forks(texts), "key"))
-        .withColumn("first", F.explode(firsts))
-        .withColumn("last", F.explode(lasts))
-        .where(first < last)
-        .select("group", "key", text, F.xxhash64(rest).alias("variant"))
+        spread_out(texts.join(_forks(texts), "key"), "key")
+        .withColumn("head", F.explode(F.transform("forward_forks", lambda place: place - 1)))
+        .withColumn("first_gap", F.explode(F.lit([0, 1])))
+        .withColumn("last_gap", F.explode(F.lit([0, 1])))
+        .withColumn("tail", F.explode(tails))
+        .where(tail.between(0, rest))
+        .withColumn("edits", F.explode(edits))
+        .select("key", F.xxhash64("group", "edits", head, tail, *parts).alias("pattern"), "edits")
     )
 
 

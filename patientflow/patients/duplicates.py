@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.contacts import phone_key, plain_name
-from patientflow.operators.joins import known, lookup
-from patientflow.operators.ordered import in_order, position, running_count
-from patientflow.operators.similar_text import MOST_EDITS, similar_pairs
+from patientflow.operators.joins import flag_listed, known, lookup
+from patientflow.operators.ordered import in_order, running_count
+from patientflow.operators.rows import stack
+from patientflow.operators.similar_text import MOST_EDITS, Neighbours, similar_texts
 from patientflow.sources.schemas import REGISTRATIONS
 from patientflow.sources.tables import Source, read_table
 from patientflow.workspace import materialize
@@ -25,18 +26,14 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
     )
     contacts = known(materialize(contacts), "phone", "name")
     spellings = contacts.groupBy("phone", "name").agg(
-        F.struct(F.count("*").alias("patients"), F.min("patient_id").alias("id")).alias("spelling")
-    )
-    pairs = materialize(
-        similar_pairs(spellings, "phone", "name", "spelling").select(
-            F.least("one", "other")["id"].alias("rarer"), F.greatest("one", "other")["id"].alias("commoner"), "edits"
-        )
+        F.struct(F.min("patient_id").alias("id"), F.count("*").alias("patients")).alias("spelling")
     )
+    neighbours = similar_texts(spellings, "phone", "name", "spelling")
     patients = lookup(contacts, spellings, ["phone", "name"]).select(
         "patient_id", F.col("spelling.id").alias("spelling"), "spelling.patients"
     )
     suspects = materialize(
-        lookup(patients, _nearest_spellings(pairs), "spelling").where("patients > 1 OR nearest IS NOT NULL")
+        lookup(patients, _nearest_spellings(neighbours), "spelling").where("patients > 1 OR nearest IS NOT NULL")
     )
 
     def if_earlier(patient: Column, edits: int) -> Column:
@@ -48,29 +45,45 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
     return (
         known(suspects.withColumn("best", best), "best")
         .select("patient_id", "best.*")
-        .join(_earlier_matches(suspects, pairs), "patient_id")
+        .join(_earlier_matches(suspects, neighbours), "patient_id")
     )
 
 
-def _nearest_spellings(pairs: DataFrame) -> DataFrame:
-    """For each spelling, ``nearest``: the earliest spelling one edit away, and the earliest two edits away."""
-    both_ways = pairs.toDF("spelling", "similar", "edits").unionByName(pairs.toDF("similar", "spelling", "edits"))
-    earliest = [F.min(F.when(F.col("edits") == edits, F.col("similar"))) for edits in range(1, MOST_EDITS + 1)]
-    return both_ways.groupBy("spelling").agg(F.array(*earliest).alias("nearest"))
+def _nearest_spellings(neighbours: Neighbours) -> DataFrame:
+    """For each spelling that has a neighbour, ``nearest``: the earliest spelling within one edit, and within two."""
+    earliest = [F.min(F.when(F.col("edits") <= edits, F.col("near.id"))) for edits in range(1, MOST_EDITS + 1)]
+    both_ends = neighbours.nearby.withColumn("spelling", F.explode(F.array("key.id", "near.id")))
+    return both_ends.groupBy("spelling").agg(F.array(*earliest).alias("nearest"))
 
 
-def _earlier_matches(patients: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Count for each patient the lower ids with the same or a similar spelling.
+def _earlier_matches(patients: DataFrame, neighbours: Neighbours) -> DataFrame:
+    """Count for each patient the lower ids with the same or a similar spelling, by lining patients up by id.
 
-    Every spelling lines its patients up by id. For each similar pair, the patients of the rarer spelling
-    also stand in the line of the commoner one, as guests. A line's own patient matches everyone ahead,
-    and a guest matches the own patients ahead. So a name with very many copies is never multiplied.
+    Every crowd is a line, in which those who are at home there count all ahead. Every spelling is a line too. For each
+    pair, the patients of the rarer spelling stand in the line of the commoner one as guests, so a name with very many
+    copies is never multiplied.
     """
-    own = patients.select("patient_id", F.col("spelling").alias("line"), F.lit(True).alias("is_own"))
-    guests = patients.join(pairs, F.col("spelling") == F.col("rarer")).select(
-        "patient_id", F.col("commoner").alias("line"), F.lit(False).alias("is_own")
-    )
-    counts = {"place": position(), "own_so_far": running_count(F.col("is_own"))}
-    matches = F.when(F.col("is_own"), F.col("place") - 1).otherwise(F.col("own_so_far"))
-    lines = in_order(own.unionByName(guests), ["line"], ["patient_id"], counts)
+    patients = patients.select("patient_id", "spelling")
+    crowds = neighbours.crowds.selectExpr("key.id AS spelling", "crowd", "true AS is_own", "is_home AS counts_own")
+    own = flag_listed(patients, crowds, "spelling", "has_home")
+    own = own.selectExpr("patient_id", "spelling AS host", "true AS is_own", "NOT has_home AS counts_own")
+
+    def visit(guest: str, host: str) -> Column:
+        names = {
+            "spelling": f"{guest}.id",
+            "host": f"{host}.id",
+            "counts_own": f"{guest}_counts",
+            "is_counted": f"{host}_counts",
+        }
+        return F.struct(*(F.col(column).alias(name) for name, column in names.items()))
+
+    by_rarity = F.when(F.col("one.patients") <= F.col("other.patients"), visit("one", "other"))
+    guests = neighbours.pairs.select(by_rarity.otherwise(visit("other", "one")).alias("visit")).select("visit.*")
+    standing = stack([own, patients.join(crowds, "spelling")])
+    counts = {"own": running_count(F.col("is_own")), "guests": running_count(F.col("is_counted"))}
+    lines = stack([standing, patients.join(guests, "spelling")])
+    lines = in_order(lines, ["crowd", "host"], ["patient_id"], counts, sized_by=standing)
+    own_ahead = F.when(F.col("is_own"), F.col("own") - 1).otherwise(F.col("own"))
+    guests_ahead = F.when(F.col("is_own"), F.col("guests")).otherwise(0)
+    matches = F.when(F.col("counts_own"), own_ahead).otherwise(0) + guests_ahead
     return lines.groupBy("patient_id").agg(F.sum(matches).alias("earlier_matches"))

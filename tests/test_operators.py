@@ -16,9 +16,9 @@ from patientflow.operators.intervals import best_covering, disjoint_pieces, fill
 from patientflow.operators.joins import drop_listed, flag_listed, keep_listed, lookup
 from patientflow.operators.rows import COPIES_PER_STEP, repeat_rows, small_frame
 from patientflow.operators.runs import collapse_runs
-from patientflow.operators.similar_text import similar_pairs
+from patientflow.operators.similar_text import Neighbours, similar_texts
 from patientflow.operators.skipping import MOST_LISTED_IDS, days_in, is_near, may_be_among
-from tests.support import in_order, rows_of, settings
+from tests.support import rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -191,15 +191,17 @@ def misspellings(text: str, count: int, random: Random) -> set[str]:
         {text for name in ("asha rao", "kiran kumar das", "bo lin") for text in misspellings(name, 25, Random(2))},
         {"".join(letters) for length in range(1, 7) for letters in product("ab", repeat=length)},
         {f"patient no. {number}" for number in range(0, 1_300, 7)} | misspellings("patient no. 70", 60, Random(3)),
+        {f"no. {number}" for number in Random(4).sample(range(1_200), 450)} | misspellings("no. 70", 30, Random(5)),
     ],
-    ids=["small group", "large group", "all short texts", "word and counter"],
+    ids=["small group", "large group", "all short texts", "word and counter", "overlapping crowds"],
 )
-def test_no_similar_pair_is_missed_or_repeated(spark, texts):
+def test_no_similar_text_is_missed_or_repeated(spark, monkeypatch, texts):
+    monkeypatch.setattr(similar_text, "TEXTS_PER_TILE", 5)
     texts = sorted(texts)
     rows = [("shared", text, key) for key, text in enumerate(texts)] + [("alone", texts[0], -1)]
-    found = similar_pairs(small_frame(spark, rows, "phone string, name string, key int"), "phone", "name", "key")
+    found = similar_texts(small_frame(spark, rows, "phone string, name string, key int"), "phone", "name", "key")
     pairs = ((a, b, edit_distance(one, other)) for (a, one), (b, other) in combinations(enumerate(texts), 2))
-    assert rows_of(found) == in_order(pair for pair in pairs if pair[2] <= 2)
+    assert_neighbours_are(found, [pair for pair in pairs if pair[2] <= 2])
 
 
 def test_two_texts_are_matched_by_their_own_forks_alone(spark, monkeypatch):
@@ -207,12 +209,35 @@ def test_two_texts_are_matched_by_their_own_forks_alone(spark, monkeypatch):
     words = ["".join(letters) for length in range(8) for letters in product("\0🙂", repeat=length)]
     groups = list(combinations(words, 2))
     rows = [(n, text, 2 * n + side) for n, group in enumerate(groups) for side, text in enumerate(group)]
-    found = similar_pairs(small_frame(spark, rows, "phone int, name string, key int"), "phone", "name", "key")
+    found = similar_texts(small_frame(spark, rows, "phone int, name string, key int"), "phone", "name", "key")
     pairs = ((2 * n, 2 * n + 1, edit_distance(*group)) for n, group in enumerate(groups))
-    assert rows_of(found) == [pair for pair in pairs if pair[2] <= 2]
+    assert_neighbours_are(found, [pair for pair in pairs if pair[2] <= 2])
 
 
 def test_long_texts_that_begin_alike_are_not_all_compared(spark):
     names = spark.range(5_000).selectExpr("1 AS phone", "repeat('x', 300) || md5(string(id)) AS name", "id")
     misspelt = names.where("id = 7").selectExpr("phone", "overlay(name PLACING 'y' FROM 150) || 'z' AS name", "-1")
-    assert rows_of(similar_pairs(names.union(misspelt), "phone", "name", "id")) == [(-1, 7, 2)]
+    assert_neighbours_are(similar_texts(names.union(misspelt), "phone", "name", "id"), [(-1, 7, 2)])
+
+
+def test_texts_that_all_match_form_one_crowd_and_no_pairs(spark):
+    endings = product(map(chr, range(0x4E00, 0x4E00 + 64)), repeat=2)
+    rows = [(1, "asha " + "".join(ending), key) for key, ending in enumerate(endings)]
+    found = similar_texts(small_frame(spark, rows, "phone int, name string, key int"), "phone", "name", "key")
+    assert found.pairs.isEmpty()
+    assert rows_of(found.crowds.where("is_home").groupBy("crowd").count(), "count") == [(4_096,)]
+
+
+def assert_neighbours_are(found: Neighbours, close_pairs: list[tuple]) -> None:
+    """Every close pair is given once in each direction, and each text is shown its nearest lower key."""
+    members = found.crowds.selectExpr("crowd", "key AS member")
+    at_home = found.crowds.where("is_home").join(members, "crowd").where("key != member").select("key", "member")
+    pairs = found.pairs.collect()
+    counted = [(a, b) for a, b, counts, _ in pairs if counts] + [(b, a) for a, b, _, counts in pairs if counts]
+    assert sorted(rows_of(at_home) + counted) == sorted(way for a, b, _ in close_pairs for way in ((a, b), (b, a)))
+
+    def nearest(candidates: list[tuple]) -> dict:
+        return {key: (edits, near) for edits, near, key in sorted(candidates, reverse=True) if near < key}
+
+    shown = rows_of(found.nearby.distinct(), "edits", "near", "key")
+    assert nearest(shown) == nearest([(edits, lower, higher) for lower, higher, edits in close_pairs])
