@@ -9,6 +9,8 @@ from patientflow.operators.joins import broadcast_if_few, drop_listed, keep_list
 from patientflow.workspace import materialize_with
 
 MOST_LISTED_IDS = 5_000
+# Bare integers take some 30 bytes each in a broadcast.
+MOST_BROADCAST_IDS = 4_000_000
 
 
 def may_be_among(batch: DataFrame, id_column: str) -> Column:
@@ -21,8 +23,20 @@ def may_be_among(batch: DataFrame, id_column: str) -> Column:
 
 
 def with_ids_of(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose integer id occurs in ``batch``."""
-    return keep_listed(rows.where(may_be_among(batch, id_column)), batch, id_column)
+    """The rows whose integer id occurs in ``batch``. They are shuffled only for a batch of millions of ids."""
+    ids = known(batch, id_column).select(id_column).distinct()
+    ids, (count, *id_range) = materialize_with(ids, F.count("*"), F.min(id_column), F.max(id_column))
+    if count <= MOST_LISTED_IDS:
+        return rows.where(_is_one_of(id_column, [str(number) for (number,) in ids.collect()]))
+    return among_ids(rows.where(F.col(id_column).between(*id_range)), ids, id_column, count)
+
+
+def among_ids(rows: DataFrame, listed: DataFrame, id_column: str, counted_rows: int) -> DataFrame:
+    """The rows whose integer id occurs in ``listed``, whose ids are broadcast if it was counted and found small."""
+    if counted_rows > MOST_BROADCAST_IDS:
+        return keep_listed(rows, listed, id_column)
+    ids = F.broadcast(listed.select(F.col(id_column).alias("_listed")).distinct())
+    return rows.join(ids, F.col(id_column) == F.col("_listed"), "left_semi")
 
 
 def not_yet_in(rows: DataFrame, done: DataFrame, id_column: str) -> DataFrame:

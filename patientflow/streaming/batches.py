@@ -20,15 +20,16 @@ def of_same_patients(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class History:
-    """A table of all rows that have arrived. ``related`` picks from them those that a batch bears on."""
+    """A table with the ``summary`` of every batch so far. ``related`` picks from it the rows that a batch bears on."""
 
     table: StoredTable
     related: Callable[[DataFrame, DataFrame], DataFrame] = of_same_patients
+    summary: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch, and return it together with the related earlier rows."""
         if _lacks(self.table, batch_id):
-            self.table.append(batch, batch_id=batch_id)
+            self.table.append(self.summary(batch), batch_id=batch_id)
         return self.related(self.table.read(), batch) if batch_id > FIRST_BATCH else self.table.read()
 
 

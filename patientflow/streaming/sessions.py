@@ -14,7 +14,7 @@ from patientflow.rules import DEFAULT_TODAY, is_attended, is_missed, report_peri
 from patientflow.sinks.tables import KeyedTable, StoredTable
 from patientflow.sources.schemas import CSR_TERMS, REGISTRATIONS, SESSIONS
 from patientflow.sources.tables import Source, read_stream, read_tables, require_columns
-from patientflow.streaming.batches import History, follow, of_same_patients
+from patientflow.streaming.batches import History, follow
 from patientflow.workspace import target_folder
 
 LATE_ENTRY = timedelta(hours=24)
@@ -82,7 +82,7 @@ def stream_care_episodes(
     """
     folder = target_folder(spark, target)
     table = KeyedTable(spark, f"{folder}/care_episodes", ["patient_id"])
-    history = History(StoredTable(spark, f"{folder}/attended_days", sorted_by=["patient_id"]), _days_of_same_patients)
+    history = History(StoredTable(spark, f"{folder}/attended_days", sorted_by=["patient_id"]), summary=_by_day)
     sessions = known(read_stream(spark, source, SESSIONS), "patient_id", "session_date").where(is_attended())
     days = sessions.select("patient_id", day_of("session_date").alias("day"), F.lit(1).alias("sessions"))
     return follow(days, table, care_episodes, history=history, every=every)
@@ -104,9 +104,5 @@ def care_episodes(attended: DataFrame) -> DataFrame:
     )
 
 
-def _days_of_same_patients(history: DataFrame, batch: DataFrame) -> DataFrame:
-    return of_same_patients(_by_day(history), batch)
-
-
 def _by_day(attended: DataFrame) -> DataFrame:
     return attended.groupBy("patient_id", "day").agg(F.sum("sessions").alias("sessions"))

@@ -1,11 +1,13 @@
 """Properties of the plans that decide whether a job survives large, skewed tables and lost executors."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from patientflow.operators.components import component_roots
 from patientflow.operators.hot_keys import HOT_KEY_SETTING, salted_lookup
 from patientflow.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, lookup
 from patientflow.operators.ordered import in_order, number_rows, position
@@ -16,6 +18,8 @@ from patientflow.reports.visit_report import VISIT_REPORT
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sinks.tables import StoredTable
 from patientflow.streaming.batches import of_same_patients
+from patientflow.streaming.plans import current_plans
+from patientflow.streaming.sessions import care_episodes
 from patientflow.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.support import AS_IF_LARGE, final_plan, settings
 
@@ -74,6 +78,18 @@ def test_a_small_batch_narrows_the_scan_of_its_history(spark, target):
     assert related.count() == MOST_LISTED_IDS
 
 
+@pytest.mark.parametrize("changes", [care_episodes, current_plans])
+def test_a_large_batch_shuffles_only_its_own_patients_history(spark, skewed, target, changes):
+    history = StoredTable(spark, target, sorted_by=["patient_id"])
+    days = (f"DATE '2025-01-01' AS {name}" for name in ("day", "enrollment_date", "due_date"))
+    history.append(spark.range(ROWS).selectExpr("id AS patient_id", "id AS plan_id", "1 AS sessions", *days))
+    changed = changes(of_same_patients(history.read(), spark.range(0, ROWS, 10).toDF("patient_id")))
+    assert changed.count() == ROWS // 10 > MOST_LISTED_IDS
+    # A plan is printed from its last step down to its scans.
+    before_any_shuffle = final_plan(changed).partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"BroadcastHashJoin \[patient_id.*LeftSemi", before_any_shuffle)
+
+
 def test_an_incremental_load_narrows_the_scan_to_new_ids(spark, target):
     spark.range(ROWS).write.parquet(target)
     new = not_yet_in(spark.read.parquet(target), spark.range(ROWS - 10), "id")
@@ -107,11 +123,18 @@ def test_the_visit_report_filters_and_prunes_in_its_scans(spark, sample_tables):
 def test_materialized_rows_lie_in_the_folder_that_the_session_names(spark, tmp_path, as_table):
     with patch.object(spark.conf, "get", return_value=tmp_path.as_uri()) as setting:
         rows = materialize(spark.range(5), as_table=as_table)
-    setting.assert_called_with(CHECKPOINT_SETTING, None)
+    setting.assert_any_call(CHECKPOINT_SETTING, None)
     assert list(tmp_path.rglob("part-*"))
     assert rows.count() == 5
 
 
+def test_a_loop_leaves_only_its_last_scratch_table(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("patientflow-*"))
+    assert component_roots(spark.range(20).selectExpr("id", "id + 1 AS next"), "id", "next").count() == 20
+    assert len(set(shared.glob("patientflow-*")) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark):
     context = spark.sparkContext
     with patch.object(spark.conf, "get", return_value=None), patch.object(context, "master", "yarn"):
