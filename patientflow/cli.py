@@ -77,6 +77,8 @@ def _add_option(command: ArgumentParser, option: inspect.Parameter) -> None:
     elif option.name == "today":
         parsing = {"type": date.fromisoformat, "default": date.today()}
     elif option.name == "crm":
+        command = command.add_mutually_exclusive_group(required=True)
+        command.add_argument("--replay", action="store_true", help="replay the source's responses instead")
         parsing = {"type": _crm_service, "metavar": "URL"}
     elif kind is bool:
         parsing = {"action": "store_true"}

@@ -16,7 +16,7 @@ from patientflow.operators.rows import small_frame, stack
 from patientflow.operators.skipping import with_ids_of
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sinks.folder import Folder
-from patientflow.sources.crm import CRAWL, PAGE, STAGES, Crm, RecordedCrm
+from patientflow.sources.crm import CRAWL, PAGE, REFUSED_STAGE, STAGES, Crm, RecordedCrm
 from patientflow.sources.schemas import LEAD_RESPONSES
 from patientflow.sources.tables import Source, TableFolder, read_table
 from patientflow.workspace import materialize, materialize_with, target_folder
@@ -31,7 +31,7 @@ LONGEST_READ_AHEAD = 10_000
 
 def request_log(responses: DataFrame) -> DataFrame:
     """The responses without their bodies. ``lead_entries`` is the length of a good page, and null for others."""
-    return with_leads(responses).withColumn("lead_entries", F.array_size("leads")).drop("body", "leads", "fault")
+    return _with_lead_entries(responses).drop("body")
 
 
 def page_states(requests: DataFrame, crawls: DataFrame) -> DataFrame:
@@ -66,6 +66,11 @@ def lead_crawl_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return pages.where("is_gap").select(*PAGE, "attempts", "last_status")
 
 
+def unfinished_crawls(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``crawl_id`` of each crawl that lacks a page which the CRM would give."""
+    return lead_crawl_gaps(spark, source).where(F.col("stage_id") != REFUSED_STAGE).select("crawl_id").distinct()
+
+
 def crm_live_fetch(
     spark: SparkSession,
     source: Source,
@@ -86,14 +91,12 @@ def crm_live_fetch(
     crawls = materialize(crm.crawls(spark, today))
     landing = Landing(spark, target_folder(spark, target))
     requests = [materialize(request_log(with_ids_of(landing.responses(), crawls, "crawl_id")))]
-    pages = materialize(page_states(requests[0], crawls))
-    settled = pages.where("is_good").select(*PAGE)
-    wave, (size,) = materialize_with(lookup(pages.where("is_gap").select(*PAGE), crawls, "crawl_id"), F.count("*"))
-    while size:
-        log.info("Asking for %d pages", size)
-        requests.append(materialize(request_log(landing.add(crm.fetch(wave)))))
-        settled = settled.unionByName(wave.select(*PAGE))
-        wave, (size,) = materialize_with(_following_pages(requests[-1], settled), F.count("*"))
+    pages, (goes_on,) = materialize_with(page_states(requests[0], crawls), F.bool_or("is_gap"))
+    wave = lookup(pages.where("is_gap").select(*PAGE), crawls, "crawl_id")
+    while goes_on:
+        answered, goes_on = landing.add(crm.fetch(wave))
+        requests.append(answered)
+        wave = _following_pages(answered, stack([pages.where("is_good"), landing.added()]).select(*PAGE))
     return _progress(page_states(stack(requests), crawls))
 
 
@@ -104,19 +107,31 @@ class Landing:
         self._spark = spark
         self._path = TableFolder(folder).location(LEAD_RESPONSES)
         (self._last_id,) = self.responses().agg(null_to_zero(F.max("request_id"))).first()
+        self._last_id_before = self._last_id
 
     def responses(self) -> DataFrame:
         if not Folder(self._spark, self._path).exists():
             return small_frame(self._spark, [], LEAD_RESPONSES.schema)
         return self._spark.read.schema(LEAD_RESPONSES.schema).parquet(self._path)
 
-    def add(self, answers: DataFrame) -> DataFrame:
-        """Store the answers under rising request ids. Using the returned copy doesn't fetch them again."""
+    def added(self) -> DataFrame:
+        """The responses that this run has landed."""
+        return self.responses().where(F.col("request_id") > self._last_id_before)
+
+    def add(self, answers: DataFrame) -> tuple[DataFrame, bool]:
+        """Store the answers under rising request ids. Return their request log, and whether any page was full."""
         numbered = answers.withColumn("request_id", F.monotonically_increasing_id() + self._last_id + 1)
         last_id = F.coalesce(F.max("request_id"), F.lit(self._last_id))
-        responses, (self._last_id,) = materialize_with(LEAD_RESPONSES.conform(numbered), last_id)
-        responses.write.mode("append").parquet(self._path)
-        return responses
+        responses, (self._last_id, count, full_pages) = materialize_with(
+            _with_lead_entries(LEAD_RESPONSES.conform(numbered)), last_id, F.count("*"), F.count_if(_is_full())
+        )
+        responses.drop("lead_entries").write.mode("append").parquet(self._path)
+        log.info("Landed %d responses", count)
+        return responses.drop("body"), full_pages > 0
+
+
+def _with_lead_entries(responses: DataFrame) -> DataFrame:
+    return with_leads(responses).withColumn("lead_entries", F.array_size("leads")).drop("leads", "fault")
 
 
 def _following_pages(requests: DataFrame, settled: DataFrame) -> DataFrame:

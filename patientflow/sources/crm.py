@@ -21,6 +21,7 @@ from patientflow.operators.joins import keep_listed
 from patientflow.operators.rows import small_frame
 from patientflow.operators.skipping import may_be_among
 from patientflow.sources.schemas import LEAD_RESPONSES
+from patientflow.workspace import materialize
 
 # The CRM's protocol: its stages, its oldest leads, what a request names, and how an answer holds its leads.
 STAGES = range(1, 25)
@@ -37,6 +38,8 @@ LEADS_KEY = "lead_data"
 
 # Statuses that asking again will not change.
 REFUSALS = (400, 401, 403, 404)
+# The stage whose leads the CRM never shows.
+REFUSED_STAGE = 2
 
 PAGE = ("crawl_id", "stage_id", "page_offset")
 CRAWL = StructType([LEAD_RESPONSES.schema[name] for name in ("crawl_id", "from_date", "to_date", "page_limit")])
@@ -110,11 +113,12 @@ class CrmService:
                 return
 
 
-@dataclass(frozen=True)
 class RecordedCrm:
     """Answers each request with the responses that landed for that page before: a dry run without the service."""
 
-    responses: DataFrame
+    def __init__(self, responses: DataFrame):
+        # The recording is read once and stored by offset, so that a wave skips all but its own part.
+        self.responses = materialize(responses.sortWithinPartitions("page_offset"), as_table=True)
 
     def crawls(self, spark: SparkSession, today: date) -> DataFrame:
         due = self.responses.where(self.responses.to_date <= today).select("request_id", *CRAWL.names)
@@ -122,7 +126,7 @@ class RecordedCrm:
 
     def fetch(self, pages: DataFrame) -> DataFrame:
         answers = keep_listed(self.responses.where(may_be_among(pages, "page_offset")), pages, PAGE)
-        return answers.orderBy("request_id").select(*ANSWER.names)
+        return answers.repartition(*PAGE).sortWithinPartitions("request_id").select(*ANSWER.names)
 
 
 def _has_lead_array(body: str | None) -> bool:

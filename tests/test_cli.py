@@ -33,6 +33,13 @@ def test_today_is_the_real_date_and_a_target_is_required():
         build_parser().parse_args(["report_refresh_run", "--source", "tables"])
 
 
+def test_a_crawl_is_replayed_only_on_request():
+    crawl = ["crm_live_fetch", "--source", "tables", "--target", "tables"]
+    assert build_parser().parse_args([*crawl, "--replay"]).crm is None
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(crawl)
+
+
 def test_secrets_come_from_the_environment(spark, monkeypatch):
     # The login and the token are made up for the test.
     sources = []
