@@ -2,31 +2,35 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patientflow import rules
-from patientflow.functions.dates import month_of
+from patientflow.functions.dates import day_of, end_of, month_of
 from patientflow.operators.compare import changed_rows
-from patientflow.operators.joins import flag_listed, lookup
+from patientflow.operators.joins import flag_listed, keep_listed, lookup
 from patientflow.operators.rows import stack
 from patientflow.patients.care_team import ROLE, TEAM_COLUMNS, care_teams
 from patientflow.patients.sponsorship import sponsored_appointments, with_category
-from patientflow.reports.visit_report import (
-    VISIT_REPORT,
-    one_per_phone_and_day,
-    recent_visits,
-    reportable,
-    visit_report,
+from patientflow.reports.visit_report import PHONE_AND_DAY, precedence, visit_report
+from patientflow.sources.schemas import (
+    APPOINTMENTS,
+    ASSIGNMENTS,
+    CSR_TERMS,
+    FEEDBACK,
+    PLANS,
+    PRESCRIPTIONS,
+    REGISTRATIONS,
+    SESSIONS,
 )
-from patientflow.sources.schemas import APPOINTMENTS, ASSIGNMENTS, CSR_TERMS, FEEDBACK, PLANS, REGISTRATIONS, SESSIONS
 from patientflow.sources.tables import Source, read_tables
+from patientflow.workspace import materialize
 
 
 def visit_exclusion_funnel(spark: SparkSession, source: Source, *, today: date = rules.DEFAULT_TODAY) -> DataFrame:
     """Count per hospital the appointments that the visit report keeps, and those that each of its rules removes.
 
-    The kept ones come from the report's own code, so the two cannot drift apart.
+    The kept ones are chosen by the report's own rules, so the two cannot drift apart.
     """
     appointments, registrations, csr_terms = read_tables(spark, source, APPOINTMENTS, REGISTRATIONS, CSR_TERMS)
     ruled_out = (
@@ -34,27 +38,21 @@ def visit_exclusion_funnel(spark: SparkSession, source: Source, *, today: date =
         .when(~rules.is_booked(), "not_booked")
         .when(~rules.has_visit_status(), "status")
     )
-    screened = appointments.select(
-        F.col("_id").alias("appointment_id"), "patient_id", "hosp_name", ruled_out.alias("outcome")
-    )
-    contenders = reportable(recent_visits(appointments, today), registrations, csr_terms).select(
-        "mobile_number", "opd_date", "appointment_date", "patient_id", "appointment_id"
-    )
+    screened = appointments.withColumns({"outcome": ruled_out, "opd_date": day_of("appointment_date")})
+    screened = screened.withColumnRenamed("_id", "appointment_id")
+    patient_fault = F.when(~rules.is_outside_nvf(), "nvf").when(~rules.has_real_name(), "test_name")
     patients = registrations.select(
-        "patient_id", rules.is_outside_nvf().alias("outside_nvf"), rules.has_real_name().alias("real_name")
+        "patient_id", "mobile_number", F.struct(patient_fault.alias("fault")).alias("patient")
     )
+    fault = F.when(F.col("patient").isNull(), "unregistered").when(F.col("sponsored"), "csr_listed")
+    place = F.row_number().over(Window.partitionBy(*PHONE_AND_DAY, "outcome").orderBy(*precedence()))
 
     # Most appointments are ruled out by their own columns and stay out of the joins.
-    visits = lookup(screened.where(F.col("outcome").isNull()), patients, "patient_id")
-    visits = flag_listed(visits, sponsored_appointments(csr_terms), "appointment_id", "sponsored")
-    visits = flag_listed(visits, one_per_phone_and_day(contenders), "appointment_id", "reported").withColumn(
-        "outcome",
-        F.when(F.col("real_name").isNull(), "unregistered")
-        .when(F.col("sponsored"), "csr_listed")
-        .when(~F.col("outside_nvf"), "nvf")
-        .when(~F.col("real_name"), "test_name")
-        .when(F.col("reported"), "reported")
-        .otherwise("same_phone_day"),
+    visits = (
+        lookup(screened.where(F.col("outcome").isNull()), patients, "patient_id")
+        .transform(flag_listed, sponsored_appointments(csr_terms), "appointment_id", "sponsored")
+        .withColumn("outcome", F.coalesce(fault, "patient.fault"))
+        .withColumn("outcome", F.coalesce("outcome", F.when(place == 1, "reported").otherwise("same_phone_day")))
     )
     return (
         stack([screened.where(F.col("outcome").isNotNull()), visits])
@@ -94,7 +92,15 @@ def visit_report_restatement(
     A late visit can add a row, displace a relative's, or turn a patient's later visit from new to old.
     """
     published_on = published_on or today.replace(day=1) - timedelta(days=1)
-    registrations, appointments, csr_terms, prescriptions = read_tables(spark, source, *VISIT_REPORT.tables)
+    registrations, appointments, csr_terms, prescriptions = read_tables(
+        spark, source, REGISTRATIONS, APPOINTMENTS, CSR_TERMS, PRESCRIPTIONS
+    )
+    # Only the patients who share a phone with the patient of a late booking can be affected.
+    appointments = appointments.where(rules.is_booked() & (F.col("appointment_date") < end_of(published_on)))
+    late = appointments.where(rules.is_entered_by(today) != rules.is_entered_by(published_on))
+    phones = keep_listed(registrations, late, "patient_id")
+    registrations = materialize(keep_listed(registrations, phones, "mobile_number", match_nulls=True))
+    appointments = materialize(keep_listed(appointments, registrations, "patient_id"))
 
     def as_known_on(day: date) -> DataFrame:
         entered = appointments.where(rules.is_entered_by(day))

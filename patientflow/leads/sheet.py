@@ -3,6 +3,7 @@
 import logging
 import uuid
 from datetime import date
+from os import PathLike, fspath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,17 @@ from pyspark.sql import functions as F
 from patientflow.functions.dates import day_of, parse_typed_time, start_of
 from patientflow.functions.text import blank_to_null, is_filled, null_to_blank, strip_white_space
 from patientflow.operators.dedup import last_per_key
-from patientflow.operators.joins import known
+from patientflow.operators.joins import known, lookup
 from patientflow.operators.ordered import number_rows
 from patientflow.rules import DEFAULT_TODAY
+from patientflow.sinks.tabs import NumberedTab
 from patientflow.sources.csv_files import read_csv_by_header, write_csv
-from patientflow.sources.schemas import LEAD_SHEET, LEAD_TIMES
-from patientflow.sources.tables import Source, TableFolder, open_source, read_table, require_columns
+from patientflow.sources.schemas import LEAD_HEADER, LEAD_SHEET, LEAD_TIMES, LEADS_TAB
+from patientflow.sources.tables import Source, open_source, read_table, require_columns
 from patientflow.workspace import target_folder
 
 log = logging.getLogger(__name__)
 
-HEADER_ROW = 1
 FINAL_STAGES = ("Won", "Lost")
 
 
@@ -29,7 +30,7 @@ class LeadsTab:
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None):
         self._source = open_source(source)
-        self._copy = TableFolder(target_folder(spark, target)).stored_copy(spark, LEAD_SHEET)
+        self._copy = NumberedTab(spark, target_folder(spark, target), LEADS_TAB)
 
     def read(self) -> DataFrame:
         """The tab's rows. Where there is no tab at all, one is created with the header alone."""
@@ -40,8 +41,9 @@ class LeadsTab:
         self._copy.create_if_absent(LEAD_SHEET.schema)
         return self._copy.read()
 
-    def write(self, rows: DataFrame) -> None:
-        self._copy.replace(rows.select(*LEAD_SHEET.schema.names))
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Publish the eleven columns in the order of ``row_no``, and return a stored copy of the rows."""
+        return self._copy.rewrite(rows, LEAD_HEADER)
 
 
 def trimmed_id() -> Column:
@@ -69,12 +71,26 @@ def lead_sheet_index(spark: SparkSession, source: Source, *, target: str | None
     return row_index(sheet).withColumn("total_records", F.lit(records).cast("bigint"))
 
 
-def load_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
+def import_leads_tab(spark: SparkSession, export: str | PathLike, *, target: str | None = None) -> DataFrame:
+    """Publish a spreadsheet's CSV export, one file or a folder of them in name order, as the Leads tab.
+
+    Cells are found by header name and stay as they are. Each record is returned with its ``sheet_row``, its position
+    from 2, and the ``valid_row``, the last one with its lead id.
+    """
+    cells = read_csv_by_header(spark, fspath(export), LEAD_SHEET.only(*LEAD_HEADER).schema, numbered_as="row_no")
+    rows = NumberedTab(spark, target_folder(spark, target), LEADS_TAB).rewrite(cells.fillna(""), LEAD_HEADER)
+    indexed = lookup(rows.withColumn("id", trimmed_id()), row_index(rows).toDF("id", "valid_row"), "id")
+    return indexed.select(F.col("row_no").alias("sheet_row"), *LEAD_HEADER, "valid_row")
+
+
+def load_sheet_export(spark: SparkSession, folder: str, *, has_row_no: bool = False) -> DataFrame:
     """Load CSV exports of the tab by header name, with trimmed ids and typed times.
 
-    ``bad_times`` counts the row's time cells that are filled in but hold no valid time.
+    Rows are numbered by position unless the export ``has_row_no``. ``bad_times`` counts the row's time cells that are
+    filled in but hold no valid time.
     """
-    cells = read_csv_by_header(spark, folder, LEAD_SHEET.schema).fillna("")
+    columns = LEAD_SHEET if has_row_no else LEAD_SHEET.only(*LEAD_HEADER)
+    cells = read_csv_by_header(spark, folder, columns.schema, numbered_as=None if has_row_no else "row_no").fillna("")
     times = {name: parse_typed_time(F.col(name)) for name in LEAD_TIMES}
     bad_times = sum((is_filled(F.col(name)) & time.isNull()).cast("int") for name, time in times.items())
     return cells.withColumns({"lead_id": strip_white_space(F.col("lead_id")), **times, "bad_times": bad_times})
@@ -85,7 +101,7 @@ def lead_sheet_csv_load(spark: SparkSession, source: Source, *, target: str | No
     folder = f"{target_folder(spark, target)}/lead_exports/{uuid.uuid4().hex}"
     write_csv(read_table(spark, source, LEAD_SHEET), folder)
     log.info("Exported the Leads tab to %s", folder)
-    return load_sheet_export(spark, folder)
+    return load_sheet_export(spark, folder, has_row_no=True)
 
 
 def overdue_callbacks(spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY) -> DataFrame:

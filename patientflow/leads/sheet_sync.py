@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patientflow.leads.crawl import unfinished_crawls
 from patientflow.leads.responses import last_sightings, read_responses, sightings
-from patientflow.leads.sheet import HEADER_ROW, LeadsTab, current_leads, row_index, trimmed_id
+from patientflow.leads.sheet import LeadsTab, current_leads, row_index, trimmed_id
 from patientflow.operators.compare import compare_rows
-from patientflow.operators.joins import drop_listed, flag_listed, known, side_by_side
+from patientflow.operators.joins import drop_listed, flag_listed, keep_listed, known, side_by_side
 from patientflow.operators.ordered import number_rows
 from patientflow.operators.rows import stack
 from patientflow.rules import DEFAULT_TODAY
+from patientflow.sources.csv_files import HEADER_ROW
 from patientflow.sources.schemas import LEAD_DETAILS, LEAD_HEADER, LEAD_RESPONSES, LEAD_SHEET
 from patientflow.sources.tables import Source, read_table, require_columns
 from patientflow.workspace import materialize, materialize_with
@@ -20,6 +22,10 @@ from patientflow.workspace import materialize, materialize_with
 log = logging.getLogger(__name__)
 
 
+class UnfinishedCrawlError(RuntimeError):
+    """A lead's absence proves nothing, since a crawl has not seen all pages."""
+
+
 def crm_rows(responses: DataFrame) -> DataFrame:
     """The row that the tab should have for each lead, going by its last sighting."""
     return last_sightings(sightings(responses, *LEAD_DETAILS)).select(*LEAD_HEADER).fillna("", list(LEAD_DETAILS))
@@ -45,9 +51,7 @@ def lead_sheet_upsert(
         "updated": updated,
         "inserted": inserted.withColumn("row_no", F.col("row_no") + last_row),
     }
-    merged = stack(rows.withColumn("action", F.lit(action)) for action, rows in rows_by_action.items())
-    tab.write(merged)
-    return merged
+    return tab.write(stack(rows.withColumn("action", F.lit(action)) for action, rows in rows_by_action.items()))
 
 
 def removed_leads_delete(
@@ -57,15 +61,19 @@ def removed_leads_delete(
     target: str | None = None,
     today: date = DEFAULT_TODAY,
     since: date | None = None,
+    only_if_finished: bool = False,
 ) -> DataFrame:
     """Delete the rows of leads that the CRM hasn't shown this month, or ``since`` a day, and close the gaps.
 
-    Run it after a complete crawl. If no lead at all was seen, the crawl is taken to have failed and nothing
-    is deleted. Rows without an id stay. The result tells where each original row went.
+    A crawl that has gaps misses leads that still exist, so with ``only_if_finished`` the job fails while any crawl of
+    that time has one. If no lead at all was seen, nothing is deleted. Rows without an id stay. The result tells where
+    each original row went.
     """
     require_columns(spark, source, LEAD_RESPONSES)
     tab = LeadsTab(spark, source, target)
     recent = read_responses(spark, source, since or today.replace(day=1))
+    if only_if_finished and (crawl := keep_listed(unfinished_crawls(spark, source), recent, "crawl_id").first()):
+        raise UnfinishedCrawlError(f"Crawl {crawl.crawl_id} still lacks pages; resume it before deleting leads.")
     current, (leads,) = materialize_with(sightings(recent).select(F.col("lead_id").alias("id")), F.count("*"))
     removed = F.col("id").isNotNull() & ~F.col("is_current")
     if leads == 0:

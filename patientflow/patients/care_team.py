@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import latest_first
 from patientflow.operators.joins import known, lookup
 from patientflow.operators.runs import collapse_runs
-from patientflow.rules import CARE_ROLES, DEFAULT_TODAY
+from patientflow.rules import CARE_ROLES, DEFAULT_TODAY, is_booked
 from patientflow.sources.schemas import APPOINTMENTS, ASSIGNMENTS, PLANS
 from patientflow.sources.tables import Source, read_table, read_tables
 from patientflow.workspace import materialize
@@ -23,11 +23,15 @@ def care_teams(assignments: DataFrame, quotes: DataFrame) -> DataFrame:
     The plan report takes the appointments as ``quotes``.
     """
     quoted = known(quotes, "patient_id", "patient_rpp_id").select("patient_id", "patient_rpp_id").distinct()
-    return (
-        lookup(quoted, _holders_by_plan(assignments), "patient_rpp_id", "inner")
-        .groupBy("patient_id")
-        .agg(*(F.min(role)[NAME].alias(column) for role, column in TEAM_COLUMNS.items()))
-    )
+    return lookup(quoted, _holders_by_plan(assignments), "patient_rpp_id", "inner").groupBy("patient_id").agg(*_team())
+
+
+def teams_and_bookings(assignments: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Each patient's care team, and ``has_booking``, which is true or null, from one pass over the appointments."""
+    quoted = known(appointments, "patient_id").groupBy("patient_id", "patient_rpp_id")
+    quoted = quoted.agg(F.max(F.when(is_booked(), True)).alias("has_booking"))
+    staffed = lookup(quoted, _holders_by_plan(assignments), "patient_rpp_id")
+    return staffed.groupBy("patient_id").agg(*_team(), F.max("has_booking").alias("has_booking"))
 
 
 def care_team_by_patient(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,6 +78,10 @@ def clinician_caseload(spark: SparkSession, source: Source, *, today: date = DEF
     )
 
 
+def _team() -> list[Column]:
+    return [F.min(role)[NAME].alias(column) for role, column in TEAM_COLUMNS.items()]
+
+
 def _holders_by_plan(assignments: DataFrame) -> DataFrame:
     """One row per plan number, with a column for each role that holds its strongest claim, or null.
 

@@ -29,6 +29,7 @@ FEEDBACK_HEADER = (
     "updated_by_user_id",
     "category_type",
 )
+CATEGORY_TABLES = (REGISTRATIONS.only("patient_id", "lead_source", "is_nvf_facility"), CSR_TERMS.only("patientid"))
 
 
 def session_report(
@@ -54,13 +55,15 @@ def _categorized(rows: DataFrame, registrations: DataFrame, csr_terms: DataFrame
 
 SESSION_REPORT = Report(
     "Session",
-    (SESSIONS, REGISTRATIONS, CSR_TERMS),
+    "session_date",
+    (SESSIONS.without("date_created"), *CATEGORY_TABLES),
     session_report,
     partial(typed_cells, dates=["session_date"], numbers=["created_by_user_id"]),
 )
 FEEDBACK_REPORT = Report(
     "Feedback",
-    (FEEDBACK, REGISTRATIONS, CSR_TERMS),
+    "feedback_date",
+    (FEEDBACK.without("date_created"), *CATEGORY_TABLES),
     feedback_report,
     partial(typed_cells, dates=["feedback_date"], numbers=["updated_by_user_id"]),
 )

@@ -9,7 +9,7 @@ from patientflow.functions.cells import typed_cells
 from patientflow.functions.numbers import parse_bigint, round_to_bigint
 from patientflow.operators.dedup import first_per_key
 from patientflow.operators.joins import drop_listed, lookup, side_by_side
-from patientflow.patients.care_team import care_teams
+from patientflow.patients.care_team import teams_and_bookings
 from patientflow.patients.diagnoses import shown_diagnoses
 from patientflow.patients.sponsorship import has_paid_plan, sponsored_plans
 from patientflow.plans.acquisition import acquisition_path
@@ -19,7 +19,6 @@ from patientflow.reports.publishing import Report
 from patientflow.rules import DEFAULT_TODAY, enrolments_are_reported, plans_are_reported
 from patientflow.sources.schemas import APPOINTMENTS, ASSIGNMENTS, CSR_TERMS, DIAGNOSES, PLANS, REGISTRATIONS
 from patientflow.sources.tables import Source, read_tables, require_columns
-from patientflow.visits.history import first_bookings
 from patientflow.workspace import materialize, target_folder
 
 # The tab's columns from left to right, and those that need a format of their own.
@@ -72,9 +71,8 @@ def plan_report(
     """
     patients = side_by_side(
         registrations.where(plans_are_reported()).drop("amount"),
-        care_teams(assignments, appointments),
+        teams_and_bookings(assignments, appointments),
         shown_diagnoses(diagnoses),
-        first_bookings(appointments),
         plans.groupBy("patient_id").agg(has_paid_plan(), F.max("enrollment_date").alias("last_enrolment")),
         on="patient_id",
     )
@@ -118,7 +116,18 @@ def plan_cells(rows: DataFrame) -> DataFrame:
 
 
 PLAN_REPORT = Report(
-    "RPP", (REGISTRATIONS, PLANS, APPOINTMENTS, ASSIGNMENTS, DIAGNOSES, CSR_TERMS), plan_report, plan_cells
+    "RPP",
+    "enrollment_date",
+    (
+        REGISTRATIONS.without("amount", "date_created"),
+        PLANS.without("patient_rpp_id", "date_created"),
+        APPOINTMENTS.only("patient_id", "patient_rpp_id", "appointment_time_slot"),
+        ASSIGNMENTS,
+        DIAGNOSES,
+        CSR_TERMS.only("rppobjectid"),
+    ),
+    plan_report,
+    plan_cells,
 )
 
 

@@ -14,9 +14,13 @@ from patientflow.workspace import target_folder
 
 @dataclass(frozen=True)
 class Report:
-    """``build`` takes the ``tables`` in order and today's date; ``format`` turns its rows into cells."""
+    """``build`` takes the ``tables`` in order and today's date; ``format`` turns its rows into cells.
+
+    The tables declare just the columns that the report needs. Its own column ``day`` dates a row.
+    """
 
     tab: str
+    day: str
     tables: tuple[Table, ...]
     build: Callable[..., DataFrame]
     format: Callable[[DataFrame], DataFrame]
@@ -33,4 +37,4 @@ class Report:
         require_columns(spark, source, *self.tables)
         workbook = target_folder(spark, target)
         cells = self.format(self.rows(spark, source, today))
-        return Tab(spark, workbook, self.tab).read() if self.publish(cells, workbook) else cells.limit(0)
+        return Tab(spark, workbook, self.tab).read_untouched() if self.publish(cells, workbook) else cells.limit(0)

@@ -9,7 +9,7 @@ from patientflow.functions.cells import text_cells
 from patientflow.functions.dates import latest_first
 from patientflow.functions.numbers import parse_bigint, round_to_bigint
 from patientflow.functions.text import yes_or_no
-from patientflow.operators.dedup import first_per_key
+from patientflow.operators.dedup import Order, first_per_key
 from patientflow.operators.joins import drop_listed, lookup, side_by_side
 from patientflow.patients.sponsorship import sponsored_appointments
 from patientflow.reports.publishing import Report
@@ -18,6 +18,8 @@ from patientflow.sources.schemas import APPOINTMENTS, CSR_TERMS, PRESCRIPTIONS,
 from patientflow.sources.tables import Source
 from patientflow.visits.history import dated_visits, first_bookings, is_repeat_visit, visit_status
 
+PHONE_AND_DAY = ("mobile_number", "opd_date")
+
 
 def recent_visits(appointments: DataFrame, today: date) -> DataFrame:
     """The visits of the report period."""
@@ -32,8 +34,12 @@ def reportable(visits: DataFrame, patients: DataFrame, csr_terms: DataFrame) ->
 
 def one_per_phone_and_day(visits: DataFrame, **totals: Column) -> DataFrame:
     """Keep the day's latest visit for each phone. Relatives who share a phone, and all without one, compete."""
-    order = [latest_first("appointment_date"), "patient_id", "appointment_id"]
-    return first_per_key(visits, ["mobile_number", "opd_date"], order, **totals)
+    return first_per_key(visits, PHONE_AND_DAY, precedence(), **totals)
+
+
+def precedence() -> Order:
+    """The order in which the visits of one phone and day claim its row."""
+    return [latest_first("appointment_date"), "patient_id", "appointment_id"]
 
 
 def visit_report(
@@ -67,7 +73,17 @@ def visit_report(
 
 
 VISIT_REPORT = Report(
-    "OPD", (REGISTRATIONS, APPOINTMENTS, CSR_TERMS, PRESCRIPTIONS), visit_report, text_cells, keep_if_empty=True
+    "OPD",
+    "opd_date",
+    (
+        REGISTRATIONS.without("is_nvf_support_revoked", "date_created"),
+        APPOINTMENTS.without("patient_rpp_id", "date_created"),
+        CSR_TERMS.only("appointmentobjectid"),
+        PRESCRIPTIONS.without("date_created"),
+    ),
+    visit_report,
+    text_cells,
+    keep_if_empty=True,
 )
 
 

@@ -1,19 +1,24 @@
 """Spreadsheet tabs, stored as CSV files with a header that a spreadsheet can import."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patientflow.operators.joins import side_by_side
+from patientflow.operators.ordered import number_rows
 from patientflow.sinks.tables import StoredTable
-from patientflow.sources.csv_files import read_csv, write_csv
+from patientflow.sources.csv_files import DIALECT, HEADER_ROW, read_csv, read_csv_by_header, write_csv
+from patientflow.workspace import materialize_with
 
 log = logging.getLogger(__name__)
 
 
 class Tab(StoredTable):
-    """The tab ``name`` in the folder ``workbook``.
+    """The tab ``name`` in the folder ``workbook``. Its columns are read by header name, since people may move them.
 
     As in a spreadsheet, null and '' are the same empty cell, which text columns read back as ''.
     With ``exact`` they stay apart, for a tab that is edited and must keep its other cells as they are.
@@ -35,9 +40,73 @@ class Tab(StoredTable):
             log.info("Published %d rows as tab %s", layer.rows, self.name)
         return layer.rows
 
+    def read_untouched(self) -> DataFrame:
+        """The rows of a tab that was published a moment ago, without the cost of looking at its headers."""
+        return self._filled(read_csv(self.spark, self.folders(), StructType.fromJson(self.version().schema)))
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         write_csv(rows, folder, quote_empty_text=self.exact)
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        cells = read_csv(self.spark, folders, schema)
+        return self._filled(read_csv_by_header(self.spark, folders, schema))
+
+    def _filled(self, cells: DataFrame) -> DataFrame:
         return cells if self.exact else cells.fillna("")
+
+
+class NumberedTab(Tab):
+    """A tab that people edit, whose rows are read and written with a ``row_no``.
+
+    The number is no column of the files but the row's position in them. Only where the numbers have gaps are they
+    kept, in a table beside the files.
+    """
+
+    def __init__(self, spark: SparkSession, workbook: str, name: str):
+        super().__init__(spark, workbook, name, exact=True)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        found = self.version(version)
+        if found.number == 0:
+            raise FileNotFoundError(f"{self.path} holds no such version of a tab.")
+        folders = [self._location(layer.folder) for layer in found.layers]
+        rows = read_csv_by_header(self.spark, folders, StructType.fromJson(found.schema), numbered_as="row_no")
+        if not found.notes.get("row_numbers"):
+            return rows
+        numbers = self.spark.read.parquet(self._location(found.notes["row_numbers"])).toDF("row_no", "kept")
+        return side_by_side(rows, numbers, on="row_no").withColumn("row_no", F.coalesce("kept", "row_no")).drop("kept")
+
+    def replace(self, rows: DataFrame, **notes: object) -> int:
+        self.rewrite(rows, rows.drop("row_no").columns, **notes)
+        return self.version().layers[0].rows
+
+    def rewrite(self, rows: DataFrame, header: Sequence[str], **notes: object) -> DataFrame:
+        """Make these columns of ``rows`` the whole tab. Using the returned copy doesn't compute the rows again."""
+        rows, (count, *ends) = materialize_with(rows, F.count("*"), F.min("row_no"), F.max("row_no"))
+        numbers = uuid.uuid4().hex if count and ends != [HEADER_ROW + 1, HEADER_ROW + count] else None
+        if numbers:
+            places = number_rows(rows.select("row_no"), "place", ["row_no"])
+            by_position = places.select((F.col("place") + HEADER_ROW).alias("position"), "row_no")
+            by_position.write.parquet(self._location(numbers))
+        super().replace(rows.orderBy("row_no").select(*header), row_numbers=numbers, **notes)
+        return rows
+
+    def unused_folders(self) -> list[str]:
+        numbers = self.version().notes.get("row_numbers")
+        return [folder for folder in super().unused_folders() if folder != self._location(numbers)]
+
+
+class PagedTab(Tab):
+    """A tab too large for one sheet, as a folder ``page_no=N`` with one file for each page.
+
+    It is published from cells with a ``page_no`` and a ``row_no``, and all its pages are replaced at once.
+    """
+
+    def publish(self, cells: DataFrame, *, keep_if_empty: bool = False) -> int:
+        in_order = cells.repartition("page_no").sortWithinPartitions("page_no", "row_no").drop("row_no")
+        return super().publish(in_order, keep_if_empty=keep_if_empty)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy("page_no").options(**DIALECT, emptyValue="", maxRecordsPerFile=0).csv(folder)
+
+    def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self._filled(read_csv(self.spark, folders, schema, enforceSchema="false"))

@@ -1,17 +1,18 @@
 """CSV as spreadsheets exchange it: a header line, doubled quotes, and line breaks inside quoted cells."""
 
 import csv
-import re
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
+from patientflow.operators.joins import keep_listed
+from patientflow.operators.ordered import number_rows
 from patientflow.operators.rows import small_frame, stack
+from patientflow.sources.schemas import TEXT
+from patientflow.workspace import materialize, materialize_with
 
 DIALECT = {
     "header": "true",
@@ -22,6 +23,9 @@ DIALECT = {
 }
 # A file with line breaks inside cells is read by one task, and a spreadsheet cannot open a large one either.
 ROWS_PER_FILE = 400_000
+HEADER_ROW = 1
+MOST_HEADERS = 200
+FILE, RECORD, BROKEN = "_file", "_record", "_broken"
 
 
 class HeaderError(ValueError):
@@ -34,37 +38,53 @@ def write_csv(rows: DataFrame, folder: str, *, quote_empty_text: bool = False) -
     rows.write.options(**DIALECT, emptyValue=empty_text, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, **options: str) -> DataFrame:
     """Read files with the columns of ``schema`` in its order. An empty cell is null, a quoted empty cell ''."""
     # By default both kinds of empty cell equal the text for null. No cell can equal a random one.
-    options = {**DIALECT, "lineSep": line_end, "nullValue": uuid.uuid4().hex, "multiLine": "true", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(list(paths))
+    options = {**DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": "true", "mode": "FAILFAST", **options}
+    return spark.read.schema(schema).options(**options).csv(paths)
 
 
-def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, *, numbered_as: str | None = None
+) -> DataFrame:
     """Read the columns of ``schema`` from files that may order them differently and have others besides.
 
-    Spark matches CSV columns by position, so the files are grouped by their header line first.
+    Spark matches CSV columns by position, so the files of each distinct header line are read on their own.
+    ``numbered_as`` adds the row that each record has in a sheet, from 2, taking the files in the order of their names.
     """
-    files_by_header = defaultdict(list)
-    for file, line in _header_lines(spark, folder).collect():
-        files_by_header[line].append(unquote(file))
+    files = materialize(_header_lines(spark, paths))
+    headers = files.groupBy("header").agg(F.min(FILE), F.max(FILE)).take(MOST_HEADERS + 1)
+    if len(headers) > MOST_HEADERS:
+        raise HeaderError(f"The files start with over {MOST_HEADERS} different lines; they seem to have no header.")
 
-    def read_group(line: str, files: list[str]) -> DataFrame:
+    def read_group(line: str, first_file: str, last_file: str) -> DataFrame:
         names = next(csv.reader([line]))
         if wrong := [name for name in schema.names if names.count(name) != 1]:
-            raise HeaderError(f"The header of {files[0]} must have each of these names exactly once: {wrong}")
-        wanted = {field.name: field for field in schema}
-        fields = [wanted.get(name, StructField(f"_{n}", StringType())) for n, name in enumerate(names)]
-        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+            raise HeaderError(f"The header of {first_file} must have each of these names exactly once: {wrong}")
+        fields = [schema[name] if name in schema.names else StructField(f"_{n}", TEXT) for n, name in enumerate(names)]
+        lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN}
         line_end = "\r\n" if line.endswith("\r") else "\n"
-        return read_csv(spark, literal_paths, StructType(fields), line_end).select(*schema.names)
-
-    return stack([small_frame(spark, [], schema), *(read_group(*group) for group in files_by_header.items())])
-
-
-def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file with its path and first line."""
-    lines = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
-    return numbered.groupBy("file_path").agg(F.min_by("value", "line_no"))
+        rows = read_csv(spark, paths, StructType(fields).add(BROKEN, TEXT), lineSep=line_end, **lenient)
+        rows = rows.withColumn(FILE, F.col("_metadata.file_path")).where(F.col(FILE).between(first_file, last_file))
+        rows = rows.withColumn(RECORD, F.monotonically_increasing_id())
+        if len(headers) > 1:
+            rows = keep_listed(rows, files.where(F.col("header") == line), FILE)
+        return rows.select(*schema.names, FILE, RECORD, BROKEN)
+
+    nothing = small_frame(spark, [], StructType(list(schema)).add(FILE, TEXT).add(RECORD, "long").add(BROKEN, TEXT))
+    rows = stack([nothing, *(read_group(*header) for header in headers)])
+    rows, (broken_file,) = materialize_with(rows, F.min(F.when(F.col(BROKEN).isNotNull(), F.col(FILE))))
+    if broken_file:
+        raise ValueError(f"A record of {broken_file} doesn't fit its header.")
+    if numbered_as is None:
+        return rows.select(*schema.names)
+    numbered = number_rows(rows, numbered_as, [FILE, RECORD])
+    return numbered.select((F.col(numbered_as) + HEADER_ROW).alias(numbered_as), *schema.names)
+
+
+def _header_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row per file with its path and its first line as ``header``."""
+    lines = spark.read.text(paths, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    numbered = lines.withColumns({FILE: F.col("_metadata.file_path"), RECORD: F.monotonically_increasing_id()})
+    return numbered.groupBy(FILE).agg(F.min_by("value", RECORD).alias("header"))

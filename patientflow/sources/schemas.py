@@ -1,6 +1,6 @@
 """Declared schemas of the source tables. Apart from each table's own id, any value may be null."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -17,6 +17,13 @@ class Table:
     split_by: str
     schema: T.StructType
 
+    def only(self, *columns: str) -> "Table":
+        """The table as a job sees it that needs just these columns."""
+        return replace(self, schema=T.StructType([self.schema[name] for name in columns]))
+
+    def without(self, *columns: str) -> "Table":
+        return self.only(*(name for name in self.schema.names if name not in columns))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, cast to the declared types."""
         return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in self.schema))
@@ -60,7 +67,7 @@ PLANS = _table(
 )
 APPOINTMENTS = _table(
     "patient_appointment",
-    "date_created",
+    "appointment_date",
     _id=TEXT,
     patient_id=BIGINT,
     patient_rpp_id=BIGINT,
@@ -94,7 +101,7 @@ DIAGNOSES = _table(
 )
 SESSIONS = _table(
     "patient_session",
-    "date_created",
+    "session_date",
     patient_id=BIGINT,
     session_date=TIME,
     is_absent=FLAG,
@@ -103,7 +110,7 @@ SESSIONS = _table(
 )
 FEEDBACK = _table(
     "patient_feedback",
-    "date_created",
+    "feedback_date",
     patient_id=BIGINT,
     hosp_name=TEXT,
     feedback_date=TIME,
@@ -122,6 +129,19 @@ CLINIC_TABLES = (
     SESSIONS,
     FEEDBACK,
 )
+# The column by which each other table refers to a registered patient.
+PATIENT_COLUMNS = {
+    **dict.fromkeys((PLANS, APPOINTMENTS, PRESCRIPTIONS, DIAGNOSES, SESSIONS, FEEDBACK), "patient_id"),
+    CSR_TERMS: "patientid",
+}
+# A feed of changes to appointments. Each row is a version of one; a deletion needs no values but the id.
+APPOINTMENT_CHANGES = _table(
+    "appointment_changes",
+    "version",
+    **{field.name: field.dataType for field in APPOINTMENTS.schema},
+    version=BIGINT,
+    is_deleted=FLAG,
+)
 
 # The Leads tab and its header, from left to right. The CRM's lead objects use the same names as keys.
 LEADS_TAB = "Leads"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patientflow.sinks.folder import Folder
 from patientflow.sinks.tables import StoredTable
-from patientflow.sinks.tabs import Tab
+from patientflow.sinks.tabs import NumberedTab
 from patientflow.sources.database import Database
 from patientflow.sources.schemas import LEAD_SHEET, LEADS_TAB, Table
 from patientflow.workspace import run_together
@@ -47,8 +47,8 @@ class TableFolder:
         return f"{self.path}/{table.name}.parquet"
 
     def stored_copy(self, spark: SparkSession, table: Table) -> StoredTable:
-        if table == LEAD_SHEET:
-            return Tab(spark, self.path, LEADS_TAB, exact=True)
+        if table.name == LEAD_SHEET.name:
+            return NumberedTab(spark, self.path, LEADS_TAB)
         return StoredTable(spark, f"{self.path}/{table.name}")
 
     def has(self, spark: SparkSession, table: Table) -> bool:
@@ -60,7 +60,9 @@ class TableFolder:
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         copy = self.stored_copy(spark, table)
-        return copy.read() if copy.exists() else spark.read.schema(table.schema).parquet(self.location(table))
+        if copy.exists():
+            return copy.read().select(*table.schema.names)
+        return spark.read.schema(table.schema).parquet(self.location(table))
 
     def read_stream(self, spark: SparkSession, table: Table) -> DataFrame:
         if self.stored_copy(spark, table).exists():
@@ -127,13 +129,12 @@ def read_stream(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 def require_columns(spark: SparkSession, source: Source, *tables: Table) -> None:
     """Fail if a table lacks a declared column, which a read of Parquet files would quietly fill with nulls."""
-    opened = open_source(source)
-    found = run_together(spark, lambda table: {name.lower() for name in opened.columns(spark, table)}, tables)
-    missing = [
-        f"{table.name}.{name}"
-        for table, columns in zip(tables, found, strict=True)
-        for name in table.schema.names
-        if name not in columns
-    ]
-    if missing:
+    by_table = run_together(spark, lambda table: missing_columns(spark, source, table), tables)
+    if missing := dict.fromkeys(name for names in by_table for name in names):
         raise MissingColumnsError(f"The source lacks these columns: {', '.join(missing)}")
+
+
+def missing_columns(spark: SparkSession, source: Source, table: Table) -> list[str]:
+    """The declared columns that the source's table lacks, each as ``table.column``."""
+    found = {name.lower() for name in open_source(source).columns(spark, table)}
+    return [f"{table.name}.{name}" for name in table.schema.names if name not in found]

@@ -51,3 +51,16 @@ def response(request_id: int, body: object, **columns: object) -> dict[str, obje
         "body": json.dumps({"lead_data": body}) if isinstance(body, list) else body,
         **columns,
     }
+
+
+def crawl(crawl_id: int, day: str, leads: list) -> list[dict]:
+    """The first pages of all stages but the refused one. Only stage 3 has leads; two of them fill its page."""
+    return [
+        response(100 * crawl_id + stage, leads if stage == 3 else [], crawl_id=crawl_id, fetched_at=day, stage_id=stage)
+        for stage in range(1, 25)
+        if stage != 2
+    ]
+
+
+def sheet_rows(*cells: dict) -> list[dict]:
+    return [{"row_no": row_no, **row} for row_no, row in enumerate(cells, 2)]
