@@ -1,15 +1,19 @@
 """The clinic database, read over several JDBC connections at once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 from itertools import pairwise
+from numbers import Number
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 
-from patientflow.sources.schemas import CLINIC_TABLES, TIME, Table
+from patientflow.sources.schemas import CLINIC_TABLES, Table
 
 READ_PROPERTIES = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+# The class of SQL states for a table that does not exist or may not be read.
+NO_ACCESS_STATES = "42"
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,13 @@ class Database:
     renamed: Mapping[str, str] = field(default_factory=dict)
 
     def has(self, spark: SparkSession, table: Table) -> bool:
-        """The Leads tab and the CRM's responses live elsewhere."""
-        return table in CLINIC_TABLES
+        """Whether this login can read the table. The Leads tab and the CRM's responses live elsewhere."""
+        try:
+            return table.name in (own.name for own in CLINIC_TABLES) and bool(self.columns(spark, table))
+        except (Py4JJavaError, CapturedException) as error:
+            if any(state.startswith(NO_ACCESS_STATES) for state in _sql_states(error)):
+                return False
+            raise
 
     def columns(self, spark: SparkSession, table: Table) -> list[str]:
         return self._scan(spark, self._qualified(table)).columns
@@ -38,17 +47,24 @@ class Database:
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         return table.conform(self._scan(spark, self._qualified(table), self._parts(spark, table)))
 
-    def _parts(self, spark: SparkSession, table: Table) -> list[str]:
-        """One SQL condition for each connection. Every row meets exactly one, even if it is written meanwhile."""
+    def _parts(self, spark: SparkSession, table: Table) -> list[str] | None:
+        """A range for each connection, which an index can serve. Every row is in one, even if written meanwhile."""
         stored_names = {declared: stored for stored, declared in self.renamed.items()}
         column = _quoted(stored_names.get(table.split_by, table.split_by))
-        if table.schema[table.split_by].dataType == TIME:
-            extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._qualified(table)}) extremes"
-            first, *others = _time_ranges(column, *self._scan(spark, extremes).first(), self.connections)
-        else:
-            # Ranges would not do for ids: one stray value far from the rest puts all others in the same range.
-            first, *others = (f"ABS(MOD({column}, {self.connections})) = {n}" for n in range(self.connections))
-        return [f"{first} OR {column} IS NULL", *others]
+        cuts = table.split_by in self.columns(spark, table) and self._quantiles(spark, self._qualified(table), column)
+        if not cuts:
+            return None
+        inner = [f"{column} > {start} AND {column} <= {end}" for start, end in pairwise(cuts)]
+        return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
+
+    def _quantiles(self, spark: SparkSession, relation: str, column: str) -> list[str]:
+        """Constants that cut the column into equal shares, however far a few stray values lie from the rest."""
+        (count,) = self._scan(spark, f"(SELECT COUNT({column}) AS known FROM {relation}) counted").first()
+        ordered = f"SELECT {column} FROM {relation} WHERE {column} IS NOT NULL ORDER BY {column}"
+        numbered = f"SELECT {column}, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
+        at_cuts = f"MOD(place, {count // self.connections + 1}) = 0 AND place < {count}"
+        cuts = self._scan(spark, f"(SELECT {column} FROM ({numbered}) numbered WHERE {at_cuts}) cuts").collect()
+        return [str(cut) if isinstance(cut, Number) else _quoted(str(cut), "'") for (cut,) in sorted(set(cuts))]
 
     def _scan(self, spark: SparkSession, relation: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {**READ_PROPERTIES, **self.properties}
@@ -59,14 +75,13 @@ class Database:
         return f"{_quoted(self.schema)}.{_quoted(table.name)}"
 
 
-def _time_ranges(column: str, low: datetime | None, high: datetime | None, parts: int) -> list[str]:
-    """Up to ``parts`` conditions for equally long stretches of time, of which the outer ones are open."""
-    cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)}) if low else []
-    if not cuts:
-        return [f"{column} IS NOT NULL"]
-    inner = [f"{column} >= '{start}' AND {column} < '{end}'" for start, end in pairwise(cuts)]
-    return [f"{column} < '{cuts[0]}'", *inner, f"{column} >= '{cuts[-1]}'"]
+def _sql_states(error: Py4JJavaError | CapturedException) -> Iterator[str]:
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            yield cause.getSQLState() or ""
+        cause = cause.getCause()
 
 
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+def _quoted(text: str, quote: str = '"') -> str:
+    return quote + text.replace(quote, 2 * quote) + quote

@@ -69,11 +69,19 @@ def test_stray_ids_do_not_unbalance_the_connections(spark, source):
     assert rows_of(sizes.agg(F.sum("count"), F.max("count"))) == [(len(ids), 12)]
 
 
-def test_a_table_without_any_entry_time_is_read_whole(spark, source):
+def test_a_table_without_any_time_to_split_by_is_read_whole(spark, source):
     rows = read_table(spark, source({SESSIONS: [{"patient_id": 1}]}), SESSIONS)
     assert rows_of(read_table(spark, database_with(rows, SESSIONS), SESSIONS)) == rows_of(rows)
 
 
+def test_a_restricted_database_gives_what_it_has(spark, awkward):
+    needed = PRESCRIPTIONS.only("patient_id", "suggest_rpp")
+    rows = read_table(spark, awkward, needed)
+    database = Database(database_with(rows, needed))
+    assert database.has(spark, needed) and not database.has(spark, SESSIONS)
+    assert rows_of(read_table(spark, database, needed)) == rows_of(rows)
+
+
 def test_a_database_is_no_stream_and_hides_its_login(spark):
     database = Database("jdbc:none:made-up-secret", {"password": "made-up-secret"})
     assert "secret" not in repr(database)
@@ -95,3 +103,9 @@ def test_an_export_whose_header_lacks_or_repeats_a_name_is_rejected(spark, tmp_p
     (tmp_path / "bad.csv").write_text(f"{header}\n")
     with pytest.raises(HeaderError, match=r"bad\.csv.*\['note'\]"):
         read_csv_by_header(spark, str(tmp_path), StructType.fromDDL(EXPORT))
+
+
+def test_a_record_that_does_not_fit_its_header_is_rejected(spark, tmp_path):
+    (tmp_path / "ragged.csv").write_text("id,note\n1,a\n2,b,c\n")
+    with pytest.raises(ValueError, match=r"ragged\.csv doesn't fit"):
+        read_csv_by_header(spark, str(tmp_path), StructType.fromDDL(EXPORT))
