@@ -7,23 +7,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientflow.functions.dates import month_of, whole_month
 from patientflow.functions.json_tokens import is_integer, is_object, token_members, token_text, token_type
-from patientflow.leads.responses import PLACE, each_entry, read_responses, succeeded
-from patientflow.operators.rows import with_costly_column
+from patientflow.leads.responses import PLACE, entry_tokens, read_responses, succeeded
+from patientflow.operators.joins import known
+from patientflow.operators.rows import stack, with_costly_column
 from patientflow.operators.skipping import not_yet_in
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import LEAD_RESPONSES
 from patientflow.sources.tables import Source, require_columns
-from patientflow.workspace import materialize, target_folder
+from patientflow.workspace import materialize_with, target_folder
 
-OTHER_FIELDS = "other_fields"
-# Objects nested deeper than this are kept whole, as JSON text.
-DEEPEST_LEVEL = 4
-# Fields beyond this many, as when a service uses ids as keys, go into the JSON text ``other_fields``.
-MOST_COLUMNS = 500
-# An integer of more digits stays text, since widening it to a double would change it.
-EXACT_DIGITS = 15
+# Leads that still hold an object after a pass go through another.
+LEVELS_PER_PASS = 3
+WIDEST_TABLE = 10_000
+# The type of a field that has had no value yet.
+UNTYPED = "null"
+
+
+class TooManyFieldsError(ValueError):
+    """The leads have more different fields than a table can have columns, as when a service uses ids as keys."""
 
 
 class FieldColumn(NamedTuple):
@@ -35,53 +37,74 @@ class FieldColumn(NamedTuple):
 Layout = Mapping[str, FieldColumn]
 
 
+class LeadFields:
+    """A table with a column for each field. Values are stored as text and typed on reading, so widening harms none."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.texts = StoredTable(spark, path)
+
+    def layout(self) -> Layout:
+        return {path: FieldColumn(*column) for path, column in self.texts.version().notes.get("layout", {}).items()}
+
+    def read(self) -> DataFrame:
+        """A row per lead object. An object that is sometimes null or empty has just the columns of its members."""
+        layout = self.layout()
+        objects = {path[:end] for path in layout for end, letter in enumerate(path) if letter == "/"}
+        shown = [column for path, column in layout.items() if column.type != UNTYPED or path not in objects]
+        typed = [f"CAST(`{name}` AS {'string' if kind == UNTYPED else kind}) AS `{name}`" for name, kind in shown]
+        return known(self.texts.read(), "entry_no").selectExpr(*PLACE, *typed)
+
+    def load(self, responses: DataFrame) -> None:
+        """Add the responses that the table lacks in one write, which also commits the layout that they need."""
+        if self.texts.exists():
+            responses = not_yet_in(responses, self.texts.read(), "request_id")
+            if responses.isEmpty():
+                return
+        leads = _flattened(responses)
+        layout = _extended(self.layout(), leads)
+        texts = leads.withColumn("fields", F.transform_values("fields", lambda _, token: token_text(token)))
+        columns = (F.col("fields")[path].alias(column.name) for path, column in layout.items())
+        self.texts.append(texts.select(*PLACE, *columns), layout=layout)
+
+
 def lead_schema_evolution(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Load every lead object, a month of responses at a time, into a table with a column for each field.
+    """Load every lead object into a table with a column for each field, however deeply it is nested.
 
     A nested field gets a name such as ``campaign_code``, and an array stays JSON text. A new field adds
     a column. A field that changes type widens its column from bigint to double, or else to string.
     Neither needs old files to be rewritten. Responses that the table has are skipped.
     """
     require_columns(spark, source, LEAD_RESPONSES)
-    table = StoredTable(spark, f"{target_folder(spark, target)}/lead_fields")
-    responses = read_responses(spark, source).where(succeeded())
-    if table.exists():
-        responses = not_yet_in(responses, table.read(), "request_id")
-    for (month,) in sorted(responses.select(month_of("fetched_at")).distinct().collect()):
-        append_flattened(table, responses.where(whole_month(month).has_time("fetched_at")))
-    if not table.exists():
-        append_flattened(table, responses)
+    table = LeadFields(spark, f"{target_folder(spark, target)}/lead_fields")
+    table.load(read_responses(spark, source).where(succeeded()))
     return table.read()
 
 
-def append_flattened(table: StoredTable, responses: DataFrame, most_columns: int = MOST_COLUMNS) -> int:
-    """Append the lead objects in ``responses``. Which field has which column is committed with the rows."""
-    leads = materialize(_flattened(responses))
-    stored = {path: FieldColumn(*column) for path, column in table.version().notes.get("layout", {}).items()}
-    layout = _extended(stored, leads, most_columns)
-    fields = F.col("fields")
-    unplaced = F.map_filter(fields, lambda path, _: ~path.isin(list(layout)))
-    rows = leads.withColumn("fields", F.transform_values(fields, lambda _, token: token_text(token))).select(
-        *PLACE,
-        *(fields[path].cast(column.type).alias(column.name) for path, column in layout.items()),
-        F.nullif(F.to_json(unplaced), F.lit("{}")).alias(OTHER_FIELDS),
-    )
-    return table.append(rows, layout=layout)
-
-
 def _flattened(responses: DataFrame) -> DataFrame:
-    """Each lead object with ``fields``, a map from the JSON pointer of each value that is not null to its token."""
-    entry = F.col("entry")
-    leads = each_entry(responses).where(is_object(entry)).select(*PLACE, _members(F.lit(""), entry).alias("fields"))
+    """Each lead object with ``fields``, a map from the JSON pointer of each value to its token.
+
+    A response without any gets a row without an ``entry_no``, by which it too is known to have been loaded.
+    """
+    is_lead = is_object(F.col("entry"))
+    nested = responses.select("*", F.posexplode_outer(entry_tokens()).alias("index", "entry"))
+    nested = nested.withColumn("entry_no", F.when(is_lead, F.col("index") + 1))
+    nested = nested.select(*PLACE, F.when(is_lead, _members(F.lit(""), F.col("entry"))).alias("fields"))
 
     def opened(field: Column) -> Column:
-        return F.when(is_object(field.token), _members(field.path, field.token)).otherwise(F.array(field))
+        valueless = F.array(field.withField("token", F.lit(None).cast("string")))
+        members = F.when(field.token == "{}", valueless).otherwise(_members(field.path, field.token))
+        return F.when(is_object(field.token), members).otherwise(F.array(field))
 
-    has_objects = F.exists("fields", lambda field: is_object(field.token))
+    has_objects = F.exists("fields", lambda field: is_object(field.token)).eqNullSafe(True)
     one_level_down = F.when(has_objects, F.flatten(F.transform("fields", opened))).otherwise(F.col("fields"))
-    for _ in range(1, DEEPEST_LEVEL):
-        leads = with_costly_column(leads, "fields", one_level_down)
-    return leads.withColumn("fields", F.map_from_entries(F.filter("fields", lambda field: field.token.isNotNull())))
+    flat, unfinished = [], True
+    while unfinished:
+        for _ in range(LEVELS_PER_PASS):
+            nested = with_costly_column(nested, "fields", one_level_down)
+        leads, (unfinished,) = materialize_with(nested, F.count_if(has_objects))
+        flat.append(leads.where(~has_objects))
+        nested = leads.where(has_objects)
+    return stack(flat).withColumn("fields", F.map_from_entries("fields"))
 
 
 def _members(path: Column, token: Column) -> Column:
@@ -94,42 +117,45 @@ def _members(path: Column, token: Column) -> Column:
     return F.transform(token_members(token), member_field)
 
 
-def _extended(stored: Layout, leads: DataFrame, most_columns: int) -> Layout:
+def _extended(stored: Layout, leads: DataFrame) -> Layout:
     """The stored layout with the columns added and widened that ``leads`` need."""
-    layout = dict(stored)
-    for path, types in _field_types(leads, stored).take(most_columns):
-        if path in layout:
-            layout[path] = FieldColumn(layout[path].name, _widest({layout[path].type, *types}))
-        elif len(layout) < most_columns:
-            layout[path] = FieldColumn(_free_name(path, layout), _widest(set(types)))
+    found = dict(_field_types(leads).take(WIDEST_TABLE + 1))
+    if len(found.keys() | stored.keys()) > WIDEST_TABLE:
+        raise TooManyFieldsError(f"The leads have over {WIDEST_TABLE} fields, such as {[*found][-1]}; none was loaded.")
+    layout, taken = dict(stored), {*PLACE, *(column.name for column in stored.values())}
+    for path, types in found.items():
+        name, stored_type = layout.get(path) or (_free_name(path, taken), UNTYPED)
+        layout[path] = FieldColumn(name, _widest({stored_type, *types}))
+        taken.add(name)
     return layout
 
 
-def _field_types(leads: DataFrame, known_paths: Collection[str]) -> DataFrame:
-    """The column types that each field's values need: known fields first, then the commonest new ones."""
+def _field_types(leads: DataFrame) -> DataFrame:
+    """The column types that each field's values need, the commonest fields first."""
     token = F.col("token")
-    number_type = F.when(~is_integer(token), "double").when(F.length(token) <= EXACT_DIGITS, "bigint")
-    needed = F.when(token_type(token) == "number", number_type).when(token_type(token) == "boolean", "boolean")
+    is_bigint = is_integer(token) & token.try_cast("bigint").isNotNull()
+    by_json_type = F.create_map(*map(F.lit, ("null", UNTYPED, "boolean", "boolean", "number", "double")))
+    needed = F.coalesce(F.when(is_bigint, "bigint"), by_json_type[token_type(token)], F.lit("string"))
     return (
         leads.select(F.explode("fields").alias("path", "token"))
-        .groupBy("path", F.coalesce(needed, F.lit("string")).alias("type"))
+        .groupBy("path", needed.alias("type"))
         .count()
         .groupBy("path")
         .agg(F.collect_set("type").alias("types"), F.sum("count").alias("uses"))
-        .orderBy(~F.col("path").isin(list(known_paths)), F.desc("uses"), "path")
+        .orderBy(F.desc("uses"), "path")
         .drop("uses")
     )
 
 
 def _widest(types: set[str]) -> str:
-    if len(types) == 1:
-        return next(iter(types))
+    types = types - {UNTYPED}
+    if len(types) <= 1:
+        return next(iter(types), UNTYPED)
     return "double" if types == {"bigint", "double"} else "string"
 
 
-def _free_name(path: str, layout: Layout) -> str:
+def _free_name(path: str, taken: Collection[str]) -> str:
     """A plain column name. Fields that differ only in case or punctuation get a number each."""
-    taken = {*PLACE, OTHER_FIELDS, *(column.name for column in layout.values())}
     stem = re.sub(r"(~[01]|\W)+", "_", path.lower()).strip("_") or "field"
     name, number = stem, 1
     while name in taken:

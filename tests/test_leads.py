@@ -7,23 +7,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from patientflow import plain_sql
+from patientflow.leads import wide_table
 from patientflow.leads.discovery import FIRST_PROBES, NoLeadsError, lead_key_discovery
 from patientflow.leads.ingest import lead_response_ingest
 from patientflow.leads.sheet import lead_sheet_index
-from patientflow.leads.sheet_sync import lead_sheet_reconcile, lead_sheet_upsert, removed_leads_delete
+from patientflow.leads.sheet_sync import (
+    UnfinishedCrawlError,
+    lead_sheet_reconcile,
+    lead_sheet_upsert,
+    removed_leads_delete,
+)
 from patientflow.leads.stages import lead_stage_win_chance
-from patientflow.leads.wide_table import append_flattened, lead_schema_evolution
+from patientflow.leads.wide_table import TooManyFieldsError, lead_schema_evolution
 from patientflow.sinks.tables import StoredTable
 from patientflow.sources.schemas import LEAD_HEADER, LEAD_RESPONSES, LEAD_SHEET
 from patientflow.sources.tables import read_table
-from tests.builders import response
+from tests.builders import crawl, response
 from tests.support import add_rows, assert_matches_sql, files_under, rows_of, run_sql, stopped_at
 
 
 def test_an_absent_tab_gets_its_header_once(spark, tmp_path, target):
     assert lead_sheet_index(spark, tmp_path, target=target).isEmpty()
     written = files_under(Path(target))
-    assert [file.read_text() for file in written if file.suffix == ".csv"] == [f"row_no,{','.join(LEAD_HEADER)}\n"]
+    assert [file.read_text() for file in written if file.suffix == ".csv"] == [f"{','.join(LEAD_HEADER)}\n"]
     lead_sheet_index(spark, tmp_path, target=target)
     assert files_under(Path(target)) == written
 
@@ -72,6 +78,17 @@ def test_nothing_is_deleted_after_a_crawl_that_saw_no_lead(spark, source):
     assert rows_of(removed_leads_delete(spark, folder)) == [(7, "1", False, 2)]
 
 
+def test_a_scheduled_delete_waits_until_the_crawl_is_finished(spark, source, target):
+    sheet = [{"row_no": row_no, "lead_id": str(row_no)} for row_no in (2, 3, 4, 5)]
+    folder = source({LEAD_SHEET: sheet, LEAD_RESPONSES: crawl(1, "2025-06-14", [{"lead_id": 2}, {"lead_id": 3}])})
+    with pytest.raises(UnfinishedCrawlError, match="Crawl 1 "):
+        removed_leads_delete(spark, folder, target=target, only_if_finished=True)
+    assert not Path(target).exists()
+    add_rows(folder, LEAD_RESPONSES, [response(999, [{"lead_id": 4}], page_offset=2)])
+    removed = removed_leads_delete(spark, folder, target=target, only_if_finished=True).where("removed")
+    assert rows_of(removed, "lead_id") == [("5",)]
+
+
 def test_key_discovery_looks_past_any_number_of_damaged_responses(spark, source):
     # The cut-off bodies are made up for the test.
     damaged = [response(n, '{"lead_data":[{"lead_id":') for n in range(FIRST_PROBES + 1)]
@@ -132,18 +149,39 @@ def test_the_wide_table_gains_and_widens_columns(spark, source, target):
     second = {"lead_id": 2, "budget": "high", "score": 0.5, "Score": True, "campaign": {"code": "x"}, "tags": ["a"]}
     add_rows(folder, LEAD_RESPONSES, [response(2, [second])])
     table = lead_schema_evolution(spark, folder, target=target)
-    assert rows_of(table, "lead_id", "budget", "score", "score_2", "campaign_code", "tags", "other_fields") == [
-        (1, "5", 1.0, None, None, None, None),
-        (2, "high", 0.5, True, "x", '["a"]', None),
+    assert rows_of(table, "lead_id", "budget", "score", "score_2", "campaign_code", "tags") == [
+        (1, "5", 1.0, None, None, None),
+        (2, "high", 0.5, True, "x", '["a"]'),
     ]
     assert written.items() <= files_under(Path(target)).items()
 
 
-def test_fields_beyond_the_widest_table_are_kept_as_json(spark, source, target):
-    folder = source({LEAD_RESPONSES: [response(1, [{"lead_id": 1}, {"lead_id": 2, "a/b": 3, "a": {"b": 4}}])]})
-    table = StoredTable(spark, target)
-    append_flattened(table, read_table(spark, folder, LEAD_RESPONSES), most_columns=1)
-    assert rows_of(table.read(), "lead_id", "other_fields") == [(1, None), (2, '{"/a~1b":"3","/a/b":"4"}')]
+def test_every_field_gets_a_column_however_deep_many_or_empty(spark, source):
+    lead = {"a": {"b": {"c": {"d": {"e": {"f": 5}}}}}, "a/b": 3, "never": None, "hollow": {}}
+    lead |= {f"field{number}": number for number in range(600)}
+    (row,) = lead_schema_evolution(spark, source({LEAD_RESPONSES: [response(1, [lead])]})).collect()
+    assert (row.a_b_c_d_e_f, row.a_b, row.never, row.hollow) == (5, 3, None, None)
+    assert [row[f"field{number}"] for number in range(600)] == list(range(600))
+
+
+def test_widening_twice_harms_no_value_and_each_load_is_one_commit(spark, source, target):
+    folder = source({LEAD_RESPONSES: [response(0, [], fetched_at="2025-01-01"), response(1, "<html>")]})
+    for request_id, (phone, kind) in enumerate([(9876543210, "bigint"), (1.5, "double"), ("n/a", "string")], 2):
+        add_rows(folder, LEAD_RESPONSES, [response(request_id, [{"phone": phone}])])
+        assert dict(lead_schema_evolution(spark, folder, target=target).dtypes)["phone"] == kind
+    assert rows_of(lead_schema_evolution(spark, folder, target=target), "phone") == [
+        ("1.5",),
+        ("9876543210",),
+        ("n/a",),
+    ]
+    assert StoredTable(spark, f"{target}/lead_fields").version().number == 3
+
+
+def test_a_table_that_would_be_too_wide_is_refused(spark, source, target, monkeypatch):
+    monkeypatch.setattr(wide_table, "WIDEST_TABLE", 2)
+    with pytest.raises(TooManyFieldsError, match="over 2 fields"):
+        lead_schema_evolution(spark, source({LEAD_RESPONSES: [response(1, [{"a": 1, "b": 2, "c": 3}])]}), target=target)
+    assert not Path(target).exists()
 
 
 def test_the_wide_table_holds_every_lead_object(spark, awkward):
