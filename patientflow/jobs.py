@@ -9,12 +9,14 @@ from patientflow.audits.reports import (
     visit_report_restatement,
 )
 from patientflow.audits.values import number_conversion_audit, plan_record_faults
+from patientflow.leads.attribution import campaign_revenue_attribution
 from patientflow.leads.changes import lead_field_changes
 from patientflow.leads.crawl import crm_live_fetch, lead_crawl_gaps
+from patientflow.leads.deletions import lead_deletion_evidence
 from patientflow.leads.discovery import lead_counts_by_stage, lead_key_discovery, lead_key_profile
 from patientflow.leads.ingest import lead_response_ingest
 from patientflow.leads.matching import lead_patient_match, lead_source_funnel
-from patientflow.leads.sheet import lead_sheet_csv_load, lead_sheet_index, overdue_callbacks
+from patientflow.leads.sheet import import_leads_tab, lead_sheet_csv_load, lead_sheet_index, overdue_callbacks
 from patientflow.leads.sheet_sync import lead_sheet_reconcile, lead_sheet_upsert, removed_leads_delete
 from patientflow.leads.stages import lead_stage_history, lead_stage_win_chance
 from patientflow.leads.wide_table import lead_schema_evolution
@@ -26,10 +28,13 @@ from patientflow.models.conversions import lead_conversion_scoring
 from patientflow.models.forecast import visit_volume_forecast
 from patientflow.models.renewals import renewal_prediction
 from patientflow.models.segments import patient_segments
+from patientflow.patients.call_sheet import call_list_screening
 from patientflow.patients.care_team import care_team_by_patient, care_team_history, clinician_caseload
 from patientflow.patients.diagnoses import diagnosis_by_patient, diagnosis_plan_outcomes
 from patientflow.patients.duplicates import duplicate_patients
+from patientflow.patients.erasure import patient_erasure
 from patientflow.patients.identity import contact_identity_clusters
+from patientflow.patients.merging import patient_merge_apply
 from patientflow.patients.overview import patient_overview
 from patientflow.patients.phones import approx_heavy_phones, shared_phone_groups
 from patientflow.patients.sponsorship import patient_report_eligibility
@@ -46,6 +51,7 @@ from patientflow.plans.lifecycle import (
     plan_snapshot_changes,
     plan_status_transitions,
 )
+from patientflow.plans.release import deidentified_plan_extract
 from patientflow.plans.renewals import (
     approx_renewal_gap_quantiles,
     lapsed_plans,
@@ -57,11 +63,14 @@ from patientflow.plans.status_table import plan_status_incremental_merge
 from patientflow.plans.usage import plan_session_usage, uncovered_sessions
 from patientflow.plans.value import lead_source_lifetime_value
 from patientflow.reports.activity_reports import feedback_report_sync, session_report_sync
+from patientflow.reports.pages import report_pages_publish
+from patientflow.reports.partial_sources import publish_servable_reports
 from patientflow.reports.plan_report import plan_report_sync, plan_sheet_cells
 from patientflow.reports.refresh import report_refresh_run
 from patientflow.reports.visit_report import visit_report_sync
 from patientflow.sessions.attendance import absence_streaks, staff_session_attendance
 from patientflow.sessions.feedback import feedback_last_session, hospital_feedback_trend
+from patientflow.streaming.appointments import follow_appointment_changes
 from patientflow.streaming.follow_ups import stream_session_feedback
 from patientflow.streaming.leads import stream_lead_upsert
 from patientflow.streaming.plans import stream_plan_status
@@ -80,6 +89,8 @@ JOBS = {
         feedback_report_sync,
         session_report_sync,
         report_refresh_run,
+        report_pages_publish,
+        publish_servable_reports,
         plan_sheet_cells,
         source_integrity_audit,
         visit_exclusion_funnel,
@@ -108,6 +119,9 @@ JOBS = {
         overdue_callbacks,
         lead_sheet_reconcile,
         lead_stage_win_chance,
+        import_leads_tab,
+        lead_deletion_evidence,
+        campaign_revenue_attribution,
         source_tables_extract,
         appointment_typed_load,
         session_month_refresh,
@@ -130,6 +144,7 @@ JOBS = {
         renewal_survival_curve,
         plan_status_transitions,
         approx_renewal_gap_quantiles,
+        deidentified_plan_extract,
         visit_new_or_old,
         monthly_visit_summary,
         visit_to_plan_conversion,
@@ -150,6 +165,9 @@ JOBS = {
         diagnosis_plan_outcomes,
         contact_identity_clusters,
         approx_heavy_phones,
+        patient_merge_apply,
+        patient_erasure,
+        call_list_screening,
         stream_session_report,
         stream_visit_dedup,
         stream_daily_attendance,
@@ -157,6 +175,7 @@ JOBS = {
         stream_lead_upsert,
         stream_session_feedback,
         stream_care_episodes,
+        follow_appointment_changes,
         renewal_prediction,
         session_absence_prediction,
         lead_conversion_scoring,

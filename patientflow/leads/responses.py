@@ -74,20 +74,27 @@ def usable_id(lead: Column) -> Column:
     return blank_to_null(strip_white_space(lead["lead_id"]))
 
 
-def sightings_in(parsed: DataFrame, *fields: str) -> DataFrame:
+def sightings_in(parsed: DataFrame, *fields: str, of_response: Sequence[str] = ()) -> DataFrame:
     """One row per sighting in responses that have their ``leads``: its ``PLACE``, id and the given fields."""
     lead = F.col("lead")
     return (
         parsed.select("*", F.posexplode("leads").alias("index", "lead"))
         .withColumn("entry_no", F.col("index") + 1)
-        .select(*PLACE, usable_id(lead).alias("lead_id"), *(lead[name].alias(name) for name in fields))
+        .select(*PLACE, *of_response, usable_id(lead).alias("lead_id"), *(lead[name].alias(name) for name in fields))
         .where(F.col("lead_id").isNotNull())
     )
 
 
-def sightings(responses: DataFrame, *fields: str) -> DataFrame:
-    """One row per sighting in raw responses."""
-    return sightings_in(with_leads(responses.where(succeeded()), *fields), *fields)
+def sightings(responses: DataFrame, *fields: str, of_response: Sequence[str] = ()) -> DataFrame:
+    """One row per sighting in raw responses. ``of_response`` names columns of the response to keep as well."""
+    return sightings_in(with_leads(responses.where(succeeded()), *fields), *fields, of_response=of_response)
+
+
+def sighted_tokens(responses: DataFrame, *fields: str) -> DataFrame:
+    """Like ``sightings``, but the fields are JSON tokens, which tell their types."""
+    leads = with_costly_column(each_entry(responses), "lead", token_fields(F.col("entry"), ["lead_id", *fields]))
+    leads = leads.select(*PLACE, "lead.*").withColumn("lead_id", usable_id(F.struct(_id_text(F.col("lead_id")))))
+    return leads.where(F.col("lead_id").isNotNull())
 
 
 def last_sightings(seen: DataFrame, **totals: Column) -> DataFrame:
@@ -99,10 +106,12 @@ def _successful_body() -> Column:
     return F.when(succeeded(), F.col("body"))
 
 
+def _id_text(token: Column) -> Column:
+    return F.when(is_string(token) | is_integer(token), token_text(token)).alias("lead_id")
+
+
 def _leads_from_tokens(fields: Sequence[str]) -> Column:
     def as_text(tokens: Column) -> Column:
-        raw_id = tokens["lead_id"]
-        lead_id = F.when(is_string(raw_id) | is_integer(raw_id), token_text(raw_id))
-        return F.struct(lead_id.alias("lead_id"), *(token_text(tokens[name]).alias(name) for name in fields))
+        return F.struct(_id_text(tokens["lead_id"]), *(token_text(tokens[name]).alias(name) for name in fields))
 
     return F.transform(F.transform(entry_tokens(), lambda entry: token_fields(entry, ["lead_id", *fields])), as_text)

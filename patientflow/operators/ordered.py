@@ -6,7 +6,7 @@ window within every slice, and carries a one-row summary from slice to slice. Th
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -90,6 +90,10 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def upcoming_sum(value: Column) -> Running:
+    return replace(running_sum(value), backward=True)
+
+
 def upcoming_min(value: Column) -> Running:
     return Running(value, F.min, F.least, backward=True)
 

@@ -56,20 +56,26 @@ def lapsed_plans(spark: SparkSession, source: Source, *, today: date = DEFAULT_T
     )
 
 
-def renewal_worklist(spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY) -> DataFrame:
-    """Rank per hospital the patients whose last plan is about to end or can still be renewed late."""
-    plans, registrations, csr_terms, sessions = read_tables(spark, source, PLANS, REGISTRATIONS, CSR_TERMS, SESSIONS)
+def due_for_renewal(spark: SparkSession, source: Source, today: date) -> DataFrame:
+    """The last plans of patients to call that are about to end or can still be renewed late."""
+    plans, registrations, csr_terms = read_tables(spark, source, PLANS, REGISTRATIONS, CSR_TERMS)
     ending = (
         last_per_key(dated_plans(plans, "hosp_id"), ["patient_id"], PLAN_ORDER)
         .withColumn("days_to_due", F.datediff("due_date", F.lit(today)))
         .where(F.abs("days_to_due") <= GRACE_DAYS)
     )
+    return _callable(ending, registrations, csr_terms)
+
+
+def renewal_worklist(spark: SparkSession, source: Source, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Rank per hospital the patients whose last plan is about to end or can still be renewed late."""
     last_seen = (
-        sessions.where(is_attended() & (F.col("session_date") < end_of(today)))
+        read_table(spark, source, SESSIONS)
+        .where(is_attended() & (F.col("session_date") < end_of(today)))
         .groupBy("patient_id")
         .agg(F.max(day_of("session_date")).alias("last_attended"))
     )
-    calls = _callable(side_by_side(ending, last_seen, on="patient_id"), registrations, csr_terms).select(
+    calls = side_by_side(due_for_renewal(spark, source, today), last_seen, on="patient_id").select(
         "patient_id",
         "plan_id",
         "hosp_id",

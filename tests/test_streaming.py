@@ -6,8 +6,17 @@ import pytest
 
 from patientflow.jobs import JOBS
 from patientflow.sinks.tables import StoredTable
-from patientflow.sources.schemas import APPOINTMENTS, FEEDBACK, LEAD_RESPONSES, PLANS, REGISTRATIONS, SESSIONS
+from patientflow.sources.schemas import (
+    APPOINTMENT_CHANGES,
+    APPOINTMENTS,
+    FEEDBACK,
+    LEAD_RESPONSES,
+    PLANS,
+    REGISTRATIONS,
+    SESSIONS,
+)
 from patientflow.sources.tables import TableFolder
+from patientflow.streaming.appointments import follow_appointment_changes
 from patientflow.streaming.follow_ups import stream_session_feedback
 from patientflow.streaming.sessions import stream_care_episodes, stream_session_report
 from patientflow.streaming.visits import stream_visit_dedup
@@ -100,3 +109,18 @@ def test_a_row_that_arrived_early_is_shown_when_its_day_comes(spark, source, tar
     folder = source({SESSIONS: attended(*days), APPOINTMENTS: visits, REGISTRATIONS: [patient(1)]})
     assert rows_of(job(spark, folder, target=target), time) == [(datetime(2024, 6, 10),)]
     assert rows_of(job(spark, folder, target=target, today=date(2025, 7, 1)), time) == [(datetime(2025, 7, 1),)]
+
+
+def test_the_highest_version_of_an_appointment_wins_across_batches_and_stops(spark, tmp_path, target):
+    def change(appointment_id: str, version: int, day: int, **columns: object) -> dict:
+        return visit(appointment_id, 1, f"2025-01-0{day}", version=version, **columns)
+
+    folder, deletion = tmp_path / "feed", {"_id": "gone", "version": 3, "is_deleted": True}
+    add_rows(folder, APPOINTMENT_CHANGES, [change("moved", 1, 1), change("stays", 2, 2), deletion])
+    counts = follow_appointment_changes(spark, folder, target=target)
+    assert rows_of(counts) == [(None, date(2025, 1, 1), 1, 1, 1), (None, date(2025, 1, 2), 1, 1, 1)]
+    late = [change("stays", 1, 3), change("gone", 2, 4), change("new", 1, 2, appointment_status=7)]
+    add_rows(folder, APPOINTMENT_CHANGES, [change("moved", 2, 2), change("moved", 2, 2), *late])
+    with stopped_at("live_appointments"):
+        follow_appointment_changes(spark, folder, target=target)
+    assert rows_of(follow_appointment_changes(spark, folder, target=target)) == [(None, date(2025, 1, 2), 3, 2, 1)]
