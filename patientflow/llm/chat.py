@@ -28,7 +28,9 @@ PAGE_CHARACTERS = 2048
 def format_conversations(
     messages: DataFrame, *, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """Format each reply tree's best paths: ``tree_id``, ``branch``, ``score``, ``message_ids``, ``text``, ``loss_spans``.
+    """Format each reply tree's best paths as one ``text`` each, with the ``loss_spans`` to train on.
+
+    A row also has its ``tree_id``, ``branch``, ``score`` and ``message_ids``.
 
     The loss mask has a span of code points for the text of each turn of the ``trained_roles``. Null roles and texts are
     empty, and no text is shortened. ``best_branches`` describes the messages, and what becomes of odd ones. A tree may

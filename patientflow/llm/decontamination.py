@@ -7,7 +7,7 @@ its *ceiling*, and a document's sketch is all its hashes up to the ceiling of th
 for, so it grows with the document. No contained item is missed, and candidates are verified on the shingles themselves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patientflow.llm.text import LETTERS_AND_DIGITS, lower_words
@@ -53,7 +53,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """The rows, with all their columns, in whose ``doc_id`` ``find_contamination`` finds no item."""
     found = find_contamination(docs, items, shingle_words=shingle_words, threshold=threshold)
     ids, (count,) = materialize_with(found.select("doc_id").distinct(), F.count("*"), as_table=True)
@@ -70,7 +72,9 @@ def _shingles(texts: DataFrame, key: str, shingle_words: int) -> DataFrame:
     return (
         texts.select(key, lower_words("text", LETTERS_AND_DIGITS).alias("words"))
         .withColumn("start", F.explode(starts))
-        .select(key, size.alias("size"), F.concat_ws(" ", *shingle).alias("shingle"), F.xxhash64(*shingle).alias("hash"))
+        .select(
+            key, size.alias("size"), F.concat_ws(" ", *shingle).alias("shingle"), F.xxhash64(*shingle).alias("hash")
+        )
     )
 
 

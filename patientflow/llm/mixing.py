@@ -26,7 +26,7 @@ Weights = DataFrame | Sequence[float]
 
 @dataclass(frozen=True)
 class MixPlan:
-    """``quotas`` has for each ``budget`` and ``source`` its ``source_size``, ``target``, ``passes`` and ``threshold``."""
+    """``quotas`` has ``source_size``, ``target``, ``passes`` and ``threshold`` by ``budget`` and ``source``."""
 
     quotas: DataFrame
     seed: int

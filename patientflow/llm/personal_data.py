@@ -63,7 +63,8 @@ class Tagger:
         kinds = (labels + 1) // 2
         opens = (labels % 2 == 1) | (labels == OUTSIDE)
         spans = [[] for _ in texts]
-        for first, last in zip(*(np.flatnonzero(ends & (kinds > 0)) for ends in (opens, np.roll(opens, -1))), strict=True):
+        firsts, lasts = (np.flatnonzero(ends & (kinds > 0)) for ends in (opens, np.roll(opens, -1)))
+        for first, last in zip(firsts, lasts, strict=True):
             row = np.searchsorted(shaped.offsets, shaped.starts[first], side="right") - 1
             start, end = (position - int(shaped.offsets[row]) for position in shaped.without_marks(first, last))
             # Far more words than any example has are a list of some unknown shape, not one item of data.
@@ -102,7 +103,8 @@ def train_tagger(examples: DataFrame, *, most_rows: int = 5_000, most_characters
     """Fit the model to a small table of ``text`` and its ``spans``, each a ``kind``, ``start`` and ``end``.
 
     The fit runs in one process, on at most ``most_rows`` rows, chosen by hash from those of up to ``most_characters``.
-    Null texts and incomplete spans are skipped, and repeated rows count again. Without examples the model finds nothing.
+    Null texts and incomplete spans are skipped, and repeated rows count again. Without examples the model finds
+    nothing.
     """
     complete = F.filter("spans", lambda span: span["kind"].isNotNull() & (span["start"] < span["end"]))
     usable = examples.where(F.length("text") <= most_characters).select("text", complete.alias("spans"))
@@ -127,7 +129,9 @@ def pattern_spans(text: str) -> Iterator[Span]:
     has_digit = DIGIT.search(text)
     for kind, pattern in PATTERNS.items():
         if "@" in text if kind == "email" else has_digit:
-            yield from ((kind, *match.span()) for match in pattern.finditer(text) if match[1] and _is_valid(kind, match[0]))
+            for match in pattern.finditer(text):
+                if match[1] and _is_valid(kind, match[0]):
+                    yield kind, *match.span()
 
 
 def _is_valid(kind: str, match: str) -> bool:
@@ -150,7 +154,8 @@ def _labels(shaped: ShapedTexts, spans: list[list[Span]], kinds: tuple[str, ...]
     labels = np.full(len(shaped.words), OUTSIDE)
     for offset, marked in zip(shaped.offsets, spans, strict=False):
         for kind, start, end in marked:
-            words = labels[np.searchsorted(shaped.ends, offset + start + 1) : np.searchsorted(shaped.starts, offset + end)]
+            first = np.searchsorted(shaped.ends, offset + start, side="right")
+            words = labels[first : np.searchsorted(shaped.starts, offset + end)]
             words[:] = 2 * kinds.index(kind) + 2
             words[:1] -= 1
     return labels

@@ -20,7 +20,13 @@ FORMS = {
         *("{~@~.~}", "{~.~@~.~}", "{~##@~.~.~}", "{^~_~@~-~.~}"),
         *("{~ [at] ~ [dot] ~}", "{~.~ (at) ~ (dot) ~}", "{~ [at] ~.~}", "{~[at]~.~}"),
     ),
-    "ip": ("{###.###.##.#}", "{##.#.###.###}", "{###.##.###.##}", "{%%%%:%%%:%%%%::%%%%:%%%}", "{" + "%%%%:" * 7 + "%%%%}"),
+    "ip": (
+        "{###.###.##.#}",
+        "{##.#.###.###}",
+        "{###.##.###.##}",
+        "{%%%%:%%%:%%%%::%%%%:%%%}",
+        "{" + "%%%%:" * 7 + "%%%%}",
+    ),
     "card": (
         *("{################}", "card {################}"),
         *("{#### #### #### ####}", "{####-####-####-####}", "card: {#### ###### #####}"),
@@ -28,14 +34,17 @@ FORMS = {
     "phone": (
         *("{+# (###) ###-####}", "{+## ## #### ####}", "{+###########}", "{+#-###-###-####}"),
         *("{(###) ###-####}", "{###-###-####}", "{###.###.####}"),
-        *("phone: {##########}", "Tel. {#### ######}", "mobile {##### #####}", "call {###-####}", "fax: {### ### ####}"),
+        *("phone: {##########}", "Tel. {#### ######}", "mobile {##### #####}"),
+        *("call {###-####}", "fax: {### ### ####}"),
     ),
     "address": ("{### ^~ Street}", "{## ^~ Road}", "{#### ^~ Avenue}", "{# ^~ ^~ Lane}", "{## ^~ ^~ Street}"),
     "identifier": (
         *("{###-##-####}", "SSN: {#########}", "passport {^########}"),
         *("IBAN {^^## #### #### #### #### ##}", "{^^" + "#" * 20 + "}"),
     ),
-    "name": tuple(f"{cue} {{^~ ^~}}" for cue in ("Mr.", "Mr", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "name:", "name is")),
+    "name": tuple(
+        f"{cue} {{^~ ^~}}" for cue in ("Mr.", "Mr", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "name:", "name is")
+    ),
     "secret": (
         *(f'{cue} = "{{{key}}}"' for cue in ("token", "secret", "api_key") for key in KEYS),
         *(f"{cue} {{{key}}}" for cue in ("Bearer", "apikey:") for key in KEYS),
@@ -45,7 +54,8 @@ FORMS = {
 # Things that look much like the above and are nobody's data.
 HARMLESS_FORMS = (
     *("#", "##", "###", "####", "#####", "######", "########", "##########", "############", "# ## ###", "#### ####"),
-    *("#.#", "##.##", "$#,###.##", "#,###,###", "#.##.#", "+##", "(####)", "(###)", "###-###", "####-####", "^^-^^ #.#"),
+    *("#.#", "##.##", "$#,###.##", "#,###,###", "#.##.#", "^^-^^ #.#"),
+    *("+##", "(####)", "(###)", "###-###", "####-####"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "## ^~ ####"),
     *("### ^~", "#### ^~", "# ^~ ^~", "## ^~ ^~", "#### ^~ ^~", "## ^~ ^~ ^~", "#### ^~ ^~ ^~"),
     *("version #.#.#", "version #", "ISBN ###-#-##-######-#", "order ##########", "invoice ########"),
@@ -59,7 +69,11 @@ HARMLESS_FORMS = (
 WORDS = ("~", "~", "~", "~", "~", "~~", "~~~", "^~", "^~~", "~,", "~.", "~~.", "^~.", "a", "of", "A")
 CAPITALISED_WORDS = ("^~", "^~", "^~.", "^~.", "^~,", "^~~", "^~~.", "~.", "~", "It.", "Of", "A.")
 # Things that come in lists.
-LISTED_FORMS = ("~", "~~", "word", "phrase", "sentence", "~.~", "~.~.~", "~-~", "~_~", "~#", "^~", "~,", "#", "##", "#.#", "####,")
+LISTED_FORMS = (
+    *("~", "~~", "word", "phrase", "sentence", "^~", "~,"),
+    *("~.~", "~.~.~", "~-~", "~_~", "~#"),
+    *("#", "##", "#.#", "####,"),
+)
 # The shares of personal data, harmless forms, capitalised words and lists among the examples.
 FORM_SHARES = (0.47, 0.3, 0.15, 0.08)
 CHARACTERS = {

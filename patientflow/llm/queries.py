@@ -41,7 +41,8 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
 FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 CONTAMINATION_REPORT_SQL = r"""
-WITH texts AS (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
 words AS (SELECT *, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts),
 shingles AS (
     SELECT DISTINCT is_item, id,
@@ -81,7 +82,8 @@ def personal_data_report(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """Count in each document what the strict patterns find, and list these spans together with the model's."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        items = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(items, ",")
 
     def of_kind(kind: str) -> Column:
         return F.filter(certain, lambda one: one["kind"] == kind)

@@ -1,8 +1,8 @@
 """Choosing the best conversations from trees of replies.
 
-A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Every leaf ends one
-path from a root. Self-joins double the stretch of its path that each message knows, so a depth of a thousand takes ten
-of them. Paths are ranked on these sums, and only the chosen ones are spelt out and meet their texts.
+A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Every leaf ends
+one path from a root. Self-joins double the stretch of its path that each message knows, so a depth of a thousand takes
+ten of them. Paths are ranked on these sums, and only the chosen ones are spelt out and meet their texts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -36,7 +36,7 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 
 
 def best_branches(messages: DataFrame, *, branches: int = 1) -> DataFrame:
-    """The turns of each tree's best paths: ``tree_id``, ``branch``, ``score``, ``turn``, ``message_id``, ``role``, ``text``.
+    """The ids, roles and texts of the messages on each tree's best paths, with ``branch``, ``score`` and ``turn``.
 
     A path's score is the mean of its messages' scores, in which null and NaN count as 0. ``branch`` is its rank from 1;
     ties go to the longer path, then to the smaller leaf id. Turns count from 0.
@@ -53,7 +53,9 @@ def best_branches(messages: DataFrame, *, branches: int = 1) -> DataFrame:
 
     parents = known(nodes, "parent_id").select("tree_id", F.col("parent_id").alias("message_id"))
     paths = drop_listed(stretches[-1].where(F.col("above").isNull()), parents, MESSAGE, match_nulls=True)
-    paths = paths.select(*MESSAGE, (F.col("total") / F.col("length")).alias("score"), (F.col("length") - 1).alias("turn"))
+    paths = paths.select(
+        *MESSAGE, (F.col("total") / F.col("length")).alias("score"), (F.col("length") - 1).alias("turn")
+    )
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("turn"), "message_id"))
     turns = _spell_out(paths.withColumn("branch", rank).where(F.col("branch") <= branches), stretches[:-1])
     turns = lookup(turns, nodes.select(*MESSAGE, "role", "text"), MESSAGE, "inner", match_nulls=True)

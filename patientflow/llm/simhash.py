@@ -63,8 +63,11 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, most_bits:
     """
     content = F.xxhash64(F.struct("*").cast("string"))
     rank = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), content.alias("content"))
-    prints = materialize(docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("fingerprint")), as_table=True)
-    ranked = lookup(prints.groupBy("fingerprint", "rank").count(), _group_leaders(prints, F.col("rank"), most_bits), "fingerprint")
+    prints = materialize(
+        docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("fingerprint")), as_table=True
+    )
+    leaders = _group_leaders(prints, F.col("rank"), most_bits)
+    ranked = lookup(prints.groupBy("fingerprint", "rank").count(), leaders, "fingerprint")
     stays = F.col("rank") == F.col("leader")
     surplus = ranked.where(~stays | (F.col("count") > 1)).select("rank", stays.alias("stays"))
     surplus, (listed, repeated) = materialize_with(surplus, F.count("*"), F.count_if("stays"), as_table=True)
@@ -98,7 +101,7 @@ def _group_leaders(prints: DataFrame, rank: Column, most_bits: int) -> DataFrame
 
 
 def _blocks(distinct: DataFrame, most_bits: int, most_per_block: int) -> tuple[DataFrame, int]:
-    """Rows of ``block`` and ``fingerprint``, and their number. Crowded blocks are divided by the bits that vary in them."""
+    """Rows of ``block`` and ``fingerprint``, and their number. A crowded block is divided by its varying bits."""
     members = distinct.select(F.lit(0).cast("long").alias("block"), "fingerprint")
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     finished, size = [], members.count()

@@ -109,7 +109,9 @@ def _spaced(words: Column) -> Column:
 
 
 def _train_dictionaries(examples: DataFrame) -> Dictionaries:
-    uses = examples.select("toxic", F.xxhash64("words").alias("example"), F.explode(F.array_distinct("words")).alias("word"))
+    uses = examples.select(
+        "toxic", F.xxhash64("words").alias("example"), F.explode(F.array_distinct("words")).alias("word")
+    )
     vocabulary = ScratchTable(uses.groupBy("word").agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")))
     toxic = _entries([f" {word} ".encode() for word in _toxic_words(uses.where("toxic"), vocabulary.rows)])
     mostly_ordinary = vocabulary.rows.where(2 * F.col("toxic") <= F.col("texts"))
@@ -130,7 +132,8 @@ def _toxic_words(toxic_uses: DataFrame, vocabulary: DataFrame) -> list[str]:
     sure_share = (toxic + CONFIDENCE**2 / 2 - spread) / (texts + CONFIDENCE**2)
     fits = (sure_share >= LEAST_TOXIC_SHARE) & (2 * toxic > texts) & (F.octet_length("word") <= LONGEST_WORD)
     candidates = vocabulary.where(fits).orderBy(F.desc(sure_share), "word").limit(CANDIDATE_WORDS).select("word")
-    ballots = toxic_uses.join(F.broadcast(candidates), "word").groupBy("example").agg(F.collect_list("word").alias("words"))
+    ballots = toxic_uses.join(F.broadcast(candidates), "word")
+    ballots = ballots.groupBy("example").agg(F.collect_list("word").alias("words"))
     votes = ballots.select((1 / F.size("words")).cast("decimal(9, 8)").alias("vote"), F.explode("words").alias("word"))
     elected = votes.groupBy("word").agg(F.sum("vote").alias("votes")).where(F.col("votes") >= LEAST_VOTES)
     return [row.word for row in elected.orderBy(F.desc("votes"), "word").take(DICTIONARY_WORDS)]

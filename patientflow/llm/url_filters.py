@@ -54,8 +54,8 @@ class TemplateSettings:
 
     ``levels`` is the depth of the tree, whose last level takes the whole rest of a path as one segment. A branch needs
     ``least_urls`` to keep its name and, if it has siblings, a share of bad labels that lies ``least_deviations``
-    standard deviations from the median one. A template's share is pulled towards its host's, and that towards ``prior``, as
-    if by ``smoothing`` more labels. Templates are rejected from the purity ``reject_at``.
+    standard deviations from the median one. A template's share is pulled towards its host's, and that towards
+    ``prior``, as if by ``smoothing`` more labels. Templates are rejected from the purity ``reject_at``.
     """
 
     levels: int = 6
@@ -76,7 +76,7 @@ def judge_urls(
     is_bad: Column | None = None,
     settings: TemplateSettings = TemplateSettings(),
 ) -> DataFrame:
-    """Give each row's ``page_id`` the ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of its ``url``.
+    """Judge each ``url``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     The longest rule that fits decides, and of equally long ones a block. All other URLs are judged by their template.
     Templates learn from the rules' verdicts and, where no rule fits, from the label ``is_bad``, in which null is
@@ -87,9 +87,9 @@ def judge_urls(
     """
     host, path = (F.regexp_extract(or_empty("url"), HOST_AND_PATH, part) for part in (1, 2))
     label = (has_suspect_word("url") if is_bad is None else is_bad).cast("boolean")
-    urls = pages.select(
-        "page_id", F.translate(host, UPPER_CASE, UPPER_CASE.lower()).alias("host"), path.alias("path"), label.alias("bad")
-    ).withColumns({"ruling": _ruling(rules), "shape": _shape(F.col("path"))})
+    host = F.translate(host, UPPER_CASE, UPPER_CASE.lower())
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("bad"))
+    urls = urls.withColumns({"ruling": _ruling(rules), "shape": _shape(F.col("path"))})
     labelled = urls.withColumn("bad", F.coalesce(F.col("ruling.verdict") == BLOCK, "bad"))
     learnt = F.when(F.col("purity") >= settings.reject_at, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling.verdict", learnt).alias("verdict")
@@ -118,7 +118,7 @@ def _shape(path: Column) -> Column:
 
 
 def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The ``template`` and ``purity`` of each ``host`` and ``shape``. All steps work on counts, so no host is too large."""
+    """The ``template`` and ``purity`` of each ``host`` and ``shape``, from counts, so no host is too large."""
     shapes = urls.groupBy("host", "shape").agg(F.count("*"), F.count("bad"), F.count_if("bad"))
     segments = F.slice(F.split("shape", "/", settings.levels + 1), 2, settings.levels)
     shapes = shapes.toDF("host", "shape", *COUNTS).withColumns({"segments": segments, "template": F.lit("")})

@@ -12,7 +12,7 @@ from patientflow.llm.tables import SCHEMAS
 from patientflow.operators.rows import small_frame
 
 # Names that the operators use for columns of their own.
-CLASHING = "bucket spans start size hash words fingerprint rank row count score draw copies first host shape toxic".split()
+CLASHING = "bucket spans start size hash words fingerprint rank row count score draw copies first host toxic".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

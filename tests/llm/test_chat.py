@@ -40,17 +40,33 @@ def test_branches_match_a_walk_over_all_paths(spark):
             paths[node] = [*paths[chance.randrange(max(node - 2**tree, 0), node)], node]
         rows += [(tree, node, [None, *path][-2], "user", "", scores[node]) for node, path in paths.items()]
         leaves = set(paths) - {path[-2] for path in paths.values() if len(path) > 1}
-        ranked = sorted((-sum(scores[n] for n in paths[leaf]) / len(paths[leaf]), -len(paths[leaf]), leaf) for leaf in leaves)
+        ranked = sorted(
+            (-sum(scores[n] for n in paths[leaf]) / len(paths[leaf]), -len(paths[leaf]), leaf) for leaf in leaves
+        )
         expected += [(tree, rank, paths[leaf]) for rank, (*_, leaf) in enumerate(ranked[:3], 1)]
     with settings(spark, AS_IF_LARGE):
         assert rows_of(formatted(spark, rows, branches=3), "tree_id", "branch", "message_ids") == expected
 
 
 def test_odd_messages(spark):
-    orphan, repeated, nameless = (1, 5, 99, None, None, None), (2, 1, None, "user", "a", 1.0), (2, None, 1, "user", "", 9.0)
-    cycle = [(3, 1, 2, "user", "", 0.0), (3, 2, 1, "user", "", 0.0), (3, 3, 2, "user", "", 0.0), (4, 1, 1, "user", "", 0.0)]
+    orphan, repeated, nameless = (1, 5, 99, None, None, None), (
+        2,
+        1,
+        None,
+        "user",
+        "a",
+        1.0,
+    ), (2, None, 1, "user", "", 9.0)
+    cycle = [
+        (3, 1, 2, "user", "", 0.0),
+        (3, 2, 1, "user", "", 0.0),
+        (3, 3, 2, "user", "", 0.0),
+        (4, 1, 1, "user", "", 0.0),
+    ]
     treeless = [(None, 1, None, "user", "b", float("nan")), (None, 2, 1, "user", "c", 1.0)]
-    assert rows_of(formatted(spark, [orphan, repeated, repeated, nameless, *cycle, *treeless]), "tree_id", "score", "text") == [
+    assert rows_of(
+        formatted(spark, [orphan, repeated, repeated, nameless, *cycle, *treeless]), "tree_id", "score", "text"
+    ) == [
         (1, 0.0, "<s>[INST][/INST]</s>"),
         (2, 1.0, "<s>[INST]user[/INST]a</s>"),
         (None, 0.5, "<s>[INST]user[/INST]b</s>[INST]user[/INST]c</s>"),
@@ -60,7 +76,23 @@ def test_odd_messages(spark):
 @pytest.fixture(scope="module")
 def hostile_texts():
     chance = random.Random(1)
-    parts = ["<s>", "</s>", "[INST]", "[/INST]", "&", "amp;", "&lt;", "&lsqb;", "/s>", "INST]", "<", "[", "\n", "😀", "s>"]
+    parts = [
+        "<s>",
+        "</s>",
+        "[INST]",
+        "[/INST]",
+        "&",
+        "amp;",
+        "&lt;",
+        "&lsqb;",
+        "/s>",
+        "INST]",
+        "<",
+        "[",
+        "\n",
+        "😀",
+        "s>",
+    ]
     return ["".join(chance.choices(parts, k=chance.randint(0, 6))) for _ in range(300)]
 
 
@@ -70,7 +102,9 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark, hostile_text
 
 
 def test_rows_of_turns_make_an_exact_round_trip(spark, hostile_texts):
-    long_chat = [(1, 3 * n, ("assistant", text)[n % 2], text) for n, text in enumerate([*hostile_texts[:30], "😀x" * 200_000])]
+    long_chat = [
+        (1, 3 * n, ("assistant", text)[n % 2], text) for n, text in enumerate([*hostile_texts[:30], "😀x" * 200_000])
+    ]
     odd_chat = [(None, 0, None, None), (None, 1, "assistant", "a"), (None, 1, "assistant", "a"), (None, 1, "user", "a")]
     odd_chat.append((None, None, "assistant", "last"))
     turns = with_clashing_columns(small_frame(spark, [*long_chat, *odd_chat], TURNS).orderBy(F.rand(1)))

@@ -30,7 +30,9 @@ def test_the_search_misses_nothing_that_brute_force_finds(spark, monkeypatch, th
     shares = [(d, i, len(sought[i]), len(held[d] & sought[i])) for d in held for i in sought]
     expected = [(d, i, size, shared, shared / size) for d, i, size, shared in shares if shared / size >= threshold]
     with settings(spark, AS_IF_LARGE):
-        assert rows_of(find_contamination(documents(spark, docs), benchmark(spark, items), threshold=threshold)) == expected
+        assert rows_of(
+            find_contamination(documents(spark, docs), benchmark(spark, items), threshold=threshold)
+        ) == expected
     assert 50 < len(expected) < len(shares) / 10
 
 

@@ -32,7 +32,9 @@ def plain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, test in kinds for match in re.finditer(pattern, text) if test(match[0])]
+    return [
+        (kind, *match.span()) for kind, pattern, test in kinds for match in re.finditer(pattern, text) if test(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,9 @@ def test_the_gradient_is_that_of_the_likelihood(small_field):
 
     def likelihood():
         paths = map(tuple, np.split(labels, np.cumsum(sequences.lengths)[:-1]))
-        return sum(scores[next(paths)] - np.logaddexp.reduce([*scores.values()]) for scores in path_scores(crf, sequences))
+        return sum(
+            scores[next(paths)] - np.logaddexp.reduce([*scores.values()]) for scores in path_scores(crf, sequences)
+        )
 
     for values, slopes in zip((crf.weights, crf.transitions), likelihood_slopes(crf, sequences, labels), strict=True):
         for place in range(0, values.size, 4):
@@ -78,7 +82,11 @@ def test_the_gradient_is_that_of_the_likelihood(small_field):
 
 
 @settings(max_examples=1_000, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@.+- ()é٣", "0", "1.", "25", "255.", "256", "a@b.c", "41111111", "11111111"]), max_size=14))
+@given(
+    st.lists(
+        st.sampled_from([*"a_@.+- ()é٣", "0", "1.", "25", "255.", "256", "a@b.c", "41111111", "11111111"]), max_size=14
+    )
+)
 def test_the_patterns_match_their_plain_forms(parts):
     assert list(pattern_spans("".join(parts))) == plain_spans("".join(parts))
 
@@ -96,7 +104,11 @@ def test_the_model_adds_to_the_patterns_and_spares_look_alikes(spark, tagger):
         'set token = "0f3a9c41d2b87e650f3a9c41d2b87e65" first': 'set token = "<SECRET>" first',
         "paid by 4111111111111112 from 192.0.2.7\nthanks": "paid by <CARD> from <IP>\nthanks",
     }
-    clean = ["In 2024 The Green Party won 1,250,000 votes.", "See version 3.11.2 of 2023-04-05 at 999.1.1.1", "a secret plan"]
+    clean = [
+        "In 2024 The Green Party won 1,250,000 votes.",
+        "See version 3.11.2 of 2023-04-05 at 999.1.1.1",
+        "a secret plan",
+    ]
     assert computed(spark, tagger.redact, [*cases, *clean]) == [*cases.values(), *clean]
 
 
@@ -105,7 +117,13 @@ def test_odd_rows(spark, tagger):
     docs = documents(spark, [(1, None), (2, ""), (3, "a@b.example"), (3, "a@b.example"), (None, runs + "a@b.example")])
     redacted = redact_documents(docs, tagger)
     assert redacted.columns == docs.columns
-    assert rows_of(redacted, "doc_id", "text") == [(1, None), (2, ""), (3, "<EMAIL>"), (3, "<EMAIL>"), (None, runs + "<EMAIL>")]
+    assert rows_of(redacted, "doc_id", "text") == [
+        (1, None),
+        (2, ""),
+        (3, "<EMAIL>"),
+        (3, "<EMAIL>"),
+        (None, runs + "<EMAIL>"),
+    ]
     assert list(pattern_spans("1" * 300_000 + ".1.1.1")) == []
     assert redact_documents(documents(spark, []), tagger).collect() == []
 
@@ -123,6 +141,8 @@ def test_the_report_on_the_sample(spark, sample_tables):
     for row in report:
         base = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(
+            sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone")
+        )
         assert [span for span in row.spans.split(",") if span in base] == base
         assert not row.spans or re.search("[0-9@]", texts[row.doc_id])

@@ -34,7 +34,9 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, targ
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], Mock(side_effect=Stop))])
     with pytest.raises(Stop):
         corpus_pipeline.run(spark, corpus, target=target)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, Mock(side_effect=Stop)) for name, _ in stages[:2]), *stages[2:]])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [*((name, Mock(side_effect=Stop)) for name, _ in stages[:2]), *stages[2:]]
+    )
     mix = corpus_pipeline.run(spark, corpus, target=target)
 
     written = [spark.read.parquet(Folder(spark, target).read_record(name)["folder"]) for name, _ in stages[:-1]]

@@ -36,7 +36,9 @@ def removed_from(spark, rows, **options):
 @given(st.lists(st.integers(0, 2), max_size=60) | st.lists(st.integers(-5, 10**12), max_size=30), st.integers(1, 4))
 def test_the_suffix_array_is_the_sorted_suffixes(symbols, times):
     symbols = symbols * times
-    assert suffix_array(np.array(symbols, np.int64)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    assert suffix_array(np.array(symbols, np.int64)).tolist() == sorted(
+        range(len(symbols)), key=lambda at: symbols[at:]
+    )
 
 
 def test_sorting_stays_linear_on_one_repeated_symbol():
@@ -49,7 +51,12 @@ def test_removal_matches_brute_force(spark, length):
     stock = prose(chance, 150)
     cuts = [stock[at : at + chance.randint(length - 1, 2 * length)] for at in chance.choices(range(len(stock)), k=120)]
     rows = [(n, prose(chance, 3).join(cuts[3 * n : 3 * n + 3])) for n in range(40)]
-    rows += [(40, "ab" * 100), (41, "".join(chance.choices("xy", k=2_000))), (42, "z" * length), (43, "q" * (length + 1))]
+    rows += [
+        (40, "ab" * 100),
+        (41, "".join(chance.choices("xy", k=2_000))),
+        (42, "z" * length),
+        (43, "q" * (length + 1)),
+    ]
     assert removed_from(spark, rows, length=length) == in_order(brute_force(rows, length))
 
 

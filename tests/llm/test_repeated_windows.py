@@ -22,7 +22,9 @@ def brute_force(rows, window):
 
 
 def removed_from(spark, rows, window):
-    return rows_of(remove_repeated_windows(documents(spark, rows), window=window), "doc_id", "n_words", "n_removed", "kept")
+    return rows_of(
+        remove_repeated_windows(documents(spark, rows), window=window), "doc_id", "n_words", "n_removed", "kept"
+    )
 
 
 def test_the_rolling_hash_is_the_polynomial():

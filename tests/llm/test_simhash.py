@@ -67,7 +67,9 @@ def test_no_rows(spark):
 
 
 def test_the_report_on_the_sample(spark, sample_tables):
-    prints = {doc_id: plain_simhash(text) for doc_id, text in run_sql(sample_tables, "SELECT doc_id, text FROM documents")}
+    prints = {
+        doc_id: plain_simhash(text) for doc_id, text in run_sql(sample_tables, "SELECT doc_id, text FROM documents")
+    }
     component = groups(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3))
     expected = [(doc_id, f"{prints[doc_id]:016x}", component[doc_id]) for doc_id in sorted(prints)]
     assert rows_of(near_duplicate_report(spark, sample_tables)) == expected

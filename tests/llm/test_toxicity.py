@@ -37,7 +37,9 @@ def test_new_texts_are_told_apart(spark, model):
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     filler = prose(random.Random(2), 50_000)
-    docs = documents(spark, [(1, None), (2, ""), (2, ""), (3, filler), (4, filler + " grobnik!" * 2_000), (None, "x" * 99_999)])
+    docs = documents(
+        spark, [(1, None), (2, ""), (2, ""), (3, filler), (4, filler + " grobnik!" * 2_000), (None, "x" * 99_999)]
+    )
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(1,), (2,), (2,), (3,), (None,)]

@@ -33,7 +33,11 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
 def test_similar_branches_merge_and_a_bad_template_blocks_its_unlabelled_urls(spark):
     sections = ("news", "sport", "science", "tag")
     urls = [f"https://paper.example/{section}/{n}" for section in sections for n in range(40)]
-    urls += [f"https://shop.example/{maker}/{page}" for maker in "abcdefghijklmnopqrstuvwxyz" for page in ("cart", "faq", "info")]
+    urls += [
+        f"https://shop.example/{maker}/{page}"
+        for maker in "abcdefghijklmnopqrstuvwxyz"
+        for page in ("cart", "faq", "info")
+    ]
     label = F.when(F.col("page_id") % 2 == 0, F.col("url").rlike("/tag/|/cart"))
     with settings(spark, AS_IF_LARGE):
         judged = judge_urls(pages(spark, urls), is_bad=label).groupBy("host", "template", "verdict").count()
@@ -53,9 +57,16 @@ def test_suspect_words_block_a_host_but_not_a_stray_article(spark):
 
 
 def test_odd_rows_and_tied_rules(spark):
-    rows = [(None, "http://a.example/x"), (1, "http://a.example/x"), (1, "http://a.example/x"), (2, "x://b" + "/c" * 50_000)]
+    rows = [
+        (None, "http://a.example/x"),
+        (1, "http://a.example/x"),
+        (1, "http://a.example/x"),
+        (2, "x://b" + "/c" * 50_000),
+    ]
     rules = [Rule(ALLOW, "a.example"), Rule(BLOCK, "a.example")]
-    judged = judge_urls(small_frame(spark, rows, "page_id long, url string"), rules, settings=TemplateSettings(levels=2))
+    judged = judge_urls(
+        small_frame(spark, rows, "page_id long, url string"), rules, settings=TemplateSettings(levels=2)
+    )
     assert rows_of(judged, "page_id", "verdict") == [(1, BLOCK), (1, BLOCK), (2, ALLOW), (None, BLOCK)]
 
 
@@ -64,5 +75,9 @@ def test_no_rows(spark):
 
 
 def test_the_rules_match_their_sql(spark, sample_tables):
-    ruled = url_verdicts(spark, sample_tables).withColumn("verdict", F.when(F.col("rule").isNotNull(), F.col("verdict")))
-    assert rows_of(ruled, "page_id", "host", "path", "rule", "verdict") == in_order(run_sql(sample_tables, URL_RULINGS_SQL))
+    ruled = url_verdicts(spark, sample_tables).withColumn(
+        "verdict", F.when(F.col("rule").isNotNull(), F.col("verdict"))
+    )
+    assert rows_of(ruled, "page_id", "host", "path", "rule", "verdict") == in_order(
+        run_sql(sample_tables, URL_RULINGS_SQL)
+    )
