@@ -29,7 +29,7 @@ TOXIC_FROM = 0.7
 SHORTEST_MATCH = 6
 MARGINS = (0, 1, 2, 3, 4)
 # Below 64 literal bytes zstandard does no entropy coding, whose savings would drown that of one match.
-WINDOW = re.compile(rb".{1,53} |.{53}", re.DOTALL)
+WINDOW = re.compile(rb".{1,52} |.{52}", re.DOTALL)
 # A block that saves only a few bytes is stored raw, and no match starts in its last eight. This frame avoids both.
 WINDOW_FRAME = bytes(16) + b" %b" + bytes(range(1, 9))
 # A text is judged by its worst passage of this many windows, so that a long one cannot dilute it.
@@ -55,10 +55,17 @@ class Dictionaries:
         """For each text and each of the ``MARGINS``, the bytes per window that the toxic dictionary saves beyond it."""
         as_toxic, as_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         margins = np.array(MARGINS)[:, None]
+        matchless = WINDOW_FRAME % bytes(range(128, 180))
+        overhead = len(as_toxic(matchless)) - len(matchless)
+
+        def saving(window: bytes) -> int:
+            """In most windows the toxic dictionary matches nothing, and then it cannot beat the other."""
+            size = len(as_toxic(window))
+            return len(as_ordinary(window)) - size if size < len(window) + overhead else 0
 
         def measure(text: bytes) -> np.ndarray:
             windows = [WINDOW_FRAME % window for window in WINDOW.findall(text + b" ")]
-            savings = np.array([0, *[len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]])
+            savings = np.array([0, *map(saving, windows)])
             so_far, passage = np.maximum(savings - margins, 0).cumsum(axis=1), min(len(windows), PASSAGE_WINDOWS)
             return (so_far[:, passage:] - so_far[:, : len(savings) - passage]).max(axis=1) / (passage + EXTRA_WINDOWS)
 
