@@ -11,6 +11,8 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 # The awkward tables also get an awkward session. This time zone skips a midnight every spring.
 AWKWARD_SESSION = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Havana", "spark.sql.ansi.enabled": False}
+# These read an export and a feed instead of the source tables, and have tests of their own.
+WITH_OTHER_INPUTS = ("import_leads_tab", "follow_appointment_changes")
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "awkward", "empty_tables"])
@@ -32,6 +34,6 @@ def comparisons(request, spark) -> dict[str, Future]:
         return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_OTHER_INPUTS])
 def test_job(comparisons, name):
     comparisons[name].result()
