@@ -38,8 +38,8 @@ PASSAGE_WINDOWS = 100
 EXTRA_WINDOWS = 10
 # These bound the dictionaries, to about 100 kB of toxic words.
 CANDIDATE_WORDS, DICTIONARY_WORDS, LONGEST_WORD = 50_000, 2_000, 48
-# A word must be this surely toxic: three toxic texts and no ordinary one just suffice.
-LEAST_TOXIC_SHARE, CONFIDENCE = 0.43, 1.96
+# A word's share of toxic texts must surely lie this part of the way from the usual share to all.
+LEAST_LEAD, CONFIDENCE = 1 / 3, 1.96
 LEAST_VOTES = 0.3
 CALIBRATION_STEPS_PER_DOUBLING = 4
 
@@ -116,28 +116,29 @@ def _spaced(words: Column) -> Column:
 
 
 def _train_dictionaries(examples: DataFrame) -> Dictionaries:
-    uses = examples.select(
-        "toxic", F.xxhash64("words").alias("example"), F.explode(F.array_distinct("words")).alias("word")
-    )
-    vocabulary = ScratchTable(uses.groupBy("word").agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")))
-    toxic = _entries([f" {word} ".encode() for word in _toxic_words(uses.where("toxic"), vocabulary.rows)])
-    mostly_ordinary = vocabulary.rows.where(2 * F.col("toxic") <= F.col("texts"))
-    words = mostly_ordinary.select(F.col("word").cast("binary").alias("text"))
+    uses = examples.withColumn("example", F.xxhash64("words")).withColumn("word", F.explode(F.array_distinct("words")))
+    counts = uses.groupBy("word").agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
+    vocabulary = ScratchTable(counts, F.zeroifnull(F.sum("toxic") / F.sum("texts")))
+    (usual_share,) = vocabulary.totals
+    leans_toxic = F.col("toxic") / F.col("texts") > (1 + usual_share) / 2
+    chosen = _toxic_words(uses.where("toxic"), vocabulary.rows.where(leans_toxic), usual_share)
+    toxic = _entries([f" {word} ".encode() for word in chosen])
+    words = vocabulary.rows.where(~leans_toxic).select(F.col("word").cast("binary").alias("text"))
     # Fragments are parts of the toxic dictionary's entries, which bounds their number.
     fragments = map_chunks(words, partial(_shared_fragments, toxic=toxic), "fragment binary").distinct().collect()
     vocabulary.drop()
     return Dictionaries(toxic, _entries(_not_within_others({bytes(fragment) for (fragment,) in fragments})))
 
 
-def _toxic_words(toxic_uses: DataFrame, vocabulary: DataFrame) -> list[str]:
-    """Words whose texts are mostly toxic, by the lower end of Wilson's interval.
+def _toxic_words(toxic_uses: DataFrame, vocabulary: DataFrame, usual_share: float) -> list[str]:
+    """Words whose texts are toxic far more often than usual, by the lower end of Wilson's interval.
 
     Each toxic text splits one vote among its candidates, so the rare words of a group of near copies get few.
     """
     toxic, texts = F.col("toxic"), F.col("texts")
     spread = CONFIDENCE * F.sqrt(toxic * (1 - toxic / texts) + CONFIDENCE**2 / 4)
     sure_share = (toxic + CONFIDENCE**2 / 2 - spread) / (texts + CONFIDENCE**2)
-    fits = (sure_share >= LEAST_TOXIC_SHARE) & (2 * toxic > texts) & (F.octet_length("word") <= LONGEST_WORD)
+    fits = (sure_share >= usual_share + LEAST_LEAD * (1 - usual_share)) & (F.octet_length("word") <= LONGEST_WORD)
     candidates = vocabulary.where(fits).orderBy(F.desc(sure_share), "word").limit(CANDIDATE_WORDS).select("word")
     ballots = toxic_uses.join(F.broadcast(candidates), "word")
     ballots = ballots.groupBy("example").agg(F.collect_list("word").alias("words"))

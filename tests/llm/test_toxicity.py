@@ -45,6 +45,14 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert rows_of(kept, "doc_id") == [(1,), (2,), (2,), (3,), (None,)]
 
 
+def test_labels_may_be_mostly_toxic(spark):
+    chance = random.Random(3)
+    docs = documents(spark, [(n, remark(chance, n % 3 > 0)) for n in range(150)])
+    model = train_toxicity(docs, small_frame(spark, [(n, int(n % 3 > 0)) for n in range(150)], LABELS))
+    scores = computed(spark, model.score, [remark(chance, n % 2) for n in range(100)])
+    assert sum((score >= 0.7) == n % 2 for n, score in enumerate(scores)) >= 97
+
+
 def test_without_labels_nothing_is_rejected(spark):
     model = train_toxicity(documents(spark, []), small_frame(spark, [], LABELS))
     assert computed(spark, model.score, ["grobnik", None]) == [0.5, 0.5]
