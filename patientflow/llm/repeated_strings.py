@@ -10,6 +10,7 @@ An anchor with too many different pieces for one task is divided by treating the
 Pieces are told apart by two 64-bit hashes; windows are compared byte for byte.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -32,6 +33,7 @@ MOST_PIECES_PER_ANCHOR = 2_000
 # A crowded anchor is divided by leaving its windows this many times fewer places to pick an anchor from.
 NARROWING = 20
 SYMBOL_BYTES = 8
+WINDOWS_AT_ONCE = 1 << 18
 SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -100,7 +102,8 @@ def _pieces_of_shared_anchors(texts: DataFrame, length: int, choices: int) -> Da
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the pieces' bytes. Each text travels once, with the list of the pieces that are wanted from it."""
-    wanted = pieces.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct(*PIECE_KEY, "lead", "start", "size")).alias("wanted"))
+    piece = F.struct(*PIECE_KEY, "lead", "start", "size")
+    wanted = pieces.groupBy(*TEXT_KEY).agg(F.collect_list(piece).alias("wanted"))
     # Of a repeated row, only one may supply the bytes.
     suppliers = lookup(texts, wanted, TEXT_KEY, "inner", match_nulls=True).dropDuplicates(TEXT_KEY)
     return map_chunks(suppliers.select("text", "wanted"), _copy_out, "anchor long, digest long, lead int, text binary")
@@ -121,19 +124,23 @@ def _shared_between(pieces: DataFrame, count: int, length: int, choices: int, mo
 
 
 def _cut_into_pieces(chunk: pa.RecordBatch, length: int, choices: int) -> list:
+    texts = enumerate(chunk["text"].to_pylist())
+    pieces = ((row, *piece) for row, text in texts for piece in _pieces(text, length, choices))
+    rows, *columns = np.fromiter(pieces, (np.uint64, 6)).view(np.int64).T
+    return [*(chunk[name].take(rows) for name in TEXT_KEY), *columns]
+
+
+def _pieces(text: bytes, length: int, choices: int) -> Iterator[tuple[int, ...]]:
+    """Each piece's anchor, digest, start and size, and its ``lead``: how far into the piece the anchor lies."""
     anchor_bytes = length - choices + 1
-    pieces = []
-    for row, text in enumerate(chunk["text"].to_pylist()):
-        if len(text) < length:
-            continue
-        picks = _picked_anchors(text, anchor_bytes, choices)
+    for offset in range(0, len(text) - length + 1, WINDOWS_AT_ONCE):
+        part = text[offset : offset + WINDOWS_AT_ONCE + length - 1]
+        picks = _picked_anchors(part, anchor_bytes, choices)
         starts = np.flatnonzero(run_starts(picks))
         ends = np.append(starts[1:], len(picks)) + length - 1
         for start, end, pick in zip(starts.tolist(), ends.tolist(), picks[starts].tolist(), strict=True):
-            anchor, digest = xxh3_64_intdigest(text[pick : pick + anchor_bytes]), xxh3_64_intdigest(text[start:end])
-            pieces.append((row, anchor, digest, start, end - start, pick - start))
-    rows, *columns = np.array(pieces, np.uint64).view(np.int64).reshape(-1, 6).T
-    return [*(chunk[name].take(rows) for name in TEXT_KEY), *columns]
+            anchor, digest = xxh3_64_intdigest(part[pick : pick + anchor_bytes]), xxh3_64_intdigest(part[start:end])
+            yield anchor, digest, offset + start, end - start, pick - start
 
 
 def _picked_anchors(text: bytes, anchor_bytes: int, choices: int) -> np.ndarray:
