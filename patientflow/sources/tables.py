@@ -129,12 +129,17 @@ def read_stream(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 def require_columns(spark: SparkSession, source: Source, *tables: Table) -> None:
     """Fail if a table lacks a declared column, which a read of Parquet files would quietly fill with nulls."""
-    by_table = run_together(spark, lambda table: missing_columns(spark, source, table), tables)
-    if missing := dict.fromkeys(name for names in by_table for name in names):
+    if missing := missing_columns(spark, source, *tables):
         raise MissingColumnsError(f"The source lacks these columns: {', '.join(missing)}")
 
 
-def missing_columns(spark: SparkSession, source: Source, table: Table) -> list[str]:
-    """The declared columns that the source's table lacks, each as ``table.column``."""
-    found = {name.lower() for name in open_source(source).columns(spark, table)}
-    return [f"{table.name}.{name}" for name in table.schema.names if name not in found]
+def missing_columns(spark: SparkSession, source: Source, *tables: Table) -> list[str]:
+    """The declared columns that the source's tables lack, each once as ``table.column``."""
+    opened, distinct = open_source(source), {table.name: table for table in tables}
+
+    def present(table: Table) -> set[str]:
+        return {f"{table.name}.{name.lower()}" for name in opened.columns(spark, table)}
+
+    found = set().union(*run_together(spark, present, list(distinct.values())))
+    declared = dict.fromkeys(f"{table.name}.{name}" for table in tables for name in table.schema.names)
+    return [column for column in declared if column not in found]
