@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a job survives large, skewed tables and lost executors."""
 
 import re
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,15 +14,18 @@ from patientflow.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, l
 from patientflow.operators.ordered import in_order, number_rows, position
 from patientflow.operators.rows import repeat_rows
 from patientflow.operators.skipping import MOST_LISTED_IDS, not_yet_in
+from patientflow.patients.duplicates import duplicate_patients
 from patientflow.reports.refresh import REPORTS
 from patientflow.reports.visit_report import VISIT_REPORT
 from patientflow.rules import DEFAULT_TODAY
 from patientflow.sinks.tables import StoredTable
+from patientflow.sources.schemas import REGISTRATIONS
 from patientflow.streaming.batches import of_same_patients
 from patientflow.streaming.plans import current_plans
 from patientflow.streaming.sessions import care_episodes
 from patientflow.workspace import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.support import AS_IF_LARGE, final_plan, settings
+from tests.builders import patient
+from tests.support import AS_IF_LARGE, final_plan, rows_of, settings
 
 ROWS = 60_000
 
@@ -70,6 +74,21 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(skewed):
     assert largest_share(repeat_rows(skewed.limit(1), F.lit(ROWS), ROWS)) < 0.1
 
 
+def test_no_task_holds_a_whole_crowd_of_similar_names(spark, skewed, source):
+    endings = product(map(chr, range(0x4E00, 0x4E00 + 50)), repeat=2)
+    names = [patient(n, patient_name=f"Asha {a}{b}", mobile_number="5550000001") for n, (a, b) in enumerate(endings)]
+    lines = []
+
+    def noting_in_order(*arguments, **options):
+        lines.append(in_order(*arguments, **options))
+        return lines[-1]
+
+    with patch("patientflow.patients.duplicates.in_order", noting_in_order):
+        found = duplicate_patients(spark, source({REGISTRATIONS: names}))
+    assert rows_of(found, "patient_id", "earlier_matches") == [(n, n) for n in range(1, len(names))]
+    assert largest_share(lines[0]) < 0.15
+
+
 def test_a_small_batch_narrows_the_scan_of_its_history(spark, target):
     history = StoredTable(spark, target, sorted_by=["patient_id"])
     history.append(spark.range(ROWS).toDF("patient_id"))
