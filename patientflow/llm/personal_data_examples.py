@@ -66,12 +66,12 @@ HARMLESS_FORMS = (
     *("phone ~", "tel ~", "call ~", "card ~", "token ~", "secret ~", "password ~", "passport ~", "token = ~()"),
 )
 # Ordinary words, and those of headings and clipped sentences, which most resemble names.
-WORDS = ("~", "~", "~", "~", "~", "~~", "~~~", "^~", "^~~", "~,", "~.", "~~.", "^~.", "a", "of", "A")
-CAPITALISED_WORDS = ("^~", "^~", "^~.", "^~.", "^~,", "^~~", "^~~.", "~.", "~", "It.", "Of", "A.")
+WORDS = ("~", "~", "~", "~", "~", "~~", "~~~", "^~", "^~~", "~,", "~.", "~~.", "^~.", "a", "of", "A", "~é", "~ü~")
+CAPITALISED_WORDS = ("^~", "^~", "^~.", "^~.", "^~,", "^~~", "^~~.", "~.", "~", "It.", "Of", "A.", "~é", "é~", "~ä~")
 # Things that come in lists.
 LISTED_FORMS = (
     *("~", "~~", "word", "phrase", "sentence", "^~", "~,"),
-    *("~.~", "~.~.~", "~-~", "~_~", "~#"),
+    *("~.~", "~.~.~", "~,~", "^~,~", "^~.~", "~'~", "~-~", "~_~", "~#"),
     *("#", "##", "#.#", "####,"),
 )
 # The shares of personal data, harmless forms, capitalised words and lists among the examples.
@@ -100,7 +100,7 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
     forms = (
         chance.choice(FORMS[kind]),
         chance.choice(HARMLESS_FORMS),
-        " ".join(chance.choices(CAPITALISED_WORDS, k=length)),
+        " ".join(chance.choices(CAPITALISED_WORDS, k=2 * length)),
         " ".join([chance.choice(LISTED_FORMS)] * length**2),
     )
     form = chance.choices(forms, FORM_SHARES)[0] + chance.choice(("", "", ".", ","))

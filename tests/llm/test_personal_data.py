@@ -1,6 +1,7 @@
 """All names, numbers, addresses and credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 from itertools import pairwise, product
 
@@ -14,7 +15,7 @@ from patientflow.llm.personal_data import pattern_spans, redact_documents, train
 from patientflow.llm.personal_data_examples import EXAMPLES, starter_examples
 from patientflow.llm.queries import personal_data_report
 from patientflow.operators.rows import small_frame
-from tests.llm.support import documents, run_sql
+from tests.llm.support import documents, prose, run_sql
 from tests.support import computed, rows_of
 
 
@@ -112,6 +113,12 @@ def test_the_model_adds_to_the_patterns_and_spares_look_alikes(spark, tagger):
     assert computed(spark, tagger.redact, [*cases, *clean]) == [*cases.values(), *clean]
 
 
+def test_shouting_and_stammering_are_no_personal_data(tagger):
+    words = prose(random.Random(0), 3_000).split()
+    shouted, stammered = "!! ".join(words).upper(), " ".join(f"{word} " * 30 for word in words[:100])
+    assert tagger.tag([shouted, stammered, ". ".join(words).title(), "one,two " * 50]) == [[], [], [], []]
+
+
 def test_odd_rows(spark, tagger):
     runs = f"{'a' * 300_000}@ and {'word ' * 30_000}"
     docs = documents(spark, [(1, None), (2, ""), (3, "a@b.example"), (3, "a@b.example"), (None, runs + "a@b.example")])
