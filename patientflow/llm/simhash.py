@@ -50,9 +50,8 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, most_bits:
     Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), as_table=True)
-    return lookup(prints, _group_leaders(prints, F.col("doc_id"), most_bits), "fingerprint").withColumnRenamed(
-        "leader", "component_id"
-    )
+    components = _group_leaders(prints, F.col("doc_id"), most_bits).toDF("fingerprint", "component_id")
+    return lookup(prints, components, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
