@@ -23,7 +23,7 @@ from patientflow.operators.joins import lookup
 from patientflow.workspace import materialize
 
 TEXT_KEY = ["place", "version"]
-REPEATS = "place long, version int, starts array<int>"
+REPEATS = "place long, version int, start int"
 # An occurrence of a window. It is ``settled`` once it is known to be a repeat, and then needs no hash.
 OCCURRENCE = np.dtype([("hash", "<u8"), ("place", "<i8"), ("version", "<i4"), ("start", "<i4"), ("settled", "?")])
 # Odd multipliers of the two rolling hashes, which work modulo 2 ** 64.
@@ -57,7 +57,7 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 20) -> DataFrame:
     removed = (
         _find_repeats(blocks)
         .groupBy(*TEXT_KEY)
-        .agg(F.sort_array(F.flatten(F.collect_set("starts"))).alias("starts"))
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         .select(*TEXT_KEY, F.transform("starts", lambda start: span(start, start + window)).alias("spans"))
         .withColumn("spans", merged_spans(F.col("spans")))
     )
@@ -113,7 +113,7 @@ def _find_repeats(blocks: DataFrame) -> DataFrame:
             seen = np.concatenate([firsts, *portion])
             repeated = seen["settled"] | _are_later(seen)
             firsts = seen.compress(~repeated)
-            yield record_batch(_starts_by_text(seen.compress(repeated)), layout)
+            yield record_batch([seen[name][repeated] for name in layout.names], layout)
 
     return blocks.groupBy("bucket").applyInArrow(count_bucket, REPEATS)
 
@@ -135,13 +135,6 @@ def _are_later(found: np.ndarray) -> np.ndarray:
     return later
 
 
-def _starts_by_text(found: np.ndarray) -> list:
-    found = found.take(np.lexsort((found["version"], found["place"])))
-    firsts = np.flatnonzero(run_starts(found["place"], found["version"]))
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(found)), np.ascontiguousarray(found["start"]))
-    return [found["place"][firsts], found["version"][firsts], starts]
-
-
 def _pack(found: np.ndarray) -> bytes:
     """The first bytes of all occurrences, then their second bytes, and so on: all but the hashes compress well."""
     return zstandard.compress(found.view(np.uint8).reshape(len(found), -1).T.tobytes(), 1)
