@@ -63,8 +63,9 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 20) -> DataFrame:
     )
     spans = F.coalesce("spans", F.array().cast(SPANS))
     cut = chunk_function(_without_spans, "n_words long, kept binary")("text", spans)
+    # Lists of spans unpack to many times their stored size, which is therefore no ground for a broadcast.
     return (
-        lookup(texts, materialize(removed, as_table=True), TEXT_KEY)
+        lookup(texts, materialize(removed, as_table=True).hint("shuffle_hash"), TEXT_KEY)
         .select("doc_id", spans.alias("spans"), cut.alias("cut"))
         .select(
             "doc_id",
