@@ -52,10 +52,11 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 20) -> DataFrame:
     size, ids_repeat = texts.select(F.sum(F.length("text")), F.count("*") > F.count_distinct("place")).first()
     # Where ids are unique, the version is a constant that takes no room in the shuffle.
     texts = texts.withColumn("version", F.hash("text") if ids_repeat else F.lit(0))
-    deal = partial(_deal_windows, window=window, buckets=bucket_count(docs, size or 0, TEXT_BYTES_PER_BUCKET))
-    blocks = map_chunks(texts.select(*TEXT_KEY, "text"), deal, "bucket long, block binary", CHUNK_BYTES)
+    buckets = bucket_count(docs, size or 0, TEXT_BYTES_PER_BUCKET)
+    deal = partial(_deal_windows, window=window, buckets=buckets)
+    blocks = map_chunks(texts.select(*TEXT_KEY, "text"), deal, "bucket int, block binary", CHUNK_BYTES)
     removed = (
-        _find_repeats(blocks)
+        _find_repeats(blocks.repartitionById(buckets, "bucket"))
         .groupBy(*TEXT_KEY)
         .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         .select(*TEXT_KEY, F.transform("starts", lambda start: span(start, start + window)).alias("spans"))
