@@ -3,7 +3,8 @@
 Every window of words gets two rolling hashes. One picks its bucket and the other, of 64 bits, tells it from the
 bucket's other windows. Buckets multiply with the corpus, so at any size a window's chance of a false match stays
 near one in ten trillion. A shuffle row per window would be several times the size of the text; instead each chunk
-of text sends each bucket one compressed block, with every distinct window only once.
+of text sends each bucket one compressed block, with every distinct window only once. Where buckets are so many that
+blocks would be tiny, the windows travel in two or three hops, first to ranges of buckets.
 """
 
 from collections.abc import Iterator
@@ -23,14 +24,19 @@ from patientflow.operators.joins import lookup
 from patientflow.workspace import materialize
 
 TEXT_KEY = ["place", "version"]
+BLOCKS = "bucket int, block binary"
 REPEATS = "place long, version int, start int"
 # An occurrence of a window. It is ``settled`` once it is known to be a repeat, and then needs no hash.
-OCCURRENCE = np.dtype([("hash", "<u8"), ("place", "<i8"), ("version", "<i4"), ("start", "<i4"), ("settled", "?")])
+OCCURRENCE = np.dtype(
+    [("hash", "<u8"), ("place", "<i8"), ("version", "<i4"), ("start", "<i4"), ("bucket", "<i4"), ("settled", "?")]
+)
 # Odd multipliers of the two rolling hashes, which work modulo 2 ** 64.
 HASH_BASE, BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 CHUNK_BYTES = 3 << 20
 TEXT_BYTES_PER_BUCKET = 4 << 20
 OCCURRENCES_IN_MEMORY = 1_000_000
+MOST_BLOCKS_PER_HOP = 5_000
+MOST_TASKS = 50_000
 LAST_PLACE = 2**63 - 1
 
 
@@ -53,10 +59,8 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 20) -> DataFrame:
     # Where ids are unique, the version is a constant that takes no room in the shuffle.
     texts = texts.withColumn("version", F.hash("text") if ids_repeat else F.lit(0))
     buckets = bucket_count(docs, size or 0, TEXT_BYTES_PER_BUCKET)
-    deal = partial(_deal_windows, window=window, buckets=buckets)
-    blocks = map_chunks(texts.select(*TEXT_KEY, "text"), deal, "bucket int, block binary", CHUNK_BYTES)
     removed = (
-        _find_repeats(blocks.repartitionById(buckets, "bucket"))
+        _find_repeats(_in_buckets(texts.select(*TEXT_KEY, "text"), window, buckets))
         .groupBy(*TEXT_KEY)
         .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         .select(*TEXT_KEY, F.transform("starts", lambda start: span(start, start + window)).alias("spans"))
@@ -86,8 +90,24 @@ def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:-window]) * powers[window - 1 :]
 
 
-def _deal_windows(chunk: pa.RecordBatch, window: int, buckets: int) -> list:
-    """One block for each bucket. A window that repeats within the chunk is settled here and burdens no hot bucket."""
+def _in_buckets(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """Blocks of all windows, evenly partitioned by ``bucket``. On the way, that column names a range of buckets."""
+    layout, width = arrow_schema(BLOCKS), 1
+    while buckets > width * MOST_BLOCKS_PER_HOP:
+        width *= MOST_BLOCKS_PER_HOP
+
+    def deal_again(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        return (record_batch(_blocks(portion, width), layout) for portion in _portions(batches))
+
+    blocks = map_chunks(texts, partial(_deal_windows, window=window, buckets=buckets, width=width), BLOCKS, CHUNK_BYTES)
+    while width := width // MOST_BLOCKS_PER_HOP:
+        in_ranges = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        blocks = in_ranges.mapInArrow(partial(deal_again, width=width), BLOCKS)
+    return blocks.repartitionById(min(buckets, MOST_TASKS), "bucket")
+
+
+def _deal_windows(chunk: pa.RecordBatch, window: int, buckets: int, width: int) -> list:
+    """The chunk's blocks. A window that repeats within the chunk is settled here and burdens no hot bucket."""
     hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in chunk["text"].to_pylist()]
     tokens, sizes = np.concatenate(hashed), np.array([len(words) for words in hashed])
     counts = np.maximum(sizes - window + 1, 0)
@@ -97,10 +117,16 @@ def _deal_windows(chunk: pa.RecordBatch, window: int, buckets: int) -> list:
     found["start"] = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
     positions = found["start"] + np.repeat(np.cumsum(sizes) - sizes, counts)
     found["hash"] = rolling_hashes(tokens, window, HASH_BASE)[positions]
-    targets = (rolling_hashes(tokens, window, BUCKET_BASE)[positions] >> np.uint64(24)).view(np.int64) % buckets
+    found["bucket"] = (rolling_hashes(tokens, window, BUCKET_BASE)[positions] >> np.uint64(24)) % buckets
     found["settled"] = settled = _are_later(found)
-    found["hash"][settled], targets[settled] = 0, found["place"][settled] % buckets
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+    found["hash"][settled], found["bucket"][settled] = 0, found["place"][settled] % buckets
+    return _blocks(found, width)
+
+
+def _blocks(found: np.ndarray, width: int) -> list:
+    """One packed block for each range of ``width`` buckets."""
+    targets = found["bucket"] // width
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(run_starts(targets[order]))
     return [targets[order[firsts]], [_pack(found.take(block)) for block in np.split(order, firsts)[1:]]]
 
@@ -111,8 +137,8 @@ def _find_repeats(blocks: DataFrame) -> DataFrame:
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.zeros(0, OCCURRENCE)
-        for portion in _portions(block.as_py() for batch in batches for block in batch["block"]):
-            seen = np.concatenate([firsts, *portion])
+        for portion in _portions(batches):
+            seen = np.concatenate([firsts, portion])
             repeated = seen["settled"] | _are_later(seen)
             firsts = seen.compress(~repeated)
             yield record_batch([seen[name][repeated] for name in layout.names], layout)
@@ -147,15 +173,17 @@ def _unpack(block: bytes) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), OCCURRENCE)
 
 
-def _portions(blocks: Iterator[bytes]) -> Iterator[list[np.ndarray]]:
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The occurrences in batches of blocks, about ``OCCURRENCES_IN_MEMORY`` at a time."""
     portion, size = [], 0
-    for block in blocks:
-        portion.append(_unpack(block))
+    for block in chain.from_iterable(batch["block"] for batch in batches):
+        portion.append(_unpack(block.as_py()))
         size += len(portion[-1])
         if size >= OCCURRENCES_IN_MEMORY:
-            yield portion
+            yield np.concatenate(portion)
             portion, size = [], 0
-    yield portion
+    if portion:
+        yield np.concatenate(portion)
 
 
 def _without_spans(texts: list[bytes], spans: list[list[dict]]) -> list[tuple[int, bytes]]:

@@ -33,8 +33,10 @@ def test_the_rolling_hash_is_the_polynomial():
     assert rolling_hashes(np.array(tokens, np.uint64), 3, HASH_BASE).tolist() == polynomials
 
 
-@pytest.mark.parametrize("window", [1, 4, 20])
-def test_removal_matches_brute_force_however_small_the_portions(spark, monkeypatch, window):
+@pytest.mark.parametrize(("window", "blocks_per_hop"), [(1, 1_000), (4, 4), (20, 10)])
+def test_removal_matches_brute_force_however_the_work_is_divided(spark, monkeypatch, window, blocks_per_hop):
+    monkeypatch.setattr(repeated_windows, "MOST_BLOCKS_PER_HOP", blocks_per_hop)
+    monkeypatch.setattr(repeated_windows, "TEXT_BYTES_PER_BUCKET", 100 * window)
     monkeypatch.setattr(repeated_windows, "CHUNK_BYTES", 500)
     monkeypatch.setattr(repeated_windows, "OCCURRENCES_IN_MEMORY", 50)
     chance = random.Random(window)
