@@ -122,6 +122,7 @@ def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     shapes = urls.groupBy("host", "shape").agg(F.count("*"), F.count("bad"), F.count_if("bad"))
     segments = F.slice(F.split("shape", "/", settings.levels + 1), 2, settings.levels)
     shapes = shapes.toDF("host", "shape", *COUNTS).withColumns({"segments": segments, "template": F.lit("")})
+    # Towards the limit of a broadcast, a long address counts as several short ones.
     tree = ScratchTable(shapes, F.max(F.size("segments")), F.sum(1 + F.length(F.concat("host", "shape")) / 64))
     depth, short_rows = (total or 0 for total in tree.totals)
     for level in range(depth):
