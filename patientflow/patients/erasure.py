@@ -45,7 +45,7 @@ def patient_erasure(
     ids = known(patients, "patient_id").select(F.col("patient_id").cast("bigint")).distinct()
     ids, (digest,) = materialize_with(ids, F.bit_xor(F.xxhash64("patient_id")), as_table=True)
     folder = Folder(spark, target_folder(spark, target))
-    if not folder.has_content():
+    if all(name.startswith(".") for name in folder.names()):
         folder.add_record("erasure", {"patients": digest})
     if folder.read_record("erasure") != {"patients": digest}:
         raise FileExistsError(f"{folder.path} may hold rows of these patients. Use a new target.")
