@@ -60,7 +60,9 @@ def remove_repeated_strings(
     removed = covered.groupBy(*TEXT_KEY).agg(in_order.alias("spans")).withColumn("spans", merged_spans(F.col("spans")))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     cut = chunk_function(_without_spans, "binary")(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
-    return lookup(texts, materialize(removed, as_table=True), TEXT_KEY, match_nulls=True).select(
+    # Lists of spans unpack to many times their stored size, which is therefore no ground for a broadcast.
+    removed = materialize(removed, as_table=True).hint("shuffle_hash")
+    return lookup(texts, removed, TEXT_KEY, match_nulls=True).select(
         F.col("text_id").alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),
