@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patientflow.llm.reply_trees import best_branches
-from patientflow.llm.text import or_empty, span
+from patientflow.llm.reply_trees import ReplyTrees, best_branches
+from patientflow.llm.text import span
 
 START, ROLE_START, ROLE_END, TURN_END = "<s>", "[INST]", "[/INST]", "</s>"
 ESCAPES = (
@@ -26,18 +26,18 @@ PAGE_CHARACTERS = 2048
 
 
 def format_conversations(
-    messages: DataFrame, *, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
+    trees: ReplyTrees, *, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
     """Format each reply tree's best paths as one ``text`` each, with the ``loss_spans`` to train on.
 
     A row also has its ``tree_id``, ``branch``, ``score`` and ``message_ids``.
 
     The loss mask has a span of code points for the text of each turn of the ``trained_roles``. Null roles and texts are
-    empty, and no text is shortened. ``best_branches`` describes the messages, and what becomes of odd ones. A tree may
-    be of any size, but a chosen path becomes one row.
+    empty, and no text is shortened. ``as_reply_trees`` and ``as_reply_chains`` make the trees, and say what becomes of
+    odd and repeated rows; ``best_branches`` settles ties. A tree may be of any size, but a chosen path becomes one row.
     """
-    header = F.concat(F.lit(ROLE_START), escape(or_empty("role")), F.lit(ROLE_END))
-    turns = best_branches(messages, branches=branches).withColumn("text", escape(or_empty("text")))
+    header = F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END))
+    turns = best_branches(trees, branches=branches).withColumn("text", escape(F.col("text")))
     turns = turns.withColumns({"size": F.length("text"), "text": F.concat(header, "text", F.lit(TURN_END))})
     written = F.sum(F.length("text")).over(Window.partitionBy(*CONVERSATION).orderBy("turn"))
     end = written + len(START) - len(TURN_END)

@@ -1,54 +1,73 @@
 """Choosing the best conversations from trees of replies.
 
-A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Every leaf ends
-one path from a root. Self-joins double the stretch of its path that each message knows, so a depth of a thousand takes
-ten of them. Paths are ranked on these sums, and only the chosen ones are spelt out and meet their texts.
+Every leaf ends one path from a root. Self-joins double the stretch of its path that each message knows, so a depth of
+a thousand takes ten of them. Paths are ranked on these sums, and only the chosen ones are spelt out. All this works on
+ids and hashes: the texts stay in their source until one shuffle brings them to their place in a conversation.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patientflow.llm.text import or_empty
 from patientflow.operators.dedup import first_per_key
-from patientflow.operators.joins import drop_listed, known, lookup
+from patientflow.operators.hot_keys import hot_keys
+from patientflow.operators.joins import broadcast_if_few, drop_listed, keep_listed, known, lookup
 from patientflow.operators.ordered import in_order, position
-from patientflow.workspace import materialize_with
+from patientflow.workspace import materialize, materialize_with
 
 MESSAGE = ["tree_id", "message_id"]
+CONTENT = ["tree_id", "content"]
+
+
+@dataclass(frozen=True)
+class ReplyTrees:
+    """The shape of some trees, apart from what is said in them.
+
+    ``nodes`` has one row per ``tree_id`` and ``message_id``, with ``parent_id``, ``score`` and ``content``, a 64-bit
+    hash that need only tell the texts of one tree apart. ``texts`` has what is ``said`` for each tree and content.
+    """
 
+    nodes: DataFrame
+    texts: DataFrame
+
+
+def as_reply_trees(messages: DataFrame) -> ReplyTrees:
+    """Trees from rows of ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+
+    A null ``tree_id`` is one tree. Null roles and texts are empty, and null and NaN scores are 0. Of rows that share a
+    ``message_id``, the first by parent, role, text and score counts. Rows without one, and other columns, are ignored.
+    """
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    rows = known(messages.select(*MESSAGE, "parent_id", "role", "text", score.alias("score")), "message_id")
+    nodes, texts = _set_texts_aside(rows, MESSAGE)
+    return ReplyTrees(first_per_key(nodes, MESSAGE, ["parent_id", "said", "score"]).drop("said"), texts)
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``: each row replies to the one before it.
+
+def as_reply_chains(turns: DataFrame) -> ReplyTrees:
+    """Trees from rows of ``conv_id``, ``turn``, ``role`` and ``text``: each row replies to the one before it.
 
     No row is lost. Null turns come last, rows of the same turn are ordered by role and text, and a null ``conv_id`` is
-    one conversation. Null roles and texts are empty.
+    one conversation. Null roles and texts are empty, and other columns are ignored.
     """
-    rows = turns.select(
-        F.col("conv_id").alias("tree_id"),
-        F.col("turn").isNull().alias("last"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    numbered = in_order(rows, ["tree_id"], ["last", "turn", "role", "text"], {"message_id": position()})
+    rows = turns.select(F.col("conv_id").alias("tree_id"), F.col("turn").isNull().alias("last"), "turn", "role", "text")
+    nodes, texts = _set_texts_aside(rows, ["tree_id", "turn"])
+    numbered = in_order(nodes, ["tree_id"], ["last", "turn", "said"], {"message_id": position()}, sized_by=rows)
     parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.select(*MESSAGE, parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    return ReplyTrees(numbered.select(*MESSAGE, parent.alias("parent_id"), F.lit(0.0).alias("score"), "content"), texts)
 
 
-def best_branches(messages: DataFrame, *, branches: int = 1) -> DataFrame:
+def best_branches(trees: ReplyTrees, *, branches: int = 1) -> DataFrame:
     """The ids, roles and texts of the messages on each tree's best paths, with ``branch``, ``score`` and ``turn``.
 
-    A path's score is the mean of its messages' scores, in which null and NaN count as 0. ``branch`` is its rank from 1;
-    ties go to the longer path, then to the smaller leaf id. Turns count from 0.
+    A path's score is the mean of its messages' scores. ``branch`` is its rank from 1; ties go to the longer path, then
+    to the smaller leaf id. Turns count from 0. The rows come partitioned by tree, so grouping them costs no shuffle.
 
-    A message whose parent is null or missing is a root, and a null ``tree_id`` is one tree. Of rows that share a
-    ``message_id``, the first by parent, role, text and score counts. Messages without an id, and those in or below a
-    cycle, lie on no path from a root. Other columns are ignored, and no rows give no rows.
+    A message whose parent is null or missing is a root. Messages in or below a cycle lie on no path from a root.
+    No messages give no rows.
     """
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    nodes = known(messages.select(*MESSAGE, "parent_id", "role", "text", score.alias("score")), "message_id")
-    nodes = first_per_key(nodes, MESSAGE, ["parent_id", "role", "text", "score"])
-    nodes, (replies,) = materialize_with(nodes, F.count("parent_id"), as_table=True)
+    nodes, (replies,) = materialize_with(trees.nodes, F.count("parent_id"), as_table=True)
     stretches = _climb(nodes, replies)
 
     parents = known(nodes, "parent_id").select("tree_id", F.col("parent_id").alias("message_id"))
@@ -58,8 +77,35 @@ def best_branches(messages: DataFrame, *, branches: int = 1) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("turn"), "message_id"))
     turns = _spell_out(paths.withColumn("branch", rank).where(F.col("branch") <= branches), stretches[:-1])
-    turns = lookup(turns, nodes.select(*MESSAGE, "role", "text"), MESSAGE, "inner", match_nulls=True)
-    return turns.select("tree_id", "branch", "score", "turn", "message_id", "role", "text")
+    turns = lookup(turns, nodes.select(*MESSAGE, "content"), MESSAGE, "inner", match_nulls=True)
+    turns = _with_texts(materialize(turns, as_table=True), trees.texts)
+    return turns.select("tree_id", "branch", "score", "turn", "message_id", "said.role", "said.text")
+
+
+def _set_texts_aside(rows: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into nodes and texts. Only nodes tied for a ``place`` keep what is ``said``, to be ordered by it."""
+    said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+    rows = rows.withColumns({"said": said, "content": F.xxhash64(said)}).drop("role", "text")
+    ties = rows.groupBy(*place).agg((F.count("*") > 1).alias("is_tied")).where("is_tied")
+    ties, (count,) = materialize_with(ties, F.count("*"), as_table=True)
+    marked = lookup(rows, broadcast_if_few(ties, count), place, match_nulls=True)
+    bare = marked.withColumn("said", F.when(F.col("is_tied"), F.col("said"))).drop("is_tied")
+    return bare, rows.select(*CONTENT, "said")
+
+
+def _with_texts(turns: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add what is ``said`` in each turn. Of a tree too large for one task, only the chosen texts are gathered.
+
+    A join would scatter a conversation's texts by their hash. Sorting each text in front of its turns does not.
+    """
+    hot = hot_keys(texts, ["tree_id"])
+    if hot is not None:
+        of_hot_trees = lookup(texts, hot, "tree_id", "left_semi", match_nulls=True).distinct()
+        chosen = keep_listed(of_hot_trees, turns, CONTENT, match_nulls=True)
+        texts = lookup(texts, hot, "tree_id", "left_anti", match_nulls=True).union(chosen)
+    text_first = Window.partitionBy(*CONTENT).orderBy(F.asc_nulls_first("turn"))
+    together = turns.unionByName(texts, allowMissingColumns=True).repartition("tree_id")
+    return known(together.withColumn("said", F.first("said").over(text_first)), "turn")
 
 
 def _climb(nodes: DataFrame, climbing: int) -> list[DataFrame]:

@@ -6,17 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from patientflow.llm.chat import escape, format_conversations, read_back, unescape
-from patientflow.llm.reply_trees import as_reply_chains
+from patientflow.llm.reply_trees import as_reply_chains, as_reply_trees
 from patientflow.operators.rows import small_frame
 from tests.llm.support import with_clashing_columns
-from tests.support import AS_IF_LARGE, computed, rows_of, settings
+from tests.support import AS_IF_LARGE, computed, final_plan, rows_of, settings
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
 
 
 def formatted(spark, rows, **options):
-    return format_conversations(with_clashing_columns(small_frame(spark, rows, MESSAGES)), **options)
+    return format_conversations(as_reply_trees(with_clashing_columns(small_frame(spark, rows, MESSAGES))), **options)
 
 
 def test_the_best_branch_is_formatted_and_masked(spark):
@@ -49,14 +49,9 @@ def test_branches_match_a_walk_over_all_paths(spark):
 
 
 def test_odd_messages(spark):
-    orphan, repeated, nameless = (1, 5, 99, None, None, None), (
-        2,
-        1,
-        None,
-        "user",
-        "a",
-        1.0,
-    ), (2, None, 1, "user", "", 9.0)
+    orphan = (1, 5, 99, None, None, None)
+    repeated = (2, 1, None, "user", "a", 1.0)
+    nameless = (2, None, 1, "user", "", 9.0)
     cycle = [
         (3, 1, 2, "user", "", 0.0),
         (3, 2, 1, "user", "", 0.0),
@@ -117,3 +112,27 @@ def test_rows_of_turns_make_an_exact_round_trip(spark, hostile_texts):
 
 def test_no_rows(spark):
     assert format_conversations(as_reply_chains(small_frame(spark, [], TURNS))).collect() == []
+
+
+def test_ties_are_settled_by_the_texts_themselves(spark):
+    letters = "dbeac"
+    chain = as_reply_chains(small_frame(spark, [(1, 0, "assistant", letter) for letter in letters], TURNS))
+    assert read_back(format_conversations(chain)).first().loss_text == "abcde"
+    versions = [(1, 1, None, "assistant", letter, 0.0) for letter in letters]
+    assert read_back(formatted(spark, versions)).first().loss_text == "a"
+
+
+def test_branches_of_a_huge_tree_share_their_texts(spark):
+    question = [(1, 0, None, "user", "Pick a number", 0.0)] * 300
+    answers = [(1, number, 0, "assistant", str(number // 2), float(number)) for number in range(1, 600)]
+    with settings(spark, AS_IF_LARGE):
+        found = read_back(formatted(spark, [*question, *answers], branches=3)).orderBy("branch").collect()
+    assert [[turn.text for turn in row.turns] for row in found] == [
+        ["Pick a number", answer] for answer in ("299", "299", "298")
+    ]
+
+
+def test_texts_are_shuffled_once(spark):
+    rows = [(conv_id, turn, "user", "Hi") for conv_id in range(3) for turn in range(3)]
+    conversations = format_conversations(as_reply_chains(small_frame(spark, rows, TURNS)))
+    assert final_plan(conversations).count("Exchange") == 1
