@@ -25,10 +25,10 @@ from patientflow.workspace import materialize
 
 TEXT_KEY = ["place", "version"]
 BLOCKS = "bucket int, block binary"
-REPEATS = "place long, version int, start int"
+REPEATS = "place long, version long, start int"
 # An occurrence of a window. It is ``settled`` once it is known to be a repeat, and then needs no hash.
 OCCURRENCE = np.dtype(
-    [("hash", "<u8"), ("place", "<i8"), ("version", "<i4"), ("start", "<i4"), ("bucket", "<i4"), ("settled", "?")]
+    [("hash", "<u8"), ("place", "<i8"), ("version", "<i8"), ("start", "<i4"), ("bucket", "<i4"), ("settled", "?")]
 )
 # Odd multipliers of the two rolling hashes, which work modulo 2 ** 64.
 HASH_BASE, BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
@@ -57,7 +57,7 @@ def remove_repeated_windows(docs: DataFrame, *, window: int = 20) -> DataFrame:
     texts = docs.select("doc_id", place.alias("place"), utf8("text").alias("text"))
     size, ids_repeat = texts.select(F.sum(F.length("text")), F.count("*") > F.count_distinct("place")).first()
     # Where ids are unique, the version is a constant that takes no room in the shuffle.
-    texts = texts.withColumn("version", F.hash("text") if ids_repeat else F.lit(0))
+    texts = texts.withColumn("version", F.xxhash64("text") if ids_repeat else F.lit(0).cast("long"))
     buckets = bucket_count(docs, size or 0, TEXT_BYTES_PER_BUCKET)
     removed = (
         _find_repeats(_in_buckets(texts.select(*TEXT_KEY, "text"), window, buckets))

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patientflow.llm import repeated_windows
 from patientflow.llm.queries import REPEATED_WINDOW_REPORT_SQL, repeated_window_report
@@ -69,3 +70,13 @@ def test_no_rows_or_no_windows(spark):
 def test_the_report_matches_its_sql(spark, sample_tables):
     expected = run_sql(sample_tables, REPEATED_WINDOW_REPORT_SQL)
     assert rows_of(repeated_window_report(spark, sample_tables)) == in_order(expected)
+
+
+def test_very_many_rows_without_an_id_stay_apart(spark):
+    half = 150_000
+    text = F.format_string("%s b %d", F.when(F.col("id") < half, "a").otherwise(F.col("id").cast("string")), "id")
+    docs = spark.range(2 * half).select(F.lit(None).cast("long").alias("doc_id"), text.alias("text"))
+    assert rows_of(remove_repeated_windows(docs, window=2).groupBy("n_removed").count()) == [
+        (0, half + 1),
+        (2, half - 1),
+    ]
