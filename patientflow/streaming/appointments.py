@@ -1,21 +1,25 @@
 """A copy of the appointments, and their daily counts, kept in step with a feed of changes."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientflow.functions.dates import day_of
 from patientflow.operators.dedup import last_per_key
-from patientflow.operators.joins import broadcast_if_few, known, lookup
+from patientflow.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_few, known, lookup
 from patientflow.operators.skipping import days_in, is_near
 from patientflow.rules import has_visit_status
 from patientflow.sinks.tables import KeyedTable
 from patientflow.sources.schemas import APPOINTMENT_CHANGES
 from patientflow.sources.tables import Source, read_stream
 from patientflow.streaming.batches import follow
-from patientflow.workspace import materialize, materialize_with, target_folder
+from patientflow.workspace import ScratchTable, materialize_with, target_folder
 
 GROUP = ["opd_date", "hosp_name"]
 COUNTS = ("appointments", "visits", "patients")
+# All that is needed of a stored appointment to weigh a change against it and to count it.
+OUTLINE = ["_id", "version", "is_deleted", *GROUP, "appointment_status", "patient_id"]
 
 
 def follow_appointment_changes(
@@ -29,25 +33,55 @@ def follow_appointment_changes(
     folder = target_folder(spark, target)
     copy = KeyedTable(spark, f"{folder}/live_appointments", ["_id"])
     counts = KeyedTable(spark, f"{folder}/daily_appointments", GROUP, deleted_if=F.col("appointments") == 0)
+    scratch = ExitStack()
 
     def winning_versions(batch: DataFrame) -> DataFrame:
         """The counts are written before the copy: after a stop between the two, they come out the same again."""
-        stored = copy.read() if copy.exists() else batch.limit(0)
-        batch, (size,) = materialize_with(batch, F.count("*"))
-        ids = broadcast_if_few(batch.select("_id").distinct(), size)
-        versions = materialize(batch.unionByName(lookup(stored, ids, "_id", "left_semi")))
-        winners = materialize(last_per_key(versions, ["_id"], ["version", "is_deleted"]))
-        touched = known(versions, "opd_date").select(*GROUP).distinct()
-        others = lookup(stored.where(is_near("opd_date", days_in(touched, "opd_date"))), ids, "_id", "left_anti")
-        current = lookup(others, broadcast_if_few(touched, 2 * size), GROUP, "left_semi", match_nulls=True)
-        counts.append(_daily_counts(current.unionByName(winners), touched))
-        return winners
+        # The previous batch's winners are in the copy by now.
+        scratch.close()
+        rivals, others = _rivals_and_others(copy, batch)
+        winners = ScratchTable(_winners(batch, rivals))
+        scratch.callback(winners.drop)
+        applied = winners.rows.where(F.col("layer").isNull())
+        touched = known(batch.select(*GROUP).union(applied.select("former_group.*")), "opd_date").distinct()
+        touched, (size,) = materialize_with(touched, F.count("*"))
+        everyone = winners.rows.select(*OUTLINE).unionByName(others)
+        near = everyone.where(is_near("opd_date", days_in(touched, "opd_date")))
+        current = lookup(near, broadcast_if_few(touched, size), GROUP, "left_semi", match_nulls=True)
+        counts.append(_daily_counts(current, touched))
+        return applied.select(*batch.columns)
 
     changes = known(read_stream(spark, source, APPOINTMENT_CHANGES), "_id")
-    follow(changes.withColumn("opd_date", day_of("appointment_date")), copy, winning_versions, every=every)
+    with scratch:
+        follow(changes.withColumn("opd_date", day_of("appointment_date")), copy, winning_versions, every=every)
     return counts.read().select("hosp_name", "opd_date", *COUNTS)
 
 
+def _rivals_and_others(copy: KeyedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In outline, the stored versions that are shuffled with the batch, and the remaining appointments.
+
+    A small batch picks its rivals by a broadcast. A large one takes all, since picking would itself shuffle them.
+    """
+    nothing = batch.select(*OUTLINE).limit(0)
+    if not copy.exists():
+        return nothing.withColumn("layer", F.lit(0)), nothing
+    stored = copy.read_unmerged("layer").select(*OUTLINE, "layer")
+    if batch.count() > MOST_BROADCAST_ROWS:
+        return stored, nothing
+    ids = F.broadcast(batch.select("_id").distinct())
+    return lookup(stored, ids, "_id", "left_semi"), lookup(copy.read().select(*OUTLINE), ids, "_id", "left_anti")
+
+
+def _winners(batch: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Each appointment's highest version, and the ``former_group`` in which the copy has it.
+
+    A version from the batch has no ``layer``, and so loses to an equal one that is stored already.
+    """
+    versions = batch.unionByName(rivals, allowMissingColumns=True)
+    former_group = F.max_by(F.struct(*GROUP), "layer")
+    return last_per_key(versions, ["_id"], ["version", "is_deleted", "layer"], former_group=former_group)
+
+
 def _daily_counts(appointments: DataFrame, groups: DataFrame) -> DataFrame:
     visitor = F.when(has_visit_status(), F.col("patient_id"))
     surviving = appointments.where(~F.col("is_deleted").eqNullSafe(True))

@@ -1,11 +1,16 @@
+import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 from time import sleep
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patientflow.jobs import JOBS
-from patientflow.sinks.tables import StoredTable
+from patientflow.operators.joins import MOST_BROADCAST_ROWS
+from patientflow.sinks.tables import KeyedTable, StoredTable
 from patientflow.sources.schemas import (
     APPOINTMENT_CHANGES,
     APPOINTMENTS,
@@ -20,9 +25,10 @@ from patientflow.streaming.appointments import follow_appointment_changes
 from patientflow.streaming.follow_ups import stream_session_feedback
 from patientflow.streaming.sessions import stream_care_episodes, stream_session_report
 from patientflow.streaming.visits import stream_visit_dedup
+from patientflow.workspace import shared_folder
 from tests.awkward import awkward_tables
 from tests.builders import attended, calls, patient, visit
-from tests.support import add_rows, assert_matches_sql, rows_of, stopped_at
+from tests.support import AS_IF_LARGE, add_rows, assert_matches_sql, in_order, rows_of, settings, stopped_at
 
 # Each job with the table that it keeps and the tables that it follows.
 STREAMS = {
@@ -124,3 +130,67 @@ def test_the_highest_version_of_an_appointment_wins_across_batches_and_stops(spa
     with stopped_at("live_appointments"):
         follow_appointment_changes(spark, folder, target=target)
     assert rows_of(follow_appointment_changes(spark, folder, target=target)) == [(None, date(2025, 1, 2), 3, 2, 1)]
+
+
+@pytest.mark.parametrize("repeats", [1, MOST_BROADCAST_ROWS])
+def test_a_batch_of_any_size_stores_only_its_winning_changes_and_keeps_the_counts(spark, tmp_path, target, repeats):
+    def change(number: int, version: int) -> dict:
+        pick = random.Random(f"{number}/{version}").choice
+        return {
+            "_id": str(number),
+            "version": version,
+            "is_deleted": pick([True, False, False, None]),
+            "hosp_name": pick(["North", "South", None]),
+            "appointment_date": pick([None, *(datetime(2025, 1, day) for day in range(1, 6))]),
+            "appointment_status": pick([1, 5, 7, None]),
+            "patient_id": pick([1, 2, None]),
+            "assigned_to": f"desk {version}",
+        }
+
+    chance, folder, latest, won = random.Random(1), tmp_path / "feed", {}, []
+    copy, shared = KeyedTable(spark, f"{target}/live_appointments", ["_id"]), Path(shared_folder(spark))
+    scratch_before = set(shared.glob("patientflow-*"))
+    for batch in range(3):
+        changes, before = [change(chance.randrange(40), chance.randint(1, 4)) for _ in range(40)], dict(latest)
+        for row in changes:
+            latest[row["_id"]] = max(row, latest.get(row["_id"], row), key=lambda one: one["version"])
+        won.append(sum(row != before.get(key) for key, row in latest.items()))
+        groups = {}
+        for row in latest.values():
+            if row["appointment_date"] and not row["is_deleted"]:
+                visitor = row["patient_id"] if row["appointment_status"] in (1, 5) else None
+                groups.setdefault((row["hosp_name"], row["appointment_date"].date()), []).append(visitor)
+        add_rows(folder, APPOINTMENT_CHANGES, changes + changes[:1] * repeats)
+        if batch == 1:
+            with stopped_at("live_appointments"):
+                follow_appointment_changes(spark, folder, target=target)
+        assert rows_of(follow_appointment_changes(spark, folder, target=target)) == in_order(
+            (*group, len(seen), len(seen) - seen.count(None), len(set(seen) - {None})) for group, seen in groups.items()
+        )
+        assert rows_of(copy.read(), *changes[0]) == in_order(tuple(row.values()) for row in latest.values())
+    assert [layer.rows for layer in copy.version().layers] == won
+    assert set(shared.glob("patientflow-*")) == scratch_before
+
+
+def test_a_large_batch_of_changes_shuffles_the_appointments_once(spark, tmp_path, target, monkeypatch):
+    def record_plans(owner: type, action: str) -> None:
+        run = getattr(owner, action)
+
+        def recorded(self, *args: object, **options: object):
+            frame = self._df if isinstance(self, DataFrameWriter) else self
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return run(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    folder, plans = tmp_path / "feed", []
+    for version in (1, 2):
+        add_rows(folder, APPOINTMENT_CHANGES, [visit("moved", 1, f"2025-01-0{version}", version=version)])
+        follow_appointment_changes(spark, folder, target=target)
+    add_rows(folder, APPOINTMENT_CHANGES, [visit("moved", 1, "2025-01-03", version=3)] * (MOST_BROADCAST_ROWS + 1))
+    record_plans(DataFrameWriter, "parquet")
+    record_plans(type(spark.range(0)), "checkpoint")
+    with settings(spark, AS_IF_LARGE):
+        counts = follow_appointment_changes(spark, folder, target=target)
+    assert rows_of(counts) == [(None, date(2025, 1, 3), 1, 1, 1)]
+    assert len(re.findall(r"Exchange hashpartitioning.*\b_id#", "\n".join(plans))) == 1
